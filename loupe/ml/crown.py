@@ -1,0 +1,129 @@
+"""The crown of a forest: the top splits, which are grown from histograms of all rows.
+
+Splitting stops where a node's rows fit in one task. The crown's leaves are the forest's *cells*.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from loupe.ml import trees
+from loupe.ml.blocks import Blocks
+from loupe.ml.training import View
+
+# A node's candidate thresholds are its mean and equal steps out to this many standard deviations.
+_BINS, _REACH = 64, 3.0
+_NODES_PER_PASS = 1024
+# Splits that leave at least this share on both sides are preferred, which keeps the crown shallow.
+_BALANCE = 0.1
+
+
+@dataclass(frozen=True)
+class Crown:
+    """A tree of :data:`~loupe.ml.trees.NODE`, with each node's ``depth`` and its ``cell`` number.
+
+    The cell is -1 for inner nodes, and for leaves that no tree can refine: those that are pure, consist of
+    copies of one point, or lie at the depth limit. So a huge group of equal rows never reaches a task.
+    ``gains`` is the squared error that the splits on each feature removed.
+    """
+
+    nodes: np.ndarray
+    depth: np.ndarray
+    cell: np.ndarray
+    gains: np.ndarray
+
+    @property
+    def cells(self) -> int:
+        """The number of cells."""
+        return int(self.cell.max()) + 1
+
+
+def grow_crown(blocks: Blocks, view: View, rows: int, width: int, max_depth: int, cell_rows: int) -> Crown:
+    """Split until every node has at most ``cell_rows`` rows. Each level takes two passes."""
+    nodes, depth, size, gains = trees.leaves(np.zeros(1), 0), [0], [rows], np.zeros(width)
+    pending = [0] if rows > cell_rows else []
+    while pending:
+        batch, pending = pending[:_NODES_PER_PASS], pending[_NODES_PER_PASS:]
+        start, step, labels = _grids(blocks, view, nodes, batch, width)
+        histograms = _histograms(blocks, view, nodes, batch, start, step)
+        nodes["value"][batch] = labels
+        children = []
+        for index, parent in enumerate(batch):
+            split = _best_split(histograms[index])
+            if split is None:
+                continue
+            feature, last_bin, sides = split
+            threshold = start[index, feature] + (last_bin + 1) * step[index, feature]
+            nodes[parent] = (feature, len(size), threshold, labels[index])
+            for count, total in sides:
+                if count > cell_rows and depth[parent] + 1 < max_depth:
+                    pending.append(len(size))
+                depth.append(depth[parent] + 1)
+                size.append(count)
+                children.append(total / count)
+                gains[feature] += count * (total / count - labels[index]) ** 2
+        nodes = np.concatenate([nodes, trees.leaves(np.array(children), len(nodes))])
+    depth = np.array(depth)
+    refined = np.isinf(nodes["threshold"]) & (np.array(size) <= cell_rows) & (depth < max_depth)
+    return Crown(nodes, depth, np.where(refined, np.cumsum(refined) - 1, -1), gains)
+
+
+def _rows_by_node(view: View, nodes: np.ndarray, batch: list[int]):
+    """A function from a block to its rows in the batch's nodes: features, labels and place in the batch."""
+    places = np.full(len(nodes), -1)
+    places[batch] = np.arange(len(batch))
+
+    def located(block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        x, y = view(block)
+        place = places[trees.descend(nodes, x, len(nodes))]
+        return x[place >= 0], y[place >= 0], place[place >= 0]
+
+    return located
+
+
+def _grids(blocks: Blocks, view: View, nodes: np.ndarray, batch: list[int], width: int) -> tuple[np.ndarray, ...]:
+    """The start and step of each node's bins per feature, and each node's mean label."""
+    located, count = _rows_by_node(view, nodes, batch), len(batch)
+
+    def moments(block: np.ndarray) -> np.ndarray:
+        x, y, place = located(block)
+        return np.column_stack([np.bincount(place, term, count) for term in (np.ones(len(y)), y, *x.T, *(x * x).T)])
+
+    totals = blocks.sum(moments, (count, 2 + 2 * width))
+    labels, mean, square = np.split(totals[:, 1:] / totals[:, :1], [1, 1 + width], axis=1)
+    reach = _REACH * np.sqrt(np.maximum(square - mean * mean, 1e-18))
+    return mean - reach, 2 * reach / _BINS, labels[:, 0]
+
+
+def _histograms(
+    blocks: Blocks, view: View, nodes: np.ndarray, batch: list[int], start: np.ndarray, step: np.ndarray
+) -> np.ndarray:
+    """The row count and label sum per node, feature and bin."""
+    located = _rows_by_node(view, nodes, batch)
+    first_bin = np.arange(start.size).reshape(start.shape) * _BINS
+
+    def counts(block: np.ndarray) -> np.ndarray:
+        x, y, place = located(block)
+        # The nearest edge is compared exactly as a tree compares its threshold, so counts match routing.
+        edge = np.clip(np.rint((x - start[place]) / step[place]), 1, _BINS - 1)
+        bins = (first_bin[place] + edge.astype(int) - (x <= start[place] + edge * step[place])).ravel()
+        terms = (None, np.repeat(y, x.shape[1]))
+        return np.column_stack([np.bincount(bins, term, start.size * _BINS) for term in terms])
+
+    return blocks.sum(counts, (*start.shape, _BINS, 2))
+
+
+def _best_split(histogram: np.ndarray) -> tuple[int, int, np.ndarray] | None:
+    """The feature, the last bin on the left, and both sides' count and label sum; if any split helps."""
+    left = histogram.cumsum(axis=1)
+    right = left[:, -1:] - left
+    rows, total = left[0, -1]
+    smaller = np.minimum(left[..., 0], right[..., 0])
+    excess = np.abs(left[..., 1] - left[..., 0] * total / rows)
+    helps = (smaller > 0) & (excess > 1e-12 * abs(total))
+    if not helps.any():
+        return None
+    balanced = helps & (smaller >= _BALANCE * rows)
+    gain = excess**2 / np.maximum(left[..., 0] * right[..., 0], 1) * (balanced if balanced.any() else helps)
+    feature, last_bin = np.unravel_index(gain.argmax(), gain.shape)
+    return feature, last_bin, np.stack([left[feature, last_bin], right[feature, last_bin]])

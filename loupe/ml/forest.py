@@ -1,0 +1,257 @@
+"""Random forests whose size may grow with the data.
+
+A deep forest has about as many nodes as it has training rows times trees, so it can be neither collected
+nor broadcast, as MLlib would. Here the trees share their top splits (Gieseke and Igel 2018). This
+:mod:`~loupe.ml.crown` divides the feature space into cells of bounded size. One shuffle brings each cell's
+rows together, and there every tree continues on its own bootstrap resample with exact splits. The trees
+stay in a table, and rows are scored by joining them to their cell.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+from typing import ClassVar, NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from loupe.errors import SizeLimitError
+from loupe.functions.randomness import DEFAULT_SEED
+from loupe.functions.sql import exprs
+from loupe.ml import trees
+from loupe.ml.blocks import as_matrix
+from loupe.ml.crown import Crown, grow_crown
+from loupe.ml.features import FEATURES
+from loupe.ml.stages import Stage
+from loupe.ml.training import Inputs, Learner, TrainingSet
+from loupe.operators.joins import row_salt
+from loupe.runtime import FOREST_CELL_ROWS, collect_bounded, concurrently, materialize, parallelism, setting
+
+UNLIMITED_DEPTH = 1 << 20
+# Cells grow with the table beyond this many, which bounds the crown that every task receives.
+_TARGET_CELLS = 1 << 19
+_MAX_TASKS = 100_000
+
+
+@dataclass(eq=False)
+class Forest(Stage):
+    """A fitted forest. ``subtrees`` has a row ``(cell, tree, nodes, gains)`` per tree and cell."""
+
+    crown: Crown
+    subtrees: DataFrame
+    tree_count: int
+    classifies: bool
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        crown, reading = self.crown, _Reading(self.tree_count, UNLIMITED_DEPTH)
+        located = materialize(dataset.withColumn("_cell", _cell_of(crown)))
+        # One row per cell, so as bounded as the crown: over how many tasks the cell's rows are spread.
+        rows_per_task = setting(dataset.sparkSession, FOREST_CELL_ROWS)
+        salts = F.broadcast(located.groupBy("_cell").agg(F.expr(f"int(ceil(count(*) / {rows_per_task})) AS _salts")))
+        rows = located.join(salts, "_cell").withColumn("_salt", row_salt(located, "_salts"))
+        subtrees = self.subtrees.selectExpr("cell AS _cell", "tree", "nodes").join(salts, "_cell")
+        subtrees = subtrees.selectExpr("_cell", "explode(sequence(0, _salts - 1)) AS _salt", "tree", "nodes")
+        columns = dataset.columns
+
+        def score(own_rows: pa.Table, own_trees: pa.Table) -> pa.Table:
+            x = as_matrix(own_rows[FEATURES])
+            grown = (np.frombuffer(nodes.as_buffer(), trees.NODE) for nodes in own_trees.sort_by("tree")["nodes"])
+            votes = _vote(crown, enumerate(grown), x, [reading])[0]
+            return own_rows.select(columns).append_column("prediction", pa.array(votes, mask=np.isnan(x).any(axis=1)))
+
+        schema = StructType(list(dataset.schema)).add("prediction", "double")
+        scored = rows.groupBy("_cell", "_salt").cogroup(subtrees.groupBy("_cell", "_salt")).applyInArrow(score, schema)
+        if self.classifies:
+            return scored.selectExpr("* EXCEPT (prediction)", "prediction AS probability", "int(prediction > 0.5D) AS prediction")
+        return scored
+
+    def feature_weights(self, spark: SparkSession) -> np.ndarray:
+        per_feature = self.subtrees.selectExpr("posexplode(gains)").groupBy("pos").sum("col")
+        gains = self.crown.gains * self.tree_count
+        for feature, gain in collect_bounded(per_feature, len(gains), "gains per feature"):
+            gains[feature] += gain
+        return gains / (gains.sum() or 1)
+
+    def save_state(self, folder: str) -> dict:
+        self.subtrees.write.parquet(folder, mode="overwrite")
+        return {"crown": vars(self.crown), "tree_count": self.tree_count, "classifies": self.classifies}
+
+    @classmethod
+    def from_state(cls, spark: SparkSession, state: dict, folder: str) -> Self:
+        nodes = np.array([tuple(node) for node in state["crown"].pop("nodes")], trees.NODE)
+        crown = Crown(nodes, **{name: np.array(values) for name, values in state.pop("crown").items()})
+        return cls(crown, spark.read.parquet(folder), **state)
+
+
+@dataclass(frozen=True, kw_only=True)
+class ForestRegressor(Learner):
+    """Averages ``trees`` trees of at most ``depth`` levels, or of any depth. Splits try every feature."""
+
+    classifies: ClassVar[bool] = False
+    trees: int = 100
+    depth: int | None = None
+    seed: int = DEFAULT_SEED
+
+    @classmethod
+    def fit_together(cls, training: TrainingSet, fits: Sequence[tuple[Self, Inputs]]) -> list[Stage]:
+        return concurrently(training.spark, *(lambda fit=fit: _fit(training, *fit) for fit in fits))
+
+    @classmethod
+    def predict_held_out(cls, training: TrainingSet, fits: Sequence[tuple[Self, Inputs]]) -> DataFrame:
+        """Held-out rows travel to their cell with the training rows, so the trees are never stored.
+
+        Fits that differ only in size share one growth: a smaller forest is the top of the first trees.
+        """
+        sharing: dict[tuple, dict[int, ForestRegressor]] = {}
+        for index, (learner, inputs) in enumerate(fits):
+            sharing.setdefault((inputs, learner.seed), {})[index] = learner
+        steps = (lambda key=key: _plan_growth(training, key[0], sharing[key], len(sharing)) for key in sharing)
+        growths = concurrently(training.spark, *steps)
+
+        def grow_and_predict(rows: pa.Table) -> pa.Table:
+            growth = growths[rows["_growth"][0].as_py()]
+            held = rows.filter(rows["_held"])
+            votes = np.zeros((len(growth.readings), len(held)))
+            if len(held):
+                grown = ((number, nodes) for number, nodes, _ in _grow_share(growth, rows))
+                votes = _vote(growth.crown, grown, as_matrix(held[FEATURES]), list(growth.readings.values()))
+            fit = np.repeat(np.fromiter(growth.readings, np.int32), len(held))
+            copies = pa.concat_tables([held.select(["_key", "_label"])] * len(votes))
+            return copies.append_column("fit", pa.array(fit)).append_column("share", pa.array(votes.ravel()))
+
+        schema = StructType(list(training.rows.select("_key", "_label").schema)).add("fit", "integer").add("share", "double")
+        tasks = _group_by_task(training, [inputs for inputs, _ in sharing], growths)
+        prediction = "double(sum(share) > 0.5D + 1e-12D)" if cls.classifies else "sum(share)"
+        shares = tasks.applyInArrow(grow_and_predict, schema).groupBy("fit", "_key")
+        return shares.agg(*exprs("max(_label) AS label", f"{prediction} AS prediction")).drop("_key")
+
+    def features_per_split(self, width: int) -> int:
+        """How many of the features a split chooses from."""
+        return width
+
+
+@dataclass(frozen=True, kw_only=True)
+class ForestClassifier(ForestRegressor):
+    """A forest for labels 0 and 1. Each split tries the square root of the number of features."""
+
+    classifies: ClassVar[bool] = True
+
+    def features_per_split(self, width: int) -> int:
+        return math.isqrt(width)
+
+
+class _Reading(NamedTuple):
+    """A forest inside a growth: its first ``trees`` trees, down to ``depth``."""
+
+    trees: int
+    depth: int
+
+
+class _Growth(NamedTuple):
+    """The trees to grow for some fits. Each cell's trees are divided among ``parts`` tasks."""
+
+    crown: Crown
+    readings: dict[int, _Reading]
+    tried: int
+    seed: int
+    parts: int
+
+
+def _fit(training: TrainingSet, learner: ForestRegressor, inputs: Inputs) -> Forest:
+    growth = _plan_growth(training, inputs, {0: learner}, 1)
+
+    def grow(rows: pa.Table) -> pa.Table:
+        numbers, grown, gains = zip(*_grow_share(growth, rows))
+        return pa.table(
+            {
+                "cell": pa.repeat(rows["_cell"][0], len(numbers)),
+                "tree": pa.array(numbers, pa.int32()),
+                "nodes": [nodes.tobytes() for nodes in grown],
+                "gains": list(gains),
+            }
+        )
+
+    schema = "cell int, tree int, nodes binary, gains array<double>"
+    subtrees = materialize(_group_by_task(training, [inputs], [growth]).applyInArrow(grow, schema))
+    return Forest(growth.crown, subtrees, learner.trees, learner.classifies)
+
+
+def _plan_growth(training: TrainingSet, inputs: Inputs, learners: dict[int, ForestRegressor], growths: int) -> _Growth:
+    readings = {fit: _Reading(own.trees, own.depth or UNLIMITED_DEPTH) for fit, own in learners.items()}
+    tree_count, depth = (max(sizes) for sizes in zip(*readings.values()))
+    cell_rows = max(setting(training.spark, FOREST_CELL_ROWS), inputs.rows // _TARGET_CELLS)
+    if cell_rows > trees.MAX_ROWS:
+        raise SizeLimitError(f"A forest cell may have at most {trees.MAX_ROWS:,} rows.")
+    width, learner = len(inputs.scaler.columns), next(iter(learners.values()))
+    crown = grow_crown(training.blocks, inputs.view, inputs.rows, width, depth, cell_rows)
+    # Only a table with too few cells to occupy the cores has its rows copied to several tasks.
+    parts = min(tree_count, math.ceil(2 * parallelism(training.spark) / (growths * max(crown.cells, 1))))
+    return _Growth(crown, readings, learner.features_per_split(width), learner.seed, parts)
+
+
+def _group_by_task(training: TrainingSet, inputs: Sequence[Inputs], growths: Sequence[_Growth]):
+    """Shuffle each growth's rows to the tasks of their cell.
+
+    Training rows outside any cell are not needed. Held-out ones are spread over extra tasks by key.
+    """
+    extra = math.ceil(training.size / setting(training.spark, FOREST_CELL_ROWS))
+    firsts = list(accumulate((growth.crown.cells * growth.parts + extra for growth in growths), initial=0))
+    routed = []
+    for index, (own, growth, first) in enumerate(zip(inputs, growths, firsts)):
+        located = own.scaler.transform(training.rows).withColumn("_cell", _cell_of(growth.crown))
+        held = "false" if own.held_out is None else f"_fold = {own.held_out}"
+        task = f"{first} + IF(_cell < 0, int(pmod(xxhash64(_key), {extra})), {extra} + _cell * {growth.parts} + _part)"
+        routed.append(
+            located.selectExpr("_key", "_label", FEATURES, "_cell", f"{held} AS _held", f"{index} AS _growth")
+            .selectExpr("*", f"explode(slice(sequence(0, {growth.parts}), 1, IF(_cell < 0, int(_held), {growth.parts}))) AS _part")
+            .selectExpr("*", f"{task} AS _task")
+        )
+    return reduce(DataFrame.union, routed).repartitionById(min(firsts[-1], _MAX_TASKS), "_task").groupBy("_task")
+
+
+def _cell_of(crown: Crown) -> Column:
+    if len(crown.nodes) == 1:
+        return F.lit(int(crown.cell[0]))
+
+    @F.arrow_udf("int")
+    def forest_cell(features: pa.Array) -> pa.Array:
+        return pa.array(crown.cell[trees.descend(crown.nodes, as_matrix(features), UNLIMITED_DEPTH)], pa.int32())
+
+    return forest_cell(FEATURES)
+
+
+def _grow_share(growth: _Growth, rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Grow, one by one, this task's share of the trees of its cell, each with its number and gains."""
+    cell, part = rows["_cell"][0].as_py(), rows["_part"][0].as_py()
+    if cell < 0:
+        return
+    fitted = rows.filter(~np.asarray(rows["_held"])).sort_by("_key")
+    x, y = as_matrix(fitted[FEATURES]), np.asarray(fitted["_label"])
+    ranks = trees.dense_ranks(x)
+    tree_count, depth = (max(sizes) for sizes in zip(*growth.readings.values()))
+    depth -= growth.crown.depth[growth.crown.cell == cell][0]
+    for number in range(part, tree_count, growth.parts):
+        yield number, *trees.grow(x, ranks, y, depth, growth.tried, np.random.default_rng([growth.seed, cell, number]))
+
+
+def _vote(
+    crown: Crown, subtrees: Iterable[tuple[int, np.ndarray]], x: np.ndarray, readings: Sequence[_Reading]
+) -> np.ndarray:
+    """Each reading's share of the mean prediction that the numbered subtrees give rows of their cell."""
+    tops = np.array([crown.nodes["value"][trees.descend(crown.nodes, x, depth)] for _, depth in readings])
+    leaf = trees.descend(crown.nodes, x[:1], UNLIMITED_DEPTH)[0]
+    if crown.cell[leaf] < 0:
+        return tops
+    sums = np.zeros_like(tops)
+    below = {depth: depth - crown.depth[leaf] for _, depth in readings}
+    for number, tree in subtrees:
+        values = {depth: tree["value"][trees.descend(tree, x, left)] for depth, left in below.items() if left > 0}
+        for index, reading in enumerate(readings):
+            if number < reading.trees:
+                sums[index] += values.get(reading.depth, tops[index])
+    return sums / np.array([[reading.trees] for reading in readings])

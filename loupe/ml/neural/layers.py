@@ -1,0 +1,158 @@
+"""Network layers for one mini-batch inside a task. Images have the axes image, row, column and channel.
+
+A layer maps an input to its output and to a function that carries a gradient back through it.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+import numpy as np
+
+Weights = dict[str, np.ndarray]
+Layer = Callable[["Pass", str, np.ndarray], tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]]
+
+_NORM_EPSILON, _NORM_MOMENTUM = 1e-5, 0.1
+
+
+@dataclass
+class Pass:
+    """One pass through a network. It is a training pass if it has a random generator."""
+
+    weights: Weights
+    rng: np.random.Generator | None = None
+    gradients: Weights = field(default_factory=dict)
+
+    def weight(self, name: str, shape: tuple[int, ...], mean: float = 0.0, std: float = 0.0) -> np.ndarray:
+        """The named weight, which the first training pass draws from a normal distribution."""
+        if name not in self.weights:
+            self.weights[name] = self.rng.normal(mean, std, shape).astype(np.float32)
+        return self.weights[name]
+
+
+def chain(*layers: Layer) -> Layer:
+    """The layers, one after another."""
+
+    def apply(run, name, x):
+        backwards = []
+        for index, layer in enumerate(layers):
+            x, layer_backward = layer(run, f"{name}.{index}", x)
+            backwards.append(layer_backward if run.rng else None)
+
+        def backward(gradient):
+            while backwards:
+                gradient = backwards.pop()(gradient)
+            return gradient
+
+        return x, backward
+
+    return apply
+
+
+def residual(main: Layer, shortcut: Layer) -> Layer:
+    """The sum of two branches."""
+
+    def apply(run, name, x):
+        (a, back_a), (b, back_b) = main(run, f"{name}.main", x), shortcut(run, f"{name}.shortcut", x)
+        return a + b, lambda gradient: back_a(gradient) + back_b(gradient)
+
+    return apply
+
+
+def gated(gate: Layer) -> Layer:
+    """Each image's channels, scaled by the sigmoid of what ``gate`` makes of the image."""
+
+    def apply(run, name, x):
+        scores, back_gate = gate(run, name, x)
+        factor = (0.5 + 0.5 * np.tanh(scores / 2))[:, None, None]
+        slope = (factor * (1 - factor))[:, 0, 0]
+        return x * factor, lambda gradient: gradient * factor + back_gate(_image_sums(gradient * x) * slope)
+
+    return apply
+
+
+def convolution(channels: int, size: int, stride: int) -> Layer:
+    """A zero-padded convolution without bias, initialised for its fan-out (He et al. 2015)."""
+
+    def apply(run, name, x):
+        (_, height, width, inputs), pad = x.shape, size // 2
+        kernel = run.weight(name, (size * size * inputs, channels), std=math.sqrt(2 / (size * size * channels)))
+        padded = np.pad(x, [(0, 0), (pad, pad), (pad, pad), (0, 0)])
+        windows = np.lib.stride_tricks.sliding_window_view(padded, (size, size), axis=(1, 2))[:, ::stride, ::stride]
+        patches = windows.transpose(0, 1, 2, 4, 5, 3).reshape(-1, len(kernel))
+
+        def backward(gradient):
+            gradient = gradient.reshape(-1, channels)
+            run.gradients[name] = patches.T @ gradient
+            spread = np.zeros_like(padded)
+            for (row, column), tap in zip(np.ndindex(size, size), kernel.reshape(-1, inputs, channels)):
+                reached = spread[:, row : row + height : stride, column : column + width : stride]
+                reached += (gradient @ tap.T).reshape(reached.shape)
+            return spread[:, pad : pad + height, pad : pad + width]
+
+        return (patches @ kernel).reshape(*windows.shape[:3], channels), backward
+
+    return apply
+
+
+def dense(outputs: int, bias: bool = True) -> Layer:
+    """A fully connected layer with small initial weights."""
+
+    def apply(run, name, x):
+        extended = np.pad(x, [(0, 0), (0, int(bias))], constant_values=1)
+        matrix = run.weight(name, (extended.shape[1], outputs), std=0.01)
+
+        def backward(gradient):
+            run.gradients[name] = extended.T @ gradient
+            return gradient @ matrix[: x.shape[1]].T
+
+        return extended @ matrix, backward
+
+    return apply
+
+
+def dropout(rate: float) -> Layer:
+    """In training, zeroes a share of the values and scales up the rest."""
+
+    def apply(run, name, x):
+        keep = (run.rng.random(x.shape) >= rate).astype(x.dtype) / (1 - rate) if run.rng else 1
+        return x * keep, lambda gradient: gradient * keep
+
+    return apply
+
+
+def batch_norm(run, name, x):
+    """Normalises channels by the batch's moments in training, and by their running averages otherwise."""
+    starts = {"scale": 1.0, "shift": 0.0, "mean": 0.0, "variance": 1.0}
+    scale, shift, mean, variance = (run.weight(f"{name}.{part}", x.shape[-1:], start) for part, start in starts.items())
+    count = x.size // x.shape[-1]
+    if run.rng:
+        running_mean, running_variance = mean, variance
+        mean = _image_sums(x).sum(axis=0) / count
+        variance = np.maximum(_image_sums(x * x).sum(axis=0) / count - mean * mean, 0)
+        running_mean += _NORM_MOMENTUM * (mean - running_mean)
+        running_variance += _NORM_MOMENTUM * (variance - running_variance)
+    inverse = 1 / np.sqrt(variance + _NORM_EPSILON)
+    normal = (x - mean) * inverse
+
+    def backward(gradient):
+        run.gradients[f"{name}.shift"] = total = _image_sums(gradient).sum(axis=0)
+        run.gradients[f"{name}.scale"] = along = _image_sums(gradient * normal).sum(axis=0)
+        return (gradient - total / count - normal * (along / count)) * (scale * inverse)
+
+    return normal * scale + shift, backward
+
+
+def relu(run, name, x):
+    """Zeroes negative values."""
+    return np.maximum(x, 0), lambda gradient: gradient * (x > 0)
+
+
+def average_pool(run, name, x):
+    """The mean of each channel over the whole image."""
+    area = x.shape[1] * x.shape[2]
+    return _image_sums(x) / area, lambda gradient: np.broadcast_to(gradient[:, None, None] / area, x.shape)
+
+
+def _image_sums(x: np.ndarray) -> np.ndarray:
+    return np.ones(x.shape[1] * x.shape[2], x.dtype) @ x.reshape(len(x), -1, x.shape[-1])

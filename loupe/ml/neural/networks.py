@@ -1,0 +1,59 @@
+"""The image classifiers that can be trained."""
+
+from dataclasses import dataclass
+
+from loupe.ml.neural.layers import (
+    Layer,
+    average_pool,
+    batch_norm,
+    chain,
+    convolution,
+    dense,
+    dropout,
+    gated,
+    relu,
+    residual,
+)
+
+# Channel attention narrows the channels by this factor, but never below the minimum.
+_ATTENTION_REDUCTION, _ATTENTION_MINIMUM = 16, 8
+
+
+@dataclass(frozen=True)
+class Network:
+    """A convolutional classifier with one stage per entry of ``widths``, then pooling, dropout and logits.
+
+    With ``blocks``, a stem is followed by stages of that many residual blocks (He et al. 2016) with channel
+    ``attention`` (Hu et al. 2018), and each stage after the first halves the image. Without, each stage is
+    a single convolution that halves the image. The defaults have about eleven million weights.
+    """
+
+    widths: tuple[int, ...] = (64, 128, 256, 512)
+    blocks: int = 2
+    attention: bool = True
+    dropout: float = 0.3
+    classes: int = 10
+
+    def layers(self) -> Layer:
+        """The whole network as one layer."""
+        body = self._residual_stages() if self.blocks else [chain(_normed(width, 3, 2), relu) for width in self.widths]
+        return chain(*body, average_pool, dropout(self.dropout), dense(self.classes))
+
+    def _residual_stages(self) -> list[Layer]:
+        blocks = (
+            self._block(width, halves=stage > 0 and block == 0)
+            for stage, width in enumerate(self.widths)
+            for block in range(self.blocks)
+        )
+        return [_normed(self.widths[0], 3, 1), relu, *blocks]
+
+    def _block(self, width: int, halves: bool) -> Layer:
+        main = [_normed(width, 3, 2 if halves else 1), relu, _normed(width, 3, 1)]
+        if self.attention:
+            narrow = max(width // _ATTENTION_REDUCTION, _ATTENTION_MINIMUM)
+            main.append(gated(chain(average_pool, dense(narrow, bias=False), relu, dense(width, bias=False))))
+        return chain(residual(chain(*main), _normed(width, 1, 2) if halves else chain()), relu)
+
+
+def _normed(channels: int, size: int, stride: int) -> Layer:
+    return chain(convolution(channels, size, stride), batch_norm)

@@ -1,0 +1,57 @@
+"""One mini-batch step of AdamW (Loshchilov and Hutter 2019) on the softmax cross-entropy."""
+
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+
+from loupe.ml.neural.layers import Layer, Pass, Weights
+
+_DECAYS, _EPSILON = (0.9, 0.999), 1e-8
+
+
+@dataclass
+class State:
+    """A network in training. ``values`` has three rows: all weights, and their two running moments."""
+
+    shapes: dict[str, tuple[int, ...]]
+    values: np.ndarray
+    steps: float = 0
+
+    @classmethod
+    def initial(cls, layers: Layer, image_shape: tuple[int, int, int], seed: int) -> Self:
+        """Fresh weights for the layers."""
+        run = Pass({}, np.random.default_rng(seed))
+        forward(layers, run, run.rng.normal(size=(2, *image_shape)))
+        weights = np.concatenate([weight.ravel() for weight in run.weights.values()])
+        return cls({name: weight.shape for name, weight in run.weights.items()}, np.pad([weights], [(0, 2), (0, 0)]))
+
+    def views(self, row: int = 0) -> Weights:
+        """A row of ``values`` as named arrays that share its memory."""
+        ends = np.cumsum([np.prod(shape) for shape in self.shapes.values()])
+        parts = np.split(self.values[row], ends[:-1])
+        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts)}
+
+    def step(
+        self, layers: Layer, images: np.ndarray, labels: np.ndarray, rate: float, decay: float, rng: np.random.Generator
+    ) -> tuple[float, int]:
+        """Learn from one mini-batch. Returns its summed loss and how many images it got right."""
+        weights, means, squares = (self.views(row) for row in range(3))
+        run = Pass(weights, rng)
+        logits, backward = forward(layers, run, images)
+        log_chances = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+        is_label = labels[:, None] == np.arange(logits.shape[1])
+        backward((np.exp(log_chances) - is_label) / len(labels))
+        self.steps += 1
+        warm_mean, warm_square = (1 - factor**self.steps for factor in _DECAYS)
+        for name, gradient in run.gradients.items():
+            means[name] += (1 - _DECAYS[0]) * (gradient - means[name])
+            squares[name] += (1 - _DECAYS[1]) * (gradient * gradient - squares[name])
+            direction = means[name] / warm_mean / (np.sqrt(squares[name] / warm_square) + _EPSILON)
+            weights[name] -= rate * (direction + decay * weights[name])
+        return -float(log_chances[is_label].sum()), int((logits.argmax(axis=1) == labels).sum())
+
+
+def forward(layers: Layer, run: Pass, images: np.ndarray):
+    """The logits of a normalised, channel-major stack, and the function that takes their gradient."""
+    return layers(run, "net", np.ascontiguousarray(images.transpose(0, 2, 3, 1), np.float32))
