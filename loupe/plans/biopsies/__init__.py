@@ -2,7 +2,9 @@
 
 from loupe.plans.biopsies.cases import (
     biopsy_anova_selection,
+    biopsy_class_balance,
     biopsy_describe,
+    biopsy_feature_boxplots,
     biopsy_ratio_features,
     biopsy_stratified_folds,
     biopsy_stratified_split,
@@ -20,8 +22,10 @@ from loupe.plans.biopsies.screenings import screening_binary_metrics, screening_
 
 __all__ = [
     "biopsy_anova_selection",
+    "biopsy_class_balance",
     "biopsy_describe",
     "biopsy_diagnosis",
+    "biopsy_feature_boxplots",
     "biopsy_forest_model",
     "biopsy_grid_search",
     "biopsy_kernel_svm",

@@ -9,8 +9,9 @@ from loupe.operators import rules
 from loupe.operators.cleaning import complete_cases
 from loupe.operators.correlation import top_correlated
 from loupe.operators.derive import add_ratios
+from loupe.operators.outliers import boxplot_stats
 from loupe.operators.sampling import stratified_kfold, stratified_split
-from loupe.operators.statistics import describe_numeric
+from loupe.operators.statistics import describe_numeric, value_counts
 from loupe.runtime import materialize, output_folder
 from loupe.sources.sinks import write_csv
 from loupe.sources.tables import load_table
@@ -52,6 +53,16 @@ def biopsy_describe(spark: SparkSession, data_dir: str, output_dir: str | None =
     return described
 
 
+def biopsy_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the malignant and the benign biopsies, with their shares of all biopsies."""
+    return value_counts(with_names(load_biopsies(spark, data_dir)), "diagnosis_label")
+
+
+def biopsy_feature_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the box-plot numbers of every measurement by diagnosis, to show which ones tell the two apart."""
+    return boxplot_stats(with_names(load_biopsies(spark, data_dir)), MEASUREMENTS, ["diagnosis_label"])
+
+
 def biopsy_top_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the correlation matrix of the twelve measurements that go most closely with the mean radius."""
     matrix = top_correlated(load_biopsies(spark, data_dir), "mean_radius", MEASUREMENTS, 12)

@@ -8,6 +8,7 @@ from loupe.plans.penguins.statistics import (
     penguin_island_crosstab,
     penguin_mass_boxplots,
     penguin_mass_summary,
+    penguin_missingness_sensitivity,
     penguin_outlier_thresholds,
     penguin_spearman_matrix,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "penguin_island_crosstab",
     "penguin_mass_boxplots",
     "penguin_mass_summary",
+    "penguin_missingness_sensitivity",
     "penguin_outlier_thresholds",
     "penguin_spearman_matrix",
 ]

@@ -6,7 +6,14 @@ from loupe.functions.sql import quote
 from loupe.operators.cleaning import complete_cases
 from loupe.operators.correlation import group_correlations, spearman_matrix
 from loupe.operators.ordering import add_row_id
-from loupe.operators.outliers import boxplot_stats, flag_outliers, flagged_rows, group_outlier_thresholds, iqr_fences
+from loupe.operators.outliers import (
+    boxplot_stats,
+    flag_outliers,
+    flagged_rows,
+    group_outlier_thresholds,
+    iqr_fences,
+    missingness_sensitivity,
+)
 from loupe.operators.reshape import melt
 from loupe.operators.statistics import crosstab, group_summary
 from loupe.plans.penguins.records import KEY, MASS, MEASUREMENTS, load_penguins
@@ -64,6 +71,11 @@ def penguin_flagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged_rows(flagged, MEASUREMENTS).select(KEY, "source_row", "species", "flagged_fields")
 
 
+def penguin_missingness_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each species' mean mass would move if only complete records were used."""
+    return missingness_sensitivity(load_penguins(spark, data_dir), BY_SPECIES, MASS)
+
+
 def mass_summaries(penguins: DataFrame) -> DataFrame:
     """The three breakdowns of body mass in one table, from one scan."""
     breakdowns = {"species": "'all'", "sex": "sex", "year": "string(survey_year)"}
