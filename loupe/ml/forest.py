@@ -49,26 +49,28 @@ class Forest(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         crown, reading = self.crown, _Reading(self.tree_count, UNLIMITED_DEPTH)
-        located = materialize(dataset.withColumn("_cell", _cell_of(crown)))
+        # Grouped Arrow functions cannot address columns with dots in their names, so all go by position.
+        numbered = dataset.toDF(*(name if name == FEATURES else f"c{at}" for at, name in enumerate(dataset.columns)))
+        located = materialize(numbered.withColumn("cell", _cell_of(crown)))
         # One row per cell, so as bounded as the crown: over how many tasks the cell's rows are spread.
         rows_per_task = setting(dataset.sparkSession, FOREST_CELL_ROWS)
-        salts = F.broadcast(located.groupBy("_cell").agg(F.expr(f"int(ceil(count(*) / {rows_per_task})) AS _salts")))
-        rows = located.join(salts, "_cell").withColumn("_salt", row_salt(located, "_salts"))
-        subtrees = self.subtrees.selectExpr("cell AS _cell", "tree", "nodes").join(salts, "_cell")
-        subtrees = subtrees.selectExpr("_cell", "explode(sequence(0, _salts - 1)) AS _salt", "tree", "nodes")
-        columns = dataset.columns
+        salts = F.broadcast(located.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {rows_per_task})) AS salts")))
+        rows = located.join(salts, "cell").withColumn("salt", row_salt(located, "salts"))
+        subtrees = self.subtrees.join(salts, "cell")
+        subtrees = subtrees.selectExpr("cell", "explode(sequence(0, salts - 1)) AS salt", "tree", "nodes")
+        columns = numbered.columns
 
         def score(own_rows: pa.Table, own_trees: pa.Table) -> pa.Table:
             x = as_matrix(own_rows[FEATURES])
             grown = (np.frombuffer(nodes.as_buffer(), trees.NODE) for nodes in own_trees.sort_by("tree")["nodes"])
             votes = _vote(crown, enumerate(grown), x, [reading])[0]
-            return own_rows.select(columns).append_column("prediction", pa.array(votes, mask=np.isnan(x).any(axis=1)))
+            return own_rows.select(columns).append_column("vote", pa.array(votes, mask=np.isnan(x).any(axis=1)))
 
-        schema = StructType(list(dataset.schema)).add("prediction", "double")
-        scored = rows.groupBy("_cell", "_salt").cogroup(subtrees.groupBy("_cell", "_salt")).applyInArrow(score, schema)
+        schema = StructType(list(numbered.schema)).add("vote", "double")
+        scored = rows.groupBy("cell", "salt").cogroup(subtrees.groupBy("cell", "salt")).applyInArrow(score, schema)
         if self.classifies:
-            return scored.selectExpr("* EXCEPT (prediction)", "prediction AS probability", "int(prediction > 0.5D) AS prediction")
-        return scored
+            return scored.toDF(*dataset.columns, "probability").selectExpr("*", "int(probability > 0.5D) AS prediction")
+        return scored.toDF(*dataset.columns, "prediction")
 
     def feature_weights(self, spark: SparkSession) -> np.ndarray:
         per_feature = self.subtrees.selectExpr("posexplode(gains)").groupBy("pos").sum("col")

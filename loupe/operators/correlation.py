@@ -83,7 +83,10 @@ def group_correlations(df: DataFrame, by: str, pearson: dict[str, Pair], spearma
         f"max(IF(column_a = {literal(a)} AND column_b = {literal(b)}, r, NULL)) AS {quote(label)}"
         for label, (a, b) in pairs.items()
     )
-    wide = pair_correlations(ranked, list(pairs.values()), ["_scope"]).groupBy("_scope")
+    # One row without values keeps the pooled result even if no row is complete.
+    blank = df.sparkSession.sql(f"SELECT struct(true AS pooled, NULL AS {quote(by)}) AS _scope")
+    padded = ranked.unionByName(blank, allowMissingColumns=True)
+    wide = pair_correlations(padded, list(pairs.values()), ["_scope"]).groupBy("_scope")
     return wide.agg(*exprs("max(n) AS n", *columns)).select("_scope.*", "n", *quoted(pairs))
 
 

@@ -3,17 +3,33 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 
 from loupe.runtime import BROADCAST_BYTES, ROWS_PER_TASK, build_session
 
 pytest.register_assert_rewrite("tests.helpers")
 
+# Every example is a Spark job, so there are few of them and failures are not shrunk.
 settings.register_profile(
-    "spark", max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=4,
+    phases=[Phase.explicit, Phase.generate],
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
+# Sends small tables down the paths of large ones: many partitions, no broadcasts, and salted joins.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+    BROADCAST_BYTES: "0",
+    ROWS_PER_TASK: "3",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,12 +63,12 @@ def tiny_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def configured(spark):
-    """A context manager that changes session settings for its block."""
+    """A context manager that changes session settings for its block; by default to :data:`AS_IF_LARGE`."""
 
     @contextmanager
-    def change(values: dict):
+    def change(values: dict = AS_IF_LARGE):
         before = {name: spark.conf.get(name, None) for name in values}
         for name, value in values.items():
             spark.conf.set(name, value)
@@ -60,21 +76,15 @@ def configured(spark):
             yield
         finally:
             for name, value in before.items():
-                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
     return change
 
 
 @pytest.fixture
 def as_if_large(configured):
-    """Send small tables down the paths of large ones: many partitions, no broadcasts, and salted joins."""
-    with configured(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "5",
-            BROADCAST_BYTES: "0",
-            ROWS_PER_TASK: "3",
-        }
-    ):
+    with configured():
         yield

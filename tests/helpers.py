@@ -1,8 +1,12 @@
 """Comparing Spark results with independent ones."""
 
+import inspect
 import json
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pandas as pd
@@ -10,12 +14,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 import loupe
+from loupe.catalog import JOBS
 from loupe.runtime import local_table
 
 SQL_FILES = {file.stem: file for file in sorted(Path(loupe.__file__).parent.rglob("*.sql"))}
 NAN, INF = float("nan"), float("inf")
 
 
+class Run(NamedTuple):
+    """What a job returned, its executed plan, and the folder that it wrote to."""
+
+    result: pa.Table
+    plan: str
+    output: Path
+
+    @property
+    def frame(self) -> pd.DataFrame:
+        return self.result.to_pandas()
+
+
+def run_jobs(spark, names, data_dir: str, folder: Path) -> Callable[[str], Run]:
+    """Run jobs side by side. The returned function gives a job's run, or raises its error."""
+
+    def run(name: str) -> Run:
+        writes = "output_dir" in inspect.signature(JOBS[name]).parameters
+        df = JOBS[name](spark, data_dir, **({"output_dir": str(folder / name)} if writes else {}))
+        return Run(df.toArrow(), df._jdf.queryExecution().executedPlan().toString(), folder / name)
+
+    with ThreadPoolExecutor(6) as pool:
+        runs = {name: pool.submit(run, name) for name in names}
+    return lambda name: runs[name].result()
+
+
 def table(spark, schema: str, *rows) -> DataFrame:
     """A table from rows; a row of a one-column table may be a bare value."""
     return local_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
@@ -51,9 +81,8 @@ def sql_of(job: str) -> str:
     return SQL_FILES[job].read_text(encoding="utf-8")
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order and with floats equal up to rounding."""
-    found = actual.toArrow()
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert_same_rows(*(list(zip(*(column.to_pylist() for column in side.columns))) for side in (found, expected)))

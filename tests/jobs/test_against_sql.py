@@ -1,11 +1,143 @@
-"""Every job that SQL can state must equal its DuckDB query."""
+"""Every job that SQL can state must equal its DuckDB query, and must keep its shape without rows."""
 
+import re
+
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from loupe.catalog import JOBS
-from tests.helpers import SQL_FILES, assert_same_table, run_sql, sql_of
+from loupe.errors import DataQualityError
+from tests.helpers import SQL_FILES, assert_same_table, read_report, read_summary, run_jobs, run_sql, sql_frame, sql_of
+
+# The jobs that report on a fixed list of things, with the rows that they give even for empty tables.
+ROWS_WITHOUT_DATA = {
+    "appraisal_clarity_confusion": 64,
+    "biopsy_anova_selection": 33,
+    "biopsy_describe": 30,
+    "biopsy_top_correlated": 144,
+    "diamond_approx_profile": 7,
+    "diamond_cleaning_log": 1,
+    "diamond_describe_all": 10,
+    "diamond_grade_counts": 20,
+    "diamond_missing_profile": 14,
+    "diamond_pearson_matrix": 49,
+    "image_checkpoint_selection": 5,
+    "image_network_evaluation": 13,
+    "penguin_contract_check": 9,
+    "penguin_explore": 4,
+    "penguin_group_correlations": 1,
+    "penguin_spearman_matrix": 16,
+    "shopper_tier_validity": 1,
+    "vehicle_audit_summary": 28,
+    "vehicle_outlier_summary": 5,
+}
+OTHER_JOBS_WITHOUT_A_FIT = {
+    "biopsy_stratified_folds",
+    "biopsy_stratified_split",
+    "dealer_approx_fences",
+    "diamond_folds",
+    "diamond_grade_price_intervals",
+    "diamond_price_density",
+    "diamond_sample",
+    "diamond_train_test_split",
+    "image_augment",
+    "image_batch_scores",
+    "image_epoch_batches",
+    "image_normalize",
+    "shopper_tier_silhouette",
+}
+JOBS_WITHOUT_A_FIT = sorted({*SQL_FILES, *ROWS_WITHOUT_DATA, *OTHER_JOBS_WITHOUT_A_FIT})
+
+
+@pytest.fixture(scope="module")
+def usual(spark, data_dir, tmp_path_factory):
+    return run_jobs(spark, SQL_FILES, data_dir, tmp_path_factory.mktemp("usual"))
+
+
+@pytest.fixture(scope="module")
+def odd(spark, configured, odd_dir, tmp_path_factory):
+    with configured():
+        return run_jobs(spark, SQL_FILES, odd_dir, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module")
+def empty(spark, empty_dir, tmp_path_factory):
+    return run_jobs(spark, JOBS_WITHOUT_A_FIT, empty_dir, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("job", SQL_FILES)
+def test_job_equals_its_sql(usual, data_dir, job):
+    assert_same_table(usual(job).result, run_sql(data_dir, sql_of(job)))
 
 
 @pytest.mark.parametrize("job", SQL_FILES)
-def test_job_equals_its_sql(spark, data_dir, job):
-    assert_same_table(JOBS[job](spark, data_dir), run_sql(data_dir, sql_of(job)))
+def test_job_equals_its_sql_on_odd_skewed_rows(odd, odd_dir, job):
+    assert_same_table(odd(job).result, run_sql(odd_dir, sql_of(job)))
+
+
+@pytest.mark.parametrize("job", JOBS_WITHOUT_A_FIT)
+def test_job_accepts_empty_tables(empty, job):
+    result = empty(job).result
+    assert len(result) == ROWS_WITHOUT_DATA.get(job, 0)
+    counts = [field.name for field in result.schema if field.type == pa.int64() and field.name != "network_id"]
+    assert {count for name in counts for count in result[name].drop_null().to_pylist()} <= {0}
+    assert "n" not in counts or result["n"].null_count == 0
+
+
+def test_no_plan_has_a_cross_join_or_row_wise_python(usual, odd):
+    banned = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+    assert [job for job in SQL_FILES for runs in (usual, odd) if banned.search(runs(job).plan)] == []
+
+
+def test_exploration_writes_all_of_its_tables(usual, data_dir):
+    reports = {folder.name: read_report(folder) for folder in usual("penguin_explore").output.iterdir()}
+    overview = usual("penguin_explore").frame
+    penguins = sql_frame(data_dir, "SELECT record_id FROM penguins ORDER BY 1")["record_id"]
+    assert len(reports) == 17 and all(len(report) for report in reports.values())
+    assert len(reports["quarantine"]) + overview["records"].sum() == len(penguins)
+    assert reports["first_records"]["record_id"].tolist() == penguins[:5].tolist()
+    assert len(reports["histograms"]) == 4 * 18
+    flagged = reports["flagged_records"]
+    assert len(flagged) == overview["flagged"].sum()
+    assert penguins[flagged["source_row"] - 1].tolist() == flagged["record_id"].tolist()
+
+
+@pytest.mark.parametrize("job, accepted", [("vehicle_text_ingest", "vehicles"), ("penguin_csv_ingest", "records")])
+def test_every_line_is_either_accepted_or_quarantined(usual, job, accepted):
+    lines, output = usual(job).frame, usual(job).output
+    for name, expected in [(accepted, lines["status"] == "ok"), ("quarantine", lines["status"] != "ok")]:
+        assert sorted(pd.read_parquet(output / name)["line_id"]) == sorted(lines["line_id"][expected])
+
+
+def test_the_audit_file_nests_the_returned_counts(usual):
+    nested = read_summary(usual("vehicle_audit_summary").output / "audit")
+    flat = {(field, measure, n) for field, counts in nested.items() for measure, n in counts.items()}
+    assert flat == set(usual("vehicle_audit_summary").frame.itertuples(index=False, name=None))
+
+
+def test_clean_listings_become_either_features_or_quarantine(usual):
+    held_back = pd.read_parquet(usual("diamond_feature_table").output / "quarantine")
+    stones = [*held_back["stone_id"], *usual("diamond_feature_table").frame["stone_id"]]
+    assert sorted(stones) == sorted(usual("diamond_clean").frame["stone_id"])
+    assert {"unlisted_grade", "missing_attribute"} <= set(held_back["reason"])
+
+
+@pytest.mark.parametrize(
+    "job, failure",
+    [
+        ("vehicle_text_ingest", "bad_shape"),
+        ("vehicle_prepare", "duplicate"),
+        ("penguin_explore", "species"),
+        ("diamond_feature_table", "unlisted_grade"),
+    ],
+)
+def test_strict_mode_stops_before_writing(spark, odd_dir, tmp_path, job, failure):
+    with pytest.raises(DataQualityError, match=failure):
+        JOBS[job](spark, odd_dir, str(tmp_path), strict=True)
+    assert list(tmp_path.iterdir()) == []
+
+
+@pytest.mark.parametrize("job", ["diamond_csv_export", "diamond_clean", "source_refresh", "stream_daily_quality"])
+def test_a_rerun_into_the_same_folder_changes_nothing(spark, usual, data_dir, job):
+    assert_same_table(JOBS[job](spark, data_dir, str(usual(job).output)).toArrow(), usual(job).result)
