@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loupe.runtime import collect_bounded, partition_count, spread
+from loupe.runtime import collect_bounded, parallelism, partition_count
 
 _MIN_ROWS_PER_TASK = 2000
 _MAX_COLLECTED_BYTES = 16 << 20
@@ -30,9 +30,12 @@ class Blocks:
 
     def __init__(self, df: DataFrame, columns: Sequence[str], rows: int):
         numbers = df.selectExpr(*(f"double({column}) AS c{index}" for index, column in enumerate(columns)))
-        numbers = spread(numbers, at_most=math.ceil(rows / _MIN_ROWS_PER_TASK))
-        self._width = len(columns)
-        self._partitions = partition_count(numbers)
+        cores = parallelism(df.sparkSession)
+        self._width, self._partitions = len(columns), partition_count(numbers)
+        # With only a wave or two of tasks, one uneven partition would slow down every pass.
+        if self._partitions < 2 * cores:
+            self._partitions = min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK))
+            numbers = numbers.repartition(self._partitions)
         self._blocks = numbers.mapInArrow(_pack, "data binary").persist()
 
     def sum(self, statistic: Callable[[np.ndarray], np.ndarray], shape: Sequence[int]) -> np.ndarray:
@@ -79,7 +82,8 @@ def sum_arrays(
     while partitions > max(1, min(_MAX_COLLECTED_PARTS, _MAX_COLLECTED_BYTES // (8 * size))):
         partitions = math.ceil(partitions / _FAN_IN)
         merging = sums.withColumn("target", F.expr(f"spark_partition_id() % {partitions}"))
-        sums = merging.repartitionById(partitions, "target").mapInArrow(lambda batches: _add(_arrays(batches)), "data binary")
+        merging = merging.repartitionById(partitions, "target")
+        sums = merging.mapInArrow(lambda batches: _add(_arrays(batches)), "data binary")
     return sum((np.frombuffer(row.data) for row in sums.collect()), np.zeros(size)).reshape(shape)
 
 

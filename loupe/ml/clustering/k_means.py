@@ -88,7 +88,8 @@ def _finalists(points: Points, summary: Clusters, ks: Sequence[int], restarts: i
         for batch in batches:
             own = [runs[index] for index in batch["id"].to_pylist()]
             inertia, centres = zip(*(_restart(x, weights, k, np.random.default_rng([seed, k, n])) for k, n in own))
-            yield pa.record_batch({"k": [k for k, _ in own], "inertia": inertia, "centres": [c.ravel() for c in centres]})
+            flattened = [solution.ravel() for solution in centres]
+            yield pa.record_batch({"k": [k for k, _ in own], "inertia": inertia, "centres": flattened})
 
     tasks = points.spark.range(len(runs), numPartitions=min(len(runs), parallelism(points.spark)))
     solved = tasks.mapInArrow(restart_all, "k bigint, inertia double, centres array<double>")

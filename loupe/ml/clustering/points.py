@@ -5,7 +5,6 @@ from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loupe.functions.randomness import DEFAULT_SEED, seeded_uniform
 from loupe.functions.sql import literal, quoted

@@ -71,14 +71,18 @@ def silhouette(
     spark, rows = df.sparkSession, materialize(complete_cases(select_features(df, [key, cluster, *cols])))
     groups = {name: moments for (name,), moments in group_moments(rows, cols, [cluster]).items()}
     sizes = np.array([moments.n[0] for moments in groups.values()], int)
-    schema = StructType([df.schema[cluster], *StructType.fromDDL("n bigint, silhouette double, overall_silhouette double")])
+    measures = StructType.fromDDL("n bigint, silhouette double, overall_silhouette double")
+    schema = StructType([df.schema[cluster], *measures])
     if len(groups) < 2:
         return local_table(spark, [(name, size, None, None) for name, size in zip(groups, sizes)], schema)
 
     overall, total = pool(groups.values()), int(sizes.sum())
     scaled = Scaler(list(cols), overall.mean, overall.scale, assemble=True).transform(rows)
     numbers = {name: number for number, name in enumerate(groups)}
-    quotas = {n: [min(size, max(anchors_per_cluster, math.ceil(anchors * size / total)))] for n, size in zip(groups, sizes)}
+    quotas = {
+        name: [min(size, max(anchors_per_cluster, math.ceil(anchors * size / total)))]
+        for name, size in zip(groups, sizes.tolist())
+    }
     labelled = deal(scaled, key, cluster, lambda _: quotas, "anchors", seed).withColumns(
         {"_number": map_labels(cluster, numbers), "_draw": seeded_uniform("panels", key, seed=seed)}
     )
@@ -87,12 +91,14 @@ def silhouette(
     def clusters_of(block: np.ndarray) -> np.ndarray:
         return block[:, -2:-1].astype(int)
 
+    def silhouettes_of(some: np.ndarray) -> np.ndarray:
+        distances = _mean_distances(blocks, some, len(cols), clusters_of, sizes, total)
+        return _silhouettes(distances, clusters_of(some)[:, 0], sizes)
+
     try:
         drawn = blocks.collect(lambda block: block[block[:, -3] == 0], sum(quota for (quota,) in quotas.values()))
-        values = [
-            _silhouettes(_mean_distances(blocks, some, len(cols), clusters_of, sizes, total), clusters_of(some)[:, 0], sizes)
-            for some in np.array_split(drawn, math.ceil(len(drawn) * len(sizes) / _SUMS_PER_PASS))
-        ]
+        passes = math.ceil(len(drawn) * len(sizes) / _SUMS_PER_PASS)
+        values = [silhouettes_of(some) for some in np.array_split(drawn, passes)]
     finally:
         blocks.release()
     own = clusters_of(drawn)[:, 0]

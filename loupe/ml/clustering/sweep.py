@@ -35,7 +35,8 @@ class Sweep:
             (k, own.centres.ravel().tolist(), own.inertia, davies_bouldin(own), self.silhouettes[k], k == self.chosen_k)
             for k, own in self.partitions.items()
         ]
-        schema = "k int, centres array<double>, inertia double, davies_bouldin double, silhouette double, chosen boolean"
+        schema = """k int, centres array<double>, inertia double, davies_bouldin double, silhouette double,
+                    chosen boolean"""
         return local_table(spark, rows, schema)
 
 

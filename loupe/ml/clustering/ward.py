@@ -54,7 +54,8 @@ class WardTree(Stage):
         """One row per input row and level ``k``, with its ``cluster`` from 0 to ``k - 1``."""
         if max(ks) > len(self.leaf_centres):
             raise ModelError(f"{max(ks)} clusters need as many distinct points; there are {len(self.leaf_centres)}.")
-        levels = ", ".join(f"{k}, get(array({', '.join(map(str, self._clusters_of_leaves(k)))}), int(leaf))" for k in ks)
+        by_leaf = {k: ", ".join(map(str, self._clusters_of_leaves(k))) for k in ks}
+        levels = ", ".join(f"{k}, get(array({clusters}), int(leaf))" for k, clusters in by_leaf.items())
         return self.transform(scaled).selectExpr("* EXCEPT (leaf)", f"stack({len(ks)}, {levels}) AS (k, cluster)")
 
     def _clusters_of_leaves(self, k: int) -> np.ndarray:
@@ -71,7 +72,8 @@ def ward_hierarchy(points: Points, leaves: int = LEAVES) -> WardTree:
     means, sizes, names = summary.means, summary.sizes.copy(), np.arange(len(summary.sizes))
 
     def heights_from(index: int) -> np.ndarray:
-        heights = np.sqrt(2 * sizes * sizes[index] / (sizes + sizes[index])) * np.linalg.norm(means - means[index], axis=1)
+        apart = np.linalg.norm(means - means[index], axis=1)
+        heights = np.sqrt(2 * sizes * sizes[index] / (sizes + sizes[index])) * apart
         return np.where((sizes > 0) & (np.arange(len(sizes)) != index), heights, np.inf)
 
     heights = np.array([heights_from(index) for index in range(len(sizes))])

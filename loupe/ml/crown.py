@@ -7,10 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from loupe.errors import SizeLimitError
 from loupe.ml import trees
 from loupe.ml.blocks import Blocks
 from loupe.ml.training import View
+from loupe.runtime import FOREST_CELL_ROWS
 
+# Every task receives the crown, at 40 bytes per node.
+MAX_NODES = 1 << 22
 # A node's candidate thresholds are its mean and equal steps out to this many standard deviations.
 _BINS, _REACH = 64, 3.0
 _NODES_PER_PASS = 1024
@@ -63,6 +67,8 @@ def grow_crown(blocks: Blocks, view: View, rows: int, width: int, max_depth: int
                 children.append(total / count)
                 gains[feature] += count * (total / count - labels[index]) ** 2
         nodes = np.concatenate([nodes, trees.leaves(np.array(children), len(nodes))])
+        if len(nodes) > MAX_NODES:
+            raise SizeLimitError(f"The forest's crown has over {MAX_NODES:,} nodes; raise {FOREST_CELL_ROWS}.")
     depth = np.array(depth)
     refined = np.isinf(nodes["threshold"]) & (np.array(size) <= cell_rows) & (depth < max_depth)
     return Crown(nodes, depth, np.where(refined, np.cumsum(refined) - 1, -1), gains)

@@ -16,7 +16,7 @@ from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -126,7 +126,7 @@ class ForestRegressor(Learner):
             copies = pa.concat_tables([held.select(["_key", "_label"])] * len(votes))
             return copies.append_column("fit", pa.array(fit)).append_column("share", pa.array(votes.ravel()))
 
-        schema = StructType(list(training.rows.select("_key", "_label").schema)).add("fit", "integer").add("share", "double")
+        schema = StructType([training.rows.schema["_key"], *StructType.fromDDL("_label double, fit int, share double")])
         tasks = _group_by_task(training, [inputs for inputs, _ in sharing], growths)
         prediction = "double(sum(share) > 0.5D + 1e-12D)" if cls.classifies else "sum(share)"
         shares = tasks.applyInArrow(grow_and_predict, schema).groupBy("fit", "_key")
@@ -196,7 +196,7 @@ def _plan_growth(training: TrainingSet, inputs: Inputs, learners: dict[int, Fore
     return _Growth(crown, readings, learner.features_per_split(width), learner.seed, parts)
 
 
-def _group_by_task(training: TrainingSet, inputs: Sequence[Inputs], growths: Sequence[_Growth]):
+def _group_by_task(training: TrainingSet, inputs: Sequence[Inputs], growths: Sequence[_Growth]) -> GroupedData:
     """Shuffle each growth's rows to the tasks of their cell.
 
     Training rows outside any cell are not needed. Held-out ones are spread over extra tasks by key.
@@ -207,10 +207,11 @@ def _group_by_task(training: TrainingSet, inputs: Sequence[Inputs], growths: Seq
     for index, (own, growth, first) in enumerate(zip(inputs, growths, firsts)):
         located = own.scaler.transform(training.rows).withColumn("_cell", _cell_of(growth.crown))
         held = "false" if own.held_out is None else f"_fold = {own.held_out}"
+        parts = f"slice(sequence(0, {growth.parts}), 1, IF(_cell < 0, int(_held), {growth.parts}))"
         task = f"{first} + IF(_cell < 0, int(pmod(xxhash64(_key), {extra})), {extra} + _cell * {growth.parts} + _part)"
         routed.append(
             located.selectExpr("_key", "_label", FEATURES, "_cell", f"{held} AS _held", f"{index} AS _growth")
-            .selectExpr("*", f"explode(slice(sequence(0, {growth.parts}), 1, IF(_cell < 0, int(_held), {growth.parts}))) AS _part")
+            .selectExpr("*", f"explode({parts}) AS _part")
             .selectExpr("*", f"{task} AS _task")
         )
     return reduce(DataFrame.union, routed).repartitionById(min(firsts[-1], _MAX_TASKS), "_task").groupBy("_task")

@@ -71,7 +71,8 @@ def anova_f(classes: Sequence[Moments]) -> np.ndarray:
     within = sum(group.squares for group in classes)
     present = sum((group.n > 0).astype(int) for group in classes)
     denominator = within * (present - 1)
-    return np.divide(between * (overall.n - present), denominator, out=np.full(len(within), np.nan), where=denominator > 0)
+    undefined = np.full(len(within), np.nan)
+    return np.divide(between * (overall.n - present), denominator, out=undefined, where=denominator > 0)
 
 
 def rank_by_score(names: Sequence[str], scores: Sequence[float]) -> list[str]:

@@ -50,7 +50,8 @@ def evaluate_saved(
             scores[row.network_id] = (row.n, row.loss, row.accuracy)
     flags = mark_improvements([accuracy for _, _, accuracy in scores.values()])
     rows = [(network_id, *scores[network_id], *own) for network_id, own in zip(scores, flags)]
-    return local_table(spark, rows, "network_id bigint, n bigint, loss double, accuracy double, improved boolean, is_best boolean")
+    schema = "network_id bigint, n bigint, loss double, accuracy double, improved boolean, is_best boolean"
+    return local_table(spark, rows, schema)
 
 
 def _checked_sizes(networks: DataFrame, classes: int, shape: Shape, latest_only: bool = False) -> dict[int, int]:
@@ -59,7 +60,9 @@ def _checked_sizes(networks: DataFrame, classes: int, shape: Shape, latest_only:
     well_shaped = f"""{units} > 0 AND size(hidden_weights) = {units} * {math.prod(shape)}L
         AND size(output_weights) = {units} * {classes} AND size(output_bias) = {classes}"""
     measured = networks.selectExpr(
-        "network_id", f"8L * ({' + '.join(f'size({part})' for part in _PARTS)}) AS bytes", f"{well_shaped} AS well_shaped"
+        "network_id",
+        f"8L * ({' + '.join(f'size({part})' for part in _PARTS)}) AS bytes",
+        f"{well_shaped} AS well_shaped",
     )
     ordered = measured.orderBy(F.desc("network_id")).limit(1) if latest_only else measured.orderBy("network_id")
     rows = collect_bounded(ordered, MAX_NETWORKS, "saved networks")

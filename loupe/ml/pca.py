@@ -35,10 +35,11 @@ class PrincipalAxes(Stage):
 
 
 def fit_principal_axes(scaled: DataFrame, width: int, k: int = 2) -> PrincipalAxes:
-    """Find the ``k`` main axes of ``features``, each signed so that its largest loading is positive."""
+    """Find the ``k`` main axes of centred ``features``, each signed so that its largest loading is positive."""
     pairs = list(combinations_with_replacement(range(width), 2))
     upper = np.zeros((width, width))
-    upper[tuple(zip(*pairs))] = scaled.selectExpr(*(f"covar_pop({FEATURES}[{a}], {FEATURES}[{b}])" for a, b in pairs)).first()
+    covariances = scaled.selectExpr(*(f"avg({FEATURES}[{a}] * {FEATURES}[{b}])" for a, b in pairs))
+    upper[tuple(zip(*pairs))] = covariances.first()
     variances, vectors = np.linalg.eigh(upper, UPLO="U")
     axes = vectors.T[::-1][:k]
     signs = np.sign(axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)])

@@ -19,7 +19,9 @@ from loupe.operators.cleaning import complete_cases
 from loupe.operators.ordering import running_totals
 from loupe.runtime import shuffle_width
 
-_BLOCK_VALUES = 1024
+_BLOCK_VALUES = 2048
+# Up to this many copies per value, drawing single rows is faster than drawing a count for each value.
+_DRAWN_ONE_BY_ONE = 20
 _BLOCK_RESULT = "_rows bigint, _total double, _low double, _high double, _sums array<double>"
 
 
@@ -78,7 +80,12 @@ def _resample(block: pa.Table, resamples: int) -> dict:
     seed = block["_seed"][0].as_py() % 2**64
     start, n, rows = block["_copies_before"][0].as_py(), block["_copies_total"][0].as_py(), int(copies.sum())
     draws = _draws_below(start + rows, n, resamples, seed) - _draws_below(start, n, resamples, seed)
-    sums = np.random.default_rng([seed, start, start]).multinomial(draws, copies / rows) @ values
+    rng = np.random.default_rng([seed, start, start])
+    if rows <= _DRAWN_ONE_BY_ONE * len(values):
+        unpacked = np.repeat(values, copies)
+        sums = np.array([unpacked.take(rng.integers(rows, size=count)).sum() for count in draws])
+    else:
+        sums = rng.multinomial(draws, copies / rows) @ values
     return {"_rows": rows, "_total": values @ copies, "_low": values[0], "_high": values[-1], "_sums": sums}
 
 

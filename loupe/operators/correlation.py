@@ -43,10 +43,10 @@ def pair_correlations(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] =
     key = ["key"] if by else []
     return (
         rows.selectExpr("*", f"inline(array({indices}))")
-        .selectExpr(*key, "a", "b", "nvl2(numbers[b], numbers[a], NULL) AS x", "nvl2(numbers[a], numbers[b], NULL) AS y")
+        .selectExpr("*", "nvl2(numbers[b], numbers[a], NULL) AS x", "nvl2(numbers[a], numbers[b], NULL) AS y")
         .groupBy(*key, "a", "b")
         .agg(*exprs("count(x) AS n", f"{_PEARSON} AS r"))
-        .selectExpr(*(f"key.{name}" for name in quoted(by)), f"{names}[a] AS column_a", f"{names}[b] AS column_b", "n", "r")
+        .selectExpr(*(["key.*"] if by else []), f"{names}[a] AS column_a", f"{names}[b] AS column_b", "n", "r")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loupe.functions.numeric import round_half_even
-from loupe.functions.sql import Scalar, finite_or_null, is_floating, literal, observed, quote
+from loupe.functions.sql import Scalar, finite_or_null, is_finite, is_floating, literal, observed, quote
 
 # A column's levels, either in order or with the code that each one gets.
 LevelOrder = Sequence[Scalar] | Mapping[Scalar, int]
@@ -14,11 +14,11 @@ LevelOrder = Sequence[Scalar] | Mapping[Scalar, int]
 
 def add_ratios(df: DataFrame, ratios: Mapping[str, tuple[str, str]], eps: float = 0.0) -> DataFrame:
     """Add ``a / (b + eps)`` for each named pair. It is NULL if an input or the result is not finite."""
-    formulas = {
-        name: finite_or_null(f"try_divide({observed(df, top)}, {observed(df, bottom)} + {literal(float(eps))})")
-        for name, (top, bottom) in ratios.items()
-    }
-    return df.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+    columns = {}
+    for name, (top, bottom) in ratios.items():
+        ratio = f"try_divide({quote(top)}, {quote(bottom)} + {literal(float(eps))})"
+        columns[name] = F.expr(f"IF({is_finite(quote(bottom))}, {finite_or_null(ratio)}, NULL)")
+    return df.withColumns(columns)
 
 
 def add_product(df: DataFrame, name: str, cols: Sequence[str]) -> DataFrame:

@@ -43,11 +43,9 @@ def attach_columns(
     hot = _hot_keys(df, on)
     if hot.isEmpty():
         return df.join(other, list(on), how)
-    salt = row_salt(df, "coalesce(_salts, 1)")
-    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    salted = df.join(F.broadcast(hot), list(on), "left").withColumn("_salt", salt).drop("_salts")
-    copied = other.join(F.broadcast(hot), list(on), "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    salted = _with_salts(df, hot, on).withColumn("_salt", row_salt(df, "_salts"))
+    copied = _with_salts(other, hot, on).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
+    return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
 def row_salt(df: DataFrame, salts: str) -> Column:
@@ -90,5 +88,15 @@ def _hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame:
     rows_per_task = setting(df.sparkSession, ROWS_PER_TASK)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
     salts = F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_salts")
-    estimated = df.select(*quoted(on)).sample(fraction, seed=0).groupBy(*quoted(on)).agg(salts)
+    estimated = df.select(_whole_key(on)).sample(fraction, seed=0).groupBy("_hot_key").agg(salts)
     return materialize(estimated.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS))
+
+
+def _with_salts(df: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
+    joined = df.select("*", _whole_key(on)).join(F.broadcast(hot), "_hot_key", "left")
+    return joined.selectExpr(*quoted(df.columns), "coalesce(_salts, 1) AS _salts")
+
+
+def _whole_key(on: Sequence[str]) -> Column:
+    """The key as one struct, so that NULL, often the hottest key of all, is salted like any other."""
+    return F.struct(*quoted(on)).alias("_hot_key")

@@ -30,7 +30,9 @@ def add_binary_rates(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", f"{_share('tp + tn', 'tp + fp + fn + tn')} AS accuracy", *_class_rates())
 
 
-def binary_metrics(df: DataFrame, label: str, predicted: str, by: Sequence[str] = (), positive: Scalar = 1) -> DataFrame:
+def binary_metrics(
+    df: DataFrame, label: str, predicted: str, by: Sequence[str] = (), positive: Scalar = 1
+) -> DataFrame:
     """The four counts, the accuracy, and the precision, recall and F1 of the ``positive`` class."""
     return add_binary_rates(binary_counts(df, label, predicted, by, positive))
 

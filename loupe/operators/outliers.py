@@ -113,7 +113,8 @@ def boxplot_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), k:
         f"sum(IF({too_low}, _copies, 0)) AS below",
         f"sum(IF({too_high}, _copies, 0)) AS above",
     )
-    return _values_with_fences(df, cols, by, k).groupBy(*quoted(by), "feature", "n", "q1", "median", "q3").agg(*whiskers)
+    boxes = _values_with_fences(df, cols, by, k).groupBy(*quoted(by), "feature", "n", "q1", "median", "q3")
+    return boxes.agg(*whiskers)
 
 
 def flagged_rows(flagged: DataFrame, cols: Sequence[str]) -> DataFrame:

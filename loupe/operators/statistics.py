@@ -5,15 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loupe.functions.numeric import round_half_even
-from loupe.functions.sql import exprs, is_in, literal, observed, quote, quoted
+from loupe.functions.sql import exprs, is_in, literal, observed, quote
 from loupe.operators.cleaning import complete_cases
+from loupe.operators.derive import round_columns
 from loupe.operators.quality import distinct_values
 from loupe.operators.quantiles import STATISTICS, summarize, value_table
 from loupe.operators.reshape import aggregate_each, melt, with_every_feature
 
 # A distinct-count sketch of 2**14 registers has a standard error of 0.8%.
-_SKETCH_BITS = 14
+_DISTINCT_SKETCH_BITS = 14
+# A quantile sketch of this size is off by less than 0.02% of the rows in 99 of 100 cases.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -40,20 +42,21 @@ def describe_all(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
     return describe_categorical(df, categorical).unionByName(numbers, allowMissingColumns=True)
 
 
-def approximate_profile(df: DataFrame, cols: Sequence[str], rank_error: float = 2.5e-4) -> DataFrame:
+def approximate_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """A one-pass profile that shuffles only fixed-size sketches.
 
     ``n``, ``mean``, ``minimum`` and ``maximum`` are exact. ``q1``, ``median`` and ``q3`` are observed
-    values within ``rank_error * n`` positions of the true ones, and ``distinct_values`` is estimated.
+    values well within ``n / 1000`` positions of the true ones, and ``distinct_values`` is estimated.
     """
     profiles = {}
     for name in cols:
         value = f"double({observed(df, name)})"
+        sketch = f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE})"
         fingerprint = f"IF({value} IS NULL, NULL, xxhash64({value}))"
         profiles[name] = f"""struct(
             count({value}) AS n, avg({value}) AS mean, min({value}) AS minimum, max({value}) AS maximum,
-            percentile_approx({value}, array(0.25, 0.5, 0.75), {round(1 / rank_error)}) AS quartiles,
-            hll_sketch_estimate(hll_sketch_agg({fingerprint}, {_SKETCH_BITS})) AS distinct_values)"""
+            IF(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, array(.25D, .5D, .75D)), NULL) AS quartiles,
+            hll_sketch_estimate(hll_sketch_agg({fingerprint}, {_DISTINCT_SKETCH_BITS})) AS distinct_values)"""
     return (
         aggregate_each(df, profiles)
         .select("feature", "_value.*")
@@ -145,14 +148,11 @@ def adjusted_means(df: DataFrame, levels: Mapping[str, Sequence[str]], value: st
 
 def cluster_profile(df: DataFrame, cluster: str, cols: Sequence[str]) -> DataFrame:
     """``(cluster, feature, n, percentage, mean)``, with percentages to one place and means to two."""
-    means = {name: f"struct(count(*) AS n, double(avg({observed(df, name)})) AS mean)" for name in cols}
-    return aggregate_each(complete_cases(df, [cluster]), means, [cluster]).select(
-        quote(cluster),
-        "feature",
-        "_value.n",
-        round_half_even(F.expr("100D * _value.n / sum(_value.n) OVER (PARTITION BY feature)"), 1).alias("percentage"),
-        round_half_even(F.col("_value.mean"), 2).alias("mean"),
-    )
+    means = {name: f"struct(count({quote(cluster)}) AS n, double(avg({observed(df, name)})) AS mean)" for name in cols}
+    profile = aggregate_each(df, means, [cluster]).select(quote(cluster), "feature", "_value.*").where("n > 0")
+    percentage = "100D * n / sum(n) OVER (PARTITION BY feature) AS percentage"
+    shares = profile.selectExpr("* EXCEPT (mean)", percentage, "mean")
+    return round_columns(shares, {"percentage": 1, "mean": 2})
 
 
 def zscore_profile(profile: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ def load_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that models use: those with a diagnosis and all 33 features."""
-    return complete_cases(with_ratios(_diagnosed(load_biopsies(spark, data_dir))), FEATURES)
+    measured = complete_cases(_diagnosed(load_biopsies(spark, data_dir)), MEASUREMENTS)
+    return with_ratios(measured).dropna(subset=list(RATIOS))
 
 
 def with_names(biopsies: DataFrame) -> DataFrame:

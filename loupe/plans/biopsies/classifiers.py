@@ -70,7 +70,8 @@ def biopsy_diagnosis(spark: SparkSession, data_dir: str, output_dir: str | None
             lambda: _describe_input(load_biopsies(spark, data_dir), folder),
         )
     diagnosed = _diagnose(selection.model, cases).withColumn("model", F.lit(selection.winner))
-    predictions = write_table(diagnosed.select(KEY, LABEL, "split", "model", "predicted", "p_benign"), f"{folder}/predictions")
+    diagnosed = diagnosed.select(KEY, LABEL, "split", "model", "predicted", "p_benign")
+    predictions = write_table(diagnosed, f"{folder}/predictions")
     if not isinstance(selection.tuned.learner, KernelSvm):
         write_csv(rank_features(spark, selection.model, KEPT_FEATURES), f"{folder}/top_features")
     about_model = {
@@ -116,7 +117,8 @@ def biopsy_logistic_model(spark: SparkSession, data_dir: str, output_dir: str |
     model = fit_model(cases, KEY, FEATURES, LABEL, CANDIDATES["logistic"])
     model = save_and_verify(model, f"{output_folder(spark, 'biopsy_logistic_model', output_dir)}/model", cases)
     schema = "term string, coefficient double, weight_rank int"
-    return local_table(spark, [("intercept", model.stages[-1].intercept, None)], schema).union(rank_features(spark, model))
+    intercept = local_table(spark, [("intercept", model.stages[-1].intercept, None)], schema)
+    return intercept.union(rank_features(spark, model))
 
 
 def biopsy_forest_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,24 +15,27 @@ def diamond_appraisal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     per_stone = (
         _load_appraisals(spark, data_dir, "price_estimate")
         .groupBy(KEY)
-        .agg(*exprs("count(*) AS appraisals", "avg(price_estimate) AS mean_estimate"))
+        .agg(*exprs("count(*) AS appraisal_count", "avg(price_estimate) AS mean_estimate"))
     )
     return (
         load_listings(spark, data_dir)
         .join(per_stone, KEY, "left")
-        .selectExpr(KEY, "appraisals IS NOT NULL AS appraised", "coalesce(appraisals, 0) AS appraisal_count", "mean_estimate")
+        .fillna({"appraisal_count": 0})
+        .selectExpr(KEY, "appraisal_count > 0 AS appraised", "appraisal_count", "mean_estimate")
     )
 
 
 def appraisal_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up every price estimate with the listed price. An underestimate has a positive residual."""
     priced = _with_listed(_load_appraisals(spark, data_dir, "price_estimate"), data_dir, "price", "left")
-    return residuals(priced.selectExpr("appraisal_id", "price AS actual", "price_estimate AS predicted"), "actual", "predicted")
+    lined_up = priced.selectExpr("appraisal_id", "price AS actual", "price_estimate AS predicted")
+    return residuals(lined_up, "actual", "predicted")
 
 
 def appraiser_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each appraiser's price estimates by RMSE, MAE and R-squared."""
-    priced = _with_listed(_load_appraisals(spark, data_dir, "appraiser_id", "price_estimate"), data_dir, "price", "inner")
+    estimates = _load_appraisals(spark, data_dir, "appraiser_id", "price_estimate")
+    priced = _with_listed(estimates, data_dir, "price", "inner")
     return regression_metrics(priced, "price", "price_estimate", ["appraiser_id"])
 
 
@@ -43,7 +46,8 @@ def appraisal_clarity_confusion(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _load_appraisals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return nullify_non_finite(load_table(spark, data_dir, "appraisals").select("appraisal_id", KEY, *columns)).distinct()
+    delivered = load_table(spark, data_dir, "appraisals").select("appraisal_id", KEY, *columns)
+    return nullify_non_finite(delivered).distinct()
 
 
 def _with_listed(appraisals: DataFrame, data_dir: str, column: str, how: str) -> DataFrame:

@@ -20,12 +20,14 @@ _GRADE_NAMES = {"feature": "attribute", "level": "grade"}
 
 def diamond_describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the numeric attributes and the grades in one exact table."""
-    return describe_all(load_listings(spark, data_dir), NUMERIC_ATTRIBUTES, GRADES).withColumnRenamed("feature", "attribute")
+    described = describe_all(load_listings(spark, data_dir), NUMERIC_ATTRIBUTES, GRADES)
+    return described.withColumnRenamed("feature", "attribute")
 
 
 def diamond_approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the numeric attributes in one cheap pass, with estimated quartiles and distinct counts."""
-    return approximate_profile(load_listings(spark, data_dir), NUMERIC_ATTRIBUTES).withColumnRenamed("feature", "attribute")
+    profile = approximate_profile(load_listings(spark, data_dir), NUMERIC_ATTRIBUTES)
+    return profile.withColumnRenamed("feature", "attribute")
 
 
 def diamond_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,8 @@ def diamond_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def diamond_grade_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each grade's mean price with a 95% bootstrap confidence interval."""
     graded = listed_levels(load_listings(spark, data_dir), load_grade_orders(spark, data_dir), ["price"])
-    return group_mean_ci(graded, ["feature", "level"], "price").withColumnsRenamed(_GRADE_NAMES | {"mean": "mean_price"})
+    intervals = group_mean_ci(graded, ["feature", "level"], "price")
+    return intervals.withColumnsRenamed(_GRADE_NAMES | {"mean": "mean_price"})
 
 
 def diamond_carat_confound(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +84,9 @@ def dealer_outlier_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dealer_approx_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen each dealer's price per carat for outliers, using estimated quartiles."""
-    rated = add_ratios(filter_positive(load_listings(spark, data_dir), ["carat"]), {"price_per_carat": ("price", "carat")})
-    return approximate_outlier_thresholds(rated.select(KEY, "dealer_id", "price_per_carat"), "price_per_carat", ["dealer_id"])
+    weighed = filter_positive(load_listings(spark, data_dir).select(KEY, "dealer_id", "price", "carat"), ["carat"])
+    rated = add_ratios(weighed, {"price_per_carat": ("price", "carat")})
+    return approximate_outlier_thresholds(rated, "price_per_carat", ["dealer_id"])
 
 
 def _price_scales(spark: SparkSession, data_dir: str) -> DataFrame:

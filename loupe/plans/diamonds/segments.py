@@ -11,7 +11,7 @@ from loupe.operators.statistics import cluster_profile, zscore_profile
 from loupe.plans.diamonds.pricing import CANDIDATES, fit_price_model, split_stones
 from loupe.plans.diamonds.stones import KEY, SEGMENT_FEATURES, load_stones
 from loupe.runtime import collect_bounded, concurrently, materialize, output_folder
-from loupe.sources.sinks import write_csv, write_reports, write_summary_json, write_table
+from loupe.sources.sinks import write_csv, write_reports, write_summary_json
 
 SEGMENT_COUNTS = range(2, 9)
 RESTARTS = 10
@@ -67,9 +67,10 @@ def diamond_segment_price_errors(
         )
     priced = residuals(model.transform(stones), "price", "prediction")
     clustered = NearestCentre(partitions[segments].centres).transform(points.scaler.transform(priced))
-    clustered = write_table(clustered.select(KEY, *_PROFILED, "split", "prediction", "residual", "cluster"), f"{folder}/stones")
-    by_price = collect_bounded(clustered.groupBy("cluster").avg("price").orderBy("avg(price)", "cluster"), segments, "segments")
-    segmented = clustered.withColumn("segment", map_labels("cluster", {row.cluster: n for n, row in enumerate(by_price)}))
+    clustered = materialize(clustered.select(KEY, *_PROFILED, "split", "prediction", "residual", "cluster"))
+    mean_prices = clustered.groupBy("cluster").agg(F.avg("price").alias("mean")).orderBy("mean", "cluster")
+    by_price = {row.cluster: place for place, row in enumerate(collect_bounded(mean_prices, segments, "segments"))}
+    segmented = clustered.withColumn("segment", map_labels("cluster", by_price))
     errors = regression_metrics(segmented.where("split = 'test'"), "price", "prediction", ["segment"])
     errors = F.broadcast(materialize(errors.selectExpr("segment", "mae AS segment_mae", "rmse AS segment_rmse")))
     profile = cluster_profile(segmented, "segment", _PROFILED).groupBy("segment", "n", "percentage")

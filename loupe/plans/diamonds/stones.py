@@ -62,4 +62,5 @@ def add_features(stones: DataFrame, orders: GradeOrders) -> DataFrame:
 def load_stones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct, clean, complete stones with listed grades, and their features."""
     orders = load_grade_orders(spark, data_dir)
-    return add_features(clean(load_attributes(spark, data_dir), KEY, [*CLEANING_RULES, *modelling_rules(orders)]), orders)
+    usable = clean(load_attributes(spark, data_dir), KEY, [*CLEANING_RULES, *modelling_rules(orders)])
+    return add_features(usable, orders)

@@ -18,9 +18,10 @@ def load_csv_lines(spark: SparkSession, data_dir: str, dataset: str) -> DataFram
 def ingest_csv(lines: DataFrame, schema: str, folder: str) -> DataFrame:
     """Write good lines as typed ``records`` and the others as ``quarantine``. Returns all, with a status."""
     parsed = materialize(parse_csv_lines(lines, "line_text", schema))
+    rejected = parsed.where("status != 'ok'").select("line_id", "status", "line_text")
     concurrently(
         lines.sparkSession,
         lambda: write_table(parsed.where("status = 'ok'").drop("status", "line_text"), f"{folder}/records"),
-        lambda: write_table(parsed.where("status != 'ok'").select("line_id", "status", "line_text"), f"{folder}/quarantine"),
+        lambda: write_table(rejected, f"{folder}/quarantine"),
     )
     return parsed.drop("line_text")

@@ -11,6 +11,7 @@ from loupe.plans.penguins.statistics import (
     penguin_missingness_sensitivity,
     penguin_outlier_thresholds,
     penguin_spearman_matrix,
+    penguin_species_counts,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "penguin_missingness_sensitivity",
     "penguin_outlier_thresholds",
     "penguin_spearman_matrix",
+    "penguin_species_counts",
 ]

@@ -27,7 +27,9 @@ HISTOGRAM_BINS = 18
 POPULATIONS = {"records": (), "measured": MEASUREMENTS, "with_sex_and_mass": ("sex", MASS)}
 
 
-def penguin_explore(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def penguin_explore(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Validate the records, write all exploratory tables, and show what moves each species' mean mass.
 
     Invalid records are quarantined, or stop the job if ``strict``. Nothing is imputed and outliers stay;
@@ -79,20 +81,22 @@ def _write_outlier_reports(judged: DataFrame, measured: DataFrame, folder: str)
     def with_flags(records: DataFrame) -> DataFrame:
         return flag_outliers(complete_cases(records, MEASUREMENTS), fences, MEASUREMENTS, BY_SPECIES)
 
+    shifts = outlier_sensitivity(with_flags(measured), MEASUREMENTS, BY_SPECIES, MASS)
     return write_reports(
         spark,
         folder,
         outlier_fences=lambda: fences,
         flagged_records=lambda: flagged_rows(with_flags(numbered), MEASUREMENTS),
-        outlier_sensitivity=lambda: materialize(outlier_sensitivity(with_flags(measured), MEASUREMENTS, BY_SPECIES, MASS)),
+        outlier_sensitivity=lambda: materialize(shifts),
     )
 
 
 def _species_overview(reports: dict[str, DataFrame], species: list[str]) -> DataFrame:
     mass = reports["mass_summaries"].where("breakdown = 'species'")
+    mass = mass.selectExpr("species", "mean AS mass_mean", "median AS mass_median", "std AS mass_std")
     overview = reports["missing_sex"].selectExpr("species", "n AS records", "missing AS missing_sex")
     for part in (
-        mass.selectExpr("species", "mean AS mass_mean", "median AS mass_median", "std AS mass_std"),
+        mass,
         reports["outlier_sensitivity"].selectExpr("species", "n AS measured", "flagged", "change AS outlier_change_g"),
         reports["missingness_sensitivity"].selectExpr("species", "change AS complete_change_g"),
     ):
@@ -101,5 +105,5 @@ def _species_overview(reports: dict[str, DataFrame], species: list[str]) -> Data
     return (
         order_by_levels(overview, "species", species)
         .fillna(0, [*counts, "flagged"])
-        .select("species", *counts, "mass_mean", "mass_median", "mass_std", "flagged", "outlier_change_g", "complete_change_g")
+        .select("species", *counts, *mass.columns[1:], "flagged", "outlier_change_g", "complete_change_g")
     )

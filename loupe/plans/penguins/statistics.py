@@ -15,7 +15,7 @@ from loupe.operators.outliers import (
     missingness_sensitivity,
 )
 from loupe.operators.reshape import melt
-from loupe.operators.statistics import crosstab, group_summary
+from loupe.operators.statistics import crosstab, group_summary, level_counts
 from loupe.plans.penguins.records import KEY, MASS, MEASUREMENTS, load_penguins
 from loupe.runtime import concurrently, materialize, output_folder
 from loupe.sources.sinks import write_csv
@@ -24,6 +24,12 @@ from loupe.sources.tables import load_code_lists
 BY_SPECIES = ("species",)
 
 
+def penguin_species_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every listed species, seen or not, with its share of all records."""
+    listed = {"species": load_code_lists(spark, data_dir).levels("species")}
+    return level_counts(load_penguins(spark, data_dir), listed).selectExpr("level AS species", "n", "share")
+
+
 def penguin_mass_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise body mass by species, by species and sex, and by species and year."""
     return mass_summaries(load_penguins(spark, data_dir))

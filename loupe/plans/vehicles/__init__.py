@@ -1,5 +1,6 @@
 """Fuel-economy records: text ingest, audits and leakage-free feature preparation."""
 
+from loupe.plans.vehicles.exploration import vehicle_base_boxplots, vehicle_histograms
 from loupe.plans.vehicles.ingest import vehicle_audit_summary, vehicle_text_ingest
 from loupe.plans.vehicles.preparation import (
     vehicle_name_corrections,
@@ -10,6 +11,8 @@ from loupe.plans.vehicles.preparation import (
 
 __all__ = [
     "vehicle_audit_summary",
+    "vehicle_base_boxplots",
+    "vehicle_histograms",
     "vehicle_name_corrections",
     "vehicle_outlier_summary",
     "vehicle_prepare",

@@ -16,10 +16,11 @@ from loupe.sources.text import split_whitespace_lines
 
 NUMERIC_FIELDS = ("mpg", "cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year", "origin")
 FIELDS = (*NUMERIC_FIELDS, "car_name")
+MEASURES = ("mpg", "displacement", "horsepower", "weight", "acceleration")
 MISSING_MARKER = "?"
 # Each numeric field's domain. Measures are positive where present; codes must be one of the listed values.
 DOMAINS = (
-    *(rules.positive(name, [name], nullable=True) for name in ("mpg", "displacement", "horsepower", "weight", "acceleration")),
+    *(rules.positive(name, [name], nullable=True) for name in MEASURES),
     rules.one_of("cylinders", (3, 4, 5, 6, 8)),
     rules.one_of("origin", (1, 2, 3)),
     rules.one_of("model_year", range(70, 83)),

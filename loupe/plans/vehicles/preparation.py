@@ -25,11 +25,13 @@ CONTINUOUS = ("displacement", "horsepower", "weight", "acceleration")
 SCALED = (*CONTINUOUS, "model_year")
 CATEGORIES = ("cylinders", "origin")
 _FLAGS = tuple(f"{name}_outlier" for name in CONTINUOUS)
-_IS_BASE = "cohort = 'base'"
-_IS_TRAIN = "split = 'train'"
+IS_BASE = "cohort = 'base'"
+IS_TRAIN = "split = 'train'"
 
 
-def vehicle_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def vehicle_prepare(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """From raw text to audited, split, imputed, scaled and encoded features, and a reusable preprocessor.
 
     Outliers are flagged and kept. Rejected lines are quarantined, or stop the job if ``strict``.
@@ -40,7 +42,7 @@ def vehicle_prepare(spark: SparkSession, data_dir: str, output_dir: str | None =
     records = add_row_id(train_test_split(_correct_names(accepted, data_dir), "line_id"), ["line_id"])
     records = materialize(add_missing_indicator(records, ["horsepower"]))
 
-    train = records.where(_IS_TRAIN)
+    train = records.where(IS_TRAIN)
     preprocessor, fences = concurrently(
         spark,
         lambda: save_and_verify(_fit_preprocessor(train), f"{folder}/preprocessor", records),
@@ -48,11 +50,11 @@ def vehicle_prepare(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     prepared = preprocessor.transform(flag_outliers(records, fences, CONTINUOUS))
     features = prepared_columns(prepared)
-    checks = check_prepared(accepted, prepared, "line_id", features, prepared_columns(prepared, NUMERIC), _IS_TRAIN)
+    checks = check_prepared(accepted, prepared, "line_id", features, prepared_columns(prepared, NUMERIC), IS_TRAIN)
     checks = enforce(materialize(checks))
 
     medians = _medians(preprocessor, ["horsepower"])
-    outliers = outlier_summary(prepared, fences, CONTINUOUS, _IS_TRAIN)
+    outliers = outlier_summary(prepared, fences, CONTINUOUS, IS_TRAIN)
     corrections = change_log(records, "row_id", "car_name_raw", "car_name")
 
     def write_audit() -> None:
@@ -105,10 +107,10 @@ def vehicle_name_corrections(spark: SparkSession, data_dir: str, output_dir: str
 def vehicle_outlier_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn outlier fences from the base fleet, write every vehicle's flags, and count them."""
     vehicles = load_table(spark, data_dir, "vehicles")
-    fences = iqr_fences(vehicles.where(_IS_BASE), CONTINUOUS)
+    fences = iqr_fences(vehicles.where(IS_BASE), CONTINUOUS)
     flags = flag_outliers(vehicles, fences, CONTINUOUS).select("vehicle_id", "cohort", *_FLAGS)
     flags = write_table(flags, f"{output_folder(spark, 'vehicle_outlier_summary', output_dir)}/outlier_flags")
-    summary = outlier_summary(flags, fences, CONTINUOUS, _IS_BASE)
+    summary = outlier_summary(flags, fences, CONTINUOUS, IS_BASE)
     return summary.withColumnsRenamed({"train_flagged": "base_flagged", "test_flagged": "new_flagged"})
 
 
@@ -119,10 +121,10 @@ def vehicle_saved_preprocessor(spark: SparkSession, data_dir: str, output_dir: s
     """
     folder = output_folder(spark, "vehicle_saved_preprocessor", output_dir)
     vehicles = add_missing_indicator(nullify_non_finite(load_table(spark, data_dir, "vehicles")), ["horsepower"])
-    save_model(spark, _fit_preprocessor(vehicles.where(_IS_BASE)), f"{folder}/preprocessor")
+    save_model(spark, _fit_preprocessor(vehicles.where(IS_BASE)), f"{folder}/preprocessor")
     prepared = load_model(spark, f"{folder}/preprocessor").transform(vehicles)
     features = prepared_columns(prepared)
-    enforce(check_prepared(vehicles, prepared, "vehicle_id", features, prepared_columns(prepared, NUMERIC), _IS_BASE))
+    enforce(check_prepared(vehicles, prepared, "vehicle_id", features, prepared_columns(prepared, NUMERIC), IS_BASE))
     export_features(prepared, "vehicle_id", features, "mpg", "cohort", folder)
     return melt(prepared, {name: f"double({quote(name)})" for name in features}, ["vehicle_id"], value="feature_value")
 

@@ -7,7 +7,6 @@ every file whole, and downloads may be applied in any order, over several runs o
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loupe.functions.sql import exprs
@@ -64,5 +63,6 @@ class FileStore:
 
 def _current_copies(ledger: DataFrame) -> DataFrame:
     latest_valid = "max(IF(valid, struct(fetched_at, download_id, line_count), NULL)) AS kept"
-    per_file = ledger.groupBy("file_name").agg(*exprs("count(*) AS attempts", "count_if(NOT valid) AS rejected", latest_valid))
+    counts = ("count(*) AS attempts", "count_if(NOT valid) AS rejected")
+    per_file = ledger.groupBy("file_name").agg(*exprs(*counts, latest_valid))
     return per_file.select("file_name", "attempts", "rejected", "kept.download_id", "kept.line_count")

@@ -39,7 +39,8 @@ def fingerprint_lines(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE)
     file of one piece is hashed on the spot. SHA-256 is a chain that cannot be split, so the pieces of a
     longer file stream through one digest in order, and are never held in memory together.
     """
-    lines = lines.selectExpr("download_id", "line_no", "line_id", "line_text", f"line_no DIV {lines_per_piece} AS piece")
+    piece = f"line_no DIV {lines_per_piece} AS piece"
+    lines = lines.selectExpr("download_id", "line_no", "line_id", "line_text", piece)
     long_files = materialize(lines.where("piece != 0").select("download_id").distinct())
     if long_files.isEmpty():
         return _hash_single_pieces(lines)

@@ -34,7 +34,7 @@ _UNUSED_NULL_MARKER = "\x00null:8d1c2f4e-6b7a-4c39-9e05-f3a1d27b60c8\x00"
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return a scan of it."""
-    df.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*quoted(df.columns))
 
 

@@ -47,14 +47,16 @@ def stream_price_estimates(spark: SparkSession, data_dir: str, output_dir: str |
     model_path = f"{folder}/model"
     if not model_exists(spark, model_path):
         save_model(spark, fit_price_model(stones.load_stones(spark, data_dir), CANDIDATES["boosting"]), model_path)
-    flow = partial(estimate_prices, model_path=model_path, orders=stones.load_grade_orders(spark, data_dir), folder=folder)
+    orders = stones.load_grade_orders(spark, data_dir)
+    flow = partial(estimate_prices, model_path=model_path, orders=orders, folder=folder)
     replay(stones.load_listings(spark, data_dir), LISTING_SCHEMA, folder, flow)
     return spark.read.parquet(f"{folder}/estimates")
 
 
 def keep_stones_clean(listings: DataFrame, folder: str) -> list[DataStreamWriter]:
     """Upsert accepted listings into the :func:`stone_table`, and quarantine the others with their rule."""
-    judged = nullify_non_finite(listings.select(KEY, *ATTRIBUTES)).withColumn("broken_rule", rules.first_broken(CLEANING_RULES))
+    attributes = nullify_non_finite(listings.select(KEY, *ATTRIBUTES))
+    judged = attributes.withColumn("broken_rule", rules.first_broken(CLEANING_RULES))
     distinct = count_copies(judged.where("broken_rule IS NULL").drop("broken_rule"), KEY)
     return [
         for_each_batch(distinct, folder, "stones", stone_table(listings.sparkSession, folder).upsert),
@@ -80,7 +82,8 @@ def estimate_prices(listings: DataFrame, model_path: str, orders: GradeOrders, f
     model = load_model(listings.sparkSession, model_path)
     unscorable = rules.combined("unscorable", [*CLEANING_RULES, *stones.modelling_rules(orders, priced=False)]).broken
     scored = model.transform(stones.add_features(nullify_non_finite(listings), orders))
-    estimates = scored.selectExpr(KEY, f"NOT {unscorable} AS scorable", f"IF({unscorable}, NULL, prediction) AS estimated_price")
+    judged = scored.selectExpr("*", f"NOT {unscorable} AS scorable")
+    estimates = judged.selectExpr(KEY, "scorable", "IF(scorable, prediction, NULL) AS estimated_price")
     return [append_to(estimates, folder, "estimates")]
 
 
@@ -92,5 +95,7 @@ def stone_table(spark: SparkSession, folder: str) -> UpsertTable:
 
 def quality_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The counts per listing day."""
-    schema = StructType.fromDDL("listed_on date, listings bigint, incomplete bigint, bad_size bigint, out_of_bounds bigint")
+    schema = StructType.fromDDL(
+        "listed_on date, listings bigint, incomplete bigint, bad_size bigint, out_of_bounds bigint"
+    )
     return UpsertTable(spark, f"{folder}/daily_quality", ["listed_on"], schema, compact_every=20)

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -18,13 +17,14 @@ Flow = Callable[[DataFrame], Iterable[DataStreamWriter]]
 
 def append_to(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     """A writer that appends each row exactly once to the Parquet table ``<folder>/<name>``."""
-    return rows.writeStream.format("parquet").options(path=f"{folder}/{name}", checkpointLocation=f"{folder}/progress/{name}")
+    return _resumable(rows, folder, name).format("parquet").option("path", f"{folder}/{name}")
 
 
-def for_each_batch(rows: DataFrame, folder: str, name: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(
+    rows: DataFrame, folder: str, name: str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """A writer that hands each batch's new and changed rows, with the batch's number, to ``handle``."""
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress/{name}")
-    return writer.foreachBatch(handle)
+    return _resumable(rows, folder, name).outputMode("update").foreachBatch(handle)
 
 
 def process_arrivals(spark: SparkSession, landing: str, schema: str, flow: Flow) -> None:
@@ -48,10 +48,16 @@ def replay(table: DataFrame, schema: str, folder: str, flow: Flow, deliveries: i
     resumes from its checkpoint. Replaying into the same folder again delivers only what is still due.
     """
     spark, declared = table.sparkSession, table.to(StructType.fromDDL(schema))
+    staging, landing = f"{folder}/staging", f"{folder}/landing"
+    if not filesystem.exists(spark, f"{landing}/_STAGED"):
+        dealt = declared.withColumn("delivery", row_salt(declared, str(deliveries)))
+        dealt.write.partitionBy("delivery").parquet(staging, mode="overwrite")
+        filesystem.write_bytes(spark, f"{landing}/_STAGED", b"")
     for number in range(deliveries):
-        delivery = f"{folder}/landing/delivery-{number}"
-        if not filesystem.exists(spark, delivery):
-            staged = f"{folder}/staging/delivery-{number}"
-            declared.where(row_salt(declared, str(deliveries)) == F.lit(number)).write.parquet(staged, mode="overwrite")
-            filesystem.publish(spark, staged, delivery)
-        process_arrivals(spark, f"{folder}/landing", schema, flow)
+        if filesystem.exists(spark, f"{staging}/delivery={number}"):
+            filesystem.publish(spark, f"{staging}/delivery={number}", f"{landing}/delivery-{number}")
+        process_arrivals(spark, landing, schema, flow)
+
+
+def _resumable(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
+    return rows.writeStream.option("checkpointLocation", f"{folder}/progress/{name}")

@@ -63,14 +63,18 @@ def make_odd(table: pa.Table, hot: str, rng: np.random.Generator) -> pa.Table:
 @pytest.fixture(scope="session")
 def odd_dir(tiny_dir, tmp_path_factory) -> str:
     folder, rng = tmp_path_factory.mktemp("odd"), np.random.default_rng(11)
-    tables = {name: pq.read_table(f"{tiny_dir}/{name}.parquet") for name in (*HOT_COLUMNS, *FIXED_TABLES, "source_lines")}
+    tables = {
+        name: pq.read_table(f"{tiny_dir}/{name}.parquet") for name in (*HOT_COLUMNS, *FIXED_TABLES, "source_lines")
+    }
     tables |= {name: make_odd(tables[name], hot, rng) for name, hot in HOT_COLUMNS.items()}
     added = [(dataset, line) for dataset, lines in ODD_LINES.items() for line in lines * 2]
     lines = [
         {"line_id": 2**40 + n, "download_id": -1, "line_no": n, "dataset": dataset, "line_text": line}
         for n, (dataset, line) in enumerate(added, start=2)
     ]
-    tables["source_lines"] = pa.concat_tables([tables["source_lines"], pa.Table.from_pylist(lines, tables["source_lines"].schema)])
+    tables["source_lines"] = pa.concat_tables(
+        [tables["source_lines"], pa.Table.from_pylist(lines, tables["source_lines"].schema)]
+    )
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

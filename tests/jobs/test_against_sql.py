@@ -28,6 +28,7 @@ ROWS_WITHOUT_DATA = {
     "penguin_explore": 4,
     "penguin_group_correlations": 1,
     "penguin_spearman_matrix": 16,
+    "penguin_species_counts": 4,
     "shopper_tier_validity": 1,
     "vehicle_audit_summary": 28,
     "vehicle_outlier_summary": 5,

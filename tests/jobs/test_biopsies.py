@@ -12,7 +12,8 @@ from tests.helpers import SQL_FILES, read_report, read_summary, run_jobs, sql_fr
 
 @pytest.fixture(scope="module")
 def run(spark, data_dir, tmp_path_factory):
-    return run_jobs(spark, [job for job in biopsies.__all__ if job not in SQL_FILES], data_dir, tmp_path_factory.mktemp("out"))
+    jobs = [job for job in biopsies.__all__ if job not in SQL_FILES]
+    return run_jobs(spark, jobs, data_dir, tmp_path_factory.mktemp("out"))
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +40,11 @@ def test_the_diagnosis_summary_describes_the_returned_predictions(run, cases):
     assert set(scored["model"]) == {summary["winner"]} and means[summary["winner"]] == max(means.values())
     assert summary["test_metrics"]["roc_auc"] == pytest.approx(brute_force.auc(test["diagnosis"], test["p_benign"]))
     assert len(summary["selected_features"]) == summary["best"]["settings"]["keep"]
-    assert sum(entry["count"] for entry in summary["set_aside"]) + len(cases) == len(pd.read_parquet(output / "labelled"))
+    set_aside = sum(entry["count"] for entry in summary["set_aside"])
+    assert set_aside + len(cases) == len(pd.read_parquet(output / "labelled"))
     assert read_report(output / "confusion_matrix")["n"].sum() == len(test)
-    assert len(read_report(output / "classification_report")) == 5 and read_report(output / "roc_curve")["tpr"].max() == 1
+    assert len(read_report(output / "classification_report")) == 5
+    assert read_report(output / "roc_curve")["tpr"].max() == 1
 
 
 def test_the_logistic_coefficients_are_optimal(run, cases):

@@ -61,7 +61,9 @@ def test_linear_coefficients_equal_the_closed_form(run, stones):
     x, y = brute_force.standardize(stones[list(PRICE_FEATURES)]), stones["price"].to_numpy()
     found = run("diamond_linear_models").frame.set_index(["model", "term"])["coefficient"]
     for model, alpha in {"linear": 0, "ridge_0.1": 0.1, "ridge_1": 1, "ridge_10": 10}.items():
-        np.testing.assert_allclose(found[model][[*PRICE_FEATURES, "intercept"]], brute_force.ridge(x, y, alpha), rtol=1e-7)
+        np.testing.assert_allclose(
+            found[model][[*PRICE_FEATURES, "intercept"]], brute_force.ridge(x, y, alpha), rtol=1e-7
+        )
 
 
 def test_size_drives_the_price_and_grades_outrank_proportions(run):
@@ -73,19 +75,25 @@ def test_size_drives_the_price_and_grades_outrank_proportions(run):
 def test_the_stream_prices_every_scorable_listing(run, listings, stones):
     estimates = per_stone(run, "stream_price_estimates", listings.index)
     assert estimates["scorable"].equals(estimates["estimated_price"].notna())
-    assert estimates["scorable"][listings["price"].isna()].any() and not estimates["scorable"][listings["x_mm"] <= 0].any()
-    assert brute_force.r_squared(stones["price"].to_numpy(), estimates["estimated_price"][stones.index].to_numpy()) > 0.94
+    assert estimates["scorable"][listings["price"].isna()].any()
+    assert not estimates["scorable"][listings["x_mm"] <= 0].any()
+    known = stones.join(estimates)
+    assert known["scorable"].all() and brute_force.r_squared(known["price"], known["estimated_price"]) > 0.94
 
 
 def test_market_segments_are_tight_and_mapped_on_the_principal_axes(run, stones):
-    x, segments = brute_force.standardize(stones[list(SEGMENT_FEATURES)]), per_stone(run, "diamond_market_segments", stones.index)
+    x = brute_force.standardize(stones[list(SEGMENT_FEATURES)])
+    segments = per_stone(run, "diamond_market_segments", stones.index)
     summary = read_summary(run("diamond_market_segments").output / "summary")
-    assert np.bincount(segments["cluster"]).tolist() == summary["cluster_sizes"] and set(segments["k"]) == {summary["chosen_k"]}
-    assert brute_force.inertia(x, segments["cluster"].to_numpy()) <= 1.02 * brute_force.least_inertia(x, summary["chosen_k"], 10)
+    labels, k = segments["cluster"].to_numpy(), summary["chosen_k"]
+    assert np.bincount(labels).tolist() == summary["cluster_sizes"] and set(segments["k"]) == {k}
+    assert brute_force.inertia(x, labels) <= 1.02 * brute_force.least_inertia(x, k, 10)
     axes, explained = brute_force.principal_axes(x)
     np.testing.assert_allclose(segments[["pc1", "pc2"]], x @ axes.T, atol=1e-8)
     loadings = run("diamond_principal_axes").frame
-    np.testing.assert_allclose(loadings[["loading", "explained_ratio"]].T, [axes.ravel(), explained.repeat(7)], atol=1e-9)
+    np.testing.assert_allclose(
+        loadings[["loading", "explained_ratio"]].T, [axes.ravel(), explained.repeat(7)], atol=1e-9
+    )
 
 
 def test_segment_errors_come_from_held_out_stones(run, stones):
@@ -116,7 +124,8 @@ def test_estimated_fences_are_near_the_quartiles_and_counted_exactly(run, listin
     assert len(fences) == rates.ngroups
     for dealer in fences.itertuples():
         values = rates.get_group(dealer.dealer_id)
-        assert (dealer.n, dealer.flagged) == (len(values), (~values.between(dealer.lower_fence, dealer.upper_fence)).sum())
+        assert dealer.n == len(values)
+        assert dealer.flagged == (~values.between(dealer.lower_fence, dealer.upper_fence)).sum()
         for p, estimate in ((0.25, dealer.q1), (0.75, dealer.q3)):
             assert (values < estimate).sum() <= (p + 0.005) * dealer.n + 1
             assert (values <= estimate).sum() >= (p - 0.005) * dealer.n - 1
@@ -135,7 +144,9 @@ def test_price_intervals_have_the_width_that_theory_gives(run, listings):
         prices = listings["price"][listings[grade.attribute] == grade.grade].dropna()
         error = prices.std(ddof=0) / np.sqrt(grade.n)
         assert (grade.n, grade.mean_price) == (len(prices), pytest.approx(prices.mean()))
-        assert [grade.ci_low, grade.ci_high] == pytest.approx(prices.mean() + np.array([-1.96, 1.96]) * error, abs=0.6 * error)
+        assert [grade.ci_low, grade.ci_high] == pytest.approx(
+            prices.mean() + np.array([-1.96, 1.96]) * error, abs=0.6 * error
+        )
 
 
 def test_price_densities_are_whole_curves(run):

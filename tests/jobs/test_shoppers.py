@@ -21,7 +21,8 @@ def run(spark, folder, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def complete(folder):
-    return sql_frame(folder, "FROM shoppers WHERE isfinite(age + annual_income_k + spending_score)").set_index("shopper_id")
+    finite = "FROM shoppers WHERE isfinite(age + annual_income_k + spending_score)"
+    return sql_frame(folder, finite).set_index("shopper_id")
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,8 @@ def test_five_segments_are_tight_stable_and_reported(run, complete, x):
     assert (brute_force.distances(x, brute_force.cluster_means(x, labels)).argmin(axis=1) == labels).mean() >= 0.99
     np.testing.assert_allclose(found[["pc1", "pc2"]], x @ brute_force.principal_axes(x)[0].T, atol=1e-8)
     assert read_summary(output / "validity")["silhouette"] == pytest.approx(brute_force.silhouettes(x, labels).mean())
-    assert read_report(output / "cluster_profiles").groupby("cluster")["n"].max().tolist() == np.bincount(labels).tolist()
+    profiles = read_report(output / "cluster_profiles")
+    assert profiles.groupby("cluster")["n"].max().tolist() == np.bincount(labels).tolist()
     assert len(read_report(output / "k_sweep")) == 9 and read_report(output / "ward_merges")["size"].max() == len(x)
 
 
@@ -54,7 +56,8 @@ def test_the_elbow_table_describes_its_own_centres(run, x):
 
 
 def test_each_ward_level_merges_the_cheapest_pair_of_the_next(run, complete, x):
-    levels = run("shopper_ward_hierarchy").frame.pivot(index="shopper_id", columns="k", values="cluster").loc[complete.index]
+    labelled = run("shopper_ward_hierarchy").frame
+    levels = labelled.pivot(index="shopper_id", columns="k", values="cluster").loc[complete.index]
     for k in range(10, 2, -1):
         assert set(levels[k]) == set(range(k))
         assert brute_force.same_partition(brute_force.ward_step(x, levels[k].to_numpy())[1], levels[k - 1])
@@ -64,7 +67,9 @@ def test_each_ward_level_merges_the_cheapest_pair_of_the_next(run, complete, x):
 
 def test_tier_silhouettes_equal_those_of_all_pairs(run, complete):
     tiered = complete.dropna(subset="card_tier")
-    exact = pd.Series(brute_force.silhouettes(brute_force.standardize(tiered[list(TRAITS)]), tiered["card_tier"]), tiered.index)
+    exact = pd.Series(
+        brute_force.silhouettes(brute_force.standardize(tiered[list(TRAITS)]), tiered["card_tier"]), tiered.index
+    )
     found = run("shopper_tier_silhouette").frame.set_index("card_tier")
     assert found["silhouette"].to_dict() == pytest.approx(exact.groupby(tiered["card_tier"]).mean().to_dict())
     np.testing.assert_allclose(found["overall_silhouette"], exact.mean())

@@ -21,7 +21,9 @@ def test_preparation_equals_a_pandas_version_on_the_same_split(spark, request, t
 
     filled = records[NUMBERS].fillna(records[NUMBERS][is_train].median())
     scaled = (filled - filled[is_train].mean()) / filled[is_train].std(ddof=0)
-    levels = [records[name] == level for name in ("cylinders", "origin") for level in sorted(set(records[name][is_train]))]
+    levels = [
+        records[name] == level for name in ("cylinders", "origin") for level in sorted(set(records[name][is_train]))
+    ]
     expected = np.column_stack([scaled, *levels, records["horsepower"].isna()])
     np.testing.assert_allclose(np.stack(found["features"]), expected, atol=1e-10)
 

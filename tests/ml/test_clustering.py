@@ -98,7 +98,8 @@ def test_ward_merges_equal_the_greedy_merging_of_single_rows(spark):
 
 
 @pytest.mark.parametrize(
-    "scores, chosen", [({2: 0.2116, 3: 0.19, 4: 0.2090}, 4), ({2: 0.5, 3: 0.47}, 2), ({2: 0.1, 3: 0.4, 5: 0.4}, 3), ({2: 0.3}, 2)]
+    "scores, chosen",
+    [({2: 0.2116, 3: 0.19, 4: 0.2090}, 4), ({2: 0.5, 3: 0.47}, 2), ({2: 0.1, 3: 0.4, 5: 0.4}, 3), ({2: 0.3}, 2)],
 )
 def test_two_clusters_are_chosen_only_when_clearly_better(scores, chosen):
     assert clustering.choose_k(scores) == chosen

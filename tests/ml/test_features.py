@@ -33,7 +33,9 @@ def test_each_step_uses_training_statistics_only(train, new):
 
 def test_a_preprocessor_scales_after_filling_and_survives_saving(spark, train, new, tmp_path):
     prepared = ml.prepare_features(new, NUMBERS, ["no of doors"], ["flag"], fit_on=train)
-    names = ["numeric__horse.power", "numeric__flat", *(f"categorical__no of doors_{n}" for n in (2, 4, 10)), "missing__flag"]
+    names = [
+        "numeric__horse.power", "numeric__flat", *(f"categorical__no of doors_{n}" for n in (2, 4, 10)), "missing__flag"
+    ]
     assert ml.prepared_columns(prepared) == names
     np.testing.assert_allclose(to_pandas(prepared, "id")[names], [[0, 0, 0, 0, 0, 1], [1000, 1, 0, 0, 1, 0]])
     reloaded = ml.save_and_verify(ml.fit_preprocessor(train, NUMBERS, ["no of doors"], ["flag"]), str(tmp_path), train)

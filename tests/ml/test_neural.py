@@ -25,7 +25,9 @@ def train(spark):
     """Trains on noisy images whose class is their brightest channel."""
     stack = np.random.default_rng(13).integers(0, 200, (300, *SHAPE), dtype=np.uint8)
     stack[np.arange(300), np.arange(300) % 3] += 55
-    images = table(spark, "id bigint, label int, pixels binary", *[(n, n % 3, im.tobytes()) for n, im in enumerate(stack)])
+    images = table(
+        spark, "id bigint, label int, pixels binary", *[(n, n % 3, im.tobytes()) for n, im in enumerate(stack)]
+    )
 
     def run(folder, partitions=1, settings=SETTINGS, **options):
         fitted, valid = images.where("id < 240").repartition(partitions), images.where("id >= 240")
@@ -71,7 +73,8 @@ def test_only_a_strictly_better_accuracy_improves():
 
 def test_a_stop_during_a_save_loses_nothing(spark, train, tmp_path, monkeypatch):
     unbroken = train(tmp_path / "unbroken")
-    assert unbroken.history[-1].train_loss < unbroken.history[0].train_loss and unbroken.history[-1].valid_accuracy > 0.9
+    assert unbroken.history[-1].train_loss < unbroken.history[0].train_loss
+    assert unbroken.history[-1].valid_accuracy > 0.9
 
     def stop(*arguments):
         raise InterruptedError
@@ -101,16 +104,24 @@ def test_a_stop_during_a_save_loses_nothing(spark, train, tmp_path, monkeypatch)
 )
 def test_an_absent_or_ill_shaped_network_is_never_used(spark, saved, problem):
     with pytest.raises(ModelError, match=problem):
-        neural.score_with_saved(table(spark, "pixels binary", bytes(3)), table(spark, SAVED, *saved), None, 2, (3, 1, 1))
+        neural.score_with_saved(
+            table(spark, "pixels binary", bytes(3)), table(spark, SAVED, *saved), None, 2, (3, 1, 1)
+        )
 
 
 @pytest.mark.parametrize("limit", ["0", "100000"])
 def test_saved_networks_are_evaluated_alike_together_or_in_turns(spark, configured, limit):
     images = table(spark, "label int, pixels binary", (0, bytes(3)), (1, bytes(3)), (1, bytes(3)))
     biases = {7: [0.0, 0.0], 8: [0.0, 900.0], 9: [0.0, 1.0]}
-    saved = table(spark, SAVED, *[(key, [0.0] * 3 * key, [0.0] * key, [0.0] * 2 * key, bias) for key, bias in biases.items()])
+    saved = table(
+        spark, SAVED, *[(key, [0.0] * 3 * key, [0.0] * key, [0.0] * 2 * key, bias) for key, bias in biases.items()]
+    )
     with configured({BROADCAST_BYTES: limit}):
         found = neural.evaluate_saved(images, "label", saved, 2, (3, 1, 1))
     losses = np.log([2, 1, 1 + np.e]) + [0, 300, -2 / 3]
-    expected = [(7, 3, losses[0], 1 / 3, True, False), (8, 3, losses[1], 2 / 3, True, True), (9, 3, losses[2], 2 / 3, False, False)]
+    expected = [
+        (7, 3, losses[0], 1 / 3, True, False),
+        (8, 3, losses[1], 2 / 3, True, True),
+        (9, 3, losses[2], 2 / 3, False, False),
+    ]
     assert_same_rows(found, expected)

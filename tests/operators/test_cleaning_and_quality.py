@@ -94,7 +94,8 @@ def test_table_checks_stop_on_wrong_columns_and_in_strict_mode(sizes):
     assert rows_of(quality.check_contract(sizes, expected)) == [("duplicates", 3, False), ("row_count", 1, False)]
     with pytest.raises(DataQualityError, match=r"duplicates \(3\), row_count \(1\)"):
         quality.check_contract(sizes, expected, strict=True)
-    with pytest.raises(DataQualityError, match="id should be integer but is text; size.mm should be float but is absent"):
+    problems = "id should be integer but is text; size.mm should be float but is absent"
+    with pytest.raises(DataQualityError, match=problems):
         quality.check_contract(sizes.selectExpr("string(id) AS id"), expected)
 
 

@@ -47,8 +47,9 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, skewed, how):
     assert rows_of(attach_columns(rows, other, ["group"], how)) == rows_of(rows.join(other, "group", how))
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, configured):
-    rows = spark.range(30_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, configured, hot):
+    rows = spark.range(30_000).selectExpr("id", f"int(IF(id % 2 = 0, {hot}, id)) AS key")
     with configured({ROWS_PER_TASK: "200"}):
         joined = attach_columns(rows, spark.range(30_000).toDF("key"), ["key"])
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]

@@ -14,7 +14,9 @@ messy_numbers = st.one_of(st.integers(-3, 3).map(float), st.floats(-1e6, 1e6), s
 
 
 def test_quartiles_interpolate_and_skip_gaps(spark):
-    rows = table(spark, "`25%` double, one double, none double", *[(v, 0.1 if v == 1 else None, NAN) for v in (1, 2, 3, 4)])
+    rows = table(
+        spark, "`25%` double, one double, none double", *[(v, 0.1 if v == 1 else None, NAN) for v in (1, 2, 3, 4)]
+    )
     expected = [
         ("25%", 4, 2.5, float(np.std([1, 2, 3, 4], ddof=1)), 1.0, 1.75, 2.5, 3.25, 4.0, 1.5),
         ("one", 1, 0.1, None, 0.1, 0.1, 0.1, 0.1, 0.1, 0.0),
@@ -43,7 +45,8 @@ def test_estimated_profiles_stay_within_their_error(spark):
     rows = from_pandas(spark, pd.DataFrame({"v": [*values, NAN, INF], "none": NAN})).repartition(9)
     found, nothing = statistics.approximate_profile(rows, ["v", "none"]).collect()
     assert (found.n, found.minimum, found.maximum) == (len(values), values.min(), values.max())
-    assert [(values <= found[name]).mean() for name in ("q1", "median", "q3")] == pytest.approx([0.25, 0.5, 0.75], abs=1e-3)
+    shares_below = [(values <= found[name]).mean() for name in ("q1", "median", "q3")]
+    assert shares_below == pytest.approx([0.25, 0.5, 0.75], abs=1e-3)
     assert found.distinct_values == pytest.approx(len(set(values)), rel=0.05)
     assert tuple(nothing) == ("none", 0, *[None] * 6, 0)
 
@@ -52,14 +55,18 @@ def test_counts_keep_empty_cells_and_share_all_rows(spark):
     rows = table(spark, "place string, kind string", ("x", "b"), ("x", "a"), ("y", "other"), ("z", None))
     assert rows_of(statistics.crosstab(rows, "place", "kind", ["b", "c"])) == [("x", 1, 0), ("y", 0, 0)]
     assert rows_of(statistics.value_counts(rows, "kind")) == [("a", 1, 0.25), ("b", 1, 0.25), ("other", 1, 0.25)]
-    assert rows_of(statistics.level_counts(rows, {"kind": ["b", "c"]})) == [("kind", "b", 1, 0.25), ("kind", "c", 0, 0.0)]
+    listed = statistics.level_counts(rows, {"kind": ["b", "c"]})
+    assert rows_of(listed) == [("kind", "b", 1, 0.25), ("kind", "c", 0, 0.0)]
     assert rows_of(statistics.describe_categorical(rows, ["kind"])) == [("kind", 3, 3, "a", 1)]
 
 
 def test_z_scores_compare_the_rounded_means(spark):
-    rows = table(spark, "c int, v double, flat double", (0, 1.004, 0.1), (1, 2.0, 0.101), (2, 3.0, 0.1), (None, 9.0, 9.0))
+    rows = table(
+        spark, "c int, v double, flat double", (0, 1.004, 0.1), (1, 2.0, 0.101), (2, 3.0, 0.1), (None, 9.0, 9.0)
+    )
     profile = statistics.zscore_profile(statistics.cluster_profile(rows, "c", ["v", "flat"]))
-    expected = [(c, "v", 1, 33.3, c + 1.0, c - 1.0) for c in range(3)] + [(c, "flat", 1, 33.3, 0.1, None) for c in range(3)]
+    expected = [(c, "v", 1, 33.3, c + 1.0, c - 1.0) for c in range(3)]
+    expected += [(c, "flat", 1, 33.3, 0.1, None) for c in range(3)]
     assert_same_rows(profile, expected)
 
 
@@ -107,7 +114,9 @@ def test_densities_equal_the_sum_of_all_kernels(spark, extremes):
 
 def test_bootstrap_intervals_match_theory_and_ignore_the_layout(spark, as_if_large):
     wide = np.random.default_rng(5).gamma(2, 500, 9000).round()
-    frame = pd.DataFrame({"g": ["wide"] * len(wide) + ["one", "two", "two", "two", None], "v": [*wide, 7, 0, 10, NAN, 1]})
+    frame = pd.DataFrame(
+        {"g": ["wide"] * len(wide) + ["one", "two", "two", "two", None], "v": [*wide, 7, 0, 10, NAN, 1]}
+    )
     rows = from_pandas(spark, frame)
     found = rows_of(group_mean_ci(rows, ["g"], "v"))
     assert found == rows_of(group_mean_ci(rows.repartition(3), ["g"], "v"))
@@ -117,9 +126,13 @@ def test_bootstrap_intervals_match_theory_and_ignore_the_layout(spark, as_if_lar
 
 
 def test_values_on_a_fence_and_gaps_are_not_flagged(spark):
-    fences = outliers.iqr_fences(table(spark, "`a.b` double, none double", *[(v, None) for v in range(1, 6)]), ["a.b", "none"])
+    fences = outliers.iqr_fences(
+        table(spark, "`a.b` double, none double", *[(v, None) for v in range(1, 6)]), ["a.b", "none"]
+    )
     values = [-1.0, 7.0, 7.0 + 1e-12, 7.001, -1.5, None, NAN, INF]
-    flagged = outliers.flag_outliers(table(spark, "`a.b` double, none double", *zip(values, values)), fences, ["a.b", "none"])
+    flagged = outliers.flag_outliers(
+        table(spark, "`a.b` double, none double", *zip(values, values)), fences, ["a.b", "none"]
+    )
     assert [row[2:] for row in flagged.collect()] == [(value in (7.001, -1.5), False) for value in values]
 
 

@@ -41,17 +41,26 @@ def test_a_digest_does_not_depend_on_how_a_file_is_cut(spark, as_if_large, lines
     files = {1: [f"line {n} é" * (n % 3) for n in range(50)], 2: ["", " a ", ""], 3: ["x"] * 4}
     cells = [(file, n, 100 * file - n, line) for file, lines in files.items() for n, line in enumerate(lines, start=1)]
     contents = {file: "".join(f"{line}\n" for line in lines).encode() for file, lines in files.items()}
-    expected = [(file, hashlib.sha256(data).hexdigest(), len(data), len(files[file])) for file, data in contents.items()]
+    expected = [
+        (file, hashlib.sha256(data).hexdigest(), len(data), len(files[file])) for file, data in contents.items()
+    ]
     assert rows_of(fingerprint_lines(table(spark, LINES, *cells[::-1]).repartition(3), lines_per_piece)) == expected
 
 
 def test_image_records_are_cut_from_files_and_partial_ones_rejected(spark, tmp_path):
     records = [bytes([label, 200, 0, 10, 255]) for label in (9, 0, 0)]
-    files = {"train/a.bin": records[0] + records[1], "train/b.bin": records[2], "held out/a.bin": records[0], "test/a.bin": b""}
+    files = {
+        "train/a.bin": records[0] + records[1],
+        "train/b.bin": records[2],
+        "held out/a.bin": records[0],
+        "test/a.bin": b"",
+    }
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    expected = [(split, label, records[0][1:]) for split, label in [("held out", 9), ("train", 0), ("train", 0), ("train", 9)]]
+    expected = [
+        (split, label, records[0][1:]) for split, label in [("held out", 9), ("train", 0), ("train", 0), ("train", 9)]
+    ]
     assert rows_of(read_labeled_images(spark, str(tmp_path), (1, 2, 2))) == expected
     (tmp_path / "test/cut.bin").write_bytes(records[0][:-1])
     with pytest.raises(DataQualityError, match="cut.bin"):
@@ -79,8 +88,12 @@ def fetched(spark):
     def day(number):
         return datetime.datetime(2025, 1, number)
 
-    attempts = [(1, "a", day(1), 3), (2, "a", day(2), 1), (3, "a", day(2), 2), (4, "a", day(3), 9), (5, "b", day(1), None)]
-    lines = [(file, n, 10 * file + n, f"{file}:{n}") for file, count in enumerate([1, 3, 1, 2, 1, 1]) for n in range(count)]
+    attempts = [
+        (1, "a", day(1), 3), (2, "a", day(2), 1), (3, "a", day(2), 2), (4, "a", day(3), 9), (5, "b", day(1), None)
+    ]
+    lines = [
+        (file, n, 10 * file + n, f"{file}:{n}") for file, count in enumerate([1, 3, 1, 2, 1, 1]) for n in range(count)
+    ]
     schema = "download_id bigint, file_name string, fetched_at timestamp_ntz, expected_lines bigint"
     return table(spark, schema, *attempts), table(spark, LINES, *lines)
 

@@ -33,7 +33,8 @@ def test_csv_lines_are_parsed_strictly(spark):
         "x,1,2.0": ("bad_number", "x", 1.0, None),
         **dict.fromkeys(['x"y,1,2', '"x"y,1,2', '"x,1,2', "x,1", "x,1,2,"], ("bad_shape", None, None, None)),
     }
-    found = text.parse_csv_lines(table(spark, "line string", *lines), "line", "name string, size double, n int").collect()
+    rows = table(spark, "line string", *lines)
+    found = text.parse_csv_lines(rows, "line", "name string, size double, n int").collect()
     assert {row[0]: row[1:] for row in found} == lines
 
 

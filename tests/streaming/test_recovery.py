@@ -70,8 +70,13 @@ def test_a_screening_counts_once_however_late_it_comes_again(spark, tmp_path, de
 
 @pytest.mark.parametrize(
     "schema, flow",
-    [(shoppers.SHOPPER_SCHEMA, shoppers.assign_segments), (listings.LISTING_SCHEMA, partial(listings.estimate_prices, orders={}))],
+    [
+        (shoppers.SHOPPER_SCHEMA, shoppers.assign_segments),
+        (listings.LISTING_SCHEMA, partial(listings.estimate_prices, orders={})),
+    ],
 )
 def test_a_stream_does_not_start_without_its_model(spark, tmp_path, schema, flow):
     with pytest.raises(ModelError, match="no saved model"):
-        process_arrivals(spark, str(tmp_path), schema, partial(flow, model_path=f"{tmp_path}/absent", folder=str(tmp_path)))
+        process_arrivals(
+            spark, str(tmp_path), schema, partial(flow, model_path=f"{tmp_path}/absent", folder=str(tmp_path))
+        )

@@ -9,7 +9,7 @@ from tests.helpers import INF, NAN, table
 
 
 def evaluate(spark, kind, values, function):
-    return [row[0] for row in table(spark, f"v {kind}", *[(value,) for value in values]).select(function("v")).collect()]
+    return [row[0] for row in table(spark, f"v {kind}", *values).select(function("v")).collect()]
 
 
 def test_only_plain_finite_decimals_parse(spark):
@@ -50,7 +50,8 @@ def test_the_longest_leading_alias_is_replaced_once(spark):
         "": "",
         None: None,
     }
-    assert evaluate(spark, "string", names, lambda v: functions.canonicalize_aliases(v, aliases)) == list(names.values())
+    corrected = evaluate(spark, "string", names, lambda v: functions.canonicalize_aliases(v, aliases))
+    assert corrected == list(names.values())
     assert evaluate(spark, "string", ["vt"], lambda v: functions.canonicalize_aliases(v, {})) == ["vt"]
 
 
