@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loupe.runtime import collect_bounded, parallelism, partition_count
+from loupe.runtime import collect_bounded, parallelism, partition_count, shuffle_width
 
 _MIN_ROWS_PER_TASK = 2000
+_WAVES_PER_PASS = 4
 _MAX_COLLECTED_BYTES = 16 << 20
 _MAX_COLLECTED_PARTS = 1024
 _FAN_IN = 16
@@ -45,7 +46,10 @@ class Blocks:
         def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             return (statistic(block.reshape(-1, width)) for block in _arrays(batches))
 
-        return sum_arrays(self._blocks, per_block, shape, self._partitions)
+        # Every task gives one partial sum, so a table of very many partitions is read by fewer, longer tasks.
+        tasks = min(self._partitions, _WAVES_PER_PASS * shuffle_width(self._blocks.sparkSession))
+        blocks = self._blocks.coalesce(tasks) if tasks < self._partitions else self._blocks
+        return sum_arrays(blocks, per_block, shape, tasks)
 
     def map(self, rows_of: Callable[[np.ndarray], Iterable[dict[str, np.ndarray]]], schema: str) -> DataFrame:
         """One pass: a table of the named columns that ``rows_of`` yields for each block."""

@@ -16,7 +16,7 @@ from loupe.ml.moments import anova_f, group_moments, pool, rank_by_score
 from loupe.ml.stages import Stage
 from loupe.operators.cleaning import complete_cases
 from loupe.operators.quantiles import quantiles
-from loupe.runtime import collect_bounded, concurrently, local_table
+from loupe.runtime import collect_bounded, concurrently, local_table, map_concurrently
 
 MAX_LEVELS = 2000
 # The array column in which predictors expect their selected and standardised features.
@@ -100,7 +100,7 @@ def fit_one_hot(train: DataFrame, cols: Sequence[str], prefix: str = "") -> OneH
         distinct = complete_cases(train.select(quote(name))).distinct()
         return sorted(level for (level,) in collect_bounded(distinct, MAX_LEVELS, f"levels of {name}"))
 
-    levels = concurrently(train.sparkSession, *(lambda name=name: levels_of(name) for name in cols))
+    levels = map_concurrently(train.sparkSession, levels_of, cols)
     return OneHotEncoder(dict(zip(cols, levels)), prefix)
 
 

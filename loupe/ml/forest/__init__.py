@@ -1,0 +1,15 @@
+"""Random forests whose size may grow with the data.
+
+A deep forest has about as many nodes as it has training rows times trees, so it can be neither collected
+nor broadcast, as MLlib would. Here the trees share their top splits (Gieseke and Igel 2018):
+
+1. The :mod:`~loupe.ml.forest.crown` is grown from histograms of all rows. It divides the feature space into
+   cells of bounded size.
+2. One shuffle brings the rows to their :mod:`~loupe.ml.forest.cells`. There, each of the
+   :mod:`~loupe.ml.forest.trees` continues on its own bootstrap resample, with exact splits.
+3. These subtrees stay in a table, and rows are scored by joining them to those of their cell.
+"""
+
+from loupe.ml.forest.models import Forest, ForestClassifier, ForestRegressor
+
+__all__ = ["Forest", "ForestClassifier", "ForestRegressor"]

@@ -1,0 +1,172 @@
+"""The Spark jobs of a forest: shuffling rows to their cells, and growing and applying subtrees there."""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from loupe.functions.sql import exprs, literal
+from loupe.ml.blocks import as_matrix
+from loupe.ml.features import FEATURES
+from loupe.ml.forest import trees
+from loupe.ml.forest.crown import Crown
+from loupe.ml.training import Inputs, TrainingSet
+from loupe.operators.joins import row_salt
+from loupe.runtime import FOREST_CELL_ROWS, materialize, setting
+
+UNLIMITED_DEPTH = 1 << 20
+_MAX_PARTITIONS = 100_000
+
+
+class Size(NamedTuple):
+    """How many trees a forest has, and how deep they go."""
+
+    trees: int
+    depth: int
+
+
+class Growth(NamedTuple):
+    """The subtrees to grow below one crown.
+
+    Several fits can share them, because a smaller forest is the top of the first trees of a larger one.
+    ``sizes`` gives the forest of each fit by the fit's number. Splits try ``tried`` features, and each
+    cell's trees are divided among ``parts`` tasks.
+    """
+
+    crown: Crown
+    sizes: dict[int, Size]
+    tried: int
+    seed: int
+    parts: int
+
+
+def covering(sizes: Iterable[Size]) -> Size:
+    """The smallest forest that contains all the given ones."""
+    return Size(*map(max, zip(*sizes)))
+
+
+def grow_subtrees(training: TrainingSet, inputs: Inputs, growth: Growth) -> DataFrame:
+    """``(cell, tree, nodes, gains)``, materialized: each tree's continuation in each cell."""
+
+    def grow(rows: pa.Table) -> pa.Table:
+        numbers, grown, gains = zip(*_grow_part(growth, rows))
+        return pa.table(
+            {
+                "cell": pa.repeat(rows["cell"][0], len(numbers)),
+                "tree": pa.array(numbers, pa.int32()),
+                "nodes": [nodes.tobytes() for nodes in grown],
+                "gains": list(gains),
+            }
+        )
+
+    tasks = _group_by_task(training, [inputs], [growth])
+    return materialize(tasks.applyInArrow(grow, "cell int, tree int, nodes binary, gains array<double>"))
+
+
+def held_out_votes(training: TrainingSet, inputs: Sequence[Inputs], growths: Sequence[Growth]) -> DataFrame:
+    """``(fit, label, vote)``: each fit's mean prediction for its held-out rows.
+
+    These travel to their cell along with the training rows, so the trees are never stored.
+    """
+
+    def grow_and_vote(rows: pa.Table) -> pa.Table:
+        growth, held = growths[rows["growth"][0].as_py()], rows.filter(rows["held"])
+        shares = np.zeros((len(growth.sizes), len(held)))
+        if len(held):
+            grown = ((number, nodes) for number, nodes, _ in _grow_part(growth, rows))
+            shares = _vote(growth.crown, grown, as_matrix(held[FEATURES]), list(growth.sizes.values()))
+        fit = np.repeat(np.fromiter(growth.sizes, np.int32), len(held))
+        copies = pa.concat_tables([held.select(["key", "label"])] * len(shares))
+        return copies.append_column("fit", pa.array(fit)).append_column("share", pa.array(shares.ravel()))
+
+    schema = f"key {training.rows.schema['_key'].dataType.simpleString()}, label double, fit int, share double"
+    parts = _group_by_task(training, inputs, growths).applyInArrow(grow_and_vote, schema)
+    return parts.groupBy("fit", "key").agg(*exprs("max(label) AS label", "sum(share) AS vote")).drop("key")
+
+
+def add_votes(df: DataFrame, crown: Crown, subtrees: DataFrame, tree_count: int, name: str) -> DataFrame:
+    """Add the forest's mean prediction to every row; NULL if the row lacks a feature."""
+    # Grouped Arrow functions cannot address columns with dots in their names, so all go by position.
+    columns = [column if column == FEATURES else f"c{at}" for at, column in enumerate(df.columns)]
+    located = materialize(df.toDF(*columns).withColumn("cell", _cell_of(crown)))
+    # A crowded cell is spread over several tasks. This table has a row per cell, so the crown bounds it.
+    rows_per_task = setting(df.sparkSession, FOREST_CELL_ROWS)
+    salts = F.broadcast(located.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {rows_per_task})) AS salts")))
+    salted = located.join(salts, "cell").withColumn("salt", row_salt(located, "salts"))
+    copied = subtrees.join(salts, "cell").selectExpr("cell", "explode(sequence(0, salts - 1)) AS salt", "tree", "nodes")
+
+    def vote(rows: pa.Table, own_trees: pa.Table) -> pa.Table:
+        x = as_matrix(rows[FEATURES])
+        grown = (np.frombuffer(nodes.as_buffer(), trees.NODE) for nodes in own_trees.sort_by("tree")["nodes"])
+        (votes,) = _vote(crown, enumerate(grown), x, [Size(tree_count, UNLIMITED_DEPTH)])
+        return rows.select(columns).append_column("vote", pa.array(votes, mask=np.isnan(x).any(axis=1)))
+
+    schema = StructType([located.schema[column] for column in columns]).add("vote", "double")
+    paired = salted.groupBy("cell", "salt").cogroup(copied.groupBy("cell", "salt"))
+    return paired.applyInArrow(vote, schema).toDF(*df.columns, name)
+
+
+def _group_by_task(training: TrainingSet, inputs: Sequence[Inputs], growths: Sequence[Growth]) -> GroupedData:
+    """Shuffle the rows of all growths, giving every part of every cell a task of its own.
+
+    Training rows outside any cell are not needed. Held-out ones are spread by key over a few extra tasks.
+    """
+    extra = math.ceil(training.size / setting(training.spark, FOREST_CELL_ROWS))
+    firsts = list(accumulate((extra + growth.crown.cells * growth.parts for growth in growths), initial=0))
+    routed = []
+    for index, (own, growth, first) in enumerate(zip(inputs, growths, firsts)):
+        rows = own.scaler.transform(training.rows).selectExpr(
+            "_key AS key", "_label AS label", FEATURES, f"_fold <=> {literal(own.held_out)} AS held"
+        )
+        parts = f"slice(sequence(0, {growth.parts}), 1, IF(cell < 0, int(held), {growth.parts}))"
+        task = f"{first} + IF(cell < 0, int(pmod(xxhash64(key), {extra})), {extra} + cell * {growth.parts} + part)"
+        in_parts = rows.withColumn("cell", _cell_of(growth.crown)).selectExpr("*", f"explode({parts}) AS part")
+        routed.append(in_parts.selectExpr("*", f"{index} AS growth", f"{task} AS task"))
+    return reduce(DataFrame.union, routed).repartitionById(min(firsts[-1], _MAX_PARTITIONS), "task").groupBy("task")
+
+
+def _cell_of(crown: Crown) -> Column:
+    if len(crown.nodes) == 1:
+        return F.lit(int(crown.cell[0]))
+
+    @F.arrow_udf("int")
+    def forest_cell(features: pa.Array) -> pa.Array:
+        return pa.array(crown.cell[trees.descend(crown.nodes, as_matrix(features), UNLIMITED_DEPTH)], pa.int32())
+
+    return forest_cell(FEATURES)
+
+
+def _grow_part(growth: Growth, rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Grow, one by one, this task's part of its cell's subtrees, each with its number and gains."""
+    cell, part = rows["cell"][0].as_py(), rows["part"][0].as_py()
+    if cell < 0:
+        return
+    fitted = rows.filter(~np.asarray(rows["held"])).sort_by("key")
+    x, y = as_matrix(fitted[FEATURES]), np.asarray(fitted["label"])
+    ranks, size = trees.dense_ranks(x), covering(growth.sizes.values())
+    depth = size.depth - growth.crown.depth[growth.crown.cell == cell][0]
+    for number in range(part, size.trees, growth.parts):
+        yield number, *trees.grow(x, ranks, y, depth, growth.tried, np.random.default_rng([growth.seed, cell, number]))
+
+
+def _vote(crown: Crown, subtrees: Iterable[tuple[int, np.ndarray]], x: np.ndarray, sizes: Sequence[Size]) -> np.ndarray:
+    """For each forest size: what the numbered subtrees add to the mean prediction of rows in their cell."""
+    in_crown = np.array([crown.nodes["value"][trees.descend(crown.nodes, x, size.depth)] for size in sizes])
+    leaf = trees.descend(crown.nodes, x[:1], UNLIMITED_DEPTH)[0]
+    if crown.cell[leaf] < 0:
+        return in_crown
+    below = {size.depth: size.depth - crown.depth[leaf] for size in sizes if size.depth > crown.depth[leaf]}
+    sums = np.zeros_like(in_crown)
+    for number, tree in subtrees:
+        values = {depth: tree["value"][trees.descend(tree, x, levels)] for depth, levels in below.items()}
+        for index, size in enumerate(sizes):
+            if number < size.trees:
+                sums[index] += values.get(size.depth, in_crown[index])
+    return sums / np.array([[size.trees] for size in sizes])

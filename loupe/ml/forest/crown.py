@@ -8,8 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 
 from loupe.errors import SizeLimitError
-from loupe.ml import trees
 from loupe.ml.blocks import Blocks
+from loupe.ml.forest import trees
 from loupe.ml.training import View
 from loupe.runtime import FOREST_CELL_ROWS
 
@@ -24,7 +24,7 @@ _BALANCE = 0.1
 
 @dataclass(frozen=True)
 class Crown:
-    """A tree of :data:`~loupe.ml.trees.NODE`, with each node's ``depth`` and its ``cell`` number.
+    """A tree of :data:`~loupe.ml.forest.trees.NODE`, with each node's ``depth`` and its ``cell`` number.
 
     The cell is -1 for inner nodes, and for leaves that no tree can refine: those that are pure, consist of
     copies of one point, or lie at the depth limit. So a huge group of equal rows never reaches a task.

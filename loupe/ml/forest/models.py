@@ -1,0 +1,115 @@
+"""The forest learners, and the fitted forest."""
+
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import ClassVar, Self
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from loupe.errors import SizeLimitError
+from loupe.functions.randomness import DEFAULT_SEED
+from loupe.ml.forest import cells, trees
+from loupe.ml.forest.cells import UNLIMITED_DEPTH, Growth, Size
+from loupe.ml.forest.crown import Crown, grow_crown
+from loupe.ml.stages import Stage
+from loupe.ml.training import Inputs, Learner, TrainingSet
+from loupe.runtime import FOREST_CELL_ROWS, collect_bounded, concurrently, parallelism, setting
+
+# Cells grow with the table beyond about this many, which keeps the crown small enough for every task.
+_TARGET_CELLS = 1 << 19
+
+
+@dataclass(eq=False)
+class Forest(Stage):
+    """A fitted forest. ``subtrees`` has a row per tree and cell, and is never collected."""
+
+    crown: Crown
+    subtrees: DataFrame
+    tree_count: int
+    classifies: bool
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        add_votes = partial(cells.add_votes, dataset, self.crown, self.subtrees, self.tree_count)
+        if self.classifies:
+            return add_votes("probability").selectExpr("*", "int(probability > 0.5D) AS prediction")
+        return add_votes("prediction")
+
+    def feature_weights(self, spark: SparkSession) -> np.ndarray:
+        """Each feature's share of the impurity that all splits removed."""
+        per_feature = self.subtrees.selectExpr("posexplode(gains)").groupBy("pos").sum("col")
+        gains = self.crown.gains * self.tree_count
+        for feature, gain in collect_bounded(per_feature, len(gains), "gains per feature"):
+            gains[feature] += gain
+        return gains / (gains.sum() or 1)
+
+    def save_state(self, folder: str) -> dict:
+        self.subtrees.write.parquet(folder, mode="overwrite")
+        return {"crown": vars(self.crown), "tree_count": self.tree_count, "classifies": self.classifies}
+
+    @classmethod
+    def from_state(cls, spark: SparkSession, state: dict, folder: str) -> Self:
+        saved = state["crown"]
+        nodes = np.array([tuple(node) for node in saved["nodes"]], trees.NODE)
+        crown = Crown(nodes, np.array(saved["depth"]), np.array(saved["cell"]), np.array(saved["gains"]))
+        return cls(crown, spark.read.parquet(folder), state["tree_count"], state["classifies"])
+
+
+@dataclass(frozen=True, kw_only=True)
+class _ForestLearner(Learner):
+    trees: int = 100
+    depth: int | None = None
+    seed: int = DEFAULT_SEED
+
+    @classmethod
+    def fit_together(cls, training: TrainingSet, fits: Sequence[tuple[Self, Inputs]]) -> list[Stage]:
+        return concurrently(training.spark, *(partial(learner._fit, training, inputs) for learner, inputs in fits))
+
+    @classmethod
+    def predict_held_out(cls, training: TrainingSet, fits: Sequence[tuple[Self, Inputs]]) -> DataFrame:
+        sharing = defaultdict(dict)
+        for index, (learner, inputs) in enumerate(fits):
+            sharing[inputs, learner.seed][index] = learner._size
+        plans = (partial(cls._plan, training, *shared, sizes, len(sharing)) for shared, sizes in sharing.items())
+        growths = concurrently(training.spark, *plans)
+        votes = cells.held_out_votes(training, [inputs for inputs, _ in sharing], growths)
+        # A vote is a sum of parts here, so an exact tie may be off by a rounding error.
+        prediction = "double(vote > 0.5D + 1e-12D)" if cls.classifies else "vote"
+        return votes.selectExpr("fit", "label", f"{prediction} AS prediction")
+
+    @property
+    def _size(self) -> Size:
+        return Size(self.trees, self.depth or UNLIMITED_DEPTH)
+
+    def _fit(self, training: TrainingSet, inputs: Inputs) -> Forest:
+        growth = self._plan(training, inputs, self.seed, {0: self._size}, growths=1)
+        return Forest(growth.crown, cells.grow_subtrees(training, inputs, growth), self.trees, self.classifies)
+
+    @classmethod
+    def _plan(cls, training: TrainingSet, inputs: Inputs, seed: int, sizes: Mapping[int, Size], growths: int) -> Growth:
+        """Grow the crown of one of ``growths`` growths that will run together."""
+        cell_rows = max(setting(training.spark, FOREST_CELL_ROWS), inputs.rows // _TARGET_CELLS)
+        if cell_rows > trees.MAX_ROWS:
+            raise SizeLimitError(f"A forest cell may have at most {trees.MAX_ROWS:,} rows.")
+        width, largest = len(inputs.scaler.columns), cells.covering(sizes.values())
+        crown = grow_crown(training.blocks, inputs.view, inputs.rows, width, largest.depth, cell_rows)
+        # Only a table with too few cells to occupy the cores has its rows copied to several tasks.
+        parts = min(largest.trees, math.ceil(2 * parallelism(training.spark) / (growths * max(crown.cells, 1))))
+        return Growth(crown, dict(sizes), math.isqrt(width) if cls.classifies else width, seed, parts)
+
+
+@dataclass(frozen=True, kw_only=True)
+class ForestRegressor(_ForestLearner):
+    """Averages ``trees`` trees of at most ``depth`` levels, or of any depth. Splits try every feature."""
+
+    classifies: ClassVar[bool] = False
+
+
+@dataclass(frozen=True, kw_only=True)
+class ForestClassifier(_ForestLearner):
+    """The same for labels 0 and 1. Splits try the square root of the number of features."""
+
+    classifies: ClassVar[bool] = True

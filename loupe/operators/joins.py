@@ -25,7 +25,12 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def attach_columns(
-    df: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left", small: bool | None = None
+    df: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    small: bool | None = None,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Join each row to the one row of ``other`` that has its key.
 
@@ -34,13 +39,14 @@ def attach_columns(
     need. The salt is a hash of the whole row, so rows should carry an id or be pre-aggregated.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``small`` passes on the outcome of an
-    earlier :func:`fits_broadcast`.
+    earlier :func:`fits_broadcast`. ``among`` is a cheaper place to look for the hot keys than ``df``, such
+    as the scan under it.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
     if fits_broadcast(other) if small is None else small:
         return df.join(F.broadcast(other), list(on), how)
-    hot = _hot_keys(df, on)
+    hot = _hot_keys(df if among is None else among, on)
     if hot.isEmpty():
         return df.join(other, list(on), how)
     salted = _with_salts(df, hot, on).withColumn("_salt", row_salt(df, "_salts"))

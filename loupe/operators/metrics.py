@@ -9,7 +9,7 @@ from loupe.functions.logits import argmax, cross_entropy
 from loupe.functions.sql import Scalar, exprs, is_in, literal, observed, quote, quoted
 from loupe.functions.text import map_labels
 from loupe.operators.cleaning import complete_cases
-from loupe.operators.ordering import add_row_id, running_totals
+from loupe.operators.ordering import RangeWindow, running_totals
 
 
 def binary_counts(df: DataFrame, label: str, predicted: str, by: Sequence[str] = (), positive: Scalar = 1) -> DataFrame:
@@ -40,7 +40,8 @@ def binary_metrics(
 def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), positive: Scalar = 1) -> DataFrame:
     """``(by..., roc_auc)``: the exact area, with ties counting half. It is NULL if a class is absent."""
     area = "try_divide(sum(neg * (pos_before + pos / 2)), double(sum(pos)) * sum(neg)) AS roc_auc"
-    return _thresholds(df, label, score, by, positive).groupBy(*quoted(by)).agg(F.expr(area))
+    steps = running_totals(_steps(df, label, score, by, positive), [F.desc("threshold")], ["pos"], by)
+    return steps.groupBy(*quoted(by)).agg(F.expr(area))
 
 
 def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = (), positive: Scalar = 1) -> DataFrame:
@@ -49,16 +50,15 @@ def roc_curve(df: DataFrame, label: str, score: str, by: Sequence[str] = (), pos
     An inner threshold is dropped if the next step of the curve repeats its own. A group that lacks a
     class has no curve.
     """
-    key = quoted(by)
-    steps = _thresholds(df, label, score, by, positive).where("pos_total > 0 AND neg_total > 0")
-    following = steps.selectExpr(*key, "steps_before - 1 AS steps_before", "pos", "neg").where("steps_before > 0")
-    corners = steps.join(following, [*by, "steps_before", "pos", "neg"], "left_anti").selectExpr(
-        *key, "threshold", "(neg_before + neg) / neg_total AS fpr", "(pos_before + pos) / pos_total AS tpr"
-    )
+    window = RangeWindow(_steps(df, label, score, by, positive), [F.desc("threshold")], by)
+    steps = window.with_next(window.with_totals(window.rows, ["pos", "neg"]), ["pos", "neg"])
+    repeats = "pos_before + neg_before > 0 AND pos <=> pos_next AND neg <=> neg_next"
+    corners = steps.where(f"pos_total > 0 AND neg_total > 0 AND NOT ({repeats})")
+    rates = ("(neg_before + neg) / neg_total AS fpr", "(pos_before + pos) / pos_total AS tpr")
+    numbered = window.with_row_id(corners.selectExpr("_range", *quoted(by), "threshold", *rates), "point")
     own = "struct(point, threshold, fpr, tpr)"
     origin = "struct(0L AS point, double(NULL) AS threshold, 0D AS fpr, 0D AS tpr)"
-    numbered = add_row_id(corners, [F.desc("threshold")], by, "point")
-    return numbered.selectExpr(*key, f"inline(IF(point = 1, array({origin}, {own}), array({own})))")
+    return numbered.selectExpr(*quoted(by), f"inline(IF(point = 1, array({origin}, {own}), array({own})))")
 
 
 def confusion_matrix(df: DataFrame, label: str, predicted: str, classes: Sequence[Scalar]) -> DataFrame:
@@ -139,12 +139,11 @@ def _class_rates() -> list[str]:
     ]
 
 
-def _thresholds(df: DataFrame, label: str, score: str, by: Sequence[str], positive: Scalar) -> DataFrame:
-    """One step per distinct score, highest first, with running counts of positives, negatives and steps."""
+def _steps(df: DataFrame, label: str, score: str, by: Sequence[str], positive: Scalar) -> DataFrame:
+    """``(by..., threshold, pos, neg)``: the positive and negative rows of each distinct score."""
     is_positive = f"{quote(label)} = {literal(positive)}"
-    counted = (
+    return (
         complete_cases(df, [*by, label, score])
         .groupBy(*quoted(by), F.expr(f"double({quote(score)}) AS threshold"))
-        .agg(*exprs(f"count_if({is_positive}) AS pos", f"count_if(NOT ({is_positive})) AS neg", "1L AS steps"))
+        .agg(*exprs(f"count_if({is_positive}) AS pos", f"count_if(NOT ({is_positive})) AS neg"))
     )
-    return running_totals(counted, [F.desc("threshold")], ["pos", "neg", "steps"], by)

@@ -6,7 +6,7 @@ locally, and only the per-partition subtotals are combined into offsets. The par
 materialized first, because range boundaries are sampled and would differ between two evaluations.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,46 +29,77 @@ def add_row_id(
     The order should end in a unique key; otherwise ties are numbered arbitrarily.
     """
     order = [*quoted(by), *_sort_order(order_by)]
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = ranged.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _slot")
-    ranged = materialize(ranged.withColumn("_group", _group_key(by)))
-    shifts = (
-        ranged.groupBy("_range", "_group")
-        .agg(*exprs("count(*) AS size", "min(_slot) AS first_slot"))
-        .selectExpr("_range", "_group", f"sum(size) {_RANGES_SO_FAR} - size - first_slot + 1 AS _shift")
-    )
-    if by:
-        shifted = attach_columns(ranged, materialize(shifts), ["_range", "_group"], "inner")
-    else:
-        shifted = ranged.join(F.broadcast(shifts), ["_range", "_group"])  # One row per partition.
-    return shifted.selectExpr(*quoted(df.columns), f"_slot + _shift AS {quote(name)}")
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
+    return _number_sorted(ranged, by, name).drop("_range")
+
+
+class RangeWindow:
+    """Window functions over each group in ``order_by``, which must be unique within a group.
+
+    Start from ``rows``, the table cut into ranges, and pass it through any of the methods. They share one
+    sort and add no shuffle of their own.
+    """
+
+    def __init__(self, df: DataFrame, order_by: Sequence[Column | str], by: Sequence[str] = ()):
+        self._by, self._order = by, _sort_order(order_by)
+        ranged = df.repartitionByRange(*quoted(by), *self._order).withColumn("_range", F.spark_partition_id())
+        self._table = materialize(ranged)
+        self._ranges = max(partition_count(self._table), 1)
+        self._local = Window.partitionBy("_range", *quoted(by)).orderBy(*self._order)
+        self.rows = self._table.repartitionById(self._ranges, "_range")
+
+    def with_totals(self, rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+        """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``.
+
+        The amounts are columns of the original table, and must not be NULL.
+        """
+        earlier = self._local.rowsBetween(Window.unboundedPreceding, -1)
+        whole = self._local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        local, carried = {}, {}
+        for amount in amounts:
+            summed = f"sum({quote(amount)})"
+            for kind, frame, ranges in (("before", earlier, _RANGES_SO_FAR), ("total", whole, _ALL_RANGES)):
+                local[f"{amount}_{kind}"] = F.coalesce(F.expr(summed).over(frame), F.lit(0))
+                carried[f"{amount}_{kind}"] = f"{summed} {ranges} - {quote(amount)}"
+        if self._ranges == 1:
+            return rows.withColumns(local)
+        subtotals = exprs(*(f"sum({amount}) AS {amount}" for amount in quoted(amounts)))
+        parts = self._table.groupBy("_range", _group_key(self._by)).agg(*subtotals)
+        return self._carry(rows.withColumns(local), parts, carried, "{own} + coalesce({carried}, 0)")
+
+    def with_next(self, rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+        """Add ``<col>_next``, the value in the group's following row, for non-NULL original columns."""
+        following = rows.withColumns({f"{name}_next": F.lead(quote(name)).over(self._local) for name in cols})
+        if self._ranges == 1:
+            return following
+        placed = self._table.select("*", _group_key(self._by), F.row_number().over(self._local).alias("_place"))
+        carried = {f"{name}_next": f"lead({quote(name)}) {_RANGES_SO_FAR}" for name in cols}
+        return self._carry(following, placed.where("_place = 1"), carried, "coalesce({own}, {carried})")
+
+    def with_row_id(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number the rows of each group 1 to n. Unlike the other methods, this may follow a filter."""
+        return _number_sorted(rows.sortWithinPartitions("_range", *quoted(self._by), *self._order), self._by, name)
+
+    def _carry(self, rows: DataFrame, parts: DataFrame, carried: Mapping[str, str], merge: str) -> DataFrame:
+        """Correct local results by what ``parts``, one row per range and group, say about the other ranges.
+
+        Only a range's first and last group can continue elsewhere, so at most two rows per range are sent.
+        """
+        named = ", ".join(f"{formula} AS {quote(name)}" for name, formula in carried.items())
+        shared = parts.selectExpr("_range", "_group", f"struct({named}) AS _carried", f"count(*) {_ALL_RANGES} AS _n")
+        keyed = rows.select("*", _group_key(self._by))
+        merged = {name: merge.format(own=quote(name), carried=f"_carried.{quote(name)}") for name in carried}
+        return keyed.join(F.broadcast(shared.where("_n > 1")), ["_range", "_group"], "left").selectExpr(
+            *(f"{merged[name]} AS {quote(name)}" if name in merged else quote(name) for name in rows.columns)
+        )
 
 
 def running_totals(
     df: DataFrame, order_by: Sequence[Column | str], amounts: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``.
-
-    The order must be unique within a group, and the amounts must not be NULL.
-    """
-    order = _sort_order(order_by)
-    ranged = df.repartitionByRange(*quoted(by), *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
-    window = Window.partitionBy("_range", *quoted(by)).orderBy(*order)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {}
-    for amount in amounts:
-        summed = F.sum(quote(amount))
-        sums[f"{amount}_before"] = F.coalesce(summed.over(earlier), F.lit(0))
-        sums[f"{amount}_total"] = summed.over(whole)
-    totals = ranged.withColumns(sums)
-    if partition_count(ranged) <= 1:
-        return totals.drop("_range")
-    carried = F.broadcast(_carried_between_ranges(ranged, amounts, by))
-    corrected = [f"{quote(name)} + coalesce({quote('_carried_' + name)}, 0) AS {quote(name)}" for name in sums]
-    joined = totals.withColumn("_group", _group_key(by)).join(carried, ["_range", "_group"], "left")
-    return joined.selectExpr(*quoted(df.columns), *corrected)
+    """:meth:`RangeWindow.with_totals` of a table."""
+    window = RangeWindow(df, order_by, by)
+    return window.with_totals(window.rows, amounts).drop("_range")
 
 
 def head(df: DataFrame, order_by: Sequence[Column | str], n: int = 5) -> DataFrame:
@@ -93,24 +124,20 @@ def _sort_order(order_by: Sequence[Column | str]) -> list[Column]:
 
 
 def _group_key(by: Sequence[str]) -> Column:
-    """The group as one struct, which also joins on NULL keys."""
-    return F.expr(f"struct({', '.join(quoted(by)) or 0})")
+    """The group as one struct ``_group``, which also joins on NULL keys."""
+    return F.expr(f"struct({', '.join(quoted(by)) or 0}) AS _group")
 
 
-def _carried_between_ranges(ranged: DataFrame, amounts: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """What a partition must add to its local sums for the parts of a group that lie in other partitions.
-
-    Only a partition's first and last group can continue elsewhere: at most two rows per partition.
-    """
-    subtotals = exprs(*(f"sum({amount}) AS {amount}" for amount in quoted(amounts)))
-    carried = [
-        f"sum({quote(amount)}) {window} - {quote(amount)} AS {quote(f'_carried_{amount}_{kind}')}"
-        for amount in amounts
-        for kind, window in (("before", _RANGES_SO_FAR), ("total", _ALL_RANGES))
-    ]
-    return (
-        ranged.groupBy("_range", _group_key(by).alias("_group"))
-        .agg(*subtotals)
-        .selectExpr("_range", "_group", f"count(*) {_ALL_RANGES} AS _ranges", *carried)
-        .where("_ranges > 1")
+def _number_sorted(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Number rows that lie sorted, with each ``_range`` in one partition, without shuffling them again."""
+    slotted = materialize(rows.select("*", F.monotonically_increasing_id().alias("_slot"), _group_key(by)))
+    shifts = (
+        slotted.groupBy("_range", "_group")
+        .agg(*exprs("count(*) AS size", "min(_slot) AS first_slot"))
+        .selectExpr("_range", "_group", f"sum(size) {_RANGES_SO_FAR} - size - first_slot + 1 AS _shift")
     )
+    if by:
+        shifted = attach_columns(slotted, materialize(shifts), ["_range", "_group"], "inner")
+    else:
+        shifted = slotted.join(F.broadcast(shifts), ["_range", "_group"])  # One row per partition.
+    return shifted.selectExpr(*quoted(rows.columns), f"_slot + _shift AS {quote(name)}")

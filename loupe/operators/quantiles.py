@@ -81,8 +81,9 @@ def average_rank(
     ranked = df
     for name, rank_name in names.items():
         lookup = ranks.where(f"feature = {literal(name)}").drop("feature").withColumnRenamed("_rank", rank_name)
-        keyed = ranked.withColumn("_value", F.col(quote(name)).cast(ranks.schema["_value"].dataType))
-        ranked = attach_columns(keyed, lookup, [*by, "_value"], small=small)
+        value = F.col(quote(name)).cast(ranks.schema["_value"].dataType)
+        keyed, keys = ranked.withColumn("_value", value), source.withColumn("_value", value)
+        ranked = attach_columns(keyed, lookup, [*by, "_value"], small=small, among=keys)
     return ranked.select(*quoted([*df.columns, *names.values()]))
 
 

@@ -59,7 +59,7 @@ def biopsy_diagnosis(spark: SparkSession, data_dir: str, output_dir: str | None
     """Compare three classifiers on the training cases, tune the winner, and evaluate it on held-out cases.
 
     Returns every case's split and prediction. The output folder gets the labelled table, its statistics,
-    the rows that are not cases, the test reports, the winner's top features and a summary.
+    the rows that are not cases, the test reports, the winner's top features if it has any, and a summary.
     """
     folder = output_folder(spark, "biopsy_diagnosis", output_dir)
     cases = _split_cases(spark, data_dir)
@@ -72,8 +72,7 @@ def biopsy_diagnosis(spark: SparkSession, data_dir: str, output_dir: str | None
     diagnosed = _diagnose(selection.model, cases).withColumn("model", F.lit(selection.winner))
     diagnosed = diagnosed.select(KEY, LABEL, "split", "model", "predicted", "p_benign")
     predictions = write_table(diagnosed, f"{folder}/predictions")
-    if not isinstance(selection.tuned.learner, KernelSvm):
-        write_csv(rank_features(spark, selection.model, KEPT_FEATURES), f"{folder}/top_features")
+    write_csv(rank_features(spark, selection.model, KEPT_FEATURES), f"{folder}/top_features")
     about_model = {
         "test_metrics": _evaluate(predictions.where("split = 'test'"), folder),
         "selected_features": selected_features(selection.model),

@@ -24,4 +24,5 @@ def screening_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_readings(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     screenings = load_table(spark, data_dir, "screenings").where("lab IS NOT NULL")
     once = screenings.selectExpr("screening_id", KEY, "lab", "benign_score", *more).distinct()
-    return attach_columns(once, load_diagnoses(spark, data_dir), [KEY], "inner").drop("screening_id", KEY)
+    diagnosed = attach_columns(once, load_diagnoses(spark, data_dir), [KEY], "inner", among=screenings)
+    return diagnosed.drop("screening_id", KEY)

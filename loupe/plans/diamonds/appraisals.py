@@ -14,6 +14,7 @@ def diamond_appraisal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every listing whether it has been appraised, how often, and at what mean estimate."""
     per_stone = (
         _load_appraisals(spark, data_dir, "price_estimate")
+        .distinct()
         .groupBy(KEY)
         .agg(*exprs("count(*) AS appraisal_count", "avg(price_estimate) AS mean_estimate"))
     )
@@ -46,9 +47,11 @@ def appraisal_clarity_confusion(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _load_appraisals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    delivered = load_table(spark, data_dir, "appraisals").select("appraisal_id", KEY, *columns)
-    return nullify_non_finite(delivered).distinct()
+    """The appraisals as delivered, repeats included."""
+    return nullify_non_finite(load_table(spark, data_dir, "appraisals").select("appraisal_id", KEY, *columns))
 
 
-def _with_listed(appraisals: DataFrame, data_dir: str, column: str, how: str) -> DataFrame:
-    return attach_columns(appraisals, load_listings(appraisals.sparkSession, data_dir).select(KEY, column), [KEY], how)
+def _with_listed(delivered: DataFrame, data_dir: str, column: str, how: str) -> DataFrame:
+    """Each appraisal once, with a column of its stone's listing."""
+    listed = load_listings(delivered.sparkSession, data_dir).select(KEY, column)
+    return attach_columns(delivered.distinct(), listed, [KEY], how, among=delivered)

@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -118,3 +119,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def map_concurrently(spark: SparkSession, step: Callable, items: Iterable) -> list:
+    """Run a Spark action for each item, side by side, and return the results in order."""
+    return concurrently(spark, *(partial(step, item) for item in items))

@@ -2,14 +2,13 @@
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loupe.functions.sql import is_floating, quote, quoted
-from loupe.runtime import collect_bounded, concurrently
+from loupe.runtime import collect_bounded, concurrently, map_concurrently
 
 MAX_SUMMARY_ROWS = 10_000
 
@@ -62,7 +61,7 @@ def write_reports(spark: SparkSession, folder: str, **reports: Callable[[], Data
         write_csv(report, f"{folder}/{name}")
         return report
 
-    return dict(zip(reports, concurrently(spark, *(partial(publish, name) for name in reports))))
+    return dict(zip(reports, map_concurrently(spark, publish, reports)))
 
 
 def export_features(df: DataFrame, key: str, features: Sequence[str], target: str, split: str, folder: str) -> None:
