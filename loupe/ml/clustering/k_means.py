@@ -28,6 +28,8 @@ _MAX_ITERATIONS = 400
 _TOLERANCE = 1e-4
 # A finalist is given up when it could not catch the leader even by repeating its last gain this often.
 _PATIENCE = 30
+# Centres that keep their direction step past the mean. Any factor below two still lowers the inertia.
+_OVERSHOOT = 1.9
 
 
 @dataclass(eq=False)
@@ -53,19 +55,15 @@ def kmeans(points: Points, ks: Sequence[int], restarts: int = 10) -> dict[int, C
     summary = points.summarize(max(SUMMARY_SIZE, 16 * max(ks)))
     if len(summary.sizes) < max(ks):
         raise ModelError(f"{max(ks)} clusters need as many distinct points; there are {len(summary.sizes)}.")
-    running = [(centres, np.inf) for centres in _finalists(points, summary, ks, restarts)]
+    running = [_Finalist(centres) for centres in _finalists(points, summary, ks, restarts)]
     best: dict[int, Clusters] = {}
     for _ in range(_MAX_ITERATIONS):
-        assigned = points.assign([centres for centres, _ in running])
+        assigned = points.assign([finalist.centres for finalist in running])
         for clusters in assigned:
             k = len(clusters.centres)
             if clusters.sizes.all() and (k not in best or clusters.inertia < best[k].inertia * (1 - 1e-12)):
                 best[k] = clusters
-        running = [
-            (clusters.means, clusters.inertia)
-            for clusters, (_, before) in zip(assigned, running)
-            if _worth_continuing(clusters, before, best)
-        ]
+        running = [finalist for finalist, clusters in zip(running, assigned) if finalist.advance(clusters, best)]
         if not running:
             break
     if set(best) != set(ks):
@@ -73,10 +71,21 @@ def kmeans(points: Points, ks: Sequence[int], restarts: int = 10) -> dict[int, C
     return {k: Clusters(*(totals[np.lexsort(best[k].centres.T[::-1])] for totals in best[k])) for k in ks}
 
 
-def _worth_continuing(clusters: Clusters, inertia_before: float, best: dict[int, Clusters]) -> bool:
-    moving = ((clusters.means - clusters.centres) ** 2).sum() > _TOLERANCE
-    behind = clusters.inertia - best.get(len(clusters.centres), clusters).inertia
-    return moving and behind <= _PATIENCE * (inertia_before - clusters.inertia)
+class _Finalist:
+    """One set of centres on its way to convergence on all points."""
+
+    def __init__(self, centres: np.ndarray):
+        self.centres = centres
+        self._inertia, self._shift = np.inf, np.zeros_like(centres)
+
+    def advance(self, clusters: Clusters, best: dict[int, Clusters]) -> bool:
+        """Move the centres towards the means of their clusters. False once there is no point in going on."""
+        shift, gain = clusters.means - clusters.centres, self._inertia - clusters.inertia
+        drifting = (shift * self._shift).sum() > 0
+        self.centres = clusters.centres + (_OVERSHOOT if drifting else 1) * shift
+        self._inertia, self._shift = clusters.inertia, shift
+        behind = clusters.inertia - best.get(len(shift), clusters).inertia
+        return (shift * shift).sum() > _TOLERANCE and behind <= _PATIENCE * gain
 
 
 def _finalists(points: Points, summary: Clusters, ks: Sequence[int], restarts: int) -> list[np.ndarray]:

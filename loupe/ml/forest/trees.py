@@ -3,6 +3,8 @@
 Splits minimise squared error, which on labels of 0 and 1 is the same as minimising Gini impurity.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 # A row goes to ``left``, or to ``left + 1`` if its feature exceeds the threshold. A leaf points at itself.
@@ -12,6 +14,8 @@ _BITS = 21
 MAX_ROWS = 1 << _BITS
 # Tells a possible split that gains nothing yet, as in a checkerboard, from an impossible one.
 _SMALLEST_GAIN = 1e-150
+# Residuals this small, relative to a node's mean, are rounding errors of equal labels.
+_ROUNDING = 1e-12
 
 
 def leaves(values: np.ndarray, first: int) -> np.ndarray:
@@ -47,36 +51,53 @@ def grow(
     Returns its nodes, and the squared error that the splits on each feature removed.
     """
     weights = rng.poisson(1.0, len(y)).astype(float)
-    weights += not weights.any()
+    if not weights.any():
+        weights[:] = 1
+    # The rows that are still on their way down, sorted by their node's place in the current level.
     rows = np.flatnonzero(weights)
-    node, levels, count, gains = np.zeros(len(rows), np.intp), [], 0, np.zeros(len(ranks))
+    node = np.zeros(len(rows), np.intp)
+    levels, size, gains = [], 0, np.zeros(len(ranks))
     while len(rows):
-        level = leaves(np.bincount(node, (weights * y)[rows]) / np.bincount(node, weights[rows]), count)
+        level = leaves(np.bincount(node, weights[rows] * y[rows]) / np.bincount(node, weights[rows]), size)
         levels.append(level)
-        count += len(level)
+        size += len(level)
         residual = y[rows] - level["value"][node]
-        impure = np.bincount(node, np.abs(residual)) > 1e-12 * np.abs(level["value"])
+        impure = np.bincount(node, np.abs(residual)) > _ROUNDING * np.abs(level["value"])
         if len(levels) > depth or not impure.any():
             break
+
         stay = impure[node]
-        rows, residual, node = rows[stay], residual[stay], (np.cumsum(impure) - 1)[node[stay]]
-        gain, feature, below, above = _best_splits(ranks.take(rows, axis=1), node, weights[rows], residual, tried, rng)
-        found, gains = gain > 0, gains + np.bincount(feature, gain, len(gains))
-        low, high = x[rows[below], feature], x[rows[above], feature]
+        rows, residual, node = rows[stay], residual[stay], _renumber(impure)[node[stay]]
+        splits = _best_splits(ranks.take(rows, axis=1), node, weights[rows], residual, tried, rng)
+        low, high = x[rows[splits.last_left], splits.feature], x[rows[splits.first_right], splits.feature]
         threshold = np.minimum((low + high) / 2, np.nextafter(high, low))
-        parents, first_child = np.flatnonzero(impure)[found], 2 * (np.cumsum(found) - 1)
-        level["feature"][parents], level["threshold"][parents] = feature[found], threshold[found]
-        level["left"][parents] = count + first_child[found]
+        gains += np.bincount(splits.feature, splits.gain, len(gains))
+
+        found = splits.gain > 0
+        parents, first_child = np.flatnonzero(impure)[found], 2 * _renumber(found)
+        level["feature"][parents] = splits.feature[found]
+        level["threshold"][parents] = threshold[found]
+        level["left"][parents] = size + first_child[found]
+
         rows, node = rows[found[node]], node[found[node]]
-        child = first_child[node] + (x[rows, feature[node]] > threshold[node])
-        node, rows = np.divmod(np.sort(child << _BITS | rows), MAX_ROWS)
+        child = first_child[node] + (x[rows, splits.feature[node]] > threshold[node])
+        node, rows = _unpack(np.sort(child << _BITS | rows))
     return np.concatenate(levels), gains
 
 
+class _Splits(NamedTuple):
+    """Each node's best split: the squared error it removes, or 0 if there is none, and where it cuts."""
+
+    gain: np.ndarray
+    feature: np.ndarray
+    last_left: np.ndarray
+    first_right: np.ndarray
+
+
 def _best_splits(
     ranks: np.ndarray, node: np.ndarray, weights: np.ndarray, residual: np.ndarray, tried: int, rng: np.random.Generator
-) -> tuple[np.ndarray, ...]:
-    """For rows sorted by node: each node's best gain, or 0 if it cannot split; its feature; the rows around it."""
+) -> _Splits:
+    """Search all nodes of a level at once: one sort per tried feature orders the rows within every node."""
     starts, position = np.flatnonzero(np.diff(node, prepend=-1)), np.arange(len(node))
     features = np.broadcast_to(np.arange(len(ranks))[:, None], (len(ranks), len(starts)))
     if tried < len(ranks):
@@ -86,25 +107,49 @@ def _best_splits(
     keys = ranks << _BITS
     keys |= node << 2 * _BITS | position
     keys.sort(axis=1)
-    order = keys & (MAX_ROWS - 1)
-    keys >>= _BITS
+    values, order = _unpack(keys)
+
+    gain = _gains_after_each_row(order, node, starts, weights, residual)
+    gain[:, :-1] *= values[:, 1:] != values[:, :-1]
+    best_at_row = gain.max(axis=0)
+    best = np.maximum.reduceat(best_at_row, starts)
+    cut = np.minimum.reduceat(np.where(best_at_row == best[node], position, len(node)), starts)
+    # Features that cut a node equally well are chosen between at random.
+    slot = np.argmax((gain[:, cut] == best) * (1 + rng.random((len(gain), len(cut)))), axis=0)
+    return _Splits(
+        gain=best * np.add.reduceat(weights, starts),
+        feature=features[slot, np.arange(len(cut))],
+        last_left=order[slot, cut],
+        first_right=order[slot, np.minimum(cut + 1, len(node) - 1)],
+    )
+
+
+def _gains_after_each_row(
+    order: np.ndarray, node: np.ndarray, starts: np.ndarray, weights: np.ndarray, residual: np.ndarray
+) -> np.ndarray:
+    """``left residual ** 2 / (left weight * right weight)`` of a cut after each row; 0 at a node's end."""
     # One complex running sum carries two real ones: of the weighted residuals, which restarts by itself
     # because it is zero at the end of every node, and of the weights.
     running = (weights * (residual + 1j)).take(order, mode="clip")
     np.cumsum(running, axis=1, out=running)
-    node_ends = np.cumsum(np.add.reduceat(weights, starts))
-    ends = node_ends[node]
-    ends[starts - 1] = np.inf
-    sides = running.imag - np.r_[0, node_ends[:-1]][node]
-    sides *= ends - running.imag
+    bounds = np.r_[0, np.cumsum(np.add.reduceat(weights, starts))]
+    node_end = bounds[node + 1]
+    node_end[starts - 1] = np.inf
+    sides = running.imag - bounds[node]
+    sides *= node_end - running.imag
     gain = np.square(running.real)
     gain += _SMALLEST_GAIN
     gain /= sides
-    gain[:, :-1] *= keys[:, 1:] != keys[:, :-1]
-    best = gain.max(axis=0)
-    node_best = np.maximum.reduceat(best, starts)
-    cut = np.minimum.reduceat(np.where(best == node_best[node], position, len(node)), starts)
-    slot = np.argmax((gain[:, cut] == node_best) * (1 + rng.random((len(gain), len(cut)))), axis=0)
-    after = np.minimum(cut + 1, len(node) - 1)
-    removed_error = node_best * np.diff(node_ends, prepend=0)
-    return removed_error, features[slot, np.arange(len(cut))], order[slot, cut], order[slot, after]
+    return gain
+
+
+def _renumber(kept: np.ndarray) -> np.ndarray:
+    """Each kept node's place among the kept ones."""
+    return np.cumsum(kept) - 1
+
+
+def _unpack(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leading numbers of sort keys, and the last one. The former reuse the memory of ``keys``."""
+    last = keys & (MAX_ROWS - 1)
+    keys >>= _BITS
+    return keys, last

@@ -29,8 +29,10 @@ def score_with_saved(
 ) -> DataFrame:
     """Add the ``logits`` of one saved network, by default the latest, in double precision."""
     wanted = networks if network_id is None else networks.where(F.col("network_id") == network_id)
-    (chosen,) = _checked_sizes(wanted, classes, shape, latest_only=True)
-    return _score(images, networks, [chosen], classes, shape)
+    chosen = _checked_sizes(wanted, classes, shape, latest_only=True)
+    if not chosen:
+        raise ModelError("The saved network is absent.")
+    return _score(images, networks, list(chosen), classes, shape)
 
 
 def evaluate_saved(
@@ -55,7 +57,7 @@ def evaluate_saved(
 
 
 def _checked_sizes(networks: DataFrame, classes: int, shape: Shape, latest_only: bool = False) -> dict[int, int]:
-    """The bytes of each network by ascending id. Stops if there is none, or one is ill-shaped or huge."""
+    """The bytes of each network by ascending id. Stops if one is ill-shaped or huge."""
     units = "size(hidden_bias)"
     well_shaped = f"""{units} > 0 AND size(hidden_weights) = {units} * {math.prod(shape)}L
         AND size(output_weights) = {units} * {classes} AND size(output_bias) = {classes}"""
@@ -66,8 +68,6 @@ def _checked_sizes(networks: DataFrame, classes: int, shape: Shape, latest_only:
     )
     ordered = measured.orderBy(F.desc("network_id")).limit(1) if latest_only else measured.orderBy("network_id")
     rows = collect_bounded(ordered, MAX_NETWORKS, "saved networks")
-    if not rows:
-        raise ModelError("The saved network is absent.")
     for row in rows:
         if not row.well_shaped:
             raise ModelError(f"Saved network {row.network_id} is ill-shaped.")
@@ -84,7 +84,8 @@ def _groups_within(sizes: dict[int, int], limit: int) -> Iterator[list[int]]:
             group, used = [], 0
         group.append(network_id)
         used += size
-    yield group
+    if group:
+        yield group
 
 
 def _score(images: DataFrame, networks: DataFrame, ids: Sequence[int], classes: int, shape: Shape) -> DataFrame:

@@ -1,7 +1,7 @@
 """A support vector machine with the RBF kernel, at a cost that is linear in the rows.
 
 The exact machine compares all pairs of rows. This one is trained on all rows too, but builds its decision
-function from the kernel at a fixed number of landmark rows (Williams and Seeger 2001), and rounds off the
+function from the kernel at a fixed number of landmark rows (Williams and Seeger 2001), and smooths the
 corner of the hinge loss so that Newton's method applies (Chapelle 2007). Probabilities come from a
 logistic fit to the training margins (Platt 1999).
 """

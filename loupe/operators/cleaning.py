@@ -119,8 +119,8 @@ def clean(df: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
 
 def clean_with_log(df: DataFrame, key: str, rules: Sequence[Rule]) -> Cleaned:
     """Remove duplicates, then the rows that break each rule in turn. One shuffle serves rows and log."""
-    judged = materialize(_judge(df, key, rules))
-    return Cleaned(judged.where("_broken IS NULL").select(*quoted(df.columns)), _log(judged, df.columns, rules))
+    checked = materialize(_apply_rules(df, key, rules))
+    return Cleaned(checked.where("_broken IS NULL").select(*quoted(df.columns)), _log(checked, df.columns, rules))
 
 
 def cleaning_log(df: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
@@ -129,7 +129,7 @@ def cleaning_log(df: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
     Its columns are ``rows_before``, ``duplicates_removed``, one ``<rule>_removed`` per rule,
     ``missing_cells`` in the kept rows, and ``rows_after``. Every removed row is counted exactly once.
     """
-    return _log(_judge(df, key, rules), df.columns, rules)
+    return _log(_apply_rules(df, key, rules), df.columns, rules)
 
 
 def change_log(df: DataFrame, key: str, before: str, after: str) -> DataFrame:
@@ -137,13 +137,13 @@ def change_log(df: DataFrame, key: str, before: str, after: str) -> DataFrame:
     return df.where(f"NOT ({quote(before)} <=> {quote(after)})").select(*quoted([key, before, after]))
 
 
-def _judge(df: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
+def _apply_rules(df: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
     return count_copies(nullify_non_finite(df), key).withColumn("_broken", first_broken(rules))
 
 
-def _log(judged: DataFrame, cols: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+def _log(checked: DataFrame, cols: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     missing_cells = " + ".join(f"int({name} IS NULL)" for name in quoted(cols))
-    return judged.selectExpr(
+    return checked.selectExpr(
         "coalesce(sum(copies), 0) AS rows_before",
         "coalesce(sum(copies - 1), 0) AS duplicates_removed",
         *(f"count_if(_broken = {literal(rule.name)}) AS {quote(rule.name + '_removed')}" for rule in rules),

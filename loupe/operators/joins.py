@@ -11,7 +11,7 @@ from loupe.runtime import BROADCAST_BYTES, ROWS_PER_TASK, materialize, setting
 
 _FIXED_FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16
-# Keys are judged hot from a sample in which a full task's worth of rows shows up this many times.
+# Hot keys are found in a sample in which a full task's worth of rows shows up this many times.
 _SAMPLED_ROWS_PER_TASK = 100
 # Keys beyond the hottest ones each hold under 0.01% of the rows, and join without salt.
 _MAX_SALTED_KEYS = 10_000

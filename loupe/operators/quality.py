@@ -140,12 +140,11 @@ def check_prepared(
 ) -> DataFrame:
     """Check a prepared table: no row lost or repeated, finite features, and zero scaled training means.
 
-    ``is_train`` is an SQL condition for the rows that the scaling was fitted on.
+    ``is_train`` is an SQL condition for the rows that the scaling was fitted on. The ``tolerance`` of a mean
+    holds for up to 10,000 rows. Beyond that it grows as the rounding error of a task's sum can.
     """
-    off_centre = (
-        f"int(coalesce(abs(avg(IF({is_train}, {name}, NULL))) > {literal(tolerance)}, false))"
-        for name in quoted(scaled)
-    )
+    allowed = f"{literal(tolerance)} * greatest(1, least(count(*), 1e8D) / 1e4D)"
+    off_centre = (f"int(coalesce(abs(avg(IF({is_train}, {name}, NULL))), 0) > {allowed})" for name in quoted(scaled))
     counts = {
         "features_finite": f"count_if(NOT {all_of(is_present(prepared, name) for name in features)})",
         "training_means_zero": " + ".join(["0 * count(*)", *off_centre]),

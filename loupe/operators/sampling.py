@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loupe.errors import SizeLimitError
 from loupe.functions.randomness import DEFAULT_SEED, seeded_hash
-from loupe.functions.sql import Scalar, any_of, literal, quote
+from loupe.functions.sql import Scalar, any_of, literal, observed
 from loupe.runtime import collect_bounded
 
 MAX_STRATA = 1000
@@ -87,7 +87,7 @@ def stratified_kfold(df: DataFrame, key: str, label: str | None, k: int = 5, see
 
 def deal(df: DataFrame, key: str, label: str | None, allocate: Allocation, purpose: str, seed: int) -> DataFrame:
     """Add ``_part``: shuffle each stratum of ``label`` and cut it into parts of the allocated sizes."""
-    stratum = "int(NULL)" if label is None else quote(label)
+    stratum = "int(NULL)" if label is None else observed(df, label)
     drawn = df.withColumn("_draw", seeded_hash(purpose, key, seed=seed))
     passed = defaultdict(list)
     for cut in _find_cuts(drawn.selectExpr(f"{stratum} AS stratum", "_draw"), allocate):

@@ -134,7 +134,7 @@ def biopsy_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stratified_split(materialize(load_cases(spark, data_dir)), KEY, LABEL)
+    return stratified_split(load_cases(spark, data_dir), KEY, LABEL)
 
 
 def _in_folds(cases: DataFrame) -> TrainingSet:

@@ -22,6 +22,7 @@ from loupe.plans.diamonds.exploration import (
     diamond_approx_profile,
     diamond_carat_confound,
     diamond_describe_all,
+    diamond_explore,
     diamond_grade_counts,
     diamond_grade_price_intervals,
     diamond_pearson_matrix,
@@ -56,6 +57,7 @@ __all__ = [
     "diamond_csv_export",
     "diamond_describe_all",
     "diamond_duplicate_groups",
+    "diamond_explore",
     "diamond_feature_importance",
     "diamond_feature_table",
     "diamond_folds",

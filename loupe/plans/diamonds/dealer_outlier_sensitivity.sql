@@ -15,7 +15,7 @@ fences AS (
     FROM numbers
     GROUP BY dealer_id, feature
 ),
-judged AS (
+checked AS (
     SELECT stone_id, dealer_id, asked, bool_or(v < lower_fence - 1e-9 OR v > upper_fence + 1e-9) AS outlier
     FROM numbers JOIN fences USING (dealer_id, feature)
     GROUP BY ALL
@@ -27,5 +27,5 @@ SELECT
     avg(asked) AS all_mean,
     avg(asked) FILTER (NOT outlier) AS unflagged_mean,
     unflagged_mean - all_mean AS change
-FROM judged
+FROM checked
 GROUP BY dealer_id

@@ -10,7 +10,7 @@ WITH listings AS (
     )
     FROM diamonds
 ),
-judged AS (
+checked AS (
     SELECT
         CASE
             WHEN (x_mm > 0 AND y_mm > 0 AND z_mm > 0) IS NOT TRUE THEN 'size'
@@ -29,4 +29,4 @@ SELECT
     count(*) FILTER (fate = 'outlier') AS outliers_removed,
     coalesce(sum(gaps) FILTER (fate = 'kept'), 0)::BIGINT AS missing_cells,
     count(*) FILTER (fate = 'kept') AS rows_after
-FROM judged
+FROM checked

@@ -2,8 +2,8 @@
 WITH stones AS (
     SELECT min(stone_id) AS stone_id, carat, cut, color, clarity, depth_pct, table_pct, price, x_mm, y_mm, z_mm
     FROM diamonds
-    WHERE isfinite(carat) AND carat > 0 AND price IS NOT NULL
-      AND isfinite(x_mm) AND x_mm > 0 AND y_mm > 0 AND z_mm > 0 AND y_mm <= 20 AND z_mm <= 10
+    WHERE isfinite(carat + depth_pct + table_pct + price + x_mm + y_mm + z_mm)
+      AND carat > 0 AND x_mm > 0 AND y_mm > 0 AND z_mm > 0 AND y_mm <= 20 AND z_mm <= 10
       AND depth_pct BETWEEN 40 AND 80 AND table_pct BETWEEN 40 AND 80
     GROUP BY ALL
 )

@@ -1,27 +1,56 @@
-"""Exploratory statistics of the raw diamond listings."""
+"""Exploratory statistics of the diamond listings: all together after cleaning, or one by one as listed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loupe.operators.bootstrap import group_mean_ci
-from loupe.operators.cleaning import complete_cases, filter_positive
+from loupe.operators.cleaning import clean, complete_cases, filter_positive
 from loupe.operators.correlation import pearson_matrix
 from loupe.operators.derive import add_log1p, add_ratios
 from loupe.operators.distributions import histogram, kde
 from loupe.operators.outliers import approximate_outlier_thresholds, flag_outliers, iqr_fences, outlier_sensitivity
 from loupe.operators.quantiles import average_rank
+from loupe.operators.sampling import sample_n
 from loupe.operators.statistics import adjusted_means, approximate_profile, describe_all, level_counts, listed_levels
-from loupe.plans.diamonds.stones import GRADES, KEY, NUMERIC_ATTRIBUTES, load_grade_orders, load_listings
-from loupe.runtime import local_table
+from loupe.plans.diamonds.splits import PLOTTED_STONES
+from loupe.plans.diamonds.stones import (
+    CLEANING_RULES,
+    GRADES,
+    KEY,
+    NUMERIC_ATTRIBUTES,
+    GradeOrders,
+    load_attributes,
+    load_grade_orders,
+    load_listings,
+)
+from loupe.runtime import local_table, materialize, output_folder
+from loupe.sources.sinks import write_reports
 
 PRICE_BINS = 50
 _SCREENED = ("carat", "depth_pct", "table_pct", "price")
 _GRADE_NAMES = {"feature": "attribute", "level": "grade"}
 
 
+def diamond_explore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the listings, write all exploratory tables of what remains, and return its summary statistics."""
+    orders = load_grade_orders(spark, data_dir)
+    cleaned = materialize(clean(load_attributes(spark, data_dir), KEY, CLEANING_RULES))
+    reports = write_reports(
+        spark,
+        output_folder(spark, "diamond_explore", output_dir),
+        grade_price_intervals=lambda: _price_intervals(cleaned, orders),
+        summary_statistics=lambda: materialize(_describe(cleaned)),
+        price_histograms=lambda: _price_histograms(cleaned),
+        price_density=lambda: _price_density(cleaned),
+        carat_confound=lambda: _carat_confound(cleaned, orders),
+        correlations=lambda: pearson_matrix(cleaned, NUMERIC_ATTRIBUTES),
+        price_by_carat_sample=lambda: sample_n(cleaned.select(KEY, "carat", "cut", "price"), PLOTTED_STONES, KEY),
+    )
+    return reports["summary_statistics"]
+
+
 def diamond_describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the numeric attributes and the grades in one exact table."""
-    described = describe_all(load_listings(spark, data_dir), NUMERIC_ATTRIBUTES, GRADES)
-    return described.withColumnRenamed("feature", "attribute")
+    return _describe(load_listings(spark, data_dir))
 
 
 def diamond_approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,25 +70,22 @@ def diamond_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diamond_price_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the price and its logarithm, with the median as a marker."""
-    return histogram(_price_scales(spark, data_dir), ["raw", "log"], PRICE_BINS).withColumnRenamed("feature", "scale")
+    return _price_histograms(load_listings(spark, data_dir))
 
 
 def diamond_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate smooth density curves of the price and its logarithm."""
-    return kde(_price_scales(spark, data_dir), ["raw", "log"]).withColumnRenamed("feature", "scale")
+    return _price_density(load_listings(spark, data_dir))
 
 
 def diamond_grade_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each grade's mean price with a 95% bootstrap confidence interval."""
-    graded = listed_levels(load_listings(spark, data_dir), load_grade_orders(spark, data_dir), ["price"])
-    intervals = group_mean_ci(graded, ["feature", "level"], "price")
-    return intervals.withColumnsRenamed(_GRADE_NAMES | {"mean": "mean_price"})
+    return _price_intervals(load_listings(spark, data_dir), load_grade_orders(spark, data_dir))
 
 
 def diamond_carat_confound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the grades' prices at equal carat. Worse grades can look dearer only because they are heavier."""
-    adjusted = adjusted_means(load_listings(spark, data_dir), load_grade_orders(spark, data_dir), "price", "carat")
-    return adjusted.toDF("attribute", "grade", "n", "mean_carat", "mean_price", "slope", "adjusted_price")
+    return _carat_confound(load_listings(spark, data_dir), load_grade_orders(spark, data_dir))
 
 
 def diamond_pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +103,7 @@ def diamond_price_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def dealer_outlier_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each dealer's mean price moves when the dealer's own outliers are left out."""
     by = ["dealer_id"]
-    listings = complete_cases(load_listings(spark, data_dir).select(*by, *_SCREENED))
+    listings = complete_cases(load_listings(spark, data_dir).select(KEY, *by, *_SCREENED), [*by, *_SCREENED])
     flagged = flag_outliers(listings, iqr_fences(listings, _SCREENED, by), _SCREENED, by)
     return outlier_sensitivity(flagged, _SCREENED, by, "price")
 
@@ -89,5 +115,27 @@ def dealer_approx_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_outlier_thresholds(rated, "price_per_carat", ["dealer_id"])
 
 
-def _price_scales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_log1p(load_listings(spark, data_dir), ["price"]).selectExpr("price AS raw", "log_price AS log")
+def _describe(listings: DataFrame) -> DataFrame:
+    return describe_all(listings, NUMERIC_ATTRIBUTES, GRADES).withColumnRenamed("feature", "attribute")
+
+
+def _price_scales(listings: DataFrame) -> DataFrame:
+    return add_log1p(listings, ["price"]).selectExpr("price AS raw", "log_price AS log")
+
+
+def _price_histograms(listings: DataFrame) -> DataFrame:
+    return histogram(_price_scales(listings), ["raw", "log"], PRICE_BINS).withColumnRenamed("feature", "scale")
+
+
+def _price_density(listings: DataFrame) -> DataFrame:
+    return kde(_price_scales(listings), ["raw", "log"]).withColumnRenamed("feature", "scale")
+
+
+def _price_intervals(listings: DataFrame, orders: GradeOrders) -> DataFrame:
+    intervals = group_mean_ci(listed_levels(listings, orders, ["price"]), ["feature", "level"], "price")
+    return intervals.withColumnsRenamed(_GRADE_NAMES | {"mean": "mean_price"})
+
+
+def _carat_confound(listings: DataFrame, orders: GradeOrders) -> DataFrame:
+    adjusted = adjusted_means(listings, orders, "price", "carat")
+    return adjusted.toDF("attribute", "grade", "n", "mean_carat", "mean_price", "slope", "adjusted_price")

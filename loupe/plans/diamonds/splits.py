@@ -8,8 +8,10 @@ from loupe.plans.diamonds.stones import KEY, load_listings
 from loupe.runtime import output_folder
 from loupe.sources.sinks import write_table
 
+PLOTTED_STONES = 4000
 
-def diamond_sample(spark: SparkSession, data_dir: str, size: int = 4000) -> DataFrame:
+
+def diamond_sample(spark: SparkSession, data_dir: str, size: int = PLOTTED_STONES) -> DataFrame:
     """Draw a uniform sample of an exact size, for a plot of price against carat."""
     return sample_n(load_listings(spark, data_dir).select(KEY, "carat", "cut", "price"), size, KEY)
 

@@ -42,12 +42,12 @@ def penguin_explore(
     if strict:
         enforce(checks.where("check_name != 'duplicates'"))
 
-    judged = nullify_non_finite(penguins).withColumn("broken_rule", first_broken(expected.rules))
-    valid = judged.where("broken_rule IS NULL").select(*expected.kinds)
+    checked = nullify_non_finite(penguins).withColumn("broken_rule", first_broken(expected.rules))
+    valid = checked.where("broken_rule IS NULL").select(*expected.kinds)
     measured = complete_cases(valid, MEASUREMENTS)
     outliers, tables = concurrently(
         spark,
-        lambda: _write_outlier_reports(judged, measured, folder),
+        lambda: _write_outlier_reports(checked, measured, folder),
         lambda: write_reports(
             spark,
             folder,
@@ -64,18 +64,18 @@ def penguin_explore(
             missing_profile=lambda: missing_profile(penguins),
             violations_and_duplicates=lambda: checks,
             first_records=lambda: head(penguins, [KEY]),
-            quarantine=lambda: judged.where("broken_rule IS NOT NULL"),
+            quarantine=lambda: checked.where("broken_rule IS NOT NULL"),
         ),
     )
     return _species_overview(tables | outliers, species)
 
 
-def _write_outlier_reports(judged: DataFrame, measured: DataFrame, folder: str) -> dict[str, DataFrame]:
-    spark = judged.sparkSession
+def _write_outlier_reports(checked: DataFrame, measured: DataFrame, folder: str) -> dict[str, DataFrame]:
+    spark = checked.sparkSession
     fences, numbered = concurrently(
         spark,
         lambda: materialize(group_outlier_thresholds(measured, MEASUREMENTS, BY_SPECIES)),
-        lambda: add_row_id(judged, [KEY], name="source_row").where("broken_rule IS NULL").drop("broken_rule"),
+        lambda: add_row_id(checked, [KEY], name="source_row").where("broken_rule IS NULL").drop("broken_rule"),
     )
 
     def with_flags(records: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ fences AS (
     FROM numbers
     GROUP BY species, measurement
 ),
-judged AS (
+checked AS (
     SELECT record_id, bool_or(v < lower_fence - 1e-9 OR v > upper_fence + 1e-9) AS outlier
     FROM numbers JOIN fences USING (species, measurement)
     GROUP BY record_id
@@ -48,6 +48,6 @@ SELECT
     count(*) FILTER (outlier) AS flagged,
     avg(body_mass_g) FILTER (NOT outlier) - avg(body_mass_g) FILTER (outlier IS NOT NULL) AS outlier_change_g,
     avg(body_mass_g) FILTER (outlier IS NOT NULL AND sex IS NOT NULL) - mass_mean AS complete_change_g
-FROM code_lists LEFT JOIN valid ON valid.species = code LEFT JOIN judged USING (record_id)
+FROM code_lists LEFT JOIN valid ON valid.species = code LEFT JOIN checked USING (record_id)
 WHERE list_name = 'species'
 GROUP BY code

@@ -8,7 +8,7 @@ WITH records AS (
     )
     FROM penguins
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         bill_length_mm + bill_depth_mm + flipper_length_mm + body_mass_g + survey_year IS NOT NULL
@@ -23,5 +23,5 @@ SELECT
     avg(body_mass_g) AS available_mean,
     avg(body_mass_g) FILTER (complete) AS complete_mean,
     complete_mean - available_mean AS change
-FROM judged
+FROM checked
 GROUP BY species

@@ -43,14 +43,14 @@ def vehicle_text_ingest(
     quarantined lines. If ``strict``, any rejected line stops the job before anything is written.
     """
     folder = output_folder(spark, "vehicle_text_ingest", output_dir)
-    judged = judge_lines(parse_lines(spark, data_dir), strict)
+    checked = add_status(parse_lines(spark, data_dir), strict)
     concurrently(
         spark,
-        lambda: write_csv(judged.where("well_formed").select("line_id", "tokens.*"), f"{folder}/raw_tokens"),
-        lambda: write_table(accepted_records(judged), f"{folder}/vehicles"),
-        lambda: write_quarantine(judged, folder),
+        lambda: write_csv(checked.where("well_formed").select("line_id", "tokens.*"), f"{folder}/raw_tokens"),
+        lambda: write_table(accepted_records(checked), f"{folder}/vehicles"),
+        lambda: write_quarantine(checked, folder),
     )
-    return judged.select("line_id", "status", *FIELDS)
+    return checked.select("line_id", "status", *FIELDS)
 
 
 def vehicle_audit_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,23 +67,23 @@ def parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_numeric(nullify_sentinels(split, [MISSING_MARKER], FIELDS), NUMERIC_FIELDS)
 
 
-def judge_lines(parsed: DataFrame, strict: bool) -> DataFrame:
+def add_status(parsed: DataFrame, strict: bool) -> DataFrame:
     """Add ``status`` to parsed lines, and materialize them."""
     marked = mark_duplicates(parsed, "line_id", FIELDS)
-    judged = materialize(marked.withColumn("status", F.coalesce(rules.first_broken(REJECTIONS), F.lit("ok"))))
+    checked = materialize(marked.withColumn("status", F.coalesce(rules.first_broken(REJECTIONS), F.lit("ok"))))
     if strict:
-        enforce(domain_violations(judged, [Rule(rule.name, f"status = '{rule.name}'") for rule in REJECTIONS]))
-    return judged
+        enforce(domain_violations(checked, [Rule(rule.name, f"status = '{rule.name}'") for rule in REJECTIONS]))
+    return checked
 
 
-def accepted_records(judged: DataFrame) -> DataFrame:
+def accepted_records(checked: DataFrame) -> DataFrame:
     """The typed records of the lines that passed."""
-    return judged.where("status = 'ok'").select("line_id", *FIELDS)
+    return checked.where("status = 'ok'").select("line_id", *FIELDS)
 
 
-def write_quarantine(judged: DataFrame, folder: str) -> None:
+def write_quarantine(checked: DataFrame, folder: str) -> None:
     """Write the rejected lines as they came, with their status."""
-    write_table(judged.where("status != 'ok'").select("line_id", "status", "line_text"), f"{folder}/quarantine")
+    write_table(checked.where("status != 'ok'").select("line_id", "status", "line_text"), f"{folder}/quarantine")
 
 
 def audit_counts(parsed: DataFrame) -> DataFrame:

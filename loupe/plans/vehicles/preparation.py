@@ -37,8 +37,8 @@ def vehicle_prepare(
     Outliers are flagged and kept. Rejected lines are quarantined, or stop the job if ``strict``.
     """
     folder = output_folder(spark, "vehicle_prepare", output_dir)
-    judged = ingest.judge_lines(ingest.parse_lines(spark, data_dir), strict)
-    accepted = ingest.accepted_records(judged).withColumns({name: F.col(name).cast("int") for name in CATEGORIES})
+    checked = ingest.add_status(ingest.parse_lines(spark, data_dir), strict)
+    accepted = ingest.accepted_records(checked).withColumns({name: F.col(name).cast("int") for name in CATEGORIES})
     records = add_row_id(train_test_split(_correct_names(accepted, data_dir), "line_id"), ["line_id"])
     records = materialize(add_missing_indicator(records, ["horsepower"]))
 
@@ -59,7 +59,7 @@ def vehicle_prepare(
 
     def write_audit() -> None:
         audit = {
-            "raw_text": ingest.nest_counts(ingest.audit_counts(judged)),
+            "raw_text": ingest.nest_counts(ingest.audit_counts(checked)),
             "names_changed": corrections.count(),
             "splits": missing_by_group(records, ["horsepower"], ["split"]),
             "training_medians": medians,
@@ -72,7 +72,7 @@ def vehicle_prepare(
     concurrently(
         spark,
         write_audit,
-        lambda: ingest.write_quarantine(judged, folder),
+        lambda: ingest.write_quarantine(checked, folder),
         lambda: write_table(MedianImputer(medians).transform(records), f"{folder}/cleaned"),
         lambda: write_table(prepared.select("row_id", *_FLAGS), f"{folder}/outlier_flags"),
         lambda: export_features(prepared, "row_id", features, "mpg", "split", folder),

@@ -26,7 +26,7 @@ cells AS (
         fields IS NOT NULL AS is_record,
         unnest(fields[1:8]) AS token,
         unnest(decimals) AS v
-    FROM typed
+    FROM (FROM typed UNION ALL SELECT NULL, NULL, NULL)
 ),
 per_field AS (
     SELECT

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from loupe.functions.numeric import parse_decimal, parse_digits
 from loupe.functions.sql import any_of, quote, quoted
 from loupe.operators.cleaning import nullify_sentinels
+from loupe.operators.ordering import add_row_id
 
 # A field is either wholly double-quoted or free of quotes. The possessive quantifiers keep matching
 # linear in the length of the line.
@@ -60,6 +61,21 @@ def parse_csv_lines(lines: DataFrame, text: str, schema: str, na_values: Sequenc
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line_text)``: text files with each line's position in its file, from 1.
+
+    A large file is still read by many tasks. Its splits are put back in order by their offsets.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "value AS line_text",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS place_in_split",
+    )
+    numbered = add_row_id(lines, ["split_start", "place_in_split"], ["file_name"], "line_no")
+    return numbered.select("file_name", "line_no", "line_text")
+
+
 def read_whitespace_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read headerless whitespace-separated files as ``(line_text, well_formed, columns...)``."""
     return split_whitespace_lines(spark.read.text(path).toDF("line_text"), "line_text", columns)
@@ -71,13 +87,15 @@ def read_csv(
     na_values: Sequence[str] = ("NA",),
     names: Sequence[str] | None = None,
     schema: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header line. ``names`` renames the columns by position.
 
     With a ``schema``, columns are taken by position and a value of the wrong type fails the job. Without
-    one, types are inferred in an extra pass, which knows only the first of the ``na_values``.
+    one, types are inferred in an extra pass, which knows only the first of the ``na_values``. Quoted line
+    breaks need ``multi_line``, with which a file can no longer be divided among tasks.
     """
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST")
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, mode="FAILFAST")
     if schema is None:
         inferred = reader.csv(path, inferSchema=True, nullValue=na_values[0] if na_values else "")
         table = nullify_sentinels(inferred, na_values)

@@ -56,11 +56,11 @@ def stream_price_estimates(spark: SparkSession, data_dir: str, output_dir: str |
 def keep_stones_clean(listings: DataFrame, folder: str) -> list[DataStreamWriter]:
     """Upsert accepted listings into the :func:`stone_table`, and quarantine the others with their rule."""
     attributes = nullify_non_finite(listings.select(KEY, *ATTRIBUTES))
-    judged = attributes.withColumn("broken_rule", rules.first_broken(CLEANING_RULES))
-    distinct = count_copies(judged.where("broken_rule IS NULL").drop("broken_rule"), KEY)
+    checked = attributes.withColumn("broken_rule", rules.first_broken(CLEANING_RULES))
+    distinct = count_copies(checked.where("broken_rule IS NULL").drop("broken_rule"), KEY)
     return [
         for_each_batch(distinct, folder, "stones", stone_table(listings.sparkSession, folder).upsert),
-        append_to(judged.where("broken_rule IS NOT NULL"), folder, "quarantine"),
+        append_to(checked.where("broken_rule IS NOT NULL"), folder, "quarantine"),
     ]
 
 
@@ -82,8 +82,8 @@ def estimate_prices(listings: DataFrame, model_path: str, orders: GradeOrders, f
     model = load_model(listings.sparkSession, model_path)
     unscorable = rules.combined("unscorable", [*CLEANING_RULES, *stones.modelling_rules(orders, priced=False)]).broken
     scored = model.transform(stones.add_features(nullify_non_finite(listings), orders))
-    judged = scored.selectExpr("*", f"NOT {unscorable} AS scorable")
-    estimates = judged.selectExpr(KEY, "scorable", "IF(scorable, prediction, NULL) AS estimated_price")
+    checked = scored.selectExpr("*", f"NOT {unscorable} AS scorable")
+    estimates = checked.selectExpr(KEY, "scorable", "IF(scorable, prediction, NULL) AS estimated_price")
     return [append_to(estimates, folder, "estimates")]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from loupe.functions.sql import exprs, quoted
 from loupe.operators.joins import row_salt
 from loupe.sources import filesystem
 
@@ -15,6 +16,16 @@ DELIVERIES = 3
 Flow = Callable[[DataFrame], Iterable[DataStreamWriter]]
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives. Use with :func:`for_each_batch`.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task; an aggregation merges them first. In a
+    stream, ``now()`` is the time of the batch, and stays the same when the batch is repeated.
+    """
+    seen = rows.groupBy(*quoted(rows.columns)).agg(*exprs("min(now()) AS _first", "max(now()) AS _last"))
+    return seen.where("_first = _last").drop("_first", "_last")
+
+
 def append_to(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     """A writer that appends each row exactly once to the Parquet table ``<folder>/<name>``."""
     return _resumable(rows, folder, name).format("parquet").option("path", f"{folder}/{name}")

@@ -13,7 +13,7 @@ from loupe.plans.biopsies.cases import KEY, LABEL, load_diagnoses
 from loupe.runtime import materialize, output_folder
 from loupe.sources.tables import load_table
 from loupe.sources.upserts import UpsertTable
-from loupe.streaming.replay import for_each_batch, replay
+from loupe.streaming.replay import first_arrivals, for_each_batch, replay
 
 SCREENING_SCHEMA = "screening_id bigint, biopsy_id bigint, lab string, screened_at timestamp_ntz, verdict int"
 _GROUP = ["lab", "month_start"]
@@ -31,7 +31,7 @@ def stream_screening_metrics(spark: SparkSession, data_dir: str, output_dir: str
 def count_verdicts(screenings: DataFrame, diagnoses: DataFrame, folder: str) -> list[DataStreamWriter]:
     """Add each screening to the :func:`counts_table` once.
 
-    The stream remembers every screening id, because a copy may come at any time. A batch adds its counts to
+    The stream remembers every screening, because a copy may come at any time. A batch adds its counts to
     the table as it stood before that batch, so repeating a batch after a stop adds nothing twice.
     """
     table, small = counts_table(screenings.sparkSession, folder), fits_broadcast(diagnoses)
@@ -46,12 +46,10 @@ def count_verdicts(screenings: DataFrame, diagnoses: DataFrame, folder: str) ->
         )
         table.upsert(totals.where("changed"), batch)
 
-    first_seen = (
-        screenings.where("lab IS NOT NULL AND screened_at IS NOT NULL AND verdict IN (0, 1)")
-        .selectExpr("screening_id", KEY, "lab", "trunc(date(screened_at), 'month') AS month_start", "verdict")
-        .dropDuplicates(["screening_id"])
+    usable = screenings.where("lab IS NOT NULL AND screened_at IS NOT NULL AND verdict IN (0, 1)").selectExpr(
+        "screening_id", KEY, "lab", "trunc(date(screened_at), 'month') AS month_start", "verdict"
     )
-    return [for_each_batch(first_seen, folder, "counts", add_batch)]
+    return [for_each_batch(first_arrivals(usable), folder, "counts", add_batch)]
 
 
 def counts_table(spark: SparkSession, folder: str) -> UpsertTable:

@@ -152,3 +152,13 @@ def test_price_intervals_have_the_width_that_theory_gives(run, listings):
 def test_price_densities_are_whole_curves(run):
     for _, curve in run("diamond_price_density").frame.sort_values("point").groupby("scale"):
         assert len(curve) == 200 and np.trapezoid(curve["density"], curve["position"]) == pytest.approx(1, abs=0.05)
+
+
+def test_exploration_describes_the_cleaned_listings(run, data_dir):
+    cleaned, output = sql_frame(data_dir, sql_of("diamond_clean")), run("diamond_explore").output
+    described = run("diamond_explore").frame.set_index("attribute")
+    for name, expected in cleaned.drop(columns="stone_id").describe().items():
+        assert described.loc[name].dropna().tolist() == pytest.approx(expected.tolist())
+    assert set(read_report(output / "price_histograms").groupby("scale")["n"].sum()) == {cleaned["price"].count()}
+    assert read_report(output / "price_by_carat_sample")["stone_id"].isin(cleaned["stone_id"]).sum() == 4000
+    assert len(read_report(output / "grade_price_intervals")) == len(read_report(output / "carat_confound")) == 20

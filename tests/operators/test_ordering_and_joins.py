@@ -68,3 +68,12 @@ def test_rows_are_selected_and_labelled_by_a_key_set_with_repeats(spark):
     assert rows_of(select_by_keys(rows, keys)) == [(1,), (3,)]
     assert rows_of(select_by_keys(rows, keys, members=False)) == [(0,), (2,)]
     assert rows_of(label_by_keys(rows, keys)) == [(0, "test"), (1, "train"), (2, "test"), (3, "train")]
+
+
+def test_results_are_rebuilt_alike_after_all_shuffle_output_is_lost(spark, as_if_large, skewed):
+    rows = running_totals(add_row_id(from_pandas(spark, skewed), ["id"]), ["id"], ["amount"], ["group"])
+    joined = attach_columns(rows, table(spark, "group string, note int", ("hot", 1)), ["group"])
+    before = rows_of(joined)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(joined) == before

@@ -136,7 +136,7 @@ def test_values_on_a_fence_and_gaps_are_not_flagged(spark):
     assert [row[2:] for row in flagged.collect()] == [(value in (7.001, -1.5), False) for value in values]
 
 
-def test_groups_are_judged_by_their_own_fences(spark, as_if_large):
+def test_groups_are_measured_by_their_own_fences(spark, as_if_large):
     cells = [("a", v) for v in (1, 2, 3, 4, 50)] + [("b", v) for v in (48, 50, 52)] + [(None, 999)]
     rows = table(spark, "g string, v int", *cells)
     flagged = outliers.flag_outliers(rows, outliers.iqr_fences(rows, ["v"], ["g"]), ["v"], ["g"])

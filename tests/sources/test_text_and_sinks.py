@@ -22,6 +22,16 @@ def test_whitespace_files_keep_quoted_spaces_and_flag_bad_lines(spark, tmp_path)
     assert {row[0]: row[1:] for row in found} == lines
 
 
+def test_lines_keep_their_position_when_a_file_is_read_in_pieces(spark, as_if_large, configured, tmp_path):
+    files = {"long": [f"line {n}" * (n % 4) for n in range(300)], "short": ["b", "a"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    with configured({"spark.sql.files.maxPartitionBytes": "500"}):
+        found = text.read_numbered_lines(spark, str(tmp_path)).collect()
+    expected = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, start=1)]
+    assert sorted((path.rpartition("/")[2], n, line) for path, n, line in found) == expected
+
+
 def test_csv_lines_are_parsed_strictly(spark):
     # The damaged lines are made up for the test.
     lines = {
