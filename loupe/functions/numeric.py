@@ -21,7 +21,8 @@ def parse_decimal(column: Column | str) -> Column:
     A bare cast is too forgiving for an audit: it accepts ``1d``, ``NaN``, ``0x1p3`` and padded text.
     """
     text = as_column(column)
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def parse_digits(column: Column | str, max_digits: int = 18) -> Column:

@@ -6,7 +6,7 @@ sets the standard error at about 0.002. Each anchor's mean distance to each clus
 in which every row takes part. A table with no more rows than anchors gets the exact value.
 
 On a large table, anchors and rows are dealt into panels, and a row meets only its own panel's anchors.
-Every anchor still sees thousands of rows of each cluster, because rows of small clusters join all panels.
+Every anchor still sees thousands of rows of each cluster, because rows of smaller clusters join more panels.
 """
 
 import math
@@ -30,7 +30,6 @@ MAX_ANCHORS = 10_000
 # A cluster's own silhouette needs this many anchors for a standard error below 0.005.
 ANCHORS_PER_CLUSTER = 3000
 _MAX_PANELS = 64
-_ROWS_PER_PANEL = 32_768
 _CLUSTER_ROWS_PER_PANEL = 4096
 _DISTANCES_AT_ONCE = 1 << 17
 _SUMS_PER_PASS = 1 << 23
@@ -47,7 +46,7 @@ def partition_silhouettes(points: Points, partitions: Sequence[Clusters], anchor
     share = anchors / points.size
     drawn = points.blocks.collect(lambda block: block[block[:, -1] < share], 2 * anchors + 64)
     sizes = np.concatenate([clusters.sizes for clusters in partitions])
-    distances = _mean_distances(points.blocks, drawn, len(points.cols), clusters_of, sizes, points.size)
+    distances = _mean_distances(points.blocks, drawn, len(points.cols), clusters_of, sizes)
     return [
         float(_silhouettes(distances[:, start:end], own - start, sizes[start:end]).mean())
         for start, end, own in zip(starts, starts[1:], clusters_of(drawn).T)
@@ -92,7 +91,7 @@ def silhouette(
         return block[:, -2:-1].astype(int)
 
     def silhouettes_of(some: np.ndarray) -> np.ndarray:
-        distances = _mean_distances(blocks, some, len(cols), clusters_of, sizes, total)
+        distances = _mean_distances(blocks, some, len(cols), clusters_of, sizes)
         return _silhouettes(distances, clusters_of(some)[:, 0], sizes)
 
     try:
@@ -112,31 +111,31 @@ def _mean_distances(
     width: int,
     clusters_of: Callable[[np.ndarray], np.ndarray],
     sizes: np.ndarray,
-    rows: int,
 ) -> np.ndarray:
     """Each anchor's mean distance to the other members of every cluster.
 
     Anchors are rows of the blocks: ``width`` coordinates first, and a uniform draw last.
     """
-    panels = min(_MAX_PANELS, max(1, rows // _ROWS_PER_PANEL))
-    small = sizes < _CLUSTER_ROWS_PER_PANEL * panels
+    # A row with stride s joins every s-th panel, and counts s times there.
+    strides = 2 ** np.log2(np.clip(sizes // _CLUSTER_ROWS_PER_PANEL, 1, _MAX_PANELS)).astype(int)
+    panels = int(strides.max())
 
     def placed(block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each row's panel, whether it joins all panels, and the weight with which it counts in each cluster."""
+        """Each row's own panel, its stride, and the weight with which it counts in each cluster."""
         clusters = clusters_of(block)
-        everywhere = small[clusters].any(axis=1)
+        stride = strides[clusters].min(axis=1)
         weights = np.zeros((len(block), len(sizes)))
-        np.put_along_axis(weights, clusters, np.where(everywhere, 1, panels)[:, None], axis=1)
-        return (block[:, -1] * 2.0**53).astype(np.int64) % panels, everywhere, weights
+        np.put_along_axis(weights, clusters, stride[:, None], axis=1)
+        return (block[:, -1] * 2.0**53).astype(np.int64) % panels, stride, weights
 
     anchor_panel, _, own_weights = placed(anchors)
     coordinates = anchors[:, :width].copy()
 
     def totals(block: np.ndarray) -> np.ndarray:
-        row_panel, everywhere, weights = placed(block)
+        row_panel, stride, weights = placed(block)
         distances, counts = np.zeros((len(coordinates), len(sizes))), np.zeros((panels, len(sizes)))
         for panel in range(panels):
-            met, members = everywhere | (row_panel == panel), anchor_panel == panel
+            met, members = (row_panel - panel) % stride == 0, anchor_panel == panel
             distances[members] = _weighted_distances(coordinates[members], block[met, :width], weights[met])
             counts[panel] = weights[met].sum(axis=0)
         return np.concatenate([distances, counts])

@@ -81,7 +81,9 @@ class OneHotEncoder(Stage):
 
 def fit_imputer(train: DataFrame, cols: Sequence[str]) -> MedianImputer:
     """Learn exact medians. A column without any value gets none, and keeps its gaps."""
-    medians = dict(collect_bounded(quantiles(train, cols, {"median": 0.5}), len(cols), "medians")) if cols else {}
+    if not cols:
+        return MedianImputer({})
+    medians = dict(collect_bounded(quantiles(train, cols, {"median": 0.5}).drop("n"), len(cols), "medians"))
     return MedianImputer({name: medians[name] for name in cols if name in medians})
 
 

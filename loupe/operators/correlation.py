@@ -35,18 +35,18 @@ def pair_correlations(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] =
     indices = ", ".join(f"struct({cols.index(a)} AS a, {cols.index(b)} AS b)" for a, b in dict.fromkeys(pairs))
     names = f"array({', '.join(map(literal, cols))})"
     numbers = f"array({', '.join(f'double({observed(df, name)})' for name in cols)})"
-    rows = df.selectExpr(f"struct({', '.join(quoted(by))}) AS key", f"{numbers} AS numbers")
+    keys = [f"key_{index}" for index in range(len(by))]
+    rows = df.selectExpr(*quoted(by), numbers).toDF(*keys, "numbers")
     if not by:
         # One row without values gives every pair its result even if the table is empty.
-        blank = df.sparkSession.sql(f"SELECT array_repeat(double(NULL), {len(cols)})")
-        rows = rows.drop("key").union(blank)
-    key = ["key"] if by else []
+        rows = rows.union(df.sparkSession.sql(f"SELECT array_repeat(double(NULL), {len(cols)})"))
     return (
         rows.selectExpr("*", f"inline(array({indices}))")
         .selectExpr("*", "nvl2(numbers[b], numbers[a], NULL) AS x", "nvl2(numbers[a], numbers[b], NULL) AS y")
-        .groupBy(*key, "a", "b")
+        .groupBy(*keys, "a", "b")
         .agg(*exprs("count(x) AS n", f"{_PEARSON} AS r"))
-        .selectExpr(*(["key.*"] if by else []), f"{names}[a] AS column_a", f"{names}[b] AS column_b", "n", "r")
+        .selectExpr(*keys, f"{names}[a]", f"{names}[b]", "n", "r")
+        .toDF(*by, "column_a", "column_b", "n", "r")
     )
 
 
@@ -71,11 +71,9 @@ def group_correlations(df: DataFrame, by: str, pearson: dict[str, Pair], spearma
     columns count. Those without a group count in the pooled row, whose ``by`` is NULL.
     """
     paired = {name for pair in [*pearson.values(), *spearman.values()] for name in pair}
-    scoped = (
-        complete_cases(df, sorted(paired))
-        .selectExpr("*", f"explode(IF({quote(by)} IS NULL, array(true), array(true, false))) AS _pooled")
-        .selectExpr("*", f"struct(_pooled AS pooled, IF(_pooled, NULL, {quote(by)}) AS {quote(by)}) AS _scope")
-    )
+    # A row counts in the pooled scope, which is the empty text, and in a scope named after its group.
+    scopes = f"explode(array('', concat(':', string({quote(by)})))) AS _scope"
+    scoped = complete_cases(df, sorted(paired)).selectExpr("*", scopes).where("_scope IS NOT NULL")
     ranks = {name: f"_rank_{name}" for pair in spearman.values() for name in pair}
     pairs = pearson | {label: (ranks[a], ranks[b]) for label, (a, b) in spearman.items()}
     ranked = average_rank(scoped, ranks, ["_scope"]) if ranks else scoped
@@ -84,10 +82,10 @@ def group_correlations(df: DataFrame, by: str, pearson: dict[str, Pair], spearma
         for label, (a, b) in pairs.items()
     )
     # One row without values keeps the pooled result even if no row is complete.
-    blank = df.sparkSession.sql(f"SELECT struct(true AS pooled, NULL AS {quote(by)}) AS _scope")
-    padded = ranked.unionByName(blank, allowMissingColumns=True)
+    padded = ranked.unionByName(df.sparkSession.sql("SELECT '' AS _scope"), allowMissingColumns=True)
     wide = pair_correlations(padded, list(pairs.values()), ["_scope"]).groupBy("_scope")
-    return wide.agg(*exprs("max(n) AS n", *columns)).select("_scope.*", "n", *quoted(pairs))
+    group = F.expr("IF(_scope = '', NULL, substr(_scope, 2))").cast(df.schema[by].dataType).alias(by)
+    return wide.agg(*exprs("max(n) AS n", *columns)).select(F.expr("_scope = '' AS pooled"), group, "n", *quoted(pairs))
 
 
 def top_correlated(df: DataFrame, anchor: str, cols: Sequence[str], k: int = 12) -> DataFrame:

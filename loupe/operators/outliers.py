@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loupe.functions.sql import all_of, any_of, exprs, is_present, literal, observed, quote, quoted
 from loupe.operators.cleaning import complete_cases
 from loupe.operators.joins import attach_columns
-from loupe.operators.quantiles import summarize, value_table
+from loupe.operators.quantiles import QUARTILES, quantiles, summarize, value_table
 from loupe.operators.reshape import aggregate_each, melt_numbers
 from loupe.runtime import collect_bounded, materialize
 
@@ -19,7 +19,7 @@ FENCE_TOLERANCE = 1e-9
 
 def iqr_fences(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), k: float = IQR_FACTOR) -> DataFrame:
     """Learn ``(by..., feature, n, q1, median, q3, lower_fence, upper_fence)`` from the observed values."""
-    return _exact_fences(value_table(complete_cases(df, by), cols, by), by, k)
+    return materialize(_add_fences(quantiles(complete_cases(df, by), cols, QUARTILES, by), k))
 
 
 def flag_outliers(df: DataFrame, fences: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -155,14 +155,11 @@ def _add_fences(quartiles: DataFrame, k: float) -> DataFrame:
     return quartiles.selectExpr("*", f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence")
 
 
-def _exact_fences(values: DataFrame, by: Sequence[str], k: float) -> DataFrame:
-    return materialize(_add_fences(summarize(values, ["n", "q1", "median", "q3"], by), k))
-
-
 def _values_with_fences(df: DataFrame, cols: Sequence[str], by: Sequence[str], k: float) -> DataFrame:
     values = value_table(complete_cases(df, by), cols, by)
     counted = values.select(*quoted(by), "feature", "_value", "_copies")
-    return attach_columns(counted, _exact_fences(values, by, k), [*by, "feature"], "inner")
+    fences = materialize(_add_fences(summarize(values, ["n", *QUARTILES], by), k))
+    return attach_columns(counted, fences, [*by, "feature"], "inner")
 
 
 def _mean_shift(df: DataFrame, by: Sequence[str], value: str, left_out: str) -> DataFrame:

@@ -4,17 +4,26 @@ Spark's ``percentile`` holds all of a group's distinct values in one task's memo
 ``percentile_approx`` does not interpolate. Here equal values are counted before the shuffle, and the
 distinct values get their sorted positions from :func:`~loupe.operators.ordering.running_totals`. The
 resulting *value table* answers quantiles, moments, ranks and counts beyond a limit from one scan.
+
+That is wasted on a long tail of small groups, which have few equal values. Grouped quantiles and ranks
+therefore count the groups first, and simply sort those of at most :data:`SMALL_GROUP_ROWS` rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loupe.functions.sql import exprs, literal, observed, quote, quoted
+from loupe.functions.sql import all_of, exprs, is_present, literal, observed, quote, quoted
 from loupe.operators.joins import attach_columns, fits_broadcast
 from loupe.operators.ordering import running_totals
-from loupe.operators.reshape import melt, melt_numbers
+from loupe.operators.reshape import aggregate_each, melt, melt_numbers
+from loupe.runtime import ROWS_PER_TASK, materialize, setting
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+SMALL_GROUP_ROWS = 10_000
+
+Method = Callable[[DataFrame], DataFrame]
 
 
 def value_table(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -44,9 +53,7 @@ STATISTICS = {
     "mean": f"IF({_IS_CONSTANT}, min(_value), sum(_sum) / sum(_copies))",
     "std": f"sqrt(try_divide(IF({_IS_CONSTANT}, 0, {_SQUARED_DEVIATIONS}), sum(_copies) - 1))",
     "minimum": "min(_value)",
-    "q1": quantile_formula(0.25),
-    "median": quantile_formula(0.5),
-    "q3": quantile_formula(0.75),
+    **{name: quantile_formula(probability) for name, probability in QUARTILES.items()},
     "maximum": "max(_value)",
 }
 
@@ -60,9 +67,13 @@ def summarize(values: DataFrame, statistics: Sequence[str], by: Sequence[str] =
 def quantiles(
     df: DataFrame, cols: Sequence[str], probabilities: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Exact quantiles of the finite values per group and ``feature``, one column per named probability."""
-    aggregates = exprs(*(f"{quantile_formula(p)} AS {quote(name)}" for name, p in probabilities.items()))
-    return value_table(df, cols, by).groupBy(*quoted(by), "feature").agg(*aggregates)
+    """``(by..., feature, n, ...)``: exact quantiles of the finite values, a column per named probability."""
+    return _by_group_size(
+        df,
+        by,
+        small=lambda rows: _quantiles_by_sorting(rows, cols, probabilities, by),
+        large=lambda rows: _quantiles_by_counting(rows, cols, probabilities, by),
+    )
 
 
 def average_rank(
@@ -71,9 +82,57 @@ def average_rank(
     """Add one-based ascending ranks, with equal values sharing the mean of their positions.
 
     ``names`` maps each ranked column to the name of its rank. A missing value or a NULL group key gives
-    a NULL rank. ``among`` may name a cheaper way to read the same rows, such as the scan under ``df``.
+    a NULL rank. Without groups, ``among`` may be a cheaper way to read the values, such as the scan under ``df``.
     """
-    source = df if among is None else among
+    if not by:
+        return _ranks_by_counting(df, names, by, df if among is None else among)
+    return _by_group_size(
+        df,
+        by,
+        small=lambda rows: _ranks_by_sorting(rows, names, by),
+        large=lambda rows: _ranks_by_counting(rows, names, by, rows),
+    )
+
+
+def _by_group_size(df: DataFrame, by: Sequence[str], small: Method, large: Method) -> DataFrame:
+    """Count the groups, and apply one method to the rows of the small ones and another to the rest."""
+    if not by:
+        return large(df)
+    limit = min(SMALL_GROUP_ROWS, setting(df.sparkSession, ROWS_PER_TASK))
+    keyed = df.withColumn("_sized", F.struct(*quoted(by)))
+    large_groups = materialize(keyed.groupBy("_sized").count().where(f"count > {limit}").select("_sized"))
+    if large_groups.isEmpty():
+        return small(df)
+    few = fits_broadcast(large_groups)
+    small_rows, large_rows = (
+        attach_columns(keyed, large_groups, ["_sized"], how, few).drop("_sized") for how in ("left_anti", "left_semi")
+    )
+    return small(small_rows).union(large(large_rows))
+
+
+def _quantiles_by_counting(
+    df: DataFrame, cols: Sequence[str], probabilities: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
+    named = (f"{quantile_formula(p)} AS {quote(name)}" for name, p in probabilities.items())
+    return value_table(df, cols, by).groupBy(*quoted(by), "feature").agg(*exprs("sum(_copies) AS n", *named))
+
+
+def _quantiles_by_sorting(
+    df: DataFrame, cols: Sequence[str], probabilities: Mapping[str, float], by: Sequence[str]
+) -> DataFrame:
+    def interpolated(probability: float) -> str:
+        position = f"({literal(float(probability))} * (size(_value) - 1))"
+        below, above = f"_value[int(floor({position}))]", f"_value[int(ceil({position}))]"
+        return f"{below} + {position} % 1 * ({above} - {below})"
+
+    lists = {name: f"sort_array(collect_list(double({observed(df, name)})))" for name in cols}
+    # Lists do not shrink by being built before the shuffle, so the plain rows are shuffled instead.
+    sorted_values = aggregate_each(df.repartition(*quoted(by)), lists, by).where("size(_value) > 0")
+    named = (f"{interpolated(p)} AS {quote(name)}" for name, p in probabilities.items())
+    return sorted_values.selectExpr(*quoted(by), "feature", "bigint(size(_value)) AS n", *named)
+
+
+def _ranks_by_counting(df: DataFrame, names: Mapping[str, str], by: Sequence[str], source: DataFrame) -> DataFrame:
     values = melt(source, {name: observed(source, name) for name in names}, by).where("_value IS NOT NULL")
     positions = running_totals(_count_copies(values, by), ["_value"], ["_copies"], [*by, "feature"])
     ranks = positions.selectExpr(*quoted(by), "feature", "_value", "_copies_before + (_copies + 1) / 2 AS _rank")
@@ -87,5 +146,16 @@ def average_rank(
     return ranked.select(*quoted([*df.columns, *names.values()]))
 
 
+def _ranks_by_sorting(df: DataFrame, names: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    ranks = []
+    for name, rank_name in names.items():
+        # The first and the last position of a run of equal values.
+        window = f"OVER (PARTITION BY {', '.join(quoted(by))} ORDER BY {observed(df, name)} NULLS LAST)"
+        middle = f"(rank() {window} + count(*) {window}) / 2"
+        is_ranked = all_of([is_present(df, name), *(f"{key} IS NOT NULL" for key in quoted(by))])
+        ranks.append(f"IF({is_ranked}, {middle}, NULL) AS {quote(rank_name)}")
+    return df.selectExpr("*", *ranks)
+
+
 def _count_copies(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*quoted(by), "feature", "_value").agg(F.expr("count(*) AS _copies"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loupe.functions.sql import exprs, is_finite, quote, quoted
+from loupe.functions.sql import exprs, is_finite, literal, quote, quoted
 from loupe.runtime import local_table
 
 
@@ -34,9 +34,9 @@ def aggregate_each(
 
     Without ``by``, even an empty table gives one row per aggregate.
     """
-    slots = {label: f"_aggregate_{index}" for index, label in enumerate(aggregates)}
-    totals = exprs(*(f"{aggregates[label]} AS {slot}" for label, slot in slots.items()))
-    return melt(df.groupBy(*quoted(by)).agg(*totals), slots, by, name)
+    rows = (f"struct({literal(label)} AS {quote(name)}, {formula} AS _value)" for label, formula in aggregates.items())
+    totals = df.groupBy(*quoted(by)).agg(F.expr(f"array({', '.join(rows)}) AS _rows"))
+    return totals.selectExpr(*quoted(by), "inline(_rows)")
 
 
 def with_every_feature(per_feature: DataFrame, cols: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:

@@ -58,7 +58,6 @@ def test_the_silhouette_of_a_small_table_is_exact(spark):
 
 
 def test_anchors_and_panels_estimate_the_silhouette_closely(spark, monkeypatch):
-    monkeypatch.setattr(silhouettes, "_ROWS_PER_PANEL", 4000)
     monkeypatch.setattr(silhouettes, "_CLUSTER_ROWS_PER_PANEL", 1000)
     frame = blobs([8000, 4000, 12])
     x, rows = brute_force.standardize(frame[COLS]), from_pandas(spark, frame)

@@ -25,11 +25,12 @@ def test_quartiles_interpolate_and_skip_gaps(spark):
     assert_same_rows(statistics.describe_numeric(rows, rows.columns), expected)
 
 
-@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "cold"]), messy_numbers), min_size=30, max_size=60))
-def test_quantiles_and_ranks_equal_pandas(spark, as_if_large, cells):
-    rows = table(spark, "id int, `g.h` string, `a b` double", *[(index, *cell) for index, cell in enumerate(cells)])
-    groups = pd.DataFrame(cells, columns=["g", "v"]).astype({"v": float}).replace(INF, NAN).groupby("g")["v"]
-    expected = [(name, "a b", *values.quantile([0, 0.1, 0.5, 1])) for name, values in groups if values.count()]
+@given(st.lists(messy_numbers, min_size=40, max_size=60))
+def test_quantiles_and_ranks_of_large_and_small_groups_equal_pandas(spark, as_if_large, values):
+    cells = [(index, f"small {index // 3}" if index < 15 else "hot", value) for index, value in enumerate(values)]
+    rows = table(spark, "id int, `g.h` string, `a b` double", *cells)
+    groups = pd.DataFrame(cells, columns=["id", "g", "v"]).astype({"v": float}).replace(INF, NAN).groupby("g")["v"]
+    expected = [(name, "a b", int(own.count()), *own.quantile([0, 0.1, 0.5, 1])) for name, own in groups if own.count()]
     assert_same_rows(quantiles(rows, ["a b"], {"a": 0, "b": 0.1, "c": 0.5, "d": 1}, ["g.h"]), expected)
     ranks = to_pandas(average_rank(rows, {"a b": "rank"}, ["g.h"]), "id")["rank"]
     np.testing.assert_array_equal(ranks, groups.rank())
