@@ -30,15 +30,19 @@ class Sweep:
         return choose_k(self.silhouettes)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """``(k, centres, inertia, davies_bouldin, silhouette, chosen)``, with the centres flattened."""
+        """``(k, inertia, davies_bouldin, silhouette, chosen)``."""
         rows = [
-            (k, own.centres.ravel().tolist(), own.inertia, davies_bouldin(own), self.silhouettes[k], k == self.chosen_k)
-            for k, own in self.partitions.items()
+            (k, clusters.inertia, davies_bouldin(clusters), self.silhouettes[k], k == self.chosen_k)
+            for k, clusters in self.partitions.items()
         ]
-        schema = """k int, centres array<double>, inertia double, davies_bouldin double, silhouette double,
-                    chosen boolean"""
+        schema = "k int, inertia double, davies_bouldin double, silhouette double, chosen boolean"
         return local_table(spark, rows, schema)
 
+    def centres(self, spark: SparkSession) -> DataFrame:
+        """``(k, centres)``, with each k's standardised centres flattened into one array."""
+        rows = [(k, clusters.centres.ravel().tolist()) for k, clusters in self.partitions.items()]
+        return local_table(spark, rows, "k int, centres array<double>")
+
 
 def k_sweep(points: Points, ks: Sequence[int], restarts: int = 10) -> Sweep:
     """Cluster the points for every k. All k's share their passes over the data."""

@@ -44,7 +44,7 @@ def shopper_segmentation(
         folder,
         missing_profile=lambda: missing_profile(shoppers),
         incomplete=lambda: nullify_non_finite(shoppers).where(present("incomplete", TRAITS).violation),
-        k_sweep=lambda: sweep.table(spark).drop("centres"),
+        k_sweep=lambda: sweep.table(spark),
         ward_merges=lambda: tree.merge_table(spark),
         cluster_profiles=lambda: cluster_profile(segmented, "cluster", TRAITS),
     )
@@ -63,7 +63,8 @@ def shopper_segmentation(
 def shopper_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the elbow table for two to ten clusters, and mark a useful number of segments."""
     with shopper_points(load_shoppers(spark, data_dir)) as points:
-        return k_sweep(points, SEGMENT_COUNTS, SWEEP_RESTARTS).table(spark)
+        sweep = k_sweep(points, SEGMENT_COUNTS, SWEEP_RESTARTS)
+    return sweep.centres(spark).join(sweep.table(spark), "k").orderBy("k")
 
 
 def shopper_ward_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

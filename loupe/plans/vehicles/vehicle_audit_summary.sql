@@ -26,6 +26,7 @@ cells AS (
         fields IS NOT NULL AS is_record,
         unnest(fields[1:8]) AS token,
         unnest(decimals) AS v
+    -- The blank row keeps every field in the result when there are no lines.
     FROM (FROM typed UNION ALL SELECT NULL, NULL, NULL)
 ),
 per_field AS (

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Bytes cross into the JVM as text, so a network's weights go in pieces.
+_CHUNK_BYTES = 4 << 20
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -25,7 +28,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: stream.readNBytes(_CHUNK_BYTES), b""))
     finally:
         stream.close()
 
@@ -37,7 +40,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, unfinished)
     stream = system.create(location)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _CHUNK_BYTES):
+            stream.write(content[start : start + _CHUNK_BYTES])
     finally:
         stream.close()
     publish(spark, unfinished, path)

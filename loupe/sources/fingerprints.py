@@ -6,6 +6,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +15,10 @@ from loupe.operators.joins import attach_columns, fits_broadcast
 from loupe.runtime import materialize
 
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
-LINES_PER_PIECE = 4096
+SHORT_FILE_LINES = 10_000
 
+_LINE_ORDER = ("download_id", "line_no", "line_id")
+_PIECE = "download_id bigint, line_no bigint, line_id bigint, line_count bigint, content binary"
 _FINGERPRINT = pa.schema(
     {"download_id": pa.int64(), "sha256": pa.string(), "byte_count": pa.int64(), "line_count": pa.int64()}
 )
@@ -31,36 +34,43 @@ def file_fingerprint(spark: SparkSession, path: str, expected_lines: int | None
     return digests.join(counts, "path").selectExpr("*", f"line_count <=> {literal(expected_lines)} AS count_ok")
 
 
-def fingerprint_lines(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+def fingerprint_lines(lines: DataFrame, short_file_lines: int = SHORT_FILE_LINES) -> DataFrame:
     """``(download_id, sha256, byte_count, line_count)`` of files that are stored as rows of lines.
 
     ``lines`` has ``download_id``, ``line_no``, ``line_id`` and ``line_text``. A file's content is its lines
-    in order, each followed by a line feed. Lines are joined into pieces of bounded size in parallel, and a
-    file of one piece is hashed on the spot. SHA-256 is a chain that cannot be split, so the pieces of a
-    longer file stream through one digest in order, and are never held in memory together.
+    in order, each followed by a line feed. Files are counted first, and short ones are assembled and hashed
+    in one step. The lines of the others are sorted and joined into pieces by many tasks. SHA-256 is a chain
+    that cannot be split, so a file's pieces then stream through one digest, never in memory together.
     """
-    piece = f"line_no DIV {lines_per_piece} AS piece"
-    lines = lines.selectExpr("download_id", "line_no", "line_id", "line_text", piece)
-    long_files = materialize(lines.where("piece != 0").select("download_id").distinct())
+    lines = lines.selectExpr(*_LINE_ORDER, "concat(line_text, '\\n') AS line")
+    sizes = lines.groupBy("download_id").count()
+    long_files = materialize(sizes.where(f"count > {short_file_lines}").select("download_id"))
     if long_files.isEmpty():
-        return _hash_single_pieces(lines)
+        return _hash_whole(lines)
     small = fits_broadcast(long_files)
     short, long = (attach_columns(lines, long_files, ["download_id"], how, small) for how in ("left_anti", "left_semi"))
-    hashed = _hash_single_pieces(short)
-    in_order = _pieces(long).repartition("download_id").sortWithinPartitions("download_id", "piece")
+    hashed = _hash_whole(short)
+    pieces = long.repartitionByRange(*_LINE_ORDER).sortWithinPartitions(*_LINE_ORDER).mapInArrow(_join_lines, _PIECE)
+    in_order = pieces.repartition("download_id").sortWithinPartitions(*_LINE_ORDER)
     return hashed.union(in_order.mapInArrow(_hash_in_order, hashed.schema))
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    ordered = "sort_array(collect_list(struct(line_no, line_id, line_text))).line_text"
-    content = f"binary(concat(array_join({ordered}, '\\n'), '\\n')) AS content"
-    return lines.groupBy("download_id", "piece").agg(*exprs(content, "count(*) AS line_count"))
+def _hash_whole(lines: DataFrame) -> DataFrame:
+    content = "array_join(sort_array(collect_list(struct(line_no, line_id, line))).line, '') AS content"
+    files = lines.groupBy("download_id").agg(*exprs(content, "count(*) AS line_count"))
+    return files.selectExpr(
+        "download_id", "sha2(content, 256) AS sha256", "bigint(octet_length(content)) AS byte_count", "line_count"
+    )
 
 
-def _hash_single_pieces(lines: DataFrame) -> DataFrame:
-    return _pieces(lines).selectExpr(
-        "download_id", "sha2(content, 256) AS sha256", "bigint(length(content)) AS byte_count", "line_count"
-    )
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each file's lines in a sorted batch into one piece, which takes the place of its first line."""
+    aggregates = [("line_no", "first"), ("line_id", "first"), ("line", "list"), ("line", "count")]
+    for batch in batches:
+        runs = pa.table(batch).group_by("download_id", use_threads=False).aggregate(aggregates)
+        named = runs.rename_columns({"line_no_first": "line_no", "line_id_first": "line_id"})
+        content = pc.binary_join(runs["line_list"], "").cast(pa.binary())
+        yield from named.select([*_LINE_ORDER, "line_count"]).append_column("content", content).to_batches()
 
 
 def _hash_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,7 +43,9 @@ def write_csv(df: DataFrame, path: str) -> None:
         f"IF(isnan({quote(name)}), NULL, {quote(name)}) AS {quote(name)}" if is_floating(df, name) else quote(name)
         for name in df.columns
     )
-    writer = df.selectExpr(*cells).write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+    # A table of constants, such as a training history, stays in order in one file.
+    rows = df.coalesce(1) if df.isLocal() else df
+    writer = rows.selectExpr(*cells).write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
     writer.csv(path, mode="overwrite")
 
 

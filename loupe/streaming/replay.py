@@ -11,6 +11,8 @@ from loupe.operators.joins import row_salt
 from loupe.sources import filesystem
 
 DELIVERIES = 3
+# A backlog is worked off in batches of this size, so that a stop loses little work.
+MAX_BATCH_BYTES = 256 << 30
 
 # A streaming job: from the arriving rows to its writers, each with its own checkpoint location.
 Flow = Callable[[DataFrame], Iterable[DataStreamWriter]]
@@ -40,7 +42,8 @@ def for_each_batch(
 
 def process_arrivals(spark: SparkSession, landing: str, schema: str, flow: Flow) -> None:
     """Process the Parquet files that have arrived in ``landing`` since the last call, and stop."""
-    arrivals = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    arrivals = reader.parquet(landing)
     queries = []
     try:
         for writer in flow(arrivals):

@@ -48,6 +48,19 @@ def distances(x: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(sum((x[:, [axis]] - others[:, axis]) ** 2 for axis in range(x.shape[1])))
 
 
+def svm_margins(x: np.ndarray, y: np.ndarray, gamma: float, c: float) -> np.ndarray:
+    """The training margins of the exact RBF machine, by optimising the most violating pair of its dual."""
+    kernel, sign = np.exp(-gamma * distances(x, x) ** 2), 2.0 * y - 1
+    low, high, weights = np.minimum(sign * c, 0), np.maximum(sign * c, 0), np.zeros(len(x))
+    while True:
+        slack = sign - kernel @ weights
+        up, down = np.where(weights < high, slack, -np.inf).argmax(), np.where(weights > low, slack, np.inf).argmin()
+        if slack[up] - slack[down] < 1e-3:
+            return kernel @ weights + (slack[up] + slack[down]) / 2
+        ideal = (slack[up] - slack[down]) / (2 - 2 * kernel[up, down] + 1e-12)
+        weights[[up, down]] += np.array([1, -1]) * min(ideal, high[up] - weights[up], weights[down] - low[down])
+
+
 def cluster_means(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array([x[labels == label].mean(axis=0) for label in np.unique(labels)])
 

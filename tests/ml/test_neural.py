@@ -29,8 +29,8 @@ def train(spark):
         spark, "id bigint, label int, pixels binary", *[(n, n % 3, im.tobytes()) for n, im in enumerate(stack)]
     )
 
-    def run(folder, partitions=1, settings=SETTINGS, **options):
-        fitted, valid = images.where("id < 240").repartition(partitions), images.where("id >= 240")
+    def run(folder, partitions=1, settings=SETTINGS, count=240, **options):
+        fitted, valid = images.where(f"id < {count}").repartition(partitions), images.where("id >= 240")
         return neural.train_neural_classifier(fitted, valid, "id", "label", str(folder), NETWORK, settings, **options)
 
     return run
@@ -89,6 +89,8 @@ def test_a_stop_during_a_save_loses_nothing(spark, train, tmp_path, monkeypatch)
     np.testing.assert_array_equal(resumed.state.values, unbroken.state.values)
     with pytest.raises(ModelError, match="other settings"):
         train(tmp_path / "broken", settings=replace(SETTINGS, rate=1.0))
+    with pytest.raises(ModelError, match="or images"):
+        train(tmp_path / "broken", count=239)
     with pytest.raises(ModelError, match="no checkpoint"):
         neural.load_best(spark, str(tmp_path / "absent"))
 

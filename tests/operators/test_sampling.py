@@ -1,6 +1,7 @@
 import pandas as pd
 import pytest
 
+from loupe.errors import SizeLimitError
 from loupe.functions import seeded_hash
 from loupe.operators import sampling
 from loupe.operators.sampling import kfold, sample_n, stratified_kfold, stratified_split, train_test_split
@@ -49,6 +50,11 @@ def test_draws_depend_on_the_seed_but_not_on_the_layout(spark):
     assert rows_of(train_test_split(rows, "id", seed=7)) != split
 
 
+def test_a_key_like_column_is_refused_as_a_class(spark):
+    with pytest.raises(SizeLimitError):
+        stratified_split(spark.range(sampling.MAX_STRATA + 1), "id", "id")
+
+
 def test_splitting_never_shuffles_the_rows(spark, capsys):
     kfold(train_test_split(spark.range(100), "id"), "id").explain()
     assert "Exchange" not in capsys.readouterr().out

@@ -36,15 +36,15 @@ def test_files_are_fingerprinted_and_counted(spark, tmp_path):
     assert set(found) == {(*digests[0], 3, True), (*digests[1], 1, False)}
 
 
-@pytest.mark.parametrize("lines_per_piece", [4, 1000])
-def test_a_digest_does_not_depend_on_how_a_file_is_cut(spark, as_if_large, lines_per_piece):
+@pytest.mark.parametrize("short_file_lines", [0, 3, 1000])
+def test_a_digest_does_not_depend_on_how_a_file_is_cut(spark, as_if_large, short_file_lines):
     files = {1: [f"line {n} é" * (n % 3) for n in range(50)], 2: ["", " a ", ""], 3: ["x"] * 4}
     cells = [(file, n, 100 * file - n, line) for file, lines in files.items() for n, line in enumerate(lines, start=1)]
     contents = {file: "".join(f"{line}\n" for line in lines).encode() for file, lines in files.items()}
     expected = [
         (file, hashlib.sha256(data).hexdigest(), len(data), len(files[file])) for file, data in contents.items()
     ]
-    assert rows_of(fingerprint_lines(table(spark, LINES, *cells[::-1]).repartition(3), lines_per_piece)) == expected
+    assert rows_of(fingerprint_lines(table(spark, LINES, *cells[::-1]).repartition(3), short_file_lines)) == expected
 
 
 def test_image_records_are_cut_from_files_and_partial_ones_rejected(spark, tmp_path):
