@@ -1,6 +1,7 @@
-"""Network layers for one mini-batch inside a task. Images have the axes image, row, column and channel.
+"""Network layers for one mini-batch inside a task.
 
-A layer maps an input to its output and to a function that carries a gradient back through it.
+A layer maps an input to its output and to a function that carries a gradient back through it. Values have
+the axes channel, row, column and image, which keeps NumPy's inner loops long; pooling drops the middle two.
 """
 
 import math
@@ -64,9 +65,13 @@ def gated(gate: Layer) -> Layer:
 
     def apply(run, name, x):
         scores, back_gate = gate(run, name, x)
-        factor = (0.5 + 0.5 * np.tanh(scores / 2))[:, None, None]
-        slope = (factor * (1 - factor))[:, 0, 0]
-        return x * factor, lambda gradient: gradient * factor + back_gate(_image_sums(gradient * x) * slope)
+        factor = 0.5 + 0.5 * np.tanh(scores / 2)
+
+        def backward(gradient):
+            through_factor = _image_sums(gradient * x) * factor * (1 - factor)
+            return gradient * _per_row(factor, x) + back_gate(through_factor)
+
+        return x * _per_row(factor, x), backward
 
     return apply
 
@@ -75,22 +80,23 @@ def convolution(channels: int, size: int, stride: int) -> Layer:
     """A zero-padded convolution without bias, initialised for its fan-out (He et al. 2015)."""
 
     def apply(run, name, x):
-        (_, height, width, inputs), pad = x.shape, size // 2
+        (inputs, height, width, _), pad = x.shape, size // 2
         kernel = run.weight(name, (size * size * inputs, channels), std=math.sqrt(2 / (size * size * channels)))
         padded = np.pad(x, [(0, 0), (pad, pad), (pad, pad), (0, 0)])
-        windows = np.lib.stride_tricks.sliding_window_view(padded, (size, size), axis=(1, 2))[:, ::stride, ::stride]
-        patches = windows.transpose(0, 1, 2, 4, 5, 3).reshape(-1, len(kernel))
+        offsets = np.ndindex(size, size)
+        windows = [np.s_[:, top : top + height : stride, left : left + width : stride] for top, left in offsets]
+        shifted = np.stack([padded[window] for window in windows])
+        patches = shifted.reshape(len(kernel), -1)
 
         def backward(gradient):
-            gradient = gradient.reshape(-1, channels)
-            run.gradients[name] = patches.T @ gradient
+            gradient = gradient.reshape(channels, -1)
+            run.gradients[name] = patches @ gradient.T
             spread = np.zeros_like(padded)
-            for (row, column), tap in zip(np.ndindex(size, size), kernel.reshape(-1, inputs, channels)):
-                reached = spread[:, row : row + height : stride, column : column + width : stride]
-                reached += (gradient @ tap.T).reshape(reached.shape)
+            for window, tap in zip(windows, kernel.reshape(-1, inputs, channels)):
+                spread[window] += (tap @ gradient).reshape(shifted.shape[1:])
             return spread[:, pad : pad + height, pad : pad + width]
 
-        return (patches @ kernel).reshape(*windows.shape[:3], channels), backward
+        return (kernel.T @ patches).reshape(channels, *shifted.shape[2:]), backward
 
     return apply
 
@@ -99,14 +105,14 @@ def dense(outputs: int, bias: bool = True) -> Layer:
     """A fully connected layer with small initial weights."""
 
     def apply(run, name, x):
-        extended = np.pad(x, [(0, 0), (0, int(bias))], constant_values=1)
-        matrix = run.weight(name, (extended.shape[1], outputs), std=0.01)
+        extended = np.vstack([x, np.ones_like(x[:1])]) if bias else x
+        matrix = run.weight(name, (len(extended), outputs), std=0.01)
 
         def backward(gradient):
-            run.gradients[name] = extended.T @ gradient
-            return gradient @ matrix[: x.shape[1]].T
+            run.gradients[name] = extended @ gradient.T
+            return matrix[: len(x)] @ gradient
 
-        return extended @ matrix, backward
+        return matrix.T @ extended, backward
 
     return apply
 
@@ -124,23 +130,25 @@ def dropout(rate: float) -> Layer:
 def batch_norm(run, name, x):
     """Normalises channels by the batch's moments in training, and by their running averages otherwise."""
     starts = {"scale": 1.0, "shift": 0.0, "mean": 0.0, "variance": 1.0}
-    scale, shift, mean, variance = (run.weight(f"{name}.{part}", x.shape[-1:], start) for part, start in starts.items())
-    count = x.size // x.shape[-1]
+    scale, shift, mean, variance = (run.weight(f"{name}.{part}", (len(x), 1), start) for part, start in starts.items())
+    values = x.reshape(len(x), -1)
+    count = values.shape[1]
     if run.rng:
         running_mean, running_variance = mean, variance
-        mean = _image_sums(x).sum(axis=0) / count
-        variance = np.maximum(_image_sums(x * x).sum(axis=0) / count - mean * mean, 0)
+        mean = values.mean(axis=1, keepdims=True)
+        variance = np.maximum(np.vecdot(values, values, keepdims=True) / count - mean * mean, 0)
         running_mean += _NORM_MOMENTUM * (mean - running_mean)
         running_variance += _NORM_MOMENTUM * (variance - running_variance)
     inverse = 1 / np.sqrt(variance + _NORM_EPSILON)
-    normal = (x - mean) * inverse
+    centred = values - mean
 
     def backward(gradient):
-        run.gradients[f"{name}.shift"] = total = _image_sums(gradient).sum(axis=0)
-        run.gradients[f"{name}.scale"] = along = _image_sums(gradient * normal).sum(axis=0)
-        return (gradient - total / count - normal * (along / count)) * (scale * inverse)
+        gradient = gradient.reshape(values.shape)
+        run.gradients[f"{name}.shift"] = total = gradient.sum(axis=1, keepdims=True)
+        run.gradients[f"{name}.scale"] = along = np.vecdot(gradient, centred, keepdims=True) * inverse
+        return ((gradient - total / count - centred * (along * inverse / count)) * (scale * inverse)).reshape(x.shape)
 
-    return normal * scale + shift, backward
+    return (centred * (scale * inverse) + shift).reshape(x.shape), backward
 
 
 def relu(run, name, x):
@@ -151,8 +159,13 @@ def relu(run, name, x):
 def average_pool(run, name, x):
     """The mean of each channel over the whole image."""
     area = x.shape[1] * x.shape[2]
-    return _image_sums(x) / area, lambda gradient: np.broadcast_to(gradient[:, None, None] / area, x.shape)
+    return _image_sums(x) / area, lambda gradient: np.broadcast_to(_per_row(gradient / area, x), x.shape)
 
 
 def _image_sums(x: np.ndarray) -> np.ndarray:
-    return np.ones(x.shape[1] * x.shape[2], x.dtype) @ x.reshape(len(x), -1, x.shape[-1])
+    return x.sum(axis=1).sum(axis=1)
+
+
+def _per_row(pooled: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """A value per channel and image, repeated along one row of ``x``."""
+    return pooled[:, None, None].repeat(x.shape[2], axis=2)

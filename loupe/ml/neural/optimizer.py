@@ -53,5 +53,6 @@ class State:
 
 
 def forward(layers: Layer, run: Pass, images: np.ndarray):
-    """The logits of a normalised, channel-major stack, and the function that takes their gradient."""
-    return layers(run, "net", np.ascontiguousarray(images.transpose(0, 2, 3, 1), np.float32))
+    """The logits of a normalised stack, a row per image, and the function that takes their gradient."""
+    logits, backward = layers(run, "net", np.ascontiguousarray(np.moveaxis(images, 0, -1), np.float32))
+    return logits.T, lambda gradient: backward(gradient.T)

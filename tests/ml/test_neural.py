@@ -39,7 +39,7 @@ def train(spark):
 def test_gradients_of_the_residual_network_equal_finite_differences():
     layers, rng = Network(widths=(3, 4), blocks=1, classes=3).layers(), np.random.default_rng(14)
     weights = {name: rng.normal(size=shape) for name, shape in State.initial(layers, (2, 5, 5), 0).shapes.items()}
-    images, pull = rng.normal(size=(4, 5, 5, 2)), rng.normal(size=(4, 3))
+    images, pull = rng.normal(size=(2, 5, 5, 4)), rng.normal(size=(3, 4))
 
     def objective(changed):
         run = Pass({name: weight.copy() for name, weight in (weights | changed).items()}, np.random.default_rng(0))
