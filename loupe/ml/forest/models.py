@@ -60,6 +60,7 @@ class Forest(Stage):
 
 @dataclass(frozen=True, kw_only=True)
 class _ForestLearner(Learner):
+    uses_thresholds: ClassVar[bool] = True
     trees: int = 100
     depth: int | None = None
     seed: int = DEFAULT_SEED
