@@ -19,10 +19,9 @@ from loupe.ml.forest import trees
 from loupe.ml.forest.crown import Crown
 from loupe.ml.training import Inputs, TrainingSet
 from loupe.operators.joins import row_salt
-from loupe.runtime import FOREST_CELL_ROWS, materialize, setting
+from loupe.runtime import FOREST_CELL_ROWS, materialize, setting, tasks_for
 
 UNLIMITED_DEPTH = 1 << 20
-_MAX_PARTITIONS = 100_000
 
 
 class Size(NamedTuple):
@@ -114,7 +113,7 @@ def add_votes(df: DataFrame, crown: Crown, subtrees: DataFrame, tree_count: int,
 
 
 def _group_by_task(training: TrainingSet, inputs: Sequence[Inputs], growths: Sequence[Growth]) -> GroupedData:
-    """Shuffle the rows of all growths, giving every part of every cell a task of its own.
+    """Shuffle the rows of all growths, into one group for every part of every cell.
 
     Training rows outside any cell are not needed. Held-out ones are spread by key over a few extra tasks.
     """
@@ -129,7 +128,8 @@ def _group_by_task(training: TrainingSet, inputs: Sequence[Inputs], growths: Seq
         task = f"{first} + IF(cell < 0, int(pmod(xxhash64(key), {extra})), {extra} + cell * {growth.parts} + part)"
         in_parts = rows.withColumn("cell", _cell_of(growth.crown)).selectExpr("*", f"explode({parts}) AS part")
         routed.append(in_parts.selectExpr("*", f"{index} AS growth", f"{task} AS task"))
-    return reduce(DataFrame.union, routed).repartitionById(min(firsts[-1], _MAX_PARTITIONS), "task").groupBy("task")
+    partitions = tasks_for(training.spark, firsts[-1])
+    return reduce(DataFrame.union, routed).repartitionById(partitions, "task").groupBy("task")
 
 
 def _cell_of(crown: Crown) -> Column:

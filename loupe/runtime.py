@@ -35,6 +35,7 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _MAX_CONCURRENT_JOBS = 8
+_WAVES_OF_HEAVY_TASKS = 8
 _folder_lock = threading.Lock()
 
 
@@ -92,6 +93,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, units: int) -> int:
+    """Partitions for heavy units of work: one each, until there are so many that a shuffle would suffer."""
+    return min(units, _WAVES_OF_HEAVY_TASKS * shuffle_width(spark))
+
+
 def spread(df: DataFrame, at_most: int | None = None) -> DataFrame:
     """Give every core a share of a scan that has too few partitions. Large inputs are not shuffled."""
     cores = parallelism(df.sparkSession)

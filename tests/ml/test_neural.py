@@ -5,7 +5,7 @@ import pytest
 
 from loupe.errors import ModelError
 from loupe.ml import neural
-from loupe.ml.neural import Network, TrainingSettings
+from loupe.ml.neural import Network, TrainingSettings, training
 from loupe.ml.neural.checkpoints import mark_improvements
 from loupe.ml.neural.layers import Pass
 from loupe.ml.neural.optimizer import State
@@ -95,6 +95,14 @@ def test_a_stop_during_a_save_loses_nothing(spark, train, tmp_path, monkeypatch)
         neural.load_best(spark, str(tmp_path / "absent"))
 
 
+def test_shards_train_alike_in_their_own_tasks_or_in_a_shared_one(configured, train, tmp_path, monkeypatch):
+    apart = train(tmp_path / "apart", stop_after=1)
+    monkeypatch.setattr(training, "tasks_for", lambda spark, units: 1)
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        shared = train(tmp_path / "shared", stop_after=1)
+    np.testing.assert_array_equal(shared.state.values, apart.state.values)
+
+
 @pytest.mark.parametrize(
     "saved, problem",
     [
