@@ -40,7 +40,10 @@ _folder_lock = threading.Lock()
 
 
 def build_session(name: str = "loupe", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the settings that Loupe jobs run best with."""
+    """Start or reuse a session with the settings that Loupe jobs run best with.
+
+    They take precedence over those of ``spark-submit``, and ``settings`` over them. Any other session works too.
+    """
     merged = {**_SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
