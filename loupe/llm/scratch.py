@@ -1,0 +1,24 @@
+"""Intermediate tables in the shared folder."""
+
+from pyspark.sql import DataFrame
+
+from loupe.runtime import output_folder
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table in the shared folder, where it outlives any executor, and scan that.
+
+    Unlike a checkpoint, the table can be read by column and tells the optimizer its true size. Nothing needs the
+    shuffles that fed it again, so Spark is asked to release them at once instead of at some later garbage collection.
+    """
+    spark = df.sparkSession
+    folder = output_folder(spark, name)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
