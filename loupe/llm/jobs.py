@@ -1,14 +1,38 @@
 """The corpus jobs: each applies one operator, with production settings, to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loupe.llm.decontamination import find_contamination
+from loupe.llm.licenses import scan_licenses
 from loupe.llm.line_dedup import dedup_lines
+from loupe.llm.mixing import schedule_documents
+from loupe.llm.pii import KINDS, fit_span_model, redact_personal_data, seed_examples
+from loupe.llm.quality_classifier import fit_quality_model
 from loupe.llm.quality_rules import COUNTS, apply_quality_rules
 from loupe.llm.simhash import simhash_components
-from loupe.operators.joins import select_by_keys
+from loupe.llm.substring_dedup import dedup_substrings
+from loupe.llm.warc import PAGE_ID_HEADER, read_warc, resolve_revisits, write_warc
+from loupe.operators.joins import attach_columns, select_by_keys
+from loupe.runtime import output_folder
 from loupe.sources.tables import load_table
 
+_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+_GOOD_FROM = 0.7
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the standard spans, all spans, and the redacted text."""
+    found = redact_personal_data(load_table(spark, data_dir, "documents"), fit_span_model(seed_examples(spark)))
+    standard = F.filter("spans", lambda span: span["standard"])
+    return found.select(
+        "doc_id",
+        *(F.size(_of_kind(standard, kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(standard), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        "redacted",
+    )
+
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line of the corpus."""
@@ -16,12 +40,66 @@ def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_lines", "n_removed", "kept_text")
 
 
+def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files in a new folder, read those back, and list what each page's record holds."""
+    folder = output_folder(spark, "page-archive", output_dir)
+    write_warc(load_table(spark, data_dir, "pages"), folder)
+    page = PAGE_ID_HEADER.lower()
+    return resolve_revisits(read_warc(spark, folder)).select(
+        F.col("headers")[page].cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("original_headers")[page].cast("long").alias("refers_to"),
+    )
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it contains with at most a tenth of their characters edited."""
+    found = find_contamination(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "contaminated",
+        "bigint(size(leaks)) AS n_items",
+        "array_join(CAST(leaks.item_id AS array<string>), ',') AS items",
+        "bigint(array_min(leaks.edits)) AS fewest_edits",
+    )
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned from the labels of three quarters of the ids."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = load_table(spark, data_dir, "labels").where(f"NOT ({_HELD_OUT})").select("doc_id", "quality")
+    scored = fit_quality_model(attach_columns(docs, labels, ["doc_id"], "inner")).score(docs)
+    return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", f"int(score >= {_GOOD_FROM}D) AS predicted")
+
+
 def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id in its group of near duplicates."""
     grouped = simhash_components(load_table(spark, data_dir, "documents"))
     return grouped.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def document_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in an even interleaving of all sources, in which the largest ones are toned down."""
+    schedule = schedule_documents(load_table(spark, data_dir, "documents"))
+    return schedule.select(F.col("document.id").alias("doc_id"), *schedule.columns[1:])
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best-matching licence with its Dice coefficient, and all licences that it states."""
+    return scan_licenses(load_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "license", "get(licenses, 0).dice AS dice", "array_join(licenses.license, ',') AS licenses"
+    )
+
+
+def document_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that the corpus has twice, and a digest of the rest."""
+    return dedup_substrings(load_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(removed_spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    )
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, its likeness to the documents labelled good, and whether it stays."""
     docs = load_table(spark, data_dir, "documents")
@@ -32,3 +110,14 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The ids and texts of the documents that are labelled as of good quality."""
     return select_by_keys(docs.select("doc_id", "text"), labels.where(F.col("quality") == 1).select("doc_id"))
+
+
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"] == kind)
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, by kind and then by start, joined by commas."""
+    by_kind = F.concat(*(_of_kind(spans, kind) for kind in KINDS))
+    parts = F.transform(by_kind, lambda span: F.format_string("%s:%d:%d", span["kind"], span["start"], span["end"]))
+    return F.array_join(parts, ",")

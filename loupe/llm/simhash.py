@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loupe.llm.arrays import changes, expand_ranges, runs_of, whole_groups
 from loupe.llm.components import find, union_find
 from loupe.llm.scratch import stored
-from loupe.llm.texts import attach_results, document_key, map_texts
+from loupe.llm.texts import attach_results, document_key, map_texts, unused_name
 from loupe.runtime import spread
 
 _SEED = 42
@@ -43,16 +43,36 @@ def simhash_components(
     A NULL id links too, but never names a component, which is NULL if it has no other id. Input columns named like
     the results are replaced, and an empty table gives an empty one.
     """
-    document = document_key(key, text)
-    hashed = map_texts(text, partial(fingerprint, shingle=shingle), "long")
-    prints = stored(spread(docs).select(document.alias("document"), hashed.alias("fingerprint")), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("document.id").alias("id")), "distinct-fingerprints")
-    rooted = find(distinct, "fingerprint", union_find(hamming_links(distinct, radius, tile)), "root")
-    rooted = stored(rooted, "fingerprint-roots")
-    names = stored(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "component-names")
-    named = prints.distinct().join(rooted.join(names, "root"), "fingerprint")
-    results = named.select("document", "fingerprint", "component_id")
-    return attach_results(docs, document, results, lambda row: {name: row[name] for name in results.columns[1:]})
+    prints, groups = _fingerprint_groups(docs, key, text, shingle, radius, tile)
+    names = stored(groups.groupBy("root").agg(F.min("id").alias("component_id")), "component-names")
+    named = prints.join(groups.join(names, "root"), "fingerprint").select("document", "fingerprint", "component_id")
+    return attach_results(
+        docs, document_key(key, text), named.distinct(), lambda row: {name: row[name] for name in named.columns[1:]}
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2, tile: int = 4096
+) -> DataFrame:
+    """Keep exactly one row of each of the :func:`simhash_components`: that with the smallest id, NULL first."""
+    _, groups = _fingerprint_groups(docs, key, text, shingle, radius, tile)
+    name = unused_name(docs)
+    firsts = groups.groupBy("root").agg(F.min("first").alias(name)).select(name)
+    # Dropping repeated rows and the join use the same key, and therefore one shuffle.
+    kept = docs.withColumn(name, document_key(key, text)).join(firsts.hint("merge"), name, "left_semi")
+    return kept.dropDuplicates([name]).drop(name)
+
+
+def _fingerprint_groups(
+    docs: DataFrame, key: str, text: str, shingle: int, radius: int, tile: int
+) -> tuple[DataFrame, DataFrame]:
+    """``(document, fingerprint)`` per row, and per fingerprint its ``first`` document, least ``id`` and ``root``."""
+    hashed = map_texts(text, partial(fingerprint, shingle=shingle), "long").alias("fingerprint")
+    prints = stored(spread(docs).select(document_key(key, text).alias("document"), hashed), "fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(F.min("document").alias("first"), F.min("document.id").alias("id"))
+    distinct = stored(distinct, "distinct-fingerprints")
+    groups = find(distinct, "fingerprint", union_find(hamming_links(distinct, radius, tile)), "root")
+    return prints, stored(groups, "fingerprint-groups")
 
 
 def fingerprint(text: bytes, shingle: int = 3) -> int:

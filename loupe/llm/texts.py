@@ -62,10 +62,15 @@ def attach_results(
 
     ``columns`` receives the matching row as a struct, or NULL, and gives the columns to add.
     """
-    name = "_" * max(map(len, docs.columns)) + "result"
-    packed = results.select(F.struct("*").alias(name))
-    joined = docs.join(packed, key == F.col(name)[results.columns[0]], "left")
-    return joined.withColumns(columns(F.col(name))).drop(name)
+    name = unused_name(docs)
+    packed = results.select(F.col(results.columns[0]).alias(name), F.struct(*results.columns[1:]).alias(f"{name}row"))
+    joined = docs.withColumn(name, key).join(packed, name, "left")
+    return joined.withColumns(columns(F.col(f"{name}row"))).drop(name, f"{name}row")
+
+
+def unused_name(df: DataFrame) -> str:
+    """A name for a working column. It is longer than all names in ``df``, and so is any that begins with it."""
+    return "key".rjust(max(map(len, df.columns)) + 1, "_")
 
 
 def by_size[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
