@@ -7,7 +7,7 @@ from loupe.llm.decontamination import find_contamination
 from loupe.llm.licenses import scan_licenses
 from loupe.llm.line_dedup import dedup_lines
 from loupe.llm.mixing import schedule_documents
-from loupe.llm.pii import KINDS, fit_span_model, redact_personal_data, seed_examples
+from loupe.llm.pii import KINDS, redact_personal_data, seed_model
 from loupe.llm.quality_classifier import fit_quality_model
 from loupe.llm.quality_rules import COUNTS, apply_quality_rules
 from loupe.llm.simhash import simhash_components
@@ -23,7 +23,7 @@ _GOOD_FROM = 0.7
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the standard spans, all spans, and the redacted text."""
-    found = redact_personal_data(load_table(spark, data_dir, "documents"), fit_span_model(seed_examples(spark)))
+    found = redact_personal_data(load_table(spark, data_dir, "documents"), seed_model(spark))
     standard = F.filter("spans", lambda span: span["standard"])
     return found.select(
         "doc_id",

@@ -6,8 +6,8 @@ their kind are always redacted.
 """
 
 from loupe.llm.pii.candidates import KINDS
-from loupe.llm.pii.examples import seed_examples
+from loupe.llm.pii.examples import seed_examples, seed_model
 from loupe.llm.pii.model import SpanModel, fit_span_model
 from loupe.llm.pii.redaction import redact_personal_data
 
-__all__ = ["KINDS", "SpanModel", "fit_span_model", "redact_personal_data", "seed_examples"]
+__all__ = ["KINDS", "SpanModel", "fit_span_model", "redact_personal_data", "seed_examples", "seed_model"]

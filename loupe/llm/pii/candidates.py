@@ -73,7 +73,7 @@ FEATURES = {
     "domain": r"value RLIKE r'(?i)(?:\.|dot\W{1,2})\p{L}{2,}$'",
     "dialling": r"value RLIKE r'^(?:\+|00|\(?0[1-9]|\([0-9]{3}\))|^[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}$'",
     "date": r"value RLIKE r'^(?:19|20)[0-9]{2}[ ./-]|^[0-9]{2}[./-][0-9]{2}[./-](?:19|20)[0-9]{2}'",
-    "embedded": r"before RLIKE r'(?:\w|[0-9][ ./-])\z' OR after RLIKE r'^(?:\w|[./-][0-9])'",
+    "embedded": r"before RLIKE r'(?U)(?:\w|[0-9][ ./-])\z' OR after RLIKE r'(?U)^(?:\w|[ ./-][0-9])'",
     "own_cue": "CASE kind " + " ".join(f"WHEN '{kind}' THEN {_cue(words)}" for kind, words in _CUES.items()) + " END",
     "other_cue": _cue(_OTHER_CUES),
 }
@@ -121,8 +121,8 @@ def _matches(generator: Generator) -> Column:
                 F.lit(generator.strict).alias("strict"),
                 value.alias("value"),
                 F.length(gaps[i]).alias("gap"),
-                F.right(gaps[i], F.lit(_CONTEXT)).alias("before"),
-                F.left(gaps[i + 1], F.lit(2)).alias("after"),
+                F.right(F.concat_ws("", F.get(values, i - 1), gaps[i]), F.lit(_CONTEXT)).alias("before"),
+                F.left(F.concat_ws("", gaps[i + 1], F.get(values, i + 1)), F.lit(2)).alias("after"),
             ),
         )
 

@@ -3,9 +3,11 @@
 import random
 import re
 import string
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loupe.llm.pii.model import SpanModel, fit_span_model
 from loupe.runtime import local_table
 
 # In a format, 9 is a digit, h a hexadecimal digit, w a word and L the Luhn check digit of the digits before it.
@@ -29,6 +31,7 @@ _HARMLESS = (
     "19:59:59",
     "hh:hh:hh:hh:h9:hh",
     "9 999 999",
+    "9 9 99 9 9 9 99 9 9 9 9 99 9 9 9 9 9 9 9 9",
     "99.999.999",
     "9.9999999",
     "9.499.9.799",
@@ -49,6 +52,12 @@ _DISTRACTING = ("order", "invoice no.", "serial:", "tracking number", "total", "
 _FILLERS = ("the", "and", "of", "with", "it was", "see", "und", "der", "pour", "que", "here:", "then,", "99", "ok.")
 
 
+@lru_cache(maxsize=1)
+def seed_model(spark: SparkSession) -> SpanModel:
+    """The model of the :func:`seed_examples`. It is always the same, so a session fits it once."""
+    return fit_span_model(seed_examples(spark))
+
+
 def seed_examples(spark: SparkSession, count: int = 4000, seed: int = 42) -> DataFrame:
     """``count`` sentences ``(doc_id, text, spans)``, each around one value that is or only resembles personal data."""
     draws = random.Random(seed)

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from loupe.errors import ModelError
-from loupe.llm.pii import fit_span_model, redact_personal_data, seed_examples
+from loupe.llm.pii import fit_span_model, redact_personal_data, seed_examples, seed_model
 from tests.llm.corpus import documents, prose
 
 
@@ -37,7 +37,7 @@ def standard_spans(text: str | None) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_span_model(seed_examples(spark))
+    return seed_model(spark)
 
 
 def test_standard_spans_match_plain_regular_expressions(spark, model):
