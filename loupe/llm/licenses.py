@@ -1,7 +1,7 @@
 """Licence scans by the Dice coefficient of word bigrams.
 
 A licence is a small part of most documents, so templates are compared with passages: any run of whole sentences or
-lines, up to the entire text. Two sets reach a Dice coefficient ``t`` only if the smaller has at least ``t / (2 - t)``
+lines, up to the entire text. Two bags reach a Dice coefficient ``t`` only if the smaller has at least ``t / (2 - t)``
 of the size of the larger. That bound drops a template for a document that holds too few of its bigrams, picks the
 templates of fitting size for a passage, and ends a passage that has outgrown them all. It never loses a match.
 """
@@ -10,8 +10,10 @@ import re
 import string
 import unicodedata
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,6 +29,7 @@ _SENTENCE_END = re.compile(rb"\n|(?<=[.!?])\s")
 _WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _ROUNDING = 1e-9
+_SIZE = attrgetter("size")
 
 
 def scan_licenses(
@@ -46,6 +49,12 @@ def scan_licenses(
     return spread(docs).withColumn("licenses", found).withColumn("license", F.get("licenses", 0)["license"])
 
 
+class _Template(NamedTuple):
+    license: str
+    bigrams: Counter
+    size: int
+
+
 class _Match(NamedTuple):
     dice: float
     size: int
@@ -54,14 +63,18 @@ class _Match(NamedTuple):
 
 
 class LicenseMatcher:
-    """Licence templates as bigram sets, in order of size."""
+    """Licence templates as bags of bigrams, in order of size."""
 
     def __init__(self, templates: Iterable[tuple[str, str]], threshold: float):
         if not 0 < threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1.")
-        sets = ((name, frozenset(pairwise(_words(normalize(wording.encode()))))) for name, wording in templates)
-        self.templates = sorted((template for template in sets if template[1]), key=lambda template: len(template[1]))
-        self.known = frozenset().union(*(bigrams for _, bigrams in self.templates))
+        bags = ((name, Counter(pairwise(_words(normalize(wording.encode()))))) for name, wording in templates)
+        self.templates = sorted((_Template(name, bag, bag.total()) for name, bag in bags if bag), key=_SIZE)
+        self.known = frozenset().union(*(template.bigrams for template in self.templates))
+        self.holders = {bigram: [] for bigram in self.known}
+        for number, template in enumerate(self.templates):
+            for bigram in template.bigrams.elements():
+                self.holders[bigram].append(number)
         self.threshold = threshold - _ROUNDING
         self.size_ratio = self.threshold / (2 - self.threshold)
 
@@ -69,12 +82,9 @@ class LicenseMatcher:
         """Each licence in a text with its best Dice coefficient, best first."""
         text = normalize(text)
         present = self.known.intersection(pairwise(_words(text)))
-        fitting = bisect_right(self.templates, len(present) / self.size_ratio, key=lambda template: len(template[1]))
-        possible = [
-            (name, bigrams)
-            for name, bigrams in self.templates[:fitting]
-            if len(bigrams & present) >= self.size_ratio * len(bigrams)
-        ]
+        shared = Counter(chain.from_iterable(map(self.holders.get, present)))
+        enough = (number for number, count in shared.items() if count >= self.size_ratio * self.templates[number].size)
+        possible = [self.templates[number] for number in sorted(enough)]
         if not possible:
             return []
         sentences = [words for sentence in _SENTENCE_END.split(text) if (words := _words(sentence))]
@@ -85,21 +95,20 @@ class LicenseMatcher:
                 best.setdefault(found.license, found.dice)
         return list(best.items())
 
-    def _matches(self, sentences: list[list[bytes]], templates: list[tuple[str, frozenset]]) -> Iterable[_Match]:
-        """All passages and templates that reach the threshold. A passage's size counts its repeated bigrams too."""
-        sizes = [len(bigrams) for _, bigrams in templates]
+    def _matches(self, sentences: list[list[bytes]], templates: list[_Template]) -> Iterable[_Match]:
+        """All passages and templates that reach the threshold."""
         for first in range(len(sentences)):
             words = []
             for last in range(first, len(sentences)):
                 words += sentences[last]
                 size = len(words) - 1
-                if size * self.size_ratio > sizes[-1]:
+                smallest = bisect_left(templates, size * self.size_ratio, key=_SIZE)
+                if smallest == len(templates):
                     break
-                fitting = slice(bisect_left(sizes, size * self.size_ratio), bisect_right(sizes, size / self.size_ratio))
-                passage = set(pairwise(words))
-                for name, bigrams in templates[fitting]:
-                    if (dice := 2 * len(passage & bigrams) / (size + len(bigrams))) >= self.threshold:
-                        yield _Match(dice, len(bigrams), name, range(first, last + 1))
+                for template in templates[smallest : bisect_right(templates, size / self.size_ratio, key=_SIZE)]:
+                    dice = 2 * (template.bigrams & Counter(pairwise(words))).total() / (size + template.size)
+                    if dice >= self.threshold:
+                        yield _Match(dice, template.size, template.license, range(first, last + 1))
 
 
 def normalize(text: bytes) -> bytes:

@@ -108,7 +108,8 @@ def fit_quality_model(
 def ngram_indicators(text: bytes, bits: int) -> np.ndarray:
     """The distinct buckets of a text's word unigrams and bigrams, and of its shape n-grams up to three.
 
-    The shape of a word is the kind of its first and last byte, and whether it repeats the word before it.
+    The shape of a word is the kind of its first and last byte, and whether it repeats the word before it. Words take
+    the lower half of the buckets and shapes the upper.
     """
     words = np.fromiter(map(zlib.crc32, text.split()), np.uint64)
     kinds = _SHAPES[np.frombuffer(b" " + text + b" ", np.uint8)]
@@ -116,8 +117,10 @@ def ngram_indicators(text: bytes, bits: int) -> np.ndarray:
     shapes = kinds[edges[::2] + 1].astype(np.uint64) << 40 | kinds[edges[1::2]].astype(np.uint64) << 32
     shapes[1:] |= words[1:] == words[:-1]
     shape_pairs = hash_pair(shapes[:-1], shapes[1:])
-    grams = [words, hash_pair(words[:-1], words[1:]), shapes, shape_pairs, hash_pair(shape_pairs[:-1], shapes[2:])]
-    buckets = np.sort(bucket_of(np.concatenate(grams), bits).astype(np.int32))
+    word_grams = np.concatenate([words, hash_pair(words[:-1], words[1:])])
+    shape_grams = np.concatenate([shapes, shape_pairs, hash_pair(shape_pairs[:-1], shapes[2:])])
+    halves = [bucket_of(word_grams, bits - 1), bucket_of(shape_grams, bits - 1) + (1 << bits - 1)]
+    buckets = np.sort(np.concatenate(halves, dtype=np.int32))
     return buckets[changes(buckets)]
 
 
@@ -172,9 +175,14 @@ def fit_sigmoid(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 
 def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """The ratios of a text's features, shrunk to unit length so that long texts do not dominate."""
-    values = ratios[features]
-    return values / max(np.linalg.norm(values), np.float32(1))
+    """The ratios of a text's features, with its words and its shapes each shrunk to unit length.
+
+    So a long text counts no more than a short one, and its many words do not drown its few shapes.
+    """
+    values, middle = ratios[features], np.searchsorted(features, len(ratios) // 2)
+    for half in (values[:middle], values[middle:]):
+        half /= max(np.linalg.norm(half), 1)
+    return values
 
 
 def _bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -9,16 +10,16 @@ from loupe.llm.licenses import LicenseMatcher, scan_licenses
 from tests.llm.corpus import documents, prose
 
 
-def bigrams(text: str) -> list:
-    return list(pairwise(re.findall("[a-z0-9]+", text.lower())))
+def bigrams(text: str) -> Counter:
+    return Counter(pairwise(re.findall("[a-z0-9]+", text.lower())))
 
 
 def best_dice(text: str) -> float:
     """Every run of sentences against every template, without any pruning."""
     sentences = re.split(r"\n|(?<=[.!?])\s", text)
     runs = [bigrams(" ".join(sentences[a:b])) for b in range(len(sentences) + 1) for a in range(b)]
-    templates = [set(bigrams(wording)) for _, wording in TEMPLATES]
-    return max(2 * len(template.intersection(run)) / (len(run) + len(template)) for run in runs for template in templates)
+    templates = [bigrams(wording) for _, wording in TEMPLATES]
+    return max(2 * (run & one).total() / (run.total() + one.total()) for run in runs for one in templates)
 
 
 def test_every_template_is_recognised_inside_other_text():
