@@ -14,7 +14,7 @@ from loupe.ml.features import (
     select_k_best,
     standardize,
 )
-from loupe.ml.forest import ForestClassifier, ForestRegressor
+from loupe.ml.forests import ForestClassifier, ForestRegressor
 from loupe.ml.linear import Logistic, Ridge
 from loupe.ml.pca import fit_principal_axes, pca_project
 from loupe.ml.selection import (

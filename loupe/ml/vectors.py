@@ -1,0 +1,46 @@
+"""Handing rows to MLlib's tree learners."""
+
+import math
+from collections.abc import Iterable
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loupe.functions.sql import literal
+from loupe.ml.features import FEATURES
+from loupe.ml.training import Inputs, TrainingSet
+from loupe.runtime import map_concurrently, materialize, shuffle_width
+
+COLUMNS = {"featuresCol": "_vector", "labelCol": "_label"}
+# A fit is many short jobs in which every task sends whole histograms, so small tasks cost more than they save.
+_MIN_ROWS_PER_TASK = 50_000
+_MAX_ROWS_PER_TASK = 2_000_000
+
+
+def training_vectors(training: TrainingSet, wanted: Iterable[Inputs]) -> dict[Inputs, DataFrame]:
+    """The materialized training rows of each distinct input, as the :data:`COLUMNS` of an MLlib estimator."""
+    # Declaring both classes saves a scan, and keeps a fold that lacks one of them a binary problem.
+    label = {"ml_attr": {"type": "nominal", "num_vals": 2}} if training.classes else {}
+
+    def vectors(inputs: Inputs) -> DataFrame:
+        fewest, most = (math.ceil(inputs.rows / rows) for rows in (_MAX_ROWS_PER_TASK, _MIN_ROWS_PER_TASK))
+        # MLlib draws resamples and split candidates by position, so a fixed layout makes the model repeatable.
+        rows = training.rows.where(f"NOT (_fold <=> {literal(inputs.held_out)})")
+        rows = rows.repartition(max(fewest, min(most, shuffle_width(training.spark))), "_key")
+        scaled = inputs.scaler.transform(rows.sortWithinPartitions("_key"))
+        return materialize(scaled.select(array_to_vector(FEATURES).alias("_vector"), "_label")).withMetadata("_label", label)
+
+    distinct = list(dict.fromkeys(wanted))
+    return dict(zip(distinct, map_concurrently(training.spark, vectors, distinct)))
+
+
+def is_complete(width: int) -> Column:
+    """Whether a row has all of its ``width`` features."""
+    return F.size(F.array_compact(FEATURES)) == width
+
+
+def with_vector(dataset: DataFrame, width: int) -> DataFrame:
+    """Add ``_vector`` for scoring. Incomplete rows get zeros, and their predictions must be discarded."""
+    usable = F.when(is_complete(width), F.col(FEATURES)).otherwise(F.array_repeat(F.lit(0.0), width))
+    return dataset.withColumn("_vector", array_to_vector(usable))
