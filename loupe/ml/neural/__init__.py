@@ -1,7 +1,7 @@
 """Training image classifiers across a cluster, and scoring images with saved ones."""
 
 from loupe.ml.neural.checkpoints import Checkpoint, TrainingSettings
-from loupe.ml.neural.networks import Network
+from loupe.ml.neural.network import Network
 from loupe.ml.neural.saved import evaluate_saved, score_with_saved
 from loupe.ml.neural.training import load_best, train_neural_classifier
 

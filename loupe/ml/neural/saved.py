@@ -20,7 +20,7 @@ from loupe.operators.pixels import IMAGE_SHAPE, Shape
 from loupe.runtime import BROADCAST_BYTES, collect_bounded, local_table, setting
 
 MAX_NETWORKS = 10_000
-MAX_NETWORK_BYTES = 512 << 20
+MAX_NETWORK_BYTES = 128 << 20
 _PARTS = ("hidden_weights", "hidden_bias", "output_weights", "output_bias")
 
 
@@ -94,12 +94,13 @@ def _score(images: DataFrame, networks: DataFrame, ids: Sequence[int], classes:
     weights = [[np.array(table[part][row].values, float) for part in _PARTS] for row in range(len(ids))]
     if not all(np.isfinite(part).all() for network in weights for part in network):
         raise ModelError("A saved network is ill-shaped: it has missing or infinite weights.")
+    shared = images.sparkSession.sparkContext.broadcast(weights)
 
     def predict(stack: np.ndarray) -> np.ndarray:
         inputs = stack.reshape(len(stack), -1)
         logits = [
             np.maximum(inputs @ hidden.reshape(len(bias), -1).T + bias, 0) @ output.reshape(classes, -1).T + output_bias
-            for hidden, bias, output, output_bias in weights
+            for hidden, bias, output, output_bias in shared.value
         ]
         return np.hstack(logits)
 

@@ -2,7 +2,7 @@
 
 from loupe.plans.images.pictures import image_augment, image_epoch_batches, image_normalize
 from loupe.plans.images.scoring import image_batch_scores, image_checkpoint_selection, image_network_evaluation
-from loupe.plans.images.training import image_classifier_training, image_residual_network, image_training_resume
+from loupe.plans.images.training import image_classifier_training, image_training_resume
 
 __all__ = [
     "image_augment",
@@ -12,6 +12,5 @@ __all__ = [
     "image_epoch_batches",
     "image_network_evaluation",
     "image_normalize",
-    "image_residual_network",
     "image_training_resume",
 ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loupe.functions.sql import is_floating, quote, quoted
+from loupe.operators.rules import Rule, combined, first_broken
 from loupe.runtime import collect_bounded, concurrently, map_concurrently
 
 MAX_SUMMARY_ROWS = 10_000
@@ -66,6 +67,14 @@ def write_reports(spark: SparkSession, folder: str, **reports: Callable[[], Data
     return dict(zip(reports, map_concurrently(spark, publish, reports)))
 
 
+def set_aside(df: DataFrame, rules: Sequence[Rule], folder: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write the rows that break a rule, and their counts per group and first broken rule. Returns the other rows."""
+    violation = combined("any", rules).broken
+    rejected = write_table(df.where(violation).withColumn("broken_rule", first_broken(rules)), f"{folder}/set_aside")
+    write_csv(rejected.groupBy(*quoted(by), "broken_rule").count(), f"{folder}/set_aside_counts")
+    return df.where(f"NOT {violation}")
+
+
 def export_features(df: DataFrame, key: str, features: Sequence[str], target: str, split: str, folder: str) -> None:
     """Write ``features`` and ``target`` tables, each keyed by ``key`` and with one folder per ``split``."""
     concurrently(

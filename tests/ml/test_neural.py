@@ -2,20 +2,20 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
 
 from loupe.errors import ModelError
 from loupe.ml import neural
-from loupe.ml.neural import Network, TrainingSettings, training
+from loupe.ml.neural import Network, TrainingSettings
 from loupe.ml.neural.checkpoints import mark_improvements
-from loupe.ml.neural.layers import Pass
-from loupe.ml.neural.optimizer import State
 from loupe.runtime import BROADCAST_BYTES
 from loupe.sources import filesystem
 from tests.helpers import NAN, assert_same_rows, table
 
 SHAPE = (3, 8, 8)
-NETWORK = Network(widths=(8,), blocks=0, classes=3)
-SETTINGS = TrainingSettings(epochs=4, batch_size=16, rate=0.03, shape=SHAPE)
+NETWORK = Network(hidden=(8,), pooling=2, classes=3)
+SETTINGS = TrainingSettings(epochs=4, steps_per_epoch=2, shape=SHAPE)
 SAVED = """network_id bigint, hidden_weights array<double>, hidden_bias array<double>,
            output_weights array<double>, output_bias array<double>"""
 
@@ -29,41 +29,22 @@ def train(spark):
         spark, "id bigint, label int, pixels binary", *[(n, n % 3, im.tobytes()) for n, im in enumerate(stack)]
     )
 
-    def run(folder, partitions=1, settings=SETTINGS, count=240, **options):
-        fitted, valid = images.where(f"id < {count}").repartition(partitions), images.where("id >= 240")
+    def run(folder, partitions=1, settings=SETTINGS, count=240, blackened=-1, **options):
+        edited = images.selectExpr("id", "label", f"IF(id = {blackened}, unhex(repeat('00', 192)), pixels) AS pixels")
+        fitted, valid = edited.where(f"id < {count}").repartition(partitions), edited.where("id >= 240")
         return neural.train_neural_classifier(fitted, valid, "id", "label", str(folder), NETWORK, settings, **options)
 
     return run
 
 
-def test_gradients_of_the_residual_network_equal_finite_differences():
-    layers, rng = Network(widths=(3, 4), blocks=1, classes=3).layers(), np.random.default_rng(14)
-    weights = {name: rng.normal(size=shape) for name, shape in State.initial(layers, (2, 5, 5), 0).shapes.items()}
-    images, pull = rng.normal(size=(2, 5, 5, 4)), rng.normal(size=(3, 4))
-
-    def objective(changed):
-        run = Pass({name: weight.copy() for name, weight in (weights | changed).items()}, np.random.default_rng(0))
-        logits, backward = layers(run, "net", images)
-        backward(pull)
-        return (logits * pull).sum(), run.gradients
-
-    gradients = objective({})[1]
-    assert set(gradients) == {name for name in weights if not name.endswith(("mean", "variance"))}
-    for name, gradient in gradients.items():
-        nudge = 1e-7 * rng.normal(size=gradient.shape)
-        rise = objective({name: weights[name] + nudge})[0] - objective({name: weights[name] - nudge})[0]
-        assert rise == pytest.approx(2 * (gradient * nudge).sum(), rel=1e-3, abs=1e-11)
-
-
-def test_the_full_residual_network_has_eleven_million_weights_and_seventeen_main_convolutions():
-    shapes = State.initial(Network().layers(), (3, 32, 32), 0).shapes
-    assert sum(np.prod(shape) for shape in shapes.values()) == pytest.approx(11.27e6, rel=0.005)
-    assert sum(len(shape) == 2 and shape[0] % 9 == 0 and shape[1] >= 64 for shape in shapes.values()) == 17
-
-
-def test_the_rate_follows_a_cosine():
-    rates = [TrainingSettings(epochs=4, rate=1.0, final_rate=0.2).rate_in(epoch) for epoch in (1, 3, 5)]
-    assert rates == pytest.approx([1.0, 0.6, 0.2])
+def test_saved_weights_score_as_the_fitted_perceptron_does(spark):
+    network, stack = Network(hidden=(5, 4), pooling=4, classes=3), np.random.default_rng(14).normal(size=(9, *SHAPE))
+    assert network.pool(stack)[0, 1] == pytest.approx(stack[0, 0, :4, 4:].mean())
+    rows = table(spark, "label int, x array<double>", *((n % 3, x) for n, x in enumerate(network.pool(stack))))
+    rows = rows.select("label", array_to_vector("x").alias("features"))
+    fitted = MultilayerPerceptronClassifier(layers=network.layers(SHAPE), maxIter=2, seed=1).fit(rows)
+    expected = [row.rawPrediction.toArray() for row in fitted.transform(rows).collect()]
+    np.testing.assert_allclose(network.logits(fitted.weights.toArray(), stack), expected)
 
 
 def test_only_a_strictly_better_accuracy_improves():
@@ -83,26 +64,19 @@ def test_a_stop_during_a_save_loses_nothing(spark, train, tmp_path, monkeypatch)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(filesystem, "publish", stop)
         train(tmp_path / "broken")
-    np.testing.assert_array_equal(neural.load_best(spark, str(tmp_path / "broken")).state.values, first.state.values)
+    np.testing.assert_array_equal(neural.load_best(spark, str(tmp_path / "broken")).weights, first.weights)
     resumed = train(tmp_path / "broken", partitions=5)
     assert resumed.history == unbroken.history
-    np.testing.assert_array_equal(resumed.state.values, unbroken.state.values)
+    np.testing.assert_array_equal(resumed.weights, unbroken.weights)
     with pytest.raises(ModelError, match="other settings"):
-        train(tmp_path / "broken", settings=replace(SETTINGS, rate=1.0))
-    with pytest.raises(ModelError, match="or images"):
-        train(tmp_path / "broken", count=239)
+        train(tmp_path / "broken", settings=replace(SETTINGS, steps_per_epoch=1))
+    for change in ({"count": 239}, {"blackened": 5}, {"blackened": 250}):
+        with pytest.raises(ModelError, match="or images"):
+            train(tmp_path / "broken", **change)
     with pytest.raises(ModelError, match="no checkpoint"):
         neural.load_best(spark, str(tmp_path / "absent"))
 
 
-def test_shards_train_alike_in_their_own_tasks_or_in_a_shared_one(configured, train, tmp_path, monkeypatch):
-    apart = train(tmp_path / "apart", stop_after=1)
-    monkeypatch.setattr(training, "tasks_for", lambda spark, units: 1)
-    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        shared = train(tmp_path / "shared", stop_after=1)
-    np.testing.assert_array_equal(shared.state.values, apart.state.values)
-
-
 @pytest.mark.parametrize(
     "saved, problem",
     [
