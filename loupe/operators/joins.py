@@ -7,21 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from loupe.functions.sql import quote, quoted
-from loupe.runtime import BROADCAST_BYTES, ROWS_PER_TASK, materialize, setting
+from loupe.runtime import BROADCAST_BYTES, ROWS_PER_TASK, estimated_bytes, materialize, setting
 
 _FIXED_FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16
 # Hot keys are found in a sample in which a full task's worth of rows shows up this many times.
 _SAMPLED_ROWS_PER_TASK = 100
-# Keys beyond the hottest ones each hold under 0.01% of the rows, and join without salt.
-_MAX_SALTED_KEYS = 10_000
+# Salts are kept per slot of the key's hash, which bounds their table to a few megabytes however many keys are hot.
+_SALT_SLOTS = 1 << 18
+# Spark's size estimates ignore filters, so even one this many times the limit only prompts a look at the first rows.
+_SUSPECT_SIZE = 4
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table and say whether it is within ``spark.loupe.broadcastBytes``."""
+    """Measure a table and say whether it is within ``spark.loupe.broadcastBytes``.
+
+    A table that looks large is not read to its end: the scan stops once it has more rows than could possibly fit.
+    """
+    limit = setting(df.sparkSession, BROADCAST_BYTES)
+    most_rows = limit // (_ROW_OVERHEAD_BYTES + _FIXED_FIELD_BYTES * len(df.columns))
+    if estimated_bytes(df) > _SUSPECT_SIZE * limit and df.select().offset(most_rows).head(1):
+        return False
     row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, df.schema)])
     (total,) = df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return total <= setting(df.sparkSession, BROADCAST_BYTES)
+    return total <= limit
 
 
 def attach_columns(
@@ -46,11 +55,12 @@ def attach_columns(
         raise ValueError(f"Unsupported join type: {how}")
     if fits_broadcast(other) if small is None else small:
         return df.join(F.broadcast(other), list(on), how)
-    hot = _hot_keys(df if among is None else among, on)
+    key = df.select(*quoted(on)).schema.toNullable()
+    hot = _hot_keys(df if among is None else among, key)
     if hot.isEmpty():
         return df.join(other, list(on), how)
-    salted = _with_salts(df, hot, on).withColumn("_salt", row_salt(df, "_salts"))
-    copied = _with_salts(other, hot, on).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
+    salted = _with_salts(df, hot, key).withColumn("_salt", row_salt(df, "_salts"))
+    copied = _with_salts(other, hot, key).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
     return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -85,8 +95,8 @@ def _field_bytes(field: StructField) -> str:
     return str(_FIXED_FIELD_BYTES)
 
 
-def _hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should get, and the number of ``_salts`` each needs.
+def _hot_keys(df: DataFrame, key: StructType) -> DataFrame:
+    """The slots of all keys with more rows than one task should get, and the ``_salts`` that each slot needs.
 
     The sample only decides how work is divided. It is materialized so that both sides of the join, and
     every retry, see the same decision.
@@ -94,15 +104,17 @@ def _hot_keys(df: DataFrame, on: Sequence[str]) -> DataFrame:
     rows_per_task = setting(df.sparkSession, ROWS_PER_TASK)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
     salts = F.ceil(F.count("*") / (fraction * rows_per_task)).cast("int").alias("_salts")
-    estimated = df.select(_whole_key(on)).sample(fraction, seed=0).groupBy("_hot_key").agg(salts)
-    return materialize(estimated.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS))
+    estimated = df.select(_key_hash(key).alias("key")).sample(fraction, seed=0).groupBy("key").agg(salts)
+    slots = estimated.where("_salts > 1").groupBy(F.pmod("key", _SALT_SLOTS).alias("_salt_slot"))
+    return materialize(slots.agg(F.max("_salts").alias("_salts")))
 
 
-def _with_salts(df: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
-    joined = df.select("*", _whole_key(on)).join(F.broadcast(hot), "_hot_key", "left")
+def _with_salts(df: DataFrame, hot: DataFrame, key: StructType) -> DataFrame:
+    slotted = df.withColumn("_salt_slot", F.pmod(_key_hash(key), _SALT_SLOTS))
+    joined = slotted.join(F.broadcast(hot), "_salt_slot", "left")
     return joined.selectExpr(*quoted(df.columns), "coalesce(_salts, 1) AS _salts")
 
 
-def _whole_key(on: Sequence[str]) -> Column:
-    """The key as one struct, so that NULL, often the hottest key of all, is salted like any other."""
-    return F.struct(*quoted(on)).alias("_hot_key")
+def _key_hash(key: StructType) -> Column:
+    """A hash that also covers NULL, often the hottest key of all. Both sides cast to the same types first."""
+    return F.xxhash64(*(F.col(quote(field.name)).try_cast(field.dataType) for field in key))

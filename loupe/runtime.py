@@ -1,15 +1,17 @@
 """Services that every job shares: the session, the shared folder, lineage cuts and size guards."""
 
+import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loupe.errors import LoupeError, SizeLimitError
@@ -17,8 +19,7 @@ from loupe.errors import LoupeError, SizeLimitError
 # Session settings that tune the library, with their defaults.
 BROADCAST_BYTES = "spark.loupe.broadcastBytes"
 ROWS_PER_TASK = "spark.loupe.rowsPerTask"
-FOREST_CELL_ROWS = "spark.loupe.forestCellRows"
-_DEFAULTS = {BROADCAST_BYTES: 32 << 20, ROWS_PER_TASK: 250_000, FOREST_CELL_ROWS: 32_768}
+_DEFAULTS = {BROADCAST_BYTES: 32 << 20, ROWS_PER_TASK: 250_000}
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,15 +27,11 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state grows with the distinct keys seen, so it is kept on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _MAX_CONCURRENT_JOBS = 8
+_BYTES_PER_TASK = 128 << 20
 _WAVES_OF_HEAVY_TASKS = 8
 _folder_lock = threading.Lock()
 
@@ -101,11 +98,17 @@ def tasks_for(spark: SparkSession, units: int) -> int:
     return min(units, _WAVES_OF_HEAVY_TASKS * shuffle_width(spark))
 
 
-def spread(df: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions. Large inputs are not shuffled."""
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a table's size, from its files and plan alone. It ignores filters, and so errs high."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core a share of a table that has too few partitions. Large inputs are left as they are."""
     cores = parallelism(df.sparkSession)
-    wanted = cores if at_most is None else min(cores, at_most)
-    return df.repartition(wanted) if partition_count(df) < wanted else df
+    # Counting the partitions of a join runs its shuffles, so the estimate rules out large tables first.
+    is_small = estimated_bytes(df) < cores * _BYTES_PER_TASK
+    return df.repartition(cores) if is_small and partition_count(df) < cores else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -116,6 +119,14 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def collect_in_blocks(df: DataFrame, key: str, rows: int) -> Iterator[pa.Table]:
+    """Fetch a table of statistics in blocks of about ``rows`` rows, one at a time. No ``key`` may have many rows."""
+    table = materialize(df)
+    blocks = math.ceil(table.count() / rows)
+    fetched = (table.where(F.pmod(F.xxhash64(key), blocks) == number).toArrow() for number in range(blocks))
+    return filter(len, fetched)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of a few constants or fitted statistics, whose size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without unfinished files. An absent folder has none."""
     system, location = _locate(spark, folder)

@@ -90,7 +90,7 @@ def estimate_prices(listings: DataFrame, model_path: str, orders: GradeOrders, f
 def stone_table(spark: SparkSession, folder: str) -> UpsertTable:
     """Each distinct accepted stone, with its lowest id and its number of ``copies``."""
     schema = StructType.fromDDL(f"stone_id bigint, copies bigint, {_ATTRIBUTE_SCHEMA}")
-    return UpsertTable(spark, f"{folder}/stones", ATTRIBUTES, schema)
+    return UpsertTable(spark, f"{folder}/stones", ATTRIBUTES, schema, compact_every=20)
 
 
 def quality_table(spark: SparkSession, folder: str) -> UpsertTable:

@@ -1,18 +1,30 @@
 """Running a stream over a folder of arriving files, and replaying a stored table through it."""
 
+import json
 from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from loupe.errors import DataQualityError
 from loupe.functions.sql import exprs, quoted
 from loupe.operators.joins import row_salt
+from loupe.runtime import collect_bounded
 from loupe.sources import filesystem
 
 DELIVERIES = 3
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 MAX_BATCH_BYTES = 256 << 30
+MAX_SOURCE_FILES = 2_000_000
+# State grows with the distinct keys seen, so it is kept on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # A streaming job: from the arriving rows to its writers, each with its own checkpoint location.
 Flow = Callable[[DataFrame], Iterable[DataStreamWriter]]
@@ -41,7 +53,12 @@ def for_each_batch(
 
 
 def process_arrivals(spark: SparkSession, landing: str, schema: str, flow: Flow) -> None:
-    """Process the Parquet files that have arrived in ``landing`` since the last call, and stop."""
+    """Process the Parquet files that have arrived in ``landing`` since the last call, and stop.
+
+    State is kept in RocksDB, unless the session has chosen a store of its own.
+    """
+    for name, value in _STATE_ON_DISK.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
     arrivals = reader.parquet(landing)
     queries = []
@@ -59,18 +76,43 @@ def replay(table: DataFrame, schema: str, folder: str, flow: Flow, deliveries: i
     """Backfill a streaming job with a whole stored table, which arrives in several deliveries.
 
     Rows are dealt by a hash, so they come in no order of time. The stream stops after each delivery and
-    resumes from its checkpoint. Replaying into the same folder again delivers only what is still due.
+    resumes from its checkpoint. Replaying into the same folder again delivers what is still due, and the files
+    that the table has gained. It is an error if a file that was replayed has changed or gone.
     """
-    spark, declared = table.sparkSession, table.to(StructType.fromDDL(schema))
-    staging, landing = f"{folder}/staging", f"{folder}/landing"
-    if not filesystem.exists(spark, f"{landing}/_STAGED"):
-        dealt = declared.withColumn("delivery", row_salt(declared, str(deliveries)))
-        dealt.write.partitionBy("delivery").parquet(staging, mode="overwrite")
-        filesystem.write_bytes(spark, f"{landing}/_STAGED", b"")
-    for number in range(deliveries):
-        if filesystem.exists(spark, f"{staging}/delivery={number}"):
-            filesystem.publish(spark, f"{staging}/delivery={number}", f"{landing}/delivery-{number}")
+    spark, landing = table.sparkSession, f"{folder}/landing"
+    loads = _stage_new_files(table, schema, folder, deliveries)
+    staged = {f"{folder}/staging/{load}/delivery={n}": f"{load}-{n}" for load in range(loads) for n in range(deliveries)}
+    due = {path: name for path, name in staged.items() if filesystem.exists(spark, path)}
+    for path, name in due.items():
+        filesystem.publish(spark, path, f"{landing}/delivery-{name}")
         process_arrivals(spark, landing, schema, flow)
+    if not due:
+        filesystem.make_folder(spark, landing)
+        process_arrivals(spark, landing, schema, flow)
+
+
+def _stage_new_files(table: DataFrame, schema: str, folder: str, deliveries: int) -> int:
+    """Deal the files that no earlier load covers into the deliveries of a new one. Returns the number of loads.
+
+    A load counts once its manifest, the size and time of each of its files, is written.
+    """
+    spark, manifests = table.sparkSession, f"{folder}/loads"
+    versions = table.selectExpr(
+        "_metadata.file_path", "concat_ws(' ', _metadata.file_size, unix_millis(_metadata.file_modification_time))"
+    )
+    files = dict(collect_bounded(versions.distinct(), MAX_SOURCE_FILES, "source files"))
+    loads = filesystem.list_names(spark, manifests)
+    for name in loads:
+        for path, version in json.loads(filesystem.read_bytes(spark, f"{manifests}/{name}")).items():
+            if files.pop(path, None) != version:
+                raise DataQualityError(f"{path} has changed or gone since it was replayed into {folder}.")
+    if not files:
+        return len(loads)
+    rows = spark.read.schema(table.schema).parquet(*map(unquote, files)).to(StructType.fromDDL(schema))
+    dealt = rows.withColumn("delivery", row_salt(rows, str(deliveries)))
+    dealt.write.partitionBy("delivery").parquet(f"{folder}/staging/{len(loads)}", mode="overwrite")
+    filesystem.write_bytes(spark, f"{manifests}/{len(loads)}.json", json.dumps(files).encode())
+    return len(loads) + 1
 
 
 def _resumable(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from loupe.functions.sql import exprs
-from loupe.operators.joins import attach_columns, fits_broadcast
+from loupe.operators.joins import attach_columns, fits_broadcast, select_by_keys
 from loupe.operators.metrics import add_binary_rates, binary_counts
 from loupe.plans.biopsies.cases import KEY, LABEL, load_diagnoses
 from loupe.runtime import materialize, output_folder
@@ -37,7 +37,10 @@ def count_verdicts(screenings: DataFrame, diagnoses: DataFrame, folder: str) ->
     table, small = counts_table(screenings.sparkSession, folder), fits_broadcast(diagnoses)
 
     def add_batch(new: DataFrame, batch: int) -> None:
-        diagnosed = attach_columns(materialize(new), diagnoses, [KEY], "inner", small)
+        new = materialize(new)
+        # A large table of diagnoses is only scanned for the batch's biopsies, not shuffled for every batch.
+        needed = diagnoses if small else materialize(select_by_keys(diagnoses, new.select(KEY)))
+        diagnosed = attach_columns(new, needed, [KEY], "inner", small or None)
         counts = binary_counts(diagnosed, LABEL, "verdict", _GROUP).selectExpr("*", "true AS changed")
         totals = (
             counts.union(table.read(before=batch).selectExpr("*", "false"))

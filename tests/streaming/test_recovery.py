@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loupe.errors import ModelError
+from loupe.errors import DataQualityError, ModelError
 from loupe.sources.upserts import UpsertTable
 from loupe.streaming import listings, screenings, shoppers
 from loupe.streaming.replay import process_arrivals
@@ -59,6 +59,20 @@ def test_a_late_listing_counts_on_its_own_day(spark, tmp_path, deliver_with_a_st
     assert rows_of(listings.quality_table(spark, str(tmp_path)).read()) == expected
 
 
+def test_a_rerun_takes_in_new_files_and_refuses_changed_ones(spark, configured, tmp_path):
+    source, output = f"{tmp_path}/my data/diamonds.parquet", f"{tmp_path}/out"
+    rerun = partial(listings.stream_daily_quality, spark, f"{tmp_path}/my data", output)
+    with configured({"spark.sql.shuffle.partitions": "2"}):
+        table(spark, listings.LISTING_SCHEMA, listing(1, JANUARY)).write.parquet(source)
+        assert rows_of(rerun()) == [(JANUARY.date(), 1, 1, 0, 0)]
+        table(spark, listings.LISTING_SCHEMA, listing(2, JANUARY), listing(3, DECEMBER)).write.parquet(source, "append")
+        assert rows_of(rerun()) == [(JANUARY.date(), 2, 2, 0, 0), (DECEMBER.date(), 1, 1, 0, 0)]
+    assert list(tmp_path.glob("out/progress/daily_quality/state/0/*/*.changelog"))
+    table(spark, listings.LISTING_SCHEMA, listing(4, JANUARY)).write.parquet(source, "overwrite")
+    with pytest.raises(DataQualityError, match="changed or gone"):
+        rerun()
+
+
 def test_a_screening_counts_once_however_late_it_comes_again(spark, tmp_path, deliver_with_a_stop):
     flow = partial(screenings.count_verdicts, diagnoses=table(spark, "biopsy_id bigint, diagnosis int", (1, 1), (2, 0)))
     first = [(10, 1, "lab", JANUARY, 1), (11, 2, "lab", DECEMBER, 1), (12, 404, "lab", JANUARY, 1)]
