@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loupe.runtime import collect_bounded, parallelism, partition_count, shuffle_width
+from loupe.runtime import parallelism, partition_count, shuffle_width
 
 _MIN_ROWS_PER_TASK = 2000
 _WAVES_PER_PASS = 4
@@ -60,12 +60,6 @@ class Blocks:
 
         return self._blocks.mapInArrow(per_block, schema)
 
-    def collect(self, choose: Callable[[np.ndarray], np.ndarray], limit: int) -> np.ndarray:
-        """One pass: the few rows, at most ``limit``, that ``choose`` keeps of each block, in sorted order."""
-        names = [f"c{index}" for index in range(self._width)]
-        chosen = self.map(lambda block: [dict(zip(names, choose(block).T))], ", ".join(f"{n} double" for n in names))
-        return np.array(collect_bounded(chosen.orderBy(*names), limit, "chosen points")).reshape(-1, self._width)
-
     def release(self) -> None:
         """Free the cache."""
         self._blocks.unpersist()

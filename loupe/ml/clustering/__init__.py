@@ -6,6 +6,7 @@ from loupe.ml.clustering.silhouettes import partition_silhouettes, silhouette
 from loupe.ml.clustering.sweep import Sweep, choose_k, k_sweep
 from loupe.ml.clustering.validity import calinski_harabasz, cluster_validity, davies_bouldin
 from loupe.ml.clustering.ward import WardTree, ward_hierarchy
+from loupe.ml.clustering.ward_cuts import ward_cut
 
 __all__ = [
     "Clusters",
@@ -21,5 +22,6 @@ __all__ = [
     "kmeans",
     "partition_silhouettes",
     "silhouette",
+    "ward_cut",
     "ward_hierarchy",
 ]

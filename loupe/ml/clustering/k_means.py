@@ -1,12 +1,11 @@
 """k-means with restarts, for a whole range of k at once.
 
-Running 25 restarts for each of nine k's would be 225 fits of dozens of passes each. Instead, one pass
-reduces the points to small weighted clusters. The restarts run on those as parallel tasks. The best few
-per k are then converged on all points, sharing every pass, and the lowest true inertia wins.
+Running 25 restarts for each of nine k's would be 225 fits of dozens of passes each. Here all of them share every
+pass. As in k-means||, a restart is seeded by clustering a fixed-size weighted summary of the points. Each one is
+then converged on all points, and the lowest inertia wins.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,12 +21,9 @@ from loupe.ml.stages import Stage
 from loupe.runtime import collect_bounded, parallelism
 
 SUMMARY_SIZE = 1024
-_FINALISTS = 3
 _MAX_ITERATIONS = 400
 # Centres have converged when their squared movements sum to less than this, in standardised units.
 _TOLERANCE = 1e-4
-# A finalist is given up when it could not catch the leader even by repeating its last gain this often.
-_PATIENCE = 30
 # Centres that keep their direction step past the mean. Any factor below two still lowers the inertia.
 _OVERSHOOT = 1.9
 
@@ -55,15 +51,15 @@ def kmeans(points: Points, ks: Sequence[int], restarts: int = 10) -> dict[int, C
     summary = points.summarize(max(SUMMARY_SIZE, 16 * max(ks)))
     if len(summary.sizes) < max(ks):
         raise ModelError(f"{max(ks)} clusters need as many distinct points; there are {len(summary.sizes)}.")
-    running = [_Finalist(centres) for centres in _finalists(points, summary, ks, restarts)]
+    running = [_Restart(centres) for centres in _seed_restarts(points, summary, ks, restarts)]
     best: dict[int, Clusters] = {}
     for _ in range(_MAX_ITERATIONS):
-        assigned = points.assign([finalist.centres for finalist in running])
+        assigned = points.assign([restart.centres for restart in running])
         for clusters in assigned:
             k = len(clusters.centres)
             if clusters.sizes.all() and (k not in best or clusters.inertia < best[k].inertia * (1 - 1e-12)):
                 best[k] = clusters
-        running = [finalist for finalist, clusters in zip(running, assigned) if finalist.advance(clusters, best)]
+        running = [restart for restart, clusters in zip(running, assigned) if restart.advance(clusters)]
         if not running:
             break
     if set(best) != set(ks):
@@ -71,44 +67,39 @@ def kmeans(points: Points, ks: Sequence[int], restarts: int = 10) -> dict[int, C
     return {k: Clusters(*(totals[np.lexsort(best[k].centres.T[::-1])] for totals in best[k])) for k in ks}
 
 
-class _Finalist:
+class _Restart:
     """One set of centres on its way to convergence on all points."""
 
     def __init__(self, centres: np.ndarray):
         self.centres = centres
-        self._inertia, self._shift = np.inf, np.zeros_like(centres)
+        self._shift = np.zeros_like(centres)
 
-    def advance(self, clusters: Clusters, best: dict[int, Clusters]) -> bool:
-        """Move the centres towards the means of their clusters. False once there is no point in going on."""
-        shift, gain = clusters.means - clusters.centres, self._inertia - clusters.inertia
+    def advance(self, clusters: Clusters) -> bool:
+        """Move the centres towards the means of their clusters. False once they have converged."""
+        shift = clusters.means - clusters.centres
         drifting = (shift * self._shift).sum() > 0
         self.centres = clusters.centres + (_OVERSHOOT if drifting else 1) * shift
-        self._inertia, self._shift = clusters.inertia, shift
-        behind = clusters.inertia - best.get(len(shift), clusters).inertia
-        return (shift * shift).sum() > _TOLERANCE and behind <= _PATIENCE * gain
+        self._shift = shift
+        return (shift * shift).sum() > _TOLERANCE
 
 
-def _finalists(points: Points, summary: Clusters, ks: Sequence[int], restarts: int) -> list[np.ndarray]:
-    """Run all restarts on the summary, and keep the best distinct solutions for each k."""
+def _seed_restarts(points: Points, summary: Clusters, ks: Sequence[int], restarts: int) -> list[np.ndarray]:
+    """The starting centres of all restarts. Those that start from the very same centres are one run."""
     x, weights, seed = summary.means, summary.sizes, points.seed
     runs = [(k, restart) for k in ks for restart in range(restarts)]
 
-    def restart_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seed_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = [runs[index] for index in batch["id"].to_pylist()]
-            inertia, centres = zip(*(_restart(x, weights, k, np.random.default_rng([seed, k, n])) for k, n in own))
-            flattened = [solution.ravel() for solution in centres]
-            yield pa.record_batch({"k": [k for k, _ in own], "inertia": inertia, "centres": flattened})
+            starts = (_seed(x, weights, k, np.random.default_rng([seed, k, n])) for k, n in own)
+            yield pa.record_batch({"centres": [centres[np.lexsort(centres.T)].ravel() for centres in starts]})
 
     tasks = points.spark.range(len(runs), numPartitions=min(len(runs), parallelism(points.spark)))
-    solved = tasks.mapInArrow(restart_all, "k bigint, inertia double, centres array<double>")
-    distinct = defaultdict(dict)
-    for k, inertia, centres in collect_bounded(solved.orderBy("inertia", "centres"), len(runs), "restarts"):
-        distinct[k].setdefault(f"{inertia:.5e}", np.reshape(centres, (k, -1)))
-    return [centres for k in ks for centres in list(distinct[k].values())[:_FINALISTS]]
+    seeded = collect_bounded(tasks.mapInArrow(seed_all, "centres array<double>"), len(runs), "restarts")
+    return [np.reshape(centres, (-1, x.shape[1])) for centres in sorted({tuple(row.centres) for row in seeded})]
 
 
-def _restart(x: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
+def _seed(x: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ seeding (Arthur and Vassilvitskii 2007), then Lloyd's iterations, on weighted points."""
     chosen, squared = [], np.full(len(x), np.inf)
     for _ in range(k):
@@ -124,4 +115,4 @@ def _restart(x: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generato
         centres = np.divide(totals[:, 3:], totals[:, :1], out=centres.copy(), where=totals[:, :1] > 0)
         if np.array_equal(centres, previous):
             break
-    return float(totals[:, 2].sum()), centres
+    return centres

@@ -4,16 +4,16 @@ from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loupe.functions.randomness import DEFAULT_SEED, seeded_uniform
-from loupe.functions.sql import literal, quoted
 from loupe.ml.blocks import Blocks
 from loupe.ml.features import FEATURES, fit_scaler
 from loupe.operators.cleaning import complete_cases
 from loupe.runtime import collect_bounded, concurrently, materialize
 
-# The share of seed points that is drawn by distance from the mean, so that rare remote groups get some.
+# How much a point's distance from the mean raises its chance to be a seed, so that rare remote groups get some.
 _REMOTE_SHARE = 0.25
 _DISTANCES_AT_ONCE = 1 << 18
 
@@ -47,14 +47,9 @@ class Points:
     def __init__(self, df: DataFrame, key: str, cols: Sequence[str], seed: int = DEFAULT_SEED):
         self.spark, self.key, self.cols, self.seed = df.sparkSession, key, list(cols), seed
         complete = materialize(complete_cases(df, cols))
-        sizes = complete.selectExpr("count(*)", f"approx_count_distinct(xxhash64({', '.join(quoted(cols))}))")
-        self.scaler, (self.size, self._distinct) = concurrently(
-            self.spark, lambda: fit_scaler(complete, cols, assemble=True), sizes.first
-        )
+        self.scaler, self.size = concurrently(self.spark, lambda: fit_scaler(complete, cols, True), complete.count)
         self.rows = self.scaler.transform(complete)
-        # The last column of a block is a uniform draw per row.
-        drawn = self.rows.withColumn("_draw", seeded_uniform("points", key, seed=seed))
-        self.blocks = Blocks(drawn, [*(f"{FEATURES}[{index}]" for index in range(len(cols))), "_draw"], self.size)
+        self.blocks = Blocks(self.rows, [f"{FEATURES}[{index}]" for index in range(len(cols))], self.size)
 
     def __enter__(self) -> Self:
         return self
@@ -64,8 +59,6 @@ class Points:
 
     def count_distinct(self, up_to: int) -> int:
         """The number of distinct points, or ``up_to`` if there are more."""
-        if self._distinct > 2 * up_to:
-            return up_to
         return self.rows.select(FEATURES).distinct().limit(up_to).count()
 
     def assign(self, centre_sets: Sequence[np.ndarray]) -> list[Clusters]:
@@ -73,21 +66,19 @@ class Points:
         ends = np.cumsum([len(centres) for centres in centre_sets])
 
         def totals(block: np.ndarray) -> np.ndarray:
-            return np.concatenate([cluster_totals(block[:, :-1], centres) for centres in centre_sets])
+            return np.concatenate([cluster_totals(block, centres) for centres in centre_sets])
 
         parts = np.split(self.blocks.sum(totals, (ends[-1], len(self.cols) + 3)), ends[:-1])
         return [Clusters(c, part[:, 0], part[:, 3:], part[:, 1], part[:, 2]) for c, part in zip(centre_sets, parts)]
 
     def summarize(self, size: int, refinements: int = 0) -> Clusters:
-        """Reduce all points to about ``size`` small, non-empty clusters. Fewer distinct points stay apart.
+        """Reduce all points to at most ``size`` small, non-empty clusters. Fewer distinct points stay apart.
 
         Seeds are drawn by a hash of their values, so copies of a point do not crowd out other points.
         """
-        remoteness = f"aggregate({FEATURES}, 0D, (sum, x) -> sum + x * x) / {self.size * len(self.cols)}"
-        chance = f"{size} * ({literal((1 - _REMOTE_SHARE) / self._distinct)} + {_REMOTE_SHARE}D * {remoteness})"
-        drawn = self.rows.select(seeded_uniform("seeds", *self.cols, seed=self.seed).alias("draw"), FEATURES)
-        seeds = drawn.where(f"draw < {chance if self._distinct > size else 1}").distinct()
-        centres = np.array([row[FEATURES] for row in sorted(collect_bounded(seeds, 2 * size + 64, "seed points"))])
+        drawn = self.rows.select(seed_priority(*self.cols, seed=self.seed).alias("priority"), FEATURES)
+        seeds = drawn.distinct().orderBy("priority").limit(size)
+        centres = np.array([row[FEATURES] for row in collect_bounded(seeds, size, "seed points")])
         for _ in range(refinements + 1):
             (clusters,) = self.assign([centres])
             clusters = Clusters(*(totals[clusters.sizes > 0] for totals in clusters))
@@ -95,6 +86,12 @@ class Points:
         return clusters
 
 
+def seed_priority(*key: str, seed: int = DEFAULT_SEED) -> Column:
+    """The order in which rows with standardised ``features`` become seeds: a weighted random draw by their key."""
+    remoteness = F.expr(f"aggregate({FEATURES}, 0D, (sum, x) -> sum + x * x) / size({FEATURES})")
+    return seeded_uniform("seeds", *key, seed=seed) / (1 - _REMOTE_SHARE + _REMOTE_SHARE * remoteness)
+
+
 def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre. A tiny handicap settles exact ties for the lowest."""
     handicap = (centres * centres).sum(axis=1) / 2 + 1e-13 * np.arange(len(centres))

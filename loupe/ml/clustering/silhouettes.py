@@ -1,166 +1,150 @@
 """The silhouette by plain Euclidean distance (Rousseeuw 1987), at a cost that is linear in the rows.
 
-MLlib's evaluator uses squared distances, which gives another number, and the true definition compares all
-pairs of rows. Here the mean silhouette is estimated from *anchors*, a uniform sample of rows whose size
-sets the standard error at about 0.002. Each anchor's mean distance to each cluster is measured in one pass
-in which every row takes part. A table with no more rows than anchors gets the exact value.
-
-On a large table, anchors and rows are dealt into panels, and a row meets only its own panel's anchors.
-Every anchor still sees thousands of rows of each cluster, because rows of smaller clusters join more panels.
+MLlib's evaluator uses squared distances, which gives another number, and the true definition compares all pairs of
+rows. Here every cluster is summarised by at most :data:`CELLS` cells, each with the count, mean and variance of its
+rows, and every row is scored against those. A cluster of no more rows than cells is represented exactly. Summaries are
+made and used a bounded block of clusters at a time, so there may be any number of clusters.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
-
-from loupe.functions.randomness import DEFAULT_SEED, seeded_uniform
-from loupe.functions.text import map_labels
-from loupe.ml.blocks import Blocks
-from loupe.ml.clustering.points import Clusters, Points, nearest
-from loupe.ml.features import FEATURES, Scaler
-from loupe.ml.moments import group_moments, pool
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loupe.functions.randomness import DEFAULT_SEED
+from loupe.functions.sql import exprs, quote
+from loupe.ml.blocks import as_matrix, sum_arrays
+from loupe.ml.clustering.points import Clusters, Points, nearest, seed_priority
+from loupe.ml.features import FEATURES, Scaler, fit_scaler
 from loupe.operators.cleaning import complete_cases, select_features
-from loupe.operators.sampling import deal
-from loupe.runtime import local_table, materialize
+from loupe.runtime import collect_bounded, collect_in_blocks, materialize, partition_count, spread
 
-MAX_ANCHORS = 10_000
-# A cluster's own silhouette needs this many anchors for a standard error below 0.005.
-ANCHORS_PER_CLUSTER = 3000
-_MAX_PANELS = 64
-_CLUSTER_ROWS_PER_PANEL = 4096
-_DISTANCES_AT_ONCE = 1 << 17
-_SUMS_PER_PASS = 1 << 23
+CELLS = 128
+_CELLS_PER_BLOCK = 1 << 16
+_DISTANCES_AT_ONCE = 1 << 15
 
 
-def partition_silhouettes(points: Points, partitions: Sequence[Clusters], anchors: int = MAX_ANCHORS) -> list[float]:
-    """The mean silhouette of several nearest-centre partitions, all measured in the same pass."""
+def partition_silhouettes(points: Points, partitions: Sequence[Clusters]) -> list[float]:
+    """The mean silhouette of several nearest-centre partitions, all measured in the same passes."""
     centre_sets = [clusters.centres for clusters in partitions]
-    starts = np.cumsum([0, *map(len, centre_sets)])
-
-    def clusters_of(block: np.ndarray) -> np.ndarray:
-        return np.column_stack([nearest(block[:, :-1], centres) + start for centres, start in zip(centre_sets, starts)])
-
-    share = anchors / points.size
-    drawn = points.blocks.collect(lambda block: block[block[:, -1] < share], 2 * anchors + 64)
-    sizes = np.concatenate([clusters.sizes for clusters in partitions])
-    distances = _mean_distances(points.blocks, drawn, len(points.cols), clusters_of, sizes)
-    return [
-        float(_silhouettes(distances[:, start:end], own - start, sizes[start:end]).mean())
-        for start, end, own in zip(starts, starts[1:], clusters_of(drawn).T)
-    ]
-
-
-def silhouette(
-    df: DataFrame,
-    cols: Sequence[str],
-    cluster: str,
-    key: str,
-    anchors: int = MAX_ANCHORS,
-    anchors_per_cluster: int = ANCHORS_PER_CLUSTER,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
+
+    @F.arrow_udf("array<bigint>")
+    def labels(features: pa.Array) -> pa.Array:
+        x = as_matrix(features)
+        flat = np.column_stack([nearest(x, centres) for centres in centre_sets]).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * len(centre_sets), flat)
+
+    priority = seed_priority(points.key, seed=points.seed).alias("priority")
+    labelled = materialize(spread(points.rows).select(FEATURES, priority, labels(FEATURES).alias("labels")))
+    scored = _score_rows(labelled.selectExpr(FEATURES, "priority", "posexplode(labels) AS (partition, label)"))
+    means = dict(collect_bounded(scored.groupBy("partition").avg("silhouette"), len(partitions), "partitions"))
+    return [means[partition] for partition in range(len(partitions))]
+
+
+def silhouette(df: DataFrame, cols: Sequence[str], cluster: str, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(cluster, n, silhouette, overall_silhouette)`` for the groups of any column, on standardised rows.
 
-    Anchors are drawn per group, so that a rare group is measured as well as a common one. With a single
-    group, both silhouettes are NULL.
+    With a single group, both silhouettes are NULL.
     """
-    spark, rows = df.sparkSession, materialize(complete_cases(select_features(df, [key, cluster, *cols])))
-    groups = {name: moments for (name,), moments in group_moments(rows, cols, [cluster]).items()}
-    sizes = np.array([moments.n[0] for moments in groups.values()], int)
-    measures = StructType.fromDDL("n bigint, silhouette double, overall_silhouette double")
-    schema = StructType([df.schema[cluster], *measures])
-    if len(groups) < 2:
-        return local_table(spark, [(name, size, None, None) for name, size in zip(groups, sizes)], schema)
-
-    overall, total = pool(groups.values()), int(sizes.sum())
-    scaled = Scaler(list(cols), overall.mean, overall.scale, assemble=True).transform(rows)
-    numbers = {name: number for number, name in enumerate(groups)}
-    quotas = {
-        name: [min(size, max(anchors_per_cluster, math.ceil(anchors * size / total)))]
-        for name, size in zip(groups, sizes.tolist())
-    }
-    labelled = deal(scaled, key, cluster, lambda _: quotas, "anchors", seed).withColumns(
-        {"_number": map_labels(cluster, numbers), "_draw": seeded_uniform("panels", key, seed=seed)}
+    rows = materialize(spread(complete_cases(select_features(df, [key, cluster, *cols]))))
+    unfitted = Scaler(list(cols), np.zeros(len(cols)), np.ones(len(cols)), assemble=True)
+    scaled = (unfitted if rows.isEmpty() else fit_scaler(rows, cols, assemble=True)).transform(rows)
+    priority = seed_priority(key, seed=seed).alias("priority")
+    scored = _score_rows(scaled.select(FEATURES, priority, *exprs("0 AS partition", f"{quote(cluster)} AS label")))
+    groups = materialize(scored.groupBy("label").agg(*exprs("count(*) AS n", "avg(silhouette) AS silhouette")))
+    (overall,) = groups.selectExpr("sum(n * silhouette) / sum(n)").first()
+    return groups.select("*", F.lit(overall).cast("double")).toDF(cluster, "n", "silhouette", "overall_silhouette")
+
+
+class _Cells(NamedTuple):
+    """The summaries of some clusters of one partition. Cells are in order of cluster, each from its ``first``."""
+
+    clusters: np.ndarray
+    firsts: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    def distances(self, x: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's mean distance to the others of its ``own`` cluster, and the least to another; else infinity."""
+        members, is_own = np.add.reduceat(self.sizes, self.firsts), own[:, None] == self.clusters
+        # Slightly low norms make the rounding error of equal points negative, so that they clip to zero.
+        norms = (1 - 1e-14) * ((x * x).sum(axis=1)[:, None] + (self.means * self.means).sum(axis=1))
+        mean_square = np.maximum(norms - 2 * x @ self.means.T, 0) + self.variances
+        # The mean distance to a cell is the root of the mean square less the variance of the distance, as if the cell
+        # were a round Gaussian cloud.
+        scatter = self.variances / x.shape[1] * (1 - self.variances / (2 * mean_square + 1e-300))
+        sums = np.add.reduceat(np.sqrt(mean_square - scatter) * self.sizes, self.firsts, axis=1)
+        inside = np.where(is_own & (members > 1), sums / np.maximum(members - 1, 1), np.inf)
+        return inside.min(axis=1), np.where(is_own, np.inf, sums / members).min(axis=1)
+
+
+def _score_rows(rows: DataFrame) -> DataFrame:
+    """Add the ``silhouette`` of rows with ``features``, a seed ``priority`` and a ``label`` in a ``partition``."""
+    rows = rows.withColumn("cluster", F.xxhash64("partition", "label"))
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy("priority"))
+    seeds = rows.withColumn("place", place).where(f"place <= {CELLS}").select("partition", "cluster", "place", FEATURES)
+    measured = rows.withColumns(dict.fromkeys(["inside", "outside"], F.lit(np.inf)))
+    for number, block in enumerate(collect_in_blocks(seeds, "cluster", _CELLS_PER_BLOCK)):
+        measured = _measure(materialize(measured) if number else measured, _summarize(rows, block))
+    return measured.selectExpr(
+        "partition",
+        "label",
+        """CASE WHEN outside = double('inf') THEN NULL
+                WHEN inside = double('inf') OR greatest(inside, outside) = 0 THEN 0D
+                ELSE (outside - inside) / greatest(inside, outside) END AS silhouette""",
     )
-    blocks = Blocks(labelled, [*(f"{FEATURES}[{i}]" for i in range(len(cols))), "_part", "_number", "_draw"], total)
-
-    def clusters_of(block: np.ndarray) -> np.ndarray:
-        return block[:, -2:-1].astype(int)
-
-    def silhouettes_of(some: np.ndarray) -> np.ndarray:
-        distances = _mean_distances(blocks, some, len(cols), clusters_of, sizes)
-        return _silhouettes(distances, clusters_of(some)[:, 0], sizes)
-
-    try:
-        drawn = blocks.collect(lambda block: block[block[:, -3] == 0], sum(quota for (quota,) in quotas.values()))
-        passes = math.ceil(len(drawn) * len(sizes) / _SUMS_PER_PASS)
-        values = [silhouettes_of(some) for some in np.array_split(drawn, passes)]
-    finally:
-        blocks.release()
-    own = clusters_of(drawn)[:, 0]
-    means = np.bincount(own, np.concatenate(values)) / np.bincount(own)
-    return local_table(spark, [(*group, means @ sizes / total) for group in zip(groups, sizes, means)], schema)
-
-
-def _mean_distances(
-    blocks: Blocks,
-    anchors: np.ndarray,
-    width: int,
-    clusters_of: Callable[[np.ndarray], np.ndarray],
-    sizes: np.ndarray,
-) -> np.ndarray:
-    """Each anchor's mean distance to the other members of every cluster.
-
-    Anchors are rows of the blocks: ``width`` coordinates first, and a uniform draw last.
-    """
-    # A row with stride s joins every s-th panel, and counts s times there.
-    strides = 2 ** np.log2(np.clip(sizes // _CLUSTER_ROWS_PER_PANEL, 1, _MAX_PANELS)).astype(int)
-    panels = int(strides.max())
-
-    def placed(block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each row's own panel, its stride, and the weight with which it counts in each cluster."""
-        clusters = clusters_of(block)
-        stride = strides[clusters].min(axis=1)
-        weights = np.zeros((len(block), len(sizes)))
-        np.put_along_axis(weights, clusters, stride[:, None], axis=1)
-        return (block[:, -1] * 2.0**53).astype(np.int64) % panels, stride, weights
-
-    anchor_panel, _, own_weights = placed(anchors)
-    coordinates = anchors[:, :width].copy()
-
-    def totals(block: np.ndarray) -> np.ndarray:
-        row_panel, stride, weights = placed(block)
-        distances, counts = np.zeros((len(coordinates), len(sizes))), np.zeros((panels, len(sizes)))
-        for panel in range(panels):
-            met, members = (row_panel - panel) % stride == 0, anchor_panel == panel
-            distances[members] = _weighted_distances(coordinates[members], block[met, :width], weights[met])
-            counts[panel] = weights[met].sum(axis=0)
-        return np.concatenate([distances, counts])
-
-    distances, counts = np.split(blocks.sum(totals, (len(anchors) + panels, len(sizes))), [len(anchors)])
-    return distances / np.maximum(counts[anchor_panel] - own_weights, 1)
-
-
-def _weighted_distances(anchors: np.ndarray, x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """``distance(anchors, x) @ weights``, a cache-sized tile at a time."""
-    # Slightly low norms make the rounding error of equal points negative, so that they clip to zero.
-    shrink = 1 - 1e-14
-    left = np.column_stack([-2 * anchors, shrink * (anchors * anchors).sum(axis=1), np.ones(len(anchors))])
-    right = np.vstack([x.T, np.ones(len(x)), shrink * (x * x).sum(axis=1)])
-    side = math.isqrt(_DISTANCES_AT_ONCE)
-    sums = np.zeros((len(anchors), weights.shape[1]))
-    for top in range(0, len(anchors), side):
-        for start in range(0, len(x), side):
-            tile = left[top : top + side] @ right[:, start : start + side]
-            sums[top : top + side] += np.sqrt(np.maximum(tile, 0, out=tile), out=tile) @ weights[start : start + side]
-    return sums
-
-
-def _silhouettes(distances: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    is_own = own[:, None] == np.arange(len(sizes))
-    inside, outside = distances[is_own], np.where(is_own, np.inf, distances).min(axis=1)
-    larger = np.maximum(inside, outside)
-    return np.divide(outside - inside, larger, out=np.zeros(len(own)), where=(larger > 0) & (sizes[own] > 1))
+
+
+def _summarize(rows: DataFrame, seeds: pa.Table) -> dict[int, _Cells]:
+    """One pass that gives each row of the seeds' clusters to the nearest seed of its own cluster."""
+    seeds = seeds.sort_by([("cluster", "ascending"), ("place", "ascending")])
+    owners, centres = seeds["cluster"].to_numpy(), as_matrix(seeds[FEATURES])
+    shared = rows.sparkSession.sparkContext.broadcast((owners, centres))
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (_cell_totals(*shared.value, np.asarray(one["cluster"]), as_matrix(one[FEATURES])) for one in batches)
+
+    shape = (len(centres), centres.shape[1] + 2)
+    sums = sum_arrays(rows.select("cluster", FEATURES), totals, shape, partition_count(rows))
+    summaries = {}
+    for partition in seeds["partition"].unique().to_pylist():
+        used = (seeds["partition"].to_numpy() == partition) & (sums[:, 0] > 0)
+        sizes, shifts = sums[used, 0], sums[used, 2:] / sums[used, :1]
+        variances = np.maximum(sums[used, 1] / sizes - (shifts * shifts).sum(axis=1), 0)
+        clusters = np.unique(owners[used], return_index=True)
+        summaries[partition] = _Cells(*clusters, sizes, centres[used] + shifts, variances)
+    return summaries
+
+
+def _cell_totals(owners: np.ndarray, centres: np.ndarray, clusters: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Per seed: the count, and the sums of the squared and of the plain offsets, of the rows nearest to it."""
+    totals = np.zeros((len(centres), x.shape[1] + 2))
+    for cluster in np.intersect1d(clusters, owners):
+        first, beyond = np.searchsorted(owners, cluster), np.searchsorted(owners, cluster, "right")
+        members = x[clusters == cluster]
+        cells = first + nearest(members, centres[first:beyond])
+        offsets = members - centres[cells]
+        np.add.at(totals, cells, np.column_stack([np.ones(len(cells)), (offsets * offsets).sum(axis=1), offsets]))
+    return totals
+
+
+def _measure(rows: DataFrame, summaries: dict[int, _Cells]) -> DataFrame:
+    """Lower each row's ``inside`` and ``outside`` distances by what one block of summaries shows."""
+    shared = rows.sparkSession.sparkContext.broadcast(summaries)
+
+    @F.arrow_udf("inside double, outside double")
+    def distances(partitions: pa.Array, clusters: pa.Array, features: pa.Array) -> pa.Array:
+        x, own = as_matrix(features), np.asarray(clusters)
+        found = np.full((2, len(x)), np.inf)
+        for partition, cells in shared.value.items():
+            members, step = np.flatnonzero(np.asarray(partitions) == partition), 1 + _DISTANCES_AT_ONCE // len(cells.sizes)
+            for some in (members[start : start + step] for start in range(0, len(members), step)):
+                found[:, some] = cells.distances(x[some], own[some])
+        return pa.StructArray.from_arrays(list(found), ["inside", "outside"])
+
+    nearer = distances("partition", "cluster", FEATURES)
+    return rows.withColumns({name: F.least(name, nearer[name]) for name in ("inside", "outside")})

@@ -3,16 +3,19 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from loupe.functions.sql import literal, quote, quoted
+from loupe.functions.sql import exprs, quote
+from loupe.ml.blocks import as_matrix
 from loupe.ml.clustering.points import Clusters
-from loupe.ml.moments import group_moments, pool
+from loupe.ml.features import FEATURES, fit_scaler
 from loupe.operators.cleaning import complete_cases
-from loupe.runtime import collect_bounded, local_table
+from loupe.operators.joins import attach_columns
+from loupe.runtime import collect_in_blocks, local_table, materialize
 
+_CENTRES_PER_BLOCK = 1 << 16
 _VALIDITY = "n bigint, k int, inertia double, davies_bouldin double, calinski_harabasz double"
 # Centres closer than this, in standardised units, differ only by rounding.
 _SAME_CENTRE = 1e-12
@@ -23,49 +26,60 @@ def davies_bouldin(clusters: Clusters) -> float | None:
     if not 2 <= len(clusters.sizes) < clusters.sizes.sum():
         return None
     spread = clusters.distances / clusters.sizes
-    worst = []
-    for centre, own in zip(clusters.centres, spread):
-        apart = np.linalg.norm(clusters.centres - centre, axis=1)
-        worst.append(((own + spread) / np.where(apart > _SAME_CENTRE, apart, np.inf)).max())
-    return float(np.mean(worst))
+    return float(_worst_ratios(clusters.centres, spread, clusters.centres, spread).mean())
 
 
 def calinski_harabasz(clusters: Clusters) -> float | None:
     """The variance between clusters over the variance within them; 1 if there is none within."""
-    k, n = len(clusters.sizes), clusters.sizes.sum()
-    if not 2 <= k < n:
-        return None
+    n = clusters.sizes.sum()
     between = clusters.sizes @ ((clusters.means - clusters.sums.sum(axis=0) / n) ** 2).sum(axis=1)
-    return float(between / (k - 1) / (clusters.inertia / (n - k))) if clusters.inertia else 1.0
+    return _variance_ratio(n, len(clusters.sizes), between, clusters.inertia)
 
 
 def cluster_validity(df: DataFrame, cols: Sequence[str], cluster: str) -> DataFrame:
     """One row ``(n, k, inertia, davies_bouldin, calinski_harabasz)`` for the groups of any column.
 
-    Complete rows are standardised, and each group's centre is its mean. It takes two aggregations. Both
-    indices are NULL unless there are at least two groups, and fewer groups than rows.
+    Complete rows are standardised, and each group's centre is its mean. The groups stay in a table, so there may be
+    any number of them. Both indices are NULL unless there are at least two groups, and fewer groups than rows.
     """
     spark, rows = df.sparkSession, complete_cases(df, [*cols, cluster])
-    groups = group_moments(rows, cols, [cluster])
-    if not groups:
+    if rows.isEmpty():
         return local_table(spark, [(0, 0, 0.0, None, None)], _VALIDITY)
-    overall = pool(groups.values())
-    schema = StructType([rows.schema[cluster], *StructType.fromDDL("_centre array<double>")])
-    centres = local_table(spark, [(name, group.mean.tolist()) for (name,), group in groups.items()], schema)
-    squared = " + ".join(
-        f"pow(({name} - _centre[{index}]) / {literal(scale)}, 2)"
-        for index, (name, scale) in enumerate(zip(quoted(cols), overall.scale))
-    )
-    spreads = rows.join(F.broadcast(centres), [cluster]).groupBy(quote(cluster)).agg(F.expr(f"sum(sqrt({squared}))"))
-    distances = dict(collect_bounded(spreads, len(groups), "clusters"))
-    sizes = np.array([group.n[0] for group in groups.values()])
-    means = np.array([(group.mean - overall.mean) / overall.scale for group in groups.values()])
-    clusters = Clusters(
-        centres=means,
-        sizes=sizes,
-        sums=means * sizes[:, None],
-        distances=np.array([distances[name] for (name,) in groups]),
-        squared_distances=np.array([(group.squares / overall.scale**2).sum() for group in groups.values()]),
-    )
-    indices = (clusters.inertia, davies_bouldin(clusters), calinski_harabasz(clusters))
-    return local_table(spark, [(int(sizes.sum()), len(sizes), *indices)], _VALIDITY)
+    scaled = fit_scaler(rows, cols, assemble=True).transform(rows).selectExpr(f"{quote(cluster)} AS label", FEATURES)
+    axes = [f"{FEATURES}[{index}]" for index in range(len(cols))]
+    means = ", ".join(f"IF(min({axis}) = max({axis}), min({axis}), avg({axis}))" for axis in axes)
+    centres = materialize(scaled.groupBy("label").agg(F.expr(f"array({means}) AS centre")))
+    squared = " + ".join(f"pow({axis} - centre[{index}], 2)" for index, axis in enumerate(axes))
+    totals = exprs("count(*) AS n", f"sum({squared}) AS inertia", f"avg(sqrt({squared})) AS spread")
+    spreads = attach_columns(scaled, centres, ["label"], "inner").groupBy("label").agg(*totals)
+    groups = compared = materialize(spreads.join(centres, "label").withColumn("worst", F.lit(0.0)))
+    for block in collect_in_blocks(groups, "label", _CENTRES_PER_BLOCK):
+        compared = materialize(compared.withColumn("worst", F.greatest("worst", _worst_against(block))))
+    between = "sum(n * aggregate(centre, 0D, (sum, x) -> sum + x * x))"
+    n, k, inertia, worst, between = compared.selectExpr("sum(n)", "count(*)", "sum(inertia)", "avg(worst)", between).first()
+    indices = (worst if 2 <= k < n else None, _variance_ratio(n, k, between, inertia))
+    return local_table(spark, [(n, k, inertia, *indices)], _VALIDITY)
+
+
+def _variance_ratio(n: int, k: int, between: float, inertia: float) -> float | None:
+    if not 2 <= k < n:
+        return None
+    return float(between / (k - 1) / (inertia / (n - k))) if inertia else 1.0
+
+
+def _worst_against(block: pa.Table) -> Column:
+    others = as_matrix(block["centre"]), block["spread"].to_numpy()
+
+    @F.arrow_udf("double")
+    def worst(centres: pa.Array, spreads: pa.Array) -> pa.Array:
+        return pa.array(_worst_ratios(as_matrix(centres), np.asarray(spreads), *others))
+
+    return worst("centre", "spread")
+
+
+def _worst_ratios(centres: np.ndarray, spreads: np.ndarray, others: np.ndarray, other_spreads: np.ndarray) -> np.ndarray:
+    worst = np.zeros(len(centres))
+    for row, (centre, spread) in enumerate(zip(centres, spreads)):
+        apart = np.linalg.norm(others - centre, axis=1)
+        worst[row] = ((spread + other_spreads) / np.where(apart > _SAME_CENTRE, apart, np.inf)).max()
+    return worst

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loupe.functions.sql import exprs, is_in, literal, observed, quote
+from loupe.functions.sql import exprs, is_in, literal, observed, quote, quoted
 from loupe.operators.cleaning import complete_cases
 from loupe.operators.derive import round_columns
 from loupe.operators.quality import distinct_values
@@ -150,8 +150,8 @@ def cluster_profile(df: DataFrame, cluster: str, cols: Sequence[str]) -> DataFra
     """``(cluster, feature, n, percentage, mean)``, with percentages to one place and means to two."""
     means = {name: f"struct(count({quote(cluster)}) AS n, double(avg({observed(df, name)})) AS mean)" for name in cols}
     profile = aggregate_each(df, means, [cluster]).select(quote(cluster), "feature", "_value.*").where("n > 0")
-    percentage = "100D * n / sum(n) OVER (PARTITION BY feature) AS percentage"
-    shares = profile.selectExpr("* EXCEPT (mean)", percentage, "mean")
+    shares = _with_feature_totals(profile, "sum(n) AS _all")
+    shares = shares.selectExpr(quote(cluster), "feature", "n", "100D * n / _all AS percentage", "mean")
     return round_columns(shares, {"percentage": 1, "mean": 2})
 
 
@@ -160,9 +160,11 @@ def zscore_profile(profile: DataFrame) -> DataFrame:
 
     It uses the sample standard deviation, and is NULL where all clusters have the same mean.
     """
-    over_clusters = "OVER (PARTITION BY feature)"
-    return profile.selectExpr(
-        "*",
-        f"""IF(min(mean) {over_clusters} < max(mean) {over_clusters},
-               try_divide(mean - avg(mean) {over_clusters}, stddev_samp(mean) {over_clusters}), NULL) AS z_score""",
-    )
+    deviation = "IF(min(mean) < max(mean), stddev_samp(mean), NULL) AS _deviation"
+    compared = _with_feature_totals(profile, "avg(mean) AS _centre", deviation)
+    return compared.selectExpr(*quoted(profile.columns), "try_divide(mean - _centre, _deviation) AS z_score")
+
+
+def _with_feature_totals(profile: DataFrame, *aggregates: str) -> DataFrame:
+    """Add aggregates over all rows of a feature. Unlike a window, this does not bring those rows to one task."""
+    return profile.join(F.broadcast(profile.groupBy("feature").agg(*exprs(*aggregates))), "feature")

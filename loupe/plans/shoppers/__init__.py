@@ -1,7 +1,12 @@
 """Mall customers: ingest, segmentation and the quality of loyalty tiers."""
 
 from loupe.plans.shoppers.records import shopper_csv_ingest
-from loupe.plans.shoppers.segments import shopper_k_sweep, shopper_segmentation, shopper_ward_hierarchy
+from loupe.plans.shoppers.segments import (
+    shopper_k_sweep,
+    shopper_segmentation,
+    shopper_ward_cut,
+    shopper_ward_hierarchy,
+)
 from loupe.plans.shoppers.tiers import shopper_tier_profile, shopper_tier_silhouette, shopper_tier_validity
 
 __all__ = [
@@ -11,5 +16,6 @@ __all__ = [
     "shopper_tier_profile",
     "shopper_tier_silhouette",
     "shopper_tier_validity",
+    "shopper_ward_cut",
     "shopper_ward_hierarchy",
 ]

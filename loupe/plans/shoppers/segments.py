@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loupe.ml import fit_principal_axes
-from loupe.ml.clustering import NearestCentre, Points, calinski_harabasz, davies_bouldin, k_sweep, ward_hierarchy
+from loupe.ml.clustering import (
+    NearestCentre,
+    Points,
+    calinski_harabasz,
+    davies_bouldin,
+    k_sweep,
+    ward_cut,
+    ward_hierarchy,
+)
 from loupe.operators.cleaning import nullify_non_finite
 from loupe.operators.quality import missing_profile
 from loupe.operators.rules import present
@@ -76,6 +84,11 @@ def shopper_ward_hierarchy(spark: SparkSession, data_dir: str, output_dir: str |
     return levels.select(KEY, "k", "cluster")
 
 
+def shopper_ward_cut(spark: SparkSession, data_dir: str, height: float = 7.0) -> DataFrame:
+    """Cut the Ward hierarchy of all customers at a height, so that the data decide the number of segments."""
+    return ward_cut(load_shoppers(spark, data_dir), KEY, TRAITS, height)
+
+
 def shopper_points(shoppers: DataFrame) -> Points:
     """The customers whose three traits are all known, standardised."""
     return Points(shoppers.select(KEY, *TRAITS), KEY, TRAITS)

@@ -105,6 +105,19 @@ def ward_step(x: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     return height, np.where(labels == b, a, labels)
 
 
+def ward_cut(x: np.ndarray, height: float) -> np.ndarray:
+    """The labels of the exact cut, by merging all pairs that are each other's nearest until none is within reach."""
+    labels = np.unique(x, axis=0, return_inverse=True)[1]
+    while True:
+        sizes, means = np.bincount(labels), cluster_means(x, labels)
+        heights = np.sqrt(2 / (1 / sizes + 1 / sizes[:, None])) * distances(means, means) + np.diag(sizes * np.inf)
+        nearest, own = heights.argmin(axis=1), np.arange(len(sizes))
+        merging = (nearest[nearest] == own) & (heights.min(axis=1) <= height)
+        if not merging.any():
+            return labels
+        labels = np.unique(np.where(merging, np.minimum(own, nearest), own), return_inverse=True)[1][labels]
+
+
 def same_partition(a, b) -> bool:
     return len(set(a)) == len(set(b)) == len(set(zip(a, b)))
 

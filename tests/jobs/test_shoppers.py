@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,9 @@ from loupe.plans.shoppers.records import TRAITS
 from tests import brute_force
 from tests.helpers import SQL_FILES, read_report, read_summary, run_jobs, sql_frame
 
+# Silhouettes are measured against summaries of the clusters, at every table size.
+estimate_of = partial(pytest.approx, abs=0.003)
+
 
 @pytest.fixture(scope="module", params=["data_dir", "odd_dir"])
 def folder(request):
@@ -36,7 +41,7 @@ def test_five_segments_are_tight_stable_and_reported(run, complete, x):
     assert brute_force.inertia(x, labels) <= 1.02 * brute_force.least_inertia(x, 5, 30)
     assert (brute_force.distances(x, brute_force.cluster_means(x, labels)).argmin(axis=1) == labels).mean() >= 0.99
     np.testing.assert_allclose(found[["pc1", "pc2"]], x @ brute_force.principal_axes(x)[0].T, atol=1e-8)
-    assert read_summary(output / "validity")["silhouette"] == pytest.approx(brute_force.silhouettes(x, labels).mean())
+    assert read_summary(output / "validity")["silhouette"] == estimate_of(brute_force.silhouettes(x, labels).mean())
     profiles = read_report(output / "cluster_profiles")
     assert profiles.groupby("cluster")["n"].max().tolist() == np.bincount(labels).tolist()
     assert len(read_report(output / "k_sweep")) == 9 and read_report(output / "ward_merges")["size"].max() == len(x)
@@ -51,7 +56,7 @@ def test_the_elbow_table_describes_its_own_centres(run, x):
         spread = np.bincount(labels, own) / np.bincount(labels)
         ratios = (spread + spread[:, None]) / (brute_force.distances(centres, centres) + np.diag([np.inf] * line.k))
         assert (line.inertia, line.davies_bouldin) == pytest.approx(((own**2).sum(), ratios.max(axis=1).mean()))
-        assert line.silhouette == pytest.approx(brute_force.silhouettes(x, labels).mean())
+        assert line.silhouette == estimate_of(brute_force.silhouettes(x, labels).mean())
         assert line.inertia <= 1.05 * brute_force.least_inertia(x, line.k, 25)
 
 
@@ -65,14 +70,22 @@ def test_each_ward_level_merges_the_cheapest_pair_of_the_next(run, complete, x):
         assert brute_force.inertia(x, levels[k].to_numpy()) <= 1.25 * brute_force.least_inertia(x, k, 25)
 
 
-def test_tier_silhouettes_equal_those_of_all_pairs(run, complete):
+def test_the_ward_cut_is_close_to_the_exact_one(run, complete, x):
+    found = run("shopper_ward_cut").frame.set_index("shopper_id").loc[complete.index]
+    labels, exact = found["cluster"].to_numpy(), brute_force.ward_cut(x, 7.0)
+    assert set(found["k"]) == {labels.max() + 1} and labels.max() == pytest.approx(exact.max(), rel=0.25)
+    assert brute_force.ward_step(x, labels)[0] > 7.0
+    assert brute_force.inertia(x, labels) <= 1.15 * brute_force.inertia(x, exact)
+
+
+def test_tier_silhouettes_are_close_to_those_of_all_pairs(run, complete):
     tiered = complete.dropna(subset="card_tier")
     exact = pd.Series(
         brute_force.silhouettes(brute_force.standardize(tiered[list(TRAITS)]), tiered["card_tier"]), tiered.index
     )
     found = run("shopper_tier_silhouette").frame.set_index("card_tier")
-    assert found["silhouette"].to_dict() == pytest.approx(exact.groupby(tiered["card_tier"]).mean().to_dict())
-    np.testing.assert_allclose(found["overall_silhouette"], exact.mean())
+    assert found["silhouette"].to_dict() == estimate_of(exact.groupby(tiered["card_tier"]).mean().to_dict())
+    assert found["overall_silhouette"].to_numpy() == estimate_of(exact.mean())
 
 
 def test_arriving_customers_get_segments_numbered_by_age(run, folder, complete, x):

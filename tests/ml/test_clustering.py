@@ -4,7 +4,7 @@ import pytest
 
 from loupe.errors import ModelError
 from loupe.ml import clustering
-from loupe.ml.clustering import NearestCentre, Points, silhouettes
+from loupe.ml.clustering import NearestCentre, Points, silhouettes, validity
 from tests import brute_force
 from tests.helpers import NAN, assert_same_rows, from_pandas, rows_of, table, to_pandas
 
@@ -57,12 +57,11 @@ def test_the_silhouette_of_a_small_table_is_exact(spark):
     assert rows_of(clustering.silhouette(rows.where("group = 1"), COLS, "group", "id")) == [(1, 30, None, None)]
 
 
-def test_anchors_and_panels_estimate_the_silhouette_closely(spark, monkeypatch):
-    monkeypatch.setattr(silhouettes, "_CLUSTER_ROWS_PER_PANEL", 1000)
+def test_summaries_estimate_the_silhouette_closely(spark):
     frame = blobs([8000, 4000, 12])
     x, rows = brute_force.standardize(frame[COLS]), from_pandas(spark, frame)
     exact = pd.Series(brute_force.silhouettes(x, frame["group"]))
-    found = to_pandas(clustering.silhouette(rows, COLS, "group", "id", anchors=5000), "group")
+    found = to_pandas(clustering.silhouette(rows, COLS, "group", "id"), "group")
     assert found["silhouette"].tolist() == pytest.approx(exact.groupby(frame["group"]).mean().tolist(), abs=0.02)
     assert found["overall_silhouette"][0] == pytest.approx(exact.mean(), abs=0.01)
     with Points(rows, "id", COLS) as points:
@@ -71,6 +70,33 @@ def test_anchors_and_panels_estimate_the_silhouette_closely(spark, monkeypatch):
     assert sweep.silhouettes[3] == pytest.approx(brute_force.silhouettes(x, labels).mean(), abs=0.01)
 
 
+def test_five_thousand_groups_are_measured_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(silhouettes, "_CELLS_PER_BLOCK", 3000)
+    monkeypatch.setattr(validity, "_CENTRES_PER_BLOCK", 3000)
+    frame = blobs([3] * 400 + [1] * 4600)
+    x, labels, rows = brute_force.standardize(frame[COLS]), frame["group"].to_numpy(), from_pandas(spark, frame)
+    exact = pd.Series(brute_force.silhouettes(x, labels)).groupby(labels).mean()
+    found = to_pandas(clustering.silhouette(rows, COLS, "group", "id"), "group")
+    np.testing.assert_allclose(found["silhouette"], exact, atol=1e-6)
+    means = brute_force.cluster_means(x, labels)
+    spread = np.bincount(labels, np.linalg.norm(x - means[labels], axis=1)) / np.bincount(labels)
+    ratios = (spread + spread[:, None]) / (brute_force.distances(means, means) + np.diag([np.inf] * 5000))
+    expected = (5800, 5000, brute_force.inertia(x, labels), ratios.max(axis=1).mean())
+    assert clustering.cluster_validity(rows, COLS, "group").first()[:4] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("tile_size", [40, 200, 1000])
+def test_a_ward_cut_leaves_no_pair_within_its_height_whatever_the_tiles(spark, tile_size):
+    frame = blobs([500, 300, 100]).round(2)
+    x, height = brute_force.standardize(frame[COLS]), 0.4
+    found = to_pandas(clustering.ward_cut(from_pandas(spark, frame), "id", COLS, height, tile_size), "id")
+    labels, exact = found["cluster"].to_numpy(), brute_force.ward_cut(x, height)
+    assert set(labels) == set(range(found["k"][0])) and found["k"][0] == pytest.approx(exact.max() + 1, rel=0.1)
+    assert brute_force.ward_step(x, labels)[0] > height
+    assert brute_force.inertia(x, labels) <= 1.15 * brute_force.inertia(x, exact)
+    assert tile_size < len(x) or brute_force.same_partition(labels, exact)
+
+
 def test_validity_indices_at_their_edges(spark):
     def validity(*cells):
         return tuple(clustering.cluster_validity(table(spark, "g string, x double", *cells), ["x"], "g").first())
