@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loupe.runtime import output_folder
 from loupe.sources.file_store import FileStore
-from loupe.sources.fingerprints import EMPTY_SHA256, fingerprint_lines
+from loupe.sources.fingerprints import EMPTY_FILE, fingerprint_lines
 from loupe.sources.sinks import write_csv
 from loupe.sources.tables import load_table
 
@@ -15,7 +15,7 @@ def source_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         load_table(spark, data_dir, "downloads")
         .join(fingerprints, "download_id", "left")
-        .fillna({"sha256": EMPTY_SHA256, "byte_count": 0, "line_count": 0})
+        .fillna(EMPTY_FILE)
         .selectExpr(*fingerprints.columns, "line_count <=> expected_lines AS count_ok")
     )
 

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from loupe.functions.sql import exprs, literal
 from loupe.operators.joins import attach_columns, fits_broadcast
-from loupe.runtime import materialize
+from loupe.operators.quality import domain_violations, enforce
+from loupe.operators.rules import Rule
+from loupe.runtime import local_table, materialize
+from loupe.sources.sinks import write_table
 
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
+EMPTY_FILE = {"sha256": EMPTY_SHA256, "byte_count": 0, "line_count": 0}
 SHORT_FILE_LINES = 10_000
+SHORT_FILE_BYTES = 8 << 20
 
 _LINE_ORDER = ("download_id", "line_no", "line_id")
 _PIECE = "download_id bigint, line_no bigint, line_id bigint, line_count bigint, content binary"
@@ -26,12 +31,36 @@ _FINGERPRINTS_PER_BATCH = 1000
 
 
 def file_fingerprint(spark: SparkSession, path: str, expected_lines: int | None = None) -> DataFrame:
-    """``(path, sha256, byte_count, line_count, count_ok)`` for each non-empty file of up to 2 GB."""
-    source = "_metadata.file_path AS path"
+    """``(path, sha256, byte_count, line_count, count_ok)`` for each file of up to 2 GB, empty ones included.
+
+    Lines end at LF, CR or CRLF. Spark's scans skip empty files, so the result starts from its listing instead.
+    """
     files = spark.read.format("binaryFile").load(path)
+    listing = local_table(spark, [(uri,) for uri in files.inputFiles()], "uri string")
+
+    def as_path(uri: str) -> str:
+        return f"regexp_replace({uri}, '^([^:/]+):///', '$1:/') AS path"
+
+    source = as_path("_metadata.file_path")
     digests = files.selectExpr(source, "sha2(content, 256) AS sha256", "length AS byte_count")
     counts = spark.read.text(path).selectExpr(source).groupBy("path").agg(F.expr("count(*) AS line_count"))
-    return digests.join(counts, "path").selectExpr("*", f"line_count <=> {literal(expected_lines)} AS count_ok")
+    found = listing.selectExpr(as_path("uri")).join(digests, "path", "left").join(counts, "path", "left")
+    return found.fillna(EMPTY_FILE).selectExpr("*", f"line_count <=> {literal(expected_lines)} AS count_ok")
+
+
+def audit_folder(folder: str, expected: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
+    """Fingerprint every file of a folder, check its line count, and write the result as ``audit``.
+
+    ``expected`` has one row ``(file_name, expected_lines)`` per file, and a file without a number there fails. If
+    ``strict``, a failed file stops the job once the audit is written.
+    """
+    name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name"
+    files = file_fingerprint(expected.sparkSession, folder).selectExpr(name, *EMPTY_FILE)
+    checked = files.join(expected.select("file_name", "expected_lines"), "file_name", "left")
+    audit = write_table(checked.selectExpr("*", "line_count <=> expected_lines AS count_ok"), f"{output_dir}/audit")
+    if strict:
+        enforce(domain_violations(audit, [Rule("line_count", "NOT count_ok")]))
+    return audit
 
 
 def fingerprint_lines(lines: DataFrame, short_file_lines: int = SHORT_FILE_LINES) -> DataFrame:
@@ -43,8 +72,8 @@ def fingerprint_lines(lines: DataFrame, short_file_lines: int = SHORT_FILE_LINES
     that cannot be split, so a file's pieces then stream through one digest, never in memory together.
     """
     lines = lines.selectExpr(*_LINE_ORDER, "concat(line_text, '\\n') AS line")
-    sizes = lines.groupBy("download_id").count()
-    long_files = materialize(sizes.where(f"count > {short_file_lines}").select("download_id"))
+    is_long = f"count(*) > {short_file_lines} OR sum(octet_length(line)) > {SHORT_FILE_BYTES} AS is_long"
+    long_files = materialize(lines.groupBy("download_id").agg(F.expr(is_long)).where("is_long").select("download_id"))
     if long_files.isEmpty():
         return _hash_whole(lines)
     small = fits_broadcast(long_files)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from loupe.errors import DataQualityError
 from loupe.sources import filesystem
 from loupe.sources.file_store import FileStore
-from loupe.sources.fingerprints import file_fingerprint, fingerprint_lines
+from loupe.sources.fingerprints import audit_folder, file_fingerprint, fingerprint_lines
 from loupe.sources.image_records import read_labeled_images
 from loupe.sources.upserts import UpsertTable
 from tests.helpers import rows_of, table
@@ -36,6 +36,19 @@ def test_files_are_fingerprinted_and_counted(spark, tmp_path):
     assert set(found) == {(*digests[0], 3, True), (*digests[1], 1, False)}
 
 
+def test_an_audit_keeps_empty_files_and_fails_them(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, content in {"empty 100%": b"", "a+é": b"x\ry\r\nz\n", "unexpected": b"\n"}.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    expected = table(spark, "file_name string, expected_lines long", ("empty 100%", 2), ("a+é", 3), ("absent", 1))
+    audit = audit_folder(f"{tmp_path}/in", expected, str(tmp_path))
+    found = rows_of(audit.select("file_name", "byte_count", "line_count", "count_ok"))
+    assert found == [("a+é", 7, 3, True), ("empty 100%", 0, 0, False), ("unexpected", 1, 1, False)]
+    assert audit.where("byte_count = 0").first().sha256 == hashlib.sha256().hexdigest()
+    with pytest.raises(DataQualityError, match="line_count"):
+        audit_folder(f"{tmp_path}/in", expected, str(tmp_path), strict=True)
+
+
 @pytest.mark.parametrize("short_file_lines", [0, 3, 1000])
 def test_a_digest_does_not_depend_on_how_a_file_is_cut(spark, as_if_large, short_file_lines):
     files = {1: [f"line {n} é" * (n % 3) for n in range(50)], 2: ["", " a ", ""], 3: ["x"] * 4}
