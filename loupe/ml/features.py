@@ -119,7 +119,8 @@ def fit_preprocessor(
     )
     copier = ColumnCopier({NUMERIC + name: name for name in imputer.medians})
     imputer = MedianImputer({NUMERIC + name: median for name, median in imputer.medians.items()})
-    scaler = fit_scaler(imputer.transform(copier.transform(train)), list(imputer.medians))
+    filled = imputer.transform(copier.transform(train))
+    scaler = _recentred(fit_scaler(filled, list(imputer.medians)), filled)
     indicators = ColumnCopier({INDICATOR + name: name for name in passthrough})
     return PipelineModel([copier, imputer, scaler, encoder, indicators])
 
@@ -162,5 +163,13 @@ def select_k_best(df: DataFrame, cols: Sequence[str], label: str, k: int) -> Dat
     return local_table(df.sparkSession, rows, "feature string, f_score double, f_rank int, selected boolean")
 
 
+def _recentred(scaler: Scaler, train: DataFrame) -> Scaler:
+    """Correct the means by a second pass. The rounding error of a long sum of centred values is far smaller."""
+    if not scaler.columns:
+        return scaler
+    errors = scaler.transform(train).selectExpr(*(f"avg({quote(name)})" for name in scaler.columns)).first()
+    return Scaler(scaler.columns, scaler.means + np.array(errors) * scaler.scales, scaler.scales)
+
+
 def _with_formulas(df: DataFrame, formulas: dict[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(formula) for name, formula in formulas.items()})

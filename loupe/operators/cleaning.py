@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loupe.functions.numeric import parse_decimal
 from loupe.functions.sql import all_of, exprs, is_floating, is_in, is_present, literal, observed, quote, quoted
+from loupe.operators.joins import attach_columns
 from loupe.operators.reshape import aggregate_each
 from loupe.operators.rules import Bounds, Rule, combined, first_broken, within
 from loupe.runtime import materialize
@@ -106,10 +107,13 @@ def drop_duplicates(df: DataFrame, key: str) -> DataFrame:
 def mark_duplicates(df: DataFrame, key: str, cols: Sequence[str], name: str = "is_duplicate") -> DataFrame:
     """Add whether a row with a lower unique ``key`` has the same ``cols``.
 
-    First occurrences are joined back by their key, not by their values, so no join key is ever hot.
+    The keys that are not the first of their values are joined back, so no join key is ever hot. ``df`` is read three
+    times, twice by few columns, and is not shuffled if the repeats are few.
     """
-    firsts = drop_duplicates(df.select(*quoted([key, *cols])), key).selectExpr(quote(key), "true AS _first")
-    return df.join(firsts, [key], "left").selectExpr(*quoted(df.columns), f"_first IS NULL AS {quote(name)}")
+    firsts = drop_duplicates(df.select(*quoted([key, *cols])), key).select(quote(key))
+    repeats = df.select(quote(key)).join(firsts, [key], "left_anti").withColumn("_repeat", F.lit(True))
+    marked = attach_columns(df, materialize(repeats), [key])
+    return marked.selectExpr(*quoted(df.columns), f"_repeat IS NOT NULL AS {quote(name)}")
 
 
 def clean(df: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:

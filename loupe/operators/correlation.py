@@ -3,9 +3,10 @@
 A correlation is NULL if it has fewer than two rows or a constant column, where Spark's ``corr`` fails.
 """
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +14,16 @@ from loupe.functions.sql import exprs, literal, observed, quote, quoted
 from loupe.functions.text import map_labels
 from loupe.operators.cleaning import complete_cases
 from loupe.operators.quantiles import average_rank
-from loupe.runtime import collect_bounded
+from loupe.runtime import collect_bounded, materialize
 
 Pair = tuple[str, str]
 
 # Correlations that agree to this many places count as tied when they are ranked.
 _RANKING_DIGITS = 12
+# Squared deviations below this share of the squares that they were computed from are rounding noise.
+_NOISE = 1e-11
+_MOMENTS = ("n", "x", "y", "xx", "yy", "xy", "x_noise", "y_noise")
+_PER_PAIR = "OVER (PARTITION BY a, b)"
 _PEARSON = """CASE WHEN min(x) = max(x) OR min(y) = max(y) THEN NULL
                    WHEN count(x) > 0 AND a = b THEN 1D
                    WHEN count(x) > 0 THEN
@@ -51,10 +56,50 @@ def pair_correlations(df: DataFrame, pairs: Sequence[Pair], by: Sequence[str] =
 
 
 def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(column_a, column_b, n, r)`` for every ordered pair of columns, over pairwise complete rows."""
-    half = pair_correlations(df, list(combinations_with_replacement(cols, 2)))
-    both_orders = "array(struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b))"
-    return half.selectExpr(f"inline(array_distinct({both_orders}))", "n", "r")
+    """``(column_a, column_b, n, r)`` for every ordered pair of columns, over pairwise complete rows.
+
+    Each task reduces its rows by matrix products to one set of moments per pair, and only those are shuffled.
+    """
+    numbers = df.selectExpr(*(f"double({name}) AS c{index}" for index, name in enumerate(quoted(cols))))
+    # One row without values gives every pair its result even if the table is empty.
+    numbers = numbers.union(df.sparkSession.sql(f"SELECT {', '.join(['double(NULL)'] * len(cols))}"))
+    parts = numbers.mapInArrow(_pair_moments, "a bigint, b bigint, " + ", ".join(f"{name} double" for name in _MOMENTS))
+    centred = (f"{v} - try_divide(sum(n * {v}) {_PER_PAIR}, sum(n) {_PER_PAIR}) AS {v}" for v in "xy")
+    merged = exprs(
+        "bigint(sum(n)) AS n",
+        *(f"sum({u}{v} + n * ({u} * {v})) AS {u}{v}" for u, v in ("xx", "yy", "xy")),
+        *(f"sum({v}_noise) AS {v}_noise" for v in "xy"),
+    )
+    names = f"array({', '.join(map(literal, cols))})"
+    r = "IF(a = b, 1D, greatest(-1D, least(1D, xy / (sqrt(xx) * sqrt(yy)))))"
+    pairs = parts.selectExpr("* EXCEPT (x, y)", *centred).groupBy("a", "b").agg(*merged)
+    return pairs.selectExpr(
+        f"{names}[a] AS column_a", f"{names}[b] AS column_b", "n", f"IF(xx > x_noise AND yy > y_noise, {r}, NULL) AS r"
+    )
+
+
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's count, means and summed squared and crossed deviations for every pair of columns.
+
+    For precision, a column is measured from the median of the first values that the task sees of it.
+    """
+    origins, totals = {}, None
+    for batch in batches:
+        x = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        known = np.isfinite(x)
+        for column in set(np.flatnonzero(known.any(axis=0))) - set(origins):
+            origins[column] = np.median(x[known[:, column], column])
+        origin = np.array([origins.get(column, 0.0) for column in range(x.shape[1])])
+        x, known = np.where(known, x - origin, 0), known.astype(float)
+        products = np.stack([known.T @ known, x.T @ known, (x * x).T @ known, x.T @ x])
+        totals = products if totals is None else totals + products
+    if totals is not None:
+        n, sums, squares, crossed = totals
+        shifts = sums / np.maximum(n, 1)
+        means, deviations = origin[:, None] + shifts, squares - sums * shifts
+        noise = _NOISE * squares + n * (1e-14 * means) ** 2
+        moments = (n, means, means.T, deviations, deviations.T, crossed - n * (shifts * shifts.T), noise, noise.T)
+        yield pa.record_batch([matrix.ravel() for matrix in (*np.indices(n.shape), *moments)], ["a", "b", *_MOMENTS])
 
 
 def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -94,9 +139,11 @@ def top_correlated(df: DataFrame, anchor: str, cols: Sequence[str], k: int = 12)
     Columns rank by absolute correlation. Undefined correlations come last, and ties go by name.
     """
     strength = F.round(F.abs("r"), _RANKING_DIGITS).desc_nulls_last()
-    strongest = pair_correlations(df, [(anchor, name) for name in cols]).orderBy(strength, "column_b").limit(k)
+    matrix = materialize(pearson_matrix(df, list(dict.fromkeys([anchor, *cols]))))
+    with_anchor = matrix.where((F.col("column_a") == anchor) & F.col("column_b").isin(*cols))
+    strongest = with_anchor.orderBy(strength, "column_b").limit(k)
     ranks = {row.column_b: rank for rank, row in enumerate(collect_bounded(strongest, k, "columns"), start=1)}
-    return pearson_matrix(df, list(ranks)).select(
+    return matrix.where(F.col("column_a").isin(*ranks) & F.col("column_b").isin(*ranks)).select(
         "column_a",
         "column_b",
         map_labels("column_a", ranks).alias("rank_a"),

@@ -53,6 +53,17 @@ def missing_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def table_shape(df: DataFrame) -> DataFrame:
+    """One row ``(row_count, column_count, missing_cells, incomplete_rows)``."""
+    gaps = " + ".join(f"int(NOT {is_present(df, name)})" for name in df.columns)
+    return df.selectExpr(f"{gaps} AS gaps").selectExpr(
+        "count(*) AS row_count",
+        f"{len(df.columns)} AS column_count",
+        "coalesce(sum(gaps), 0) AS missing_cells",
+        "count_if(gaps > 0) AS incomplete_rows",
+    )
+
+
 def missing_by_group(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     """``(by..., feature, n, missing, missing_rate)``. Rows with a missing group key are left out."""
     counts = {name: f"struct(count(*) AS n, count_if(NOT {is_present(df, name)}) AS missing)" for name in cols}
@@ -140,10 +151,9 @@ def check_prepared(
 ) -> DataFrame:
     """Check a prepared table: no row lost or repeated, finite features, and zero scaled training means.
 
-    ``is_train`` is an SQL condition for the rows that the scaling was fitted on. The ``tolerance`` of a mean
-    holds for up to 10,000 rows. Beyond that it grows as the rounding error of a task's sum can.
+    ``is_train`` is an SQL condition for the rows that the scaling was fitted on.
     """
-    allowed = f"{literal(tolerance)} * greatest(1, least(count(*), 1e8D) / 1e4D)"
+    allowed = literal(tolerance)
     off_centre = (f"int(coalesce(abs(avg(IF({is_train}, {name}, NULL))), 0) > {allowed})" for name in quoted(scaled))
     counts = {
         "features_finite": f"count_if(NOT {all_of(is_present(prepared, name) for name in features)})",

@@ -19,7 +19,7 @@ from loupe.operators.statistics import crosstab, describe_numeric
 from loupe.plans.penguins.records import KEY, MASS, MEASUREMENTS, expectations, load_penguins
 from loupe.plans.penguins.statistics import BY_SPECIES, mass_summaries, species_correlations
 from loupe.runtime import concurrently, materialize, output_folder
-from loupe.sources.sinks import write_reports
+from loupe.sources.sinks import write_reports, write_table
 from loupe.sources.tables import load_code_lists
 
 HISTOGRAM_BINS = 18
@@ -44,10 +44,11 @@ def penguin_explore(
 
     checked = nullify_non_finite(penguins).withColumn("broken_rule", first_broken(expected.rules))
     valid = checked.where("broken_rule IS NULL").select(*expected.kinds)
+    valid = write_table(valid, output_folder(spark, "valid-penguins"))
     measured = complete_cases(valid, MEASUREMENTS)
     outliers, tables = concurrently(
         spark,
-        lambda: _write_outlier_reports(checked, measured, folder),
+        lambda: _write_outlier_reports(penguins, measured, folder),
         lambda: write_reports(
             spark,
             folder,
@@ -70,23 +71,20 @@ def penguin_explore(
     return _species_overview(tables | outliers, species)
 
 
-def _write_outlier_reports(checked: DataFrame, measured: DataFrame, folder: str) -> dict[str, DataFrame]:
-    spark = checked.sparkSession
-    fences, numbered = concurrently(
+def _write_outlier_reports(penguins: DataFrame, measured: DataFrame, folder: str) -> dict[str, DataFrame]:
+    spark = penguins.sparkSession
+    fences, positions = concurrently(
         spark,
         lambda: materialize(group_outlier_thresholds(measured, MEASUREMENTS, BY_SPECIES)),
-        lambda: add_row_id(checked, [KEY], name="source_row").where("broken_rule IS NULL").drop("broken_rule"),
+        lambda: add_row_id(penguins.select(KEY), [KEY], name="source_row"),
     )
-
-    def with_flags(records: DataFrame) -> DataFrame:
-        return flag_outliers(complete_cases(records, MEASUREMENTS), fences, MEASUREMENTS, BY_SPECIES)
-
-    shifts = outlier_sensitivity(with_flags(measured), MEASUREMENTS, BY_SPECIES, MASS)
+    flagged = flag_outliers(measured, fences, MEASUREMENTS, BY_SPECIES)
+    shifts = outlier_sensitivity(flagged, MEASUREMENTS, BY_SPECIES, MASS)
     return write_reports(
         spark,
         folder,
         outlier_fences=lambda: fences,
-        flagged_records=lambda: flagged_rows(with_flags(numbered), MEASUREMENTS),
+        flagged_records=lambda: flagged_rows(flagged, MEASUREMENTS).join(positions, KEY),
         outlier_sensitivity=lambda: materialize(shifts),
     )
 

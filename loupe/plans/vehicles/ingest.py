@@ -68,9 +68,10 @@ def parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_status(parsed: DataFrame, strict: bool) -> DataFrame:
-    """Add ``status`` to parsed lines, and materialize them."""
+    """Add ``status`` to parsed lines. They are stored first, so the text is parsed once and then read by column."""
+    parsed = write_table(parsed, output_folder(parsed.sparkSession, "parsed-vehicles"))
     marked = mark_duplicates(parsed, "line_id", FIELDS)
-    checked = materialize(marked.withColumn("status", F.coalesce(rules.first_broken(REJECTIONS), F.lit("ok"))))
+    checked = marked.withColumn("status", F.coalesce(rules.first_broken(REJECTIONS), F.lit("ok")))
     if strict:
         enforce(domain_violations(checked, [Rule(rule.name, f"status = '{rule.name}'") for rule in REJECTIONS]))
     return checked

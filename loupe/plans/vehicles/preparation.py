@@ -12,13 +12,13 @@ from loupe.operators.cleaning import add_missing_indicator, change_log, nullify_
 from loupe.operators.derive import round_columns
 from loupe.operators.ordering import add_row_id
 from loupe.operators.outliers import any_flag, flag_outliers, iqr_fences, outlier_summary
-from loupe.operators.quality import check_prepared, enforce, missing_by_group
+from loupe.operators.quality import check_prepared, enforce, missing_by_group, table_shape
 from loupe.operators.reshape import melt
 from loupe.operators.sampling import train_test_split
 from loupe.operators.statistics import describe_numeric
 from loupe.plans.vehicles import ingest
 from loupe.runtime import concurrently, materialize, output_folder
-from loupe.sources.sinks import export_features, write_csv, write_reports, write_summary_json, write_table
+from loupe.sources.sinks import as_record, export_features, write_csv, write_reports, write_summary_json, write_table
 from loupe.sources.tables import load_code_lists, load_table
 
 CONTINUOUS = ("displacement", "horsepower", "weight", "acceleration")
@@ -39,8 +39,9 @@ def vehicle_prepare(
     folder = output_folder(spark, "vehicle_prepare", output_dir)
     checked = ingest.add_status(ingest.parse_lines(spark, data_dir), strict)
     accepted = ingest.accepted_records(checked).withColumns({name: F.col(name).cast("int") for name in CATEGORIES})
-    records = add_row_id(train_test_split(_correct_names(accepted, data_dir), "line_id"), ["line_id"])
-    records = materialize(add_missing_indicator(records, ["horsepower"]))
+    numbered = add_row_id(_correct_names(accepted, data_dir), ["line_id"])
+    records = add_missing_indicator(train_test_split(numbered, "line_id"), ["horsepower"])
+    records = write_table(records, f"{folder}/records")
 
     train = records.where(IS_TRAIN)
     preprocessor, fences = concurrently(
@@ -54,6 +55,7 @@ def vehicle_prepare(
     checks = enforce(materialize(checks))
 
     medians = _medians(preprocessor, ["horsepower"])
+    cleaned = MedianImputer(medians).transform(records)
     outliers = outlier_summary(prepared, fences, CONTINUOUS, IS_TRAIN)
     corrections = change_log(records, "row_id", "car_name_raw", "car_name")
 
@@ -63,6 +65,7 @@ def vehicle_prepare(
             "names_changed": corrections.count(),
             "splits": missing_by_group(records, ["horsepower"], ["split"]),
             "training_medians": medians,
+            "after_cleaning": as_record(table_shape(cleaned.select(*ingest.FIELDS))),
             "outliers": outliers,
             "features": features,
             "checks": checks,
@@ -73,7 +76,7 @@ def vehicle_prepare(
         spark,
         write_audit,
         lambda: ingest.write_quarantine(checked, folder),
-        lambda: write_table(MedianImputer(medians).transform(records), f"{folder}/cleaned"),
+        lambda: write_table(cleaned, f"{folder}/cleaned"),
         lambda: write_table(prepared.select("row_id", *_FLAGS), f"{folder}/outlier_flags"),
         lambda: export_features(prepared, "row_id", features, "mpg", "split", folder),
         lambda: write_reports(
