@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from loupe import streaming
-from loupe.plans import biopsies, diamonds, downloads, images, penguins, shoppers, vehicles
+from loupe.plans import biopsies, diamonds, downloads, images, overview, penguins, shoppers, vehicles
 
-_PACKAGES = (downloads, vehicles, penguins, shoppers, biopsies, images, diamonds, streaming)
+_PACKAGES = (overview, downloads, vehicles, penguins, shoppers, biopsies, images, diamonds, streaming)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in _PACKAGES for name in package.__all__

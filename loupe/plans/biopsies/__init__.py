@@ -18,7 +18,7 @@ from loupe.plans.biopsies.classifiers import (
     biopsy_logistic_model,
     biopsy_model_comparison,
 )
-from loupe.plans.biopsies.screenings import screening_binary_metrics, screening_roc_curve
+from loupe.plans.biopsies.screenings import biopsy_review_cohort, screening_binary_metrics, screening_roc_curve
 
 __all__ = [
     "biopsy_anova_selection",
@@ -32,6 +32,7 @@ __all__ = [
     "biopsy_logistic_model",
     "biopsy_model_comparison",
     "biopsy_ratio_features",
+    "biopsy_review_cohort",
     "biopsy_stratified_folds",
     "biopsy_stratified_split",
     "biopsy_top_correlated",

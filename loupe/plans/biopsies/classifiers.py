@@ -23,6 +23,7 @@ from loupe.ml.training import Learner
 from loupe.operators import rules
 from loupe.operators.cleaning import nullify_non_finite
 from loupe.operators.metrics import binary_metrics, classification_report, confusion_matrix, roc_auc, roc_curve
+from loupe.operators.quality import table_shape
 from loupe.operators.sampling import stratified_kfold, stratified_split
 from loupe.operators.statistics import describe_numeric, value_counts
 from loupe.plans.biopsies.cases import (
@@ -157,13 +158,14 @@ def _describe_input(biopsies: DataFrame, folder: str) -> dict:
     labelled = with_names(biopsies)
     reason = rules.first_broken([UNDIAGNOSED, rules.present("missing_feature", FEATURES)])
     not_cases = with_ratios(nullify_non_finite(biopsies)).withColumn("reason", reason).where("reason IS NOT NULL")
-    class_counts, set_aside, _ = concurrently(
+    shape, class_counts, set_aside, _ = concurrently(
         biopsies.sparkSession,
+        lambda: as_record(table_shape(biopsies)),
         lambda: as_records(value_counts(write_table(labelled, f"{folder}/labelled"), "diagnosis_label")),
         lambda: as_records(write_table(not_cases, f"{folder}/set_aside").groupBy("reason").count()),
         lambda: write_csv(describe_numeric(biopsies, MEASUREMENTS), f"{folder}/summary_statistics"),
     )
-    return {"class_counts": class_counts, "set_aside": set_aside}
+    return {"shape": shape, "class_counts": class_counts, "set_aside": set_aside}
 
 
 def _evaluate(test: DataFrame, folder: str) -> dict:

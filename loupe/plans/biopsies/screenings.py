@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loupe.operators.joins import attach_columns
+from loupe.operators.joins import attach_columns, select_by_keys
 from loupe.operators.metrics import binary_metrics, roc_auc, roc_curve
-from loupe.plans.biopsies.cases import KEY, LABEL, load_diagnoses
-from loupe.runtime import materialize
+from loupe.plans.biopsies.cases import KEY, LABEL, load_biopsies, load_diagnoses
+from loupe.runtime import concurrently, materialize, output_folder
+from loupe.sources.sinks import write_table
 from loupe.sources.tables import load_table
 
 
@@ -21,6 +22,19 @@ def screening_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_curve(_load_readings(spark, data_dir), LABEL, "benign_score", ["lab"])
 
 
+def biopsy_review_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pick the biopsies that any outside lab has called malignant, and write them and the rest as two tables."""
+    folder = output_folder(spark, "biopsy_review_cohort", output_dir)
+    biopsies = load_biopsies(spark, data_dir)
+    suspected = load_table(spark, data_dir, "screenings").where("verdict = 0").select(KEY)
+    picked, _ = concurrently(
+        spark,
+        lambda: write_table(select_by_keys(biopsies, suspected), f"{folder}/picked"),
+        lambda: write_table(select_by_keys(biopsies, suspected, members=False), f"{folder}/rest"),
+    )
+    return picked
+
+
 def _load_readings(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     screenings = load_table(spark, data_dir, "screenings").where("lab IS NOT NULL")
     once = screenings.selectExpr("screening_id", KEY, "lab", "benign_score", *more).distinct()

@@ -6,6 +6,7 @@ from loupe.plans.diamonds.appraisals import (
     appraiser_error_metrics,
     diamond_appraisal_coverage,
 )
+from loupe.plans.diamonds.bands import diamond_price_bands
 from loupe.plans.diamonds.cleaning import (
     dealer_missing_rates,
     diamond_clean,
@@ -68,6 +69,7 @@ __all__ = [
     "diamond_market_segments",
     "diamond_missing_profile",
     "diamond_pearson_matrix",
+    "diamond_price_bands",
     "diamond_price_density",
     "diamond_price_histograms",
     "diamond_price_model",

@@ -2,6 +2,7 @@
 
 from loupe.plans.penguins.exploration import penguin_explore
 from loupe.plans.penguins.records import penguin_contract_check, penguin_csv_ingest, penguin_distinct_levels
+from loupe.plans.penguins.regression import penguin_adjusted_regression
 from loupe.plans.penguins.statistics import (
     penguin_flagged_records,
     penguin_group_correlations,
@@ -15,6 +16,7 @@ from loupe.plans.penguins.statistics import (
 )
 
 __all__ = [
+    "penguin_adjusted_regression",
     "penguin_contract_check",
     "penguin_csv_ingest",
     "penguin_distinct_levels",

@@ -16,6 +16,7 @@ ROWS_WITHOUT_DATA = {
     "biopsy_anova_selection": 33,
     "biopsy_describe": 30,
     "biopsy_top_correlated": 144,
+    "dataset_shape_summary": 5,
     "diamond_approx_profile": 7,
     "diamond_cleaning_log": 1,
     "diamond_describe_all": 10,
@@ -24,6 +25,7 @@ ROWS_WITHOUT_DATA = {
     "diamond_pearson_matrix": 49,
     "image_checkpoint_selection": 5,
     "image_network_evaluation": 13,
+    "penguin_adjusted_regression": 9,
     "penguin_contract_check": 9,
     "penguin_explore": 4,
     "penguin_group_correlations": 1,
@@ -32,6 +34,7 @@ ROWS_WITHOUT_DATA = {
     "shopper_tier_validity": 1,
     "vehicle_audit_summary": 28,
     "vehicle_outlier_summary": 5,
+    "vehicle_remaining_gaps": 10,
 }
 OTHER_JOBS_WITHOUT_A_FIT = {
     "biopsy_stratified_folds",
@@ -39,6 +42,7 @@ OTHER_JOBS_WITHOUT_A_FIT = {
     "dealer_approx_fences",
     "diamond_folds",
     "diamond_grade_price_intervals",
+    "diamond_price_bands",
     "diamond_price_density",
     "diamond_sample",
     "diamond_train_test_split",
@@ -47,6 +51,8 @@ OTHER_JOBS_WITHOUT_A_FIT = {
     "image_epoch_batches",
     "image_normalize",
     "shopper_tier_silhouette",
+    "shopper_ward_cut",
+    "vehicle_mpg_backtest",
 }
 JOBS_WITHOUT_A_FIT = sorted({*SQL_FILES, *ROWS_WITHOUT_DATA, *OTHER_JOBS_WITHOUT_A_FIT})
 
@@ -139,6 +145,11 @@ def test_strict_mode_stops_before_writing(spark, odd_dir, tmp_path, job, failure
     assert list(tmp_path.iterdir()) == []
 
 
+def test_remaining_gaps_stop_a_strict_run(spark, odd_dir):
+    with pytest.raises(DataQualityError, match="still missing"):
+        JOBS["vehicle_remaining_gaps"](spark, odd_dir, strict=True)
+
+
 @pytest.mark.parametrize("job", ["diamond_csv_export", "diamond_clean", "source_refresh", "stream_daily_quality"])
 def test_a_rerun_into_the_same_folder_changes_nothing(spark, usual, data_dir, job):
     assert_same_table(JOBS[job](spark, data_dir, str(usual(job).output)).toArrow(), usual(job).result)

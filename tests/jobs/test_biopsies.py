@@ -73,6 +73,14 @@ def test_the_grid_search_saves_its_best_setting(spark, run):
     assert len(selected_features(saved)) == settings["k"][settings["is_best"]].item()
 
 
+def test_each_grid_score_is_near_that_of_a_fit_on_all_cases(run, cases):
+    x, y = brute_force.standardize(cases.drop(columns="diagnosis")), cases["diagnosis"].to_numpy()
+    for setting in run("biopsy_grid_search").frame.itertuples():
+        kept = x[:, brute_force.best_features(x, y, setting.k)]
+        *weights, intercept = brute_force.logistic(kept, y, setting.c)
+        assert setting.mean_f1 == pytest.approx(brute_force.f1(y, kept @ weights + intercept > 0), abs=0.015)
+
+
 def test_splits_and_folds_cover_the_diagnosed_biopsies(run, data_dir):
     diagnosed = sql_frame(data_dir, "SELECT biopsy_id FROM biopsies WHERE diagnosis IN (0, 1)")["biopsy_id"]
     split, folds = run("biopsy_stratified_split").frame, run("biopsy_stratified_folds").frame

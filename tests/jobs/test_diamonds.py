@@ -7,7 +7,7 @@ import pytest
 from loupe.plans import diamonds
 from loupe.plans.diamonds.stones import PRICE_FEATURES, SEGMENT_FEATURES
 from tests import brute_force
-from tests.helpers import SQL_FILES, read_report, read_summary, run_jobs, sql_frame, sql_of
+from tests.helpers import SQL_FILES, read_report, read_summary, run_jobs, sql_frame, sql_of, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -96,11 +96,53 @@ def test_market_segments_are_tight_and_mapped_on_the_principal_axes(run, stones)
     )
 
 
+def test_boosting_beats_least_squares_and_forests_stay_in_the_training_range(run, stones):
+    boosted, forest = (per_stone(run, f"diamond_{kind}_model", stones.index) for kind in ("boosted", "forest"))
+    train, x = (boosted["split"] == "train").to_numpy(), stones[list(PRICE_FEATURES)].assign(one=1).to_numpy(float)
+    line = x[~train] @ np.linalg.lstsq(x[train], stones["price"][train])[0]
+    prices = stones["price"][~train]
+    assert brute_force.r_squared(prices, boosted["predicted_price"][~train]) > brute_force.r_squared(prices, line)
+    assert forest["predicted_price"].between(*forest.query("split == 'train'")["price"].agg(["min", "max"])).all()
+
+
+def test_the_number_of_market_segments_agrees_with_exact_silhouettes(run, stones):
+    found = per_stone(run, "diamond_market_segments", stones.index)
+    x = brute_force.standardize(stones[list(SEGMENT_FEATURES)])
+    exact = brute_force.silhouettes(x, found["cluster"]).mean()
+    reported = {line["k"]: line["silhouette"] for line in read_summary(run("diamond_market_segments").output / "summary")["sweep"]}
+    assert len(x) > 10_000 and reported[found["k"].iloc[0]] == pytest.approx(exact, abs=0.003)
+    assert exact >= max(value - 0.02 * (k == 2) for k, value in reported.items()) - 0.003
+
+
+def test_price_bands_cover_nine_in_ten_prices_in_every_carat_range(run, stones, listings):
+    bands, output = per_stone(run, "diamond_price_bands", stones.index), run("diamond_price_bands").output
+    assert np.ptp(np.bincount(bands["fold"])) <= 1 and bands.eval("low <= middle <= high").all()
+    assert bands["position"].value_counts(normalize=True)[["below", "above"]].between(0.04, 0.06).all()
+    assert 0.48 < bands.eval("price < middle").mean() < 0.52 and bands.eval("high - low < price / 2").mean() > 0.5
+    within = (bands["position"] == "within").groupby(np.digitize(stones["carat"], [0.5, 1])).mean()
+    assert within.between(0.88, 0.92).all()
+    assert sorted(read_report(output / "coverage")["coverage"]) == pytest.approx(sorted(within))
+    assert read_report(output / "set_aside_counts")["count"].sum() == len(listings) - len(stones)
+    assert len(pd.read_parquet(output / "outside_band")) == bands.eval("price < low or price > high").sum()
+
+
+def test_appraisals_meet_their_listings_as_in_pandas(spark, data_dir, listings):
+    appraisals = sql_frame(data_dir, "FROM appraisals").drop_duplicates("appraisal_id").set_index("appraisal_id")
+    expected = (appraisals["stone_id"].map(listings["price"]) - appraisals["price_estimate"]).dropna().sort_index()
+    found = to_pandas(diamonds.appraisal_residuals(spark, data_dir), "appraisal_id").set_index("appraisal_id")
+    pd.testing.assert_series_equal(found["residual"].dropna(), expected, check_names=False)
+    coverage = to_pandas(diamonds.diamond_appraisal_coverage(spark, data_dir), "stone_id")
+    counts = appraisals["stone_id"].value_counts().reindex(listings.index, fill_value=0)
+    assert coverage["appraisal_count"].tolist() == counts.tolist()
+
+
 def test_segment_errors_come_from_held_out_stones(run, stones):
     found = per_stone(run, "diamond_segment_price_errors", stones.index)
     x = brute_force.standardize(stones[list(SEGMENT_FEATURES)])
     assert brute_force.inertia(x, found["segment"].to_numpy()) <= 1.02 * brute_force.least_inertia(x, 4, 10)
     assert found.groupby("segment")["price"].mean().is_monotonic_increasing
+    test = found.query("split == 'test'")
+    assert brute_force.r_squared(test["price"], test["price"] - test["residual"]) > 0.94
     for _, own in found.groupby("segment"):
         errors = own.query("split == 'test'")["residual"]
         np.testing.assert_allclose(own["segment_mae"], errors.abs().mean())
