@@ -96,7 +96,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 400-byte strings that the corpus has twice, and a digest of the rest."""
     return dedup_substrings(load_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(removed_spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
     )
 
 

@@ -65,7 +65,7 @@ def schedule_documents(
     to the source that sorts first, and an empty table gives an empty one.
     """
     size = F.greatest(F.length(text_of(text)), F.lit(1)).cast("long")
-    sized = docs.select(document_key(key, text).alias("document"), as_column(source).alias("source"), size.alias("size"))
+    sized = docs.select(document_key(key, text), as_column(source), size).toDF("document", "source", "size")
     sized = stored(sized.distinct(), "document-sizes")
     supply = sized.groupBy("source").agg(F.expr(f"(sum(size) + {block_size - 1}) DIV {block_size}")).orderBy("source")
     blocks = dict(collect_bounded(supply, MAX_SOURCES, "sources"))

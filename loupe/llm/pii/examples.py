@@ -1,14 +1,16 @@
 """Generated training sentences, for teams that have no annotated texts of their own yet. All values are random."""
 
+import json
 import random
 import re
 import string
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loupe.llm.pii.model import SpanModel, fit_span_model
-from loupe.runtime import local_table
+from loupe.llm.scratch import stored
 
 # In a format, 9 is a digit, h a hexadecimal digit, w a word and L the Luhn check digit of the digits before it.
 # Formats that are personal data wherever they stand.
@@ -61,13 +63,13 @@ def seed_model(spark: SparkSession) -> SpanModel:
 def seed_examples(spark: SparkSession, count: int = 4000, seed: int = 42) -> DataFrame:
     """``count`` sentences ``(doc_id, text, spans)``, each around one value that is or only resembles personal data."""
     draws = random.Random(seed)
-    rows = [(number, *_sentence(draws)) for number in range(count)]
-    flat = local_table(spark, rows, "doc_id long, text string, kind string, start int, end int")
-    return flat.selectExpr("doc_id", "text", "filter(array(struct(kind, start, end)), s -> s.kind != '') AS spans")
+    listed = json.dumps([{"doc_id": number, **_sentence(draws)} for number in range(count)])
+    schema = "array<struct<doc_id: long, text: string, spans: array<struct<kind: string, start: int, end: int>>>>"
+    return stored(spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), schema))), "seed-examples")
 
 
-def _sentence(draws: random.Random) -> tuple[str, str, int, int]:
-    """A text, the kind of its value or nothing if that is harmless, and where the value starts and ends."""
+def _sentence(draws: random.Random) -> dict:
+    """A ``text`` around one value, which is in its ``spans`` unless it is harmless."""
     case, lead = draws.random(), draws.choice(("", "", *_DISTRACTING))
     if case < 0.4:
         kind = draws.choice(list(_PERSONAL))
@@ -81,7 +83,8 @@ def _sentence(draws: random.Random) -> tuple[str, str, int, int]:
     before = " ".join(filter(None, (draws.choice(_FILLERS), _word(draws), lead))) + " "
     value = _fill(form, draws)
     after = f"{draws.choice(('', '', '.', ','))} {_word(draws)} {draws.choice(_FILLERS)}"
-    return before + value + after, kind, len(before), len(before) + len(value)
+    span = {"kind": kind, "start": len(before), "end": len(before) + len(value)}
+    return {"text": before + value + after, "spans": [span] if kind else []}
 
 
 def _fill(form: str, draws: random.Random) -> str:

@@ -1,5 +1,7 @@
 """Choosing among scored candidates, and masking the chosen spans."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, key: str = "doc_id",
 
     Offsets are in code points, with the end excluded. Every standard span is there. Any other is there if its score
     reaches the threshold and no other chosen span contains it; of equal spans the standard one, then the best, then
-    the kind that sorts first wins. In ``redacted`` each span is a tag such as ``[EMAIL]``.
+    the kind that sorts first wins. In ``redacted`` the spans give way to tags such as ``[EMAIL]``.
 
     NULL and empty texts have no spans and an empty ``redacted`` text. Repeated rows each get the same result. Input
     columns named like the results are replaced, and an empty table gives an empty one.
@@ -42,18 +44,19 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, key: str = "doc_id",
 
 
 def _mask(text: Column, spans: Column) -> Column:
-    """The text between the spans, with a tag for each span.
+    """The text between the spans, with one tag for each run of overlapping spans.
 
-    Pairing the sorted starts with the sorted ends finds the gaps even where spans overlap. They are cut from UTF-32,
-    where an offset needs no scan of the text.
+    Pairing the sorted starts with the sorted ends finds the gaps; one of negative length is an overlap. They are cut
+    from UTF-32, where an offset needs no scan of the text.
     """
-    starts, ends = F.array_prepend(F.sort_array(spans["end"]), 0), F.array_append(spans["start"], F.length(text))
-    tags = F.transform(spans["kind"], lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
+    gaps = F.arrays_zip(
+        F.array_prepend(F.sort_array(spans["end"]), 0).alias("start"),
+        F.array_append(spans["start"], F.length(text)).alias("end"),
+        F.transform(spans["kind"], lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]"))).alias("tag"),
+    )
 
-    def gaps(wide: Column) -> Column:
-        return F.zip_with(
-            starts, ends, lambda a, b: F.decode(F.substring(wide, a * _UTF32_BYTES + 1, (b - a) * _UTF32_BYTES), "UTF-32")
-        )
+    def with_tag(wide: Column, gap: Column) -> Column:
+        visible = F.substring(wide, gap["start"] * _UTF32_BYTES + 1, (gap["end"] - gap["start"]) * _UTF32_BYTES)
+        return F.when(gap["start"] <= gap["end"], F.concat_ws("", F.decode(visible, "UTF-32"), gap["tag"]))
 
-    parts = F.zip_with(bind(F.encode(text, "UTF-32"), gaps), tags, lambda gap, tag: F.concat_ws("", gap, tag))
-    return F.concat_ws("", parts)
+    return F.concat_ws("", bind(F.encode(text, "UTF-32"), lambda wide: F.transform(gaps, partial(with_tag, wide))))

@@ -174,7 +174,8 @@ def _sort_buckets(pieces: DataFrame, length: int) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(_without_repeats(batches), "anchor", _PIECES_PER_SORT):
             rows, firsts, lasts = repeated_runs(table["data"].to_pylist(), table["copies"].to_numpy(), length)
-            yield pa.record_batch({"owner": table["digest"].combine_chunks().take(rows), "first": firsts, "last": lasts})
+            owners = table["digest"].combine_chunks().take(rows)
+            yield pa.record_batch({"owner": owners, "first": firsts, "last": lasts})
 
     ordered = pieces.repartition("anchor").sortWithinPartitions("anchor", "digest")
     return ordered.mapInArrow(sort, "owner binary, first int, last int")

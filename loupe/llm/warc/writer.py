@@ -38,7 +38,8 @@ def write_warc(
     # Small payloads get a digest of their own, so that they neither join nor meet in one task.
     shareable = f"octet_length(payload) >= {min_revisit_bytes} AND page IS NOT NULL"
     rows = rows.selectExpr("*", f"IF({shareable}, unhex(sha2(payload, 256)), binary(string(page))) AS content")
-    originals = rows.where(shareable).groupBy("content").agg(F.max("page").alias("original"), F.min("page").alias("least"))
+    extremes = F.max("page").alias("original"), F.min("page").alias("least")
+    originals = rows.where(shareable).groupBy("content").agg(*extremes)
     originals = stored(originals.where("original != least").drop("least"), "repeated-payloads")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     attach_columns(rows, originals, ["content"]).select(_record(date)).write.text(folder, "none", _RECORD_END)

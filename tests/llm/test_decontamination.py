@@ -25,7 +25,8 @@ def test_the_filter_loses_nothing_that_a_full_alignment_finds(error_rate):
     items = [(n, "".join(draws.choices("abc", k=draws.choice((4, 12, 30, 60, 90))))) for n in range(25)]
     items.append((25, "ab" * 20))
     noise = ["".join(draws.choices("abc", k=draws.choice((0, 0, 5, 80)))) for _ in range(241)]
-    texts = [noise[n] + edited(text, draws.randint(0, len(text) // 4), n) + noise[n + 1] for n, (_, text) in enumerate(items * 6)]
+    copies = [edited(text, draws.randint(0, len(text) // 4), n) for n, (_, text) in enumerate(items * 6)]
+    texts = [noise[n] + copy + noise[n + 1] for n, copy in enumerate(copies)]
     found = {}
     for index in build_indexes(items, error_rate, 8):
         for row, item, edits in index.search(texts):
@@ -37,7 +38,8 @@ def test_the_filter_loses_nothing_that_a_full_alignment_finds(error_rate):
 @pytest.mark.parametrize("block_bytes", [2 << 20, 400])
 def test_finds_edited_items_in_odd_rows_with_any_block_size(spark, block_bytes):
     first, second, third = prose(1, 30), prose(2, 40) + " süß", prose(3, 30)
-    items = table(spark, "item_id long, text string", (1, first), (1, first), (2, second), (3, third), (4, None), (5, " "))
+    listed = [(1, first), (1, first), (2, second), (3, third), (4, None), (5, " ")]
+    items = table(spark, "item_id long, text string", *listed)
     shouted = f"{prose(5, 30_000)} {second.replace(' ', '  \n').title()} {first}"
     rows = [(1, None), (2, ""), (3, first), (3, first), (None, shouted), (5, f"so {first[:50]}Q{first[51:]} end")]
     rows += [(6, third[:100]), (7, third[100:]), (8, prose(8, 300))]

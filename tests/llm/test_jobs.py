@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from loupe.__main__ import build_parser
 from loupe.llm import jobs, sql
+from loupe.llm.__main__ import JOBS
 from tests.helpers import assert_same_table, run_sql, table, to_pandas
 from tests.llm.corpus import edited, prose
 from tests.llm.test_pii import standard_spans
@@ -30,6 +32,11 @@ def run(spark, data_dir):
     return joined
 
 
+def test_every_job_has_a_command():
+    parser = build_parser({job.__name__: job for job in JOBS})
+    assert len(JOBS) == 10 and parser.parse_args(["page_archive", "data", "--output-dir", "out"]).output_dir == "out"
+
+
 def test_personal_data_digests(run):
     for row in run(jobs.document_personal_data).itertuples():
         spans = [f"{kind}:{start}:{end}" for kind, start, end in standard_spans(row.text)]
@@ -90,12 +97,14 @@ def test_the_mix_has_every_source(run):
 def test_every_pipeline_stage_takes_effect_on_odd_rows(spark, tmp_path):
     item, long = prose(500, 30), prose(600, 20_000)
     texts = {n: f"{prose(n, 80)}\n{edited(prose(400, 60), 1, n)}" for n in range(30)}
-    texts |= {40: None, 41: "", 42: prose(42, 90).upper().replace(" ", "!! "), 43: texts[3], 44: f"{prose(44, 50)} {item}"}
+    texts |= {40: None, 41: "", 42: prose(42, 90).upper().replace(" ", "!! ")}
+    texts |= {43: texts[3], 44: f"{prose(44, 50)} {item}"}
     texts |= {45: long, 46: long.replace(" ", "  "), None: prose(47, 80)}
     rows = [(key, text, None, "web", len(text or "")) for key, text in texts.items()]
     docs = table(spark, SCHEMA, *rows, rows[5]).selectExpr("*", "'extra' AS kept", "'extra' AS rest", "'extra' AS slot")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    table(spark, "doc_id long, quality int", *((n, 1) for n in (*range(20), 45, 46))).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = table(spark, "doc_id long, quality int", *((n, 1) for n in (*range(20), 45, 46)))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     table(spark, "item_id long, text string", (1, item)).write.parquet(f"{tmp_path}/benchmark.parquet")
     mix = corpus_pipeline.run(spark, str(tmp_path))
     assert mix.columns == [*docs.columns, "mix_slot", "mix_offset"]

@@ -32,7 +32,8 @@ def test_every_template_is_recognised_inside_other_text():
 def test_size_bounds_lose_no_match(threshold):
     draws, matcher = random.Random(3), LicenseMatcher(TEMPLATES, threshold)
     for _, wording in TEMPLATES[::2]:
-        damaged = " ".join(word if draws.random() < 0.9 else draws.choice(("", "odd", "odd one")) for word in wording.split())
+        words = (word if draws.random() < 0.9 else draws.choice(("", "odd", "odd one")) for word in wording.split())
+        damaged = " ".join(words)
         text = f"{prose(1, 5)}.\n{damaged} {prose(2, 2)}. {prose(3, 40)}"
         found = [dice for _, dice in matcher.match(text.encode())]
         assert found[:1] == [dice for dice in [best_dice(text)] if dice >= threshold]
@@ -40,10 +41,12 @@ def test_size_bounds_lose_no_match(threshold):
 
 def test_odd_rows(spark):
     both = "# RELEASED under\n# the “MIT” licence.\nAll rights reserved!"
-    rows = [(1, None), (2, ""), (None, both), (4, "He lost the license under the sofa."), (5, "Licensed under CC BY-NC 4.0")]
+    rows = [(1, None), (2, ""), (None, both), (4, "A license lay under the sofa.")]
+    rows += [(5, "Licensed under CC BY-NC 4.0")]
     rows += [rows[-1], (6, f"{prose(1, 50_000)}\nLicensed under the Apache License, Version 2.0.")]
     found = scan_licenses(documents(spark, rows, ["dice", "license"])).collect()
     assert len(found) == len(rows) and {row.dice for row in found} == {"extra"}
-    assert {row.doc_id: row.license for row in found if row.licenses} == {None: "MIT", 5: "CC-BY-NC-4.0", 6: "Apache-2.0"}
+    best = {row.doc_id: row.license for row in found if row.licenses}
+    assert best == {None: "MIT", 5: "CC-BY-NC-4.0", 6: "Apache-2.0"}
     assert [row.licenses for row in found if row.doc_id is None] == [[("MIT", 1.0), ("Proprietary", 1.0)]]
     assert scan_licenses(documents(spark, [])).collect() == []

@@ -32,7 +32,8 @@ def test_matches_a_comparison_of_all_pairs_on_odd_rows(spark):
     for step in range(12):
         drifting.append(edited(drifting[-1], 2, step))
     variants = [edited(prose(2, 40), 1 + seed % 4, seed) for seed in range(60)]
-    rows = [(200 - n, f"{line}\nthe footer of every page\n{prose(100 + n, 8)}") for n, line in enumerate(drifting + variants)]
+    openings = enumerate(drifting + variants)
+    rows = [(200 - n, f"{line}\nthe footer of every page\n{prose(100 + n, 8)}") for n, line in openings]
     rows += [(1, None), (2, ""), (3, " \n\t\n"), (4, "ok\n\nok\nök\n"), (None, "ök"), rows[5], rows[5]]
     rows += [(5, prose(3, 20_000)), (6, edited(prose(3, 20_000), 30, 0)), (7, "ha " * 20), (8, "ha " * 900)]
     docs = documents(spark, rows, clashing=["node", "line", "document", "n_lines"])
@@ -44,7 +45,8 @@ def test_matches_a_comparison_of_all_pairs_on_odd_rows(spark):
 
 def test_the_default_bands_find_pairs_just_above_the_threshold_and_none_below(spark):
     pairs = [(line := prose(seed, 16 * (1 + seed % 3)), edited(line, 1 + seed % 3, seed)) for seed in range(1500)]
-    found = dict(dedup_lines(documents(spark, enumerate(map("\n".join, pairs)))).select("doc_id", "n_removed").collect())
+    docs = documents(spark, enumerate(map("\n".join, pairs)))
+    found = dict(dedup_lines(docs).select("doc_id", "n_removed").collect())
     near = [found[n] for n, pair in enumerate(pairs) if 0.8 <= jaccard(*pair) < 0.85]
     below = [found[n] for n, pair in enumerate(pairs) if jaccard(*pair) < 0.8]
     assert len(near) > 300 and sum(near) / len(near) > 0.98

@@ -40,7 +40,7 @@ def test_the_mix_keeps_its_shares_until_a_source_runs_out(spark, configured):
 
 
 def test_odd_rows_each_get_a_place(spark):
-    rows = [(1, None, "a"), (2, "", "a"), (None, "xy", "a"), (3, "x" * 500_000, "b"), (4, "same", "b"), (4, "same", "b")]
+    rows = [(1, None, "a"), (2, "", "a"), (None, "xy", "a"), (3, "x" * 500_000, "b"), *[(4, "same", "b")] * 2]
     docs = table(spark, SCHEMA, *rows).selectExpr("*", "'extra' AS size", "'extra' AS slot")
     found = mix_sources(docs, block_size=1_000_000).collect()
     assert len(found) == 6 and all(row.selected and row.size == "extra" for row in found)

@@ -67,7 +67,7 @@ def test_context_decides_and_odd_rows_have_results(spark, model):
     cases = {
         "please call 5550109999 today": "please call [PHONE] today",
         "your order 5550109999 shipped": "your order 5550109999 shipped",
-        "ask jo [at] example [dot] org or zoé.m@example.org.": "ask [EMAIL] or [EMAIL][EMAIL].",
+        "ask jo [at] example [dot] org or zoé.m@example.org.": "ask [EMAIL] or [EMAIL].",
         "on 2024-03-05 at 12:30:45": "on 2024-03-05 at 12:30:45",
         None: "",
         "": "",

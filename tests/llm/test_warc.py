@@ -42,11 +42,16 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     folder = str(tmp_path / "archive")
     write_warc(table(spark, "page_id long, url string, html string", *pages).selectExpr("*", "1 AS payload"), folder)
     found = resolve_revisits(read_warc(spark, folder, 400_000)).selectExpr(
-        "int(headers['loupe-page-id'])", "payload_bytes", "payload_digest", "record_type", "original_headers['loupe-page-id']"
+        "int(headers['loupe-page-id'])",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "original_headers['loupe-page-id']",
     )
     payloads = [(key, (html or "").encode()) for key, _, html in pages]
     kinds = {1: ("revisit", "7"), 3: ("revisit", "7")}
-    expected = [(key, len(data), hashlib.sha1(data).hexdigest(), *kinds.get(key, ("response", None))) for key, data in payloads]
+    digests = [(key, len(data), hashlib.sha1(data).hexdigest()) for key, data in payloads]
+    expected = [(*page, *kinds.get(page[0], ("response", None))) for page in digests]
     assert_same_rows(found, expected)
     assert sum(file.read_bytes().count(large.encode()) for file in (tmp_path / "archive").glob("part-*")) == 3
 
