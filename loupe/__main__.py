@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from loupe.catalog import JOBS
@@ -11,11 +11,11 @@ from loupe.runtime import build_session
 from loupe.sources.sinks import write_table
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are the job's own keyword parameters."""
     parser = argparse.ArgumentParser(prog="loupe", description="Data quality, statistics and modelling jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="the folder of Parquet tables")
@@ -27,12 +27,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, destination = options.pop("job"), options.pop("result")
     try:
-        result = JOBS[name](build_session(name), **options)
+        result = jobs[name](build_session(name), **options)
     except LoupeError as problem:
         raise SystemExit(f"{name}: {problem}") from problem
     if destination:

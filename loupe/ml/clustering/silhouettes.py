@@ -141,7 +141,8 @@ def _measure(rows: DataFrame, summaries: dict[int, _Cells]) -> DataFrame:
         x, own = as_matrix(features), np.asarray(clusters)
         found = np.full((2, len(x)), np.inf)
         for partition, cells in shared.value.items():
-            members, step = np.flatnonzero(np.asarray(partitions) == partition), 1 + _DISTANCES_AT_ONCE // len(cells.sizes)
+            members = np.flatnonzero(np.asarray(partitions) == partition)
+            step = 1 + _DISTANCES_AT_ONCE // len(cells.sizes)
             for some in (members[start : start + step] for start in range(0, len(members), step)):
                 found[:, some] = cells.distances(x[some], own[some])
         return pa.StructArray.from_arrays(list(found), ["inside", "outside"])

@@ -56,7 +56,8 @@ def cluster_validity(df: DataFrame, cols: Sequence[str], cluster: str) -> DataFr
     for block in collect_in_blocks(groups, "label", _CENTRES_PER_BLOCK):
         compared = materialize(compared.withColumn("worst", F.greatest("worst", _worst_against(block))))
     between = "sum(n * aggregate(centre, 0D, (sum, x) -> sum + x * x))"
-    n, k, inertia, worst, between = compared.selectExpr("sum(n)", "count(*)", "sum(inertia)", "avg(worst)", between).first()
+    overall = compared.selectExpr("sum(n)", "count(*)", "sum(inertia)", "avg(worst)", between)
+    n, k, inertia, worst, between = overall.first()
     indices = (worst if 2 <= k < n else None, _variance_ratio(n, k, between, inertia))
     return local_table(spark, [(n, k, inertia, *indices)], _VALIDITY)
 
@@ -77,7 +78,9 @@ def _worst_against(block: pa.Table) -> Column:
     return worst("centre", "spread")
 
 
-def _worst_ratios(centres: np.ndarray, spreads: np.ndarray, others: np.ndarray, other_spreads: np.ndarray) -> np.ndarray:
+def _worst_ratios(
+    centres: np.ndarray, spreads: np.ndarray, others: np.ndarray, other_spreads: np.ndarray
+) -> np.ndarray:
     worst = np.zeros(len(centres))
     for row, (centre, spread) in enumerate(zip(centres, spreads)):
         apart = np.linalg.norm(others - centre, axis=1)

@@ -38,7 +38,8 @@ def ward_cut(df: DataFrame, key: str, cols: Sequence[str], height: float, tile_s
         return rows.selectExpr(quote(key), "0 AS k", "0 AS cluster")
     distinct = rows.groupBy(*quoted(cols)).agg(*exprs(f"bigint(min({quote(key)})) AS _id", "double(count(*)) AS _size"))
     points = _written(fit_scaler(rows, cols, assemble=True).transform(distinct))
-    merging = _Merging(points.selectExpr("_id AS id", "_size AS size", f"{FEATURES} AS centre"), len(cols), height, tile_size)
+    leaves = points.select("_id", "_size", FEATURES).toDF("id", "size", "centre")
+    merging = _Merging(leaves, len(cols), height, tile_size)
     merging.reduce_along_curve()
     merging.settle()
     labelled = _written(points.join(merging.labels().toDF("_id", "_cluster"), "_id").select(*quoted(cols), "_cluster"))
@@ -129,8 +130,8 @@ def _merge_tile(tile: pa.Table, height: float, fewest: int) -> pa.Table:
             sizes[kept], bounds[gone], left = sizes[pair].sum(), np.inf, left - 1
             parts[kept] += parts[gone]
     alive = np.flatnonzero(np.isfinite(centres[0]))
-    columns = [ids[alive], sizes[alive], list(centres.T[alive]), tile["tile"].take(alive), [parts[row] for row in alive]]
-    return pa.table(columns, ["id", "size", "centre", "tile", "parts"])
+    merged = {"id": ids[alive], "size": sizes[alive], "centre": list(centres.T[alive])}
+    return pa.table(merged | {"tile": tile["tile"].take(alive), "parts": [parts[row] for row in alive]})
 
 
 def _written(df: DataFrame) -> DataFrame:

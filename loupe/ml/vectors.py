@@ -29,7 +29,8 @@ def training_vectors(training: TrainingSet, wanted: Iterable[Inputs]) -> dict[In
         rows = training.rows.where(f"NOT (_fold <=> {literal(inputs.held_out)})")
         rows = rows.repartition(max(fewest, min(most, shuffle_width(training.spark))), "_key")
         scaled = inputs.scaler.transform(rows.sortWithinPartitions("_key"))
-        return materialize(scaled.select(array_to_vector(FEATURES).alias("_vector"), "_label")).withMetadata("_label", label)
+        table = materialize(scaled.select(array_to_vector(FEATURES).alias("_vector"), "_label"))
+        return table.withMetadata("_label", label)
 
     distinct = list(dict.fromkeys(wanted))
     return dict(zip(distinct, map_concurrently(training.spark, vectors, distinct)))

@@ -1,5 +1,7 @@
 """Classifiers that diagnose a biopsy from its measurements. Class 1, benign, is the positive class."""
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,9 +123,14 @@ def biopsy_logistic_model(spark: SparkSession, data_dir: str, output_dir: str |
     return intercept.union(rank_features(spark, model))
 
 
-def biopsy_forest_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Diagnose all cases with a random forest of the training cases, and write its feature ranking."""
-    model, diagnosed = _fit_and_diagnose(spark, data_dir, CANDIDATES["forest"])
+def biopsy_forest_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_leaf_share: float = 0.0
+) -> DataFrame:
+    """Diagnose all cases with a random forest of the training cases, and write its feature ranking.
+
+    Fully grown trees grow with the table. Beyond a few million cases, bound them by a ``min_leaf_share``.
+    """
+    model, diagnosed = _fit_and_diagnose(spark, data_dir, replace(CANDIDATES["forest"], min_leaf_share=min_leaf_share))
     write_csv(rank_features(spark, model), f"{output_folder(spark, 'biopsy_forest_model', output_dir)}/feature_ranking")
     return diagnosed.select(KEY, LABEL, "split", "p_benign", "predicted")
 

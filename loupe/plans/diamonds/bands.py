@@ -37,7 +37,8 @@ def diamond_price_bands(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     folder = output_folder(spark, "diamond_price_bands", output_dir)
     orders = stones.load_grade_orders(spark, data_dir)
-    listings = materialize(mark_duplicates(nullify_non_finite(stones.load_attributes(spark, data_dir)), KEY, ATTRIBUTES))
+    listings = nullify_non_finite(stones.load_attributes(spark, data_dir))
+    listings = materialize(mark_duplicates(listings, KEY, ATTRIBUTES))
     checks = [*stones.CLEANING_RULES, *stones.modelling_rules(orders), Rule("duplicate", "is_duplicate")]
     dealt = kfold(stones.add_features(set_aside(listings, checks, folder), orders), KEY, FOLDS)
     priced = dealt.withColumns({"expected": _expected_prices(dealt, orders), "carat_range": F.expr(CARAT_RANGE)})
@@ -78,7 +79,8 @@ def _with_bands(priced: DataFrame) -> DataFrame:
     ratios = (
         priced.selectExpr("*", "posexplode(expected) AS (held_out, estimate)")
         .where("held_out != fold")
-        .selectExpr("held_out AS fold", "explode(array(carat_range, 'all')) AS carat_range", "price / estimate AS ratio")
+        .selectExpr("held_out", "explode(array(carat_range, 'all'))", "price / estimate")
+        .toDF("fold", "carat_range", "ratio")
     )
     # At most one row per fold and carat range.
     factors = materialize(quantiles(ratios, ["ratio"], PERCENTILES, ["fold", "carat_range"]))

@@ -17,8 +17,9 @@ TABLES = ("biopsies", "diamonds", "penguins", "shoppers", "vehicles")
 
 def dataset_shape_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record the shape and the missing cells of every tabular input as it is given, and save them as JSON."""
-    shapes = (table_shape(load_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in TABLES)
-    summary = materialize(reduce(DataFrame.union, shapes))
+    shapes = {name: table_shape(load_table(spark, data_dir, name)) for name in TABLES}
+    named = (shape.select(F.lit(name).alias("table_name"), "*") for name, shape in shapes.items())
+    summary = materialize(reduce(DataFrame.union, named))
     by_table = {record.pop("table_name"): record for record in as_records(summary)}
     write_summary_json(spark, by_table, f"{output_folder(spark, 'dataset_shape_summary', output_dir)}/summary")
     return summary

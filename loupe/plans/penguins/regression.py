@@ -74,7 +74,9 @@ def _least_squares(products: np.ndarray, places: list[int]) -> _Fit:
     return _Fit(inverse @ products[places, -1], inverse.diagonal())
 
 
-def _coefficient_table(predictions: DataFrame, models: Mapping[str, list], fits: Mapping[str, _Fit], n: int) -> DataFrame:
+def _coefficient_table(
+    predictions: DataFrame, models: Mapping[str, list], fits: Mapping[str, _Fit], n: int
+) -> DataFrame:
     totals = exprs(f"sum(pow({MASS} - fitted, 2))", "IF(count(residual) = count(*), sqrt(avg(pow(residual, 2))), NULL)")
     errors = {model: own for model, *own in predictions.groupBy("model").agg(*totals).collect()}
     rows = []

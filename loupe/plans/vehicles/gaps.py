@@ -19,7 +19,7 @@ def vehicle_remaining_gaps(
 ) -> DataFrame:
     """Count each field's missing cells before and after horsepower is filled with the base fleet's median.
 
-    The output folder gets the cleaned table and the counts as JSON. If ``strict``, any remaining gap then stops the job.
+    The output folder gets the cleaned table and the counts as JSON. If ``strict``, any gap left then stops the job.
     """
     folder = output_folder(spark, "vehicle_remaining_gaps", output_dir)
     vehicles = add_missing_indicator(nullify_non_finite(load_table(spark, data_dir, "vehicles")), ["horsepower"])

@@ -58,4 +58,5 @@ def infer_csv_folder(
 def _width(field: str) -> Column:
     """The place in :data:`KINDS` of the first kind that fits a value."""
     value = F.col(field)
-    return F.when(value.isNull(), 0).when(value.rlike(_INTEGER), 1).when(parse_decimal(value).isNotNull(), 2).otherwise(3)
+    is_decimal = parse_decimal(value).isNotNull()
+    return F.when(value.isNull(), 0).when(value.rlike(_INTEGER), 1).when(is_decimal, 2).otherwise(3)

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable
+from itertools import product
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +82,8 @@ def replay(table: DataFrame, schema: str, folder: str, flow: Flow, deliveries: i
     """
     spark, landing = table.sparkSession, f"{folder}/landing"
     loads = _stage_new_files(table, schema, folder, deliveries)
-    staged = {f"{folder}/staging/{load}/delivery={n}": f"{load}-{n}" for load in range(loads) for n in range(deliveries)}
+    numbers = product(range(loads), range(deliveries))
+    staged = {f"{folder}/staging/{load}/delivery={delivery}": f"{load}-{delivery}" for load, delivery in numbers}
     due = {path: name for path, name in staged.items() if filesystem.exists(spark, path)}
     for path, name in due.items():
         filesystem.publish(spark, path, f"{landing}/delivery-{name}")

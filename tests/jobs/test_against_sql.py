@@ -58,8 +58,25 @@ JOBS_WITHOUT_A_FIT = sorted({*SQL_FILES, *ROWS_WITHOUT_DATA, *OTHER_JOBS_WITHOUT
 
 
 @pytest.fixture(scope="module")
-def usual(spark, data_dir, tmp_path_factory):
-    return run_jobs(spark, SQL_FILES, data_dir, tmp_path_factory.mktemp("usual"))
+def inner_plans() -> list[str]:
+    """The plan of every table that the usual runs checkpoint or write on their way."""
+    return []
+
+
+@pytest.fixture(scope="module")
+def usual(spark, data_dir, inner_plans, tmp_path_factory):
+    def recording(method):
+        def record(df):
+            inner_plans.append(df._jdf.queryExecution().sparkPlan().toString())
+            return method(df)
+
+        return record
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        return run_jobs(spark, SQL_FILES, data_dir, tmp_path_factory.mktemp("usual"))
 
 
 @pytest.fixture(scope="module")
@@ -92,9 +109,10 @@ def test_job_accepts_empty_tables(empty, job):
     assert "n" not in counts or result["n"].null_count == 0
 
 
-def test_no_plan_has_a_cross_join_or_row_wise_python(usual, odd):
+def test_no_plan_has_a_cross_join_or_row_wise_python(usual, odd, inner_plans):
     banned = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
     assert [job for job in SQL_FILES for runs in (usual, odd) if banned.search(runs(job).plan)] == []
+    assert len(inner_plans) > 100 and list(filter(banned.search, inner_plans)) == []
 
 
 def test_exploration_writes_all_of_its_tables(usual, data_dir):

@@ -109,7 +109,8 @@ def test_the_number_of_market_segments_agrees_with_exact_silhouettes(run, stones
     found = per_stone(run, "diamond_market_segments", stones.index)
     x = brute_force.standardize(stones[list(SEGMENT_FEATURES)])
     exact = brute_force.silhouettes(x, found["cluster"]).mean()
-    reported = {line["k"]: line["silhouette"] for line in read_summary(run("diamond_market_segments").output / "summary")["sweep"]}
+    sweep = read_summary(run("diamond_market_segments").output / "summary")["sweep"]
+    reported = {line["k"]: line["silhouette"] for line in sweep}
     assert len(x) > 10_000 and reported[found["k"].iloc[0]] == pytest.approx(exact, abs=0.003)
     assert exact >= max(value - 0.02 * (k == 2) for k, value in reported.items()) - 0.003
 

@@ -47,7 +47,7 @@ def test_each_year_is_predicted_from_the_earlier_ones_alone(run, folder):
         x = prepared(train, train)
         *weights, mean = brute_force.ridge(x - x.mean(axis=0), train["mpg"].to_numpy(), 1.0)
         errors = test["mpg"] - (prepared(test, train) - x.mean(axis=0)) @ weights - mean
-        scores = [np.sqrt((errors**2).mean()), errors.abs().mean(), brute_force.r_squared(test["mpg"], test["mpg"] - errors)]
+        scores = [np.sqrt((errors**2).mean()), errors.abs().mean(), 1 - (errors**2).mean() / test["mpg"].var(ddof=0)]
         assert found == pytest.approx([len(train), len(test), *scores, np.sqrt(((test["mpg"] - mean) ** 2).mean())])
         np.testing.assert_allclose(written["residual"][test.index], errors, atol=1e-7)
 
@@ -70,7 +70,8 @@ def test_mass_regressions_and_their_held_out_errors(run, folder):
 
 def test_fits_that_are_not_unique_give_nulls(spark, data_dir, tmp_path):
     sql_frame(data_dir, "FROM code_lists").to_parquet(tmp_path / "code_lists.parquet")
-    sql_frame(data_dir, "FROM penguins WHERE sex = 'male' AND survey_year = 2008").to_parquet(tmp_path / "penguins.parquet")
+    males_of_one_year = sql_frame(data_dir, "FROM penguins WHERE sex = 'male' AND survey_year = 2008")
+    males_of_one_year.to_parquet(tmp_path / "penguins.parquet")
     for row in penguin_adjusted_regression(spark, str(tmp_path)).collect():
         assert row.holdout_rmse is None
         assert (row.coefficient is None) == (row.std_error is None) == (row.model == "adjusted")

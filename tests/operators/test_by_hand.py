@@ -11,7 +11,8 @@ def rows(spark):
     """In group a, x has the quartiles 2 and 4 and the outlier 100. Two of its rows lack a note."""
     group_a = [("a", 1.0, "p"), ("a", 2.0, "p"), ("a", 3.0, None), ("a", 4.0, ""), ("a", 100.0, None)]
     others = [("b", 10.0, "p"), ("b", 20.0, "P"), ("b", NAN, "p"), (None, INF, "p")]
-    return table(spark, "id int, g string, x double, note string", *((n, *row) for n, row in enumerate(group_a + others)))
+    numbered = ((n, *row) for n, row in enumerate(group_a + others))
+    return table(spark, "id int, g string, x double, note string", *numbered)
 
 
 def test_missing_values_per_column_and_in_all(rows):
@@ -64,7 +65,7 @@ def test_adjusted_means_compare_levels_at_the_same_covariate(spark):
 
 
 def test_the_most_correlated_columns_rank_by_strength_not_sign(spark):
-    cells = [(1.0, 8.0, 1.0, 5.0, 1.0), (2.0, 6.0, 3.0, 5.0, -1.0), (3.0, 4.0, 2.0, 5.0, -1.0), (4.0, 2.0, 4.0, 5.0, 1.0)]
+    cells = [(1, 8, 1, 5, 1), (2, 6, 3, 5, -1), (3, 4, 2, 5, -1), (4, 2, 4, 5, 1)]
     df = table(spark, "anchor double, falling double, loose double, flat double, unrelated double", *cells)
     found = correlation.top_correlated(df, "anchor", df.columns, 3)
     assert found.count() == 9

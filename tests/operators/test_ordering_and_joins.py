@@ -63,6 +63,13 @@ def test_the_size_check_measures_text(spark, configured):
         assert not fits_broadcast(table(spark, "numbers array<bigint>", [1] * 200))
 
 
+def test_the_size_check_does_not_read_a_large_table_to_its_end(spark, configured):
+    guarded = spark.range(10**6, numPartitions=100).where("IF(id < 10000, true, raise_error('read too far'))")
+    with configured({BROADCAST_BYTES: "1000"}):
+        assert not fits_broadcast(guarded)
+        assert fits_broadcast(spark.range(10**6).where("id % 100000 = 0"))
+
+
 def test_rows_are_selected_and_labelled_by_a_key_set_with_repeats(spark):
     rows, keys = spark.range(4), table(spark, "id bigint", 1, 1, 3, 9, None)
     assert rows_of(select_by_keys(rows, keys)) == [(1,), (3,)]

@@ -42,7 +42,7 @@ def test_every_job_has_a_documented_command():
     parser = build_parser()
     assert all(name in parser.format_help() for name in JOBS)
     options = parser.parse_args(["image_classifier_training", "data", "--epochs", "3", "--checkpoint-dir", "saved"])
-    assert (options.epochs, options.checkpoint_dir, options.dropout) == (3, "saved", 0.3)
+    assert (options.epochs, options.checkpoint_dir, options.pooling) == (3, "saved", 4)
 
 
 def test_the_command_line_writes_results_and_reports_failures(spark, data_dir, tmp_path):
