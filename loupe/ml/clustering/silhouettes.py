@@ -134,14 +134,15 @@ def _cell_totals(owners: np.ndarray, centres: np.ndarray, clusters: np.ndarray,
 
 def _measure(rows: DataFrame, summaries: dict[int, _Cells]) -> DataFrame:
     """Lower each row's ``inside`` and ``outside`` distances by what one block of summaries shows."""
-    shared = rows.sparkSession.sparkContext.broadcast(summaries)
+    # A broadcast would name this package's classes, which executors need not have, so it holds plain tuples.
+    shared = rows.sparkSession.sparkContext.broadcast({number: tuple(cells) for number, cells in summaries.items()})
 
     @F.arrow_udf("inside double, outside double")
     def distances(partitions: pa.Array, clusters: pa.Array, features: pa.Array) -> pa.Array:
         x, own = as_matrix(features), np.asarray(clusters)
         found = np.full((2, len(x)), np.inf)
-        for partition, cells in shared.value.items():
-            members = np.flatnonzero(np.asarray(partitions) == partition)
+        for partition, arrays in shared.value.items():
+            cells, members = _Cells(*arrays), np.flatnonzero(np.asarray(partitions) == partition)
             step = 1 + _DISTANCES_AT_ONCE // len(cells.sizes)
             for some in (members[start : start + step] for start in range(0, len(members), step)):
                 found[:, some] = cells.distances(x[some], own[some])

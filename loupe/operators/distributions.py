@@ -23,7 +23,11 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
     The last bin includes the maximum, and empty bins are kept. The range of a constant column is widened
     by 0.5 on each side. A column without values has no rows.
     """
-    values = value_table(df, cols)
+    return bin_values(value_table(df, cols), cols, bins)
+
+
+def bin_values(values: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
+    """:func:`histogram` from a value table that other reports share."""
     ranges = summarize(values, ["minimum", "maximum", "median"]).selectExpr(
         "feature",
         "minimum - IF(minimum = maximum, 0.5D, 0D) AS low",

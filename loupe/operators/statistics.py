@@ -20,7 +20,12 @@ _QUANTILE_SKETCH_SIZE = 16_384
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Exact ``(feature, n, mean, std, minimum, q1, median, q3, maximum, iqr)`` for every column."""
-    described = with_every_feature(summarize(value_table(df, cols), list(STATISTICS)), cols, ["n"])
+    return describe_values(value_table(df, cols), cols)
+
+
+def describe_values(values: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """:func:`describe_numeric` from a value table that other reports share."""
+    described = with_every_feature(summarize(values, list(STATISTICS)), cols, ["n"])
     return described.selectExpr("*", "q3 - q1 AS iqr")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loupe.operators.cleaning import complete_cases, nullify_non_finite, population_sizes
 from loupe.operators.correlation import pearson_matrix, spearman_matrix
-from loupe.operators.distributions import histogram
+from loupe.operators.distributions import bin_values
 from loupe.operators.ordering import add_row_id, head, order_by_levels
 from loupe.operators.outliers import (
     flag_outliers,
@@ -14,8 +14,9 @@ from loupe.operators.outliers import (
     outlier_sensitivity,
 )
 from loupe.operators.quality import check_contract, enforce, missing_by_group, missing_profile
+from loupe.operators.quantiles import value_table
 from loupe.operators.rules import first_broken
-from loupe.operators.statistics import crosstab, describe_numeric
+from loupe.operators.statistics import crosstab, describe_values
 from loupe.plans.penguins.records import KEY, MASS, MEASUREMENTS, expectations, load_penguins
 from loupe.plans.penguins.statistics import BY_SPECIES, mass_summaries, species_correlations
 from loupe.runtime import concurrently, materialize, output_folder
@@ -46,16 +47,15 @@ def penguin_explore(
     valid = checked.where("broken_rule IS NULL").select(*expected.kinds)
     valid = write_table(valid, output_folder(spark, "valid-penguins"))
     measured = complete_cases(valid, MEASUREMENTS)
-    outliers, tables = concurrently(
+    _, outliers, tables = concurrently(
         spark,
+        lambda: _write_distributions(valid, folder),
         lambda: _write_outlier_reports(penguins, measured, folder),
         lambda: write_reports(
             spark,
             folder,
             spearman_correlations=lambda: spearman_matrix(measured, MEASUREMENTS),
             species_correlations=lambda: species_correlations(measured),
-            histograms=lambda: histogram(valid, MEASUREMENTS, HISTOGRAM_BINS),
-            descriptive_statistics=lambda: describe_numeric(valid, MEASUREMENTS),
             mass_summaries=lambda: materialize(mass_summaries(valid)),
             missingness_sensitivity=lambda: materialize(missingness_sensitivity(valid, BY_SPECIES, MASS)),
             missing_sex=lambda: materialize(missing_by_group(valid, ["sex"], BY_SPECIES)),
@@ -71,6 +71,16 @@ def penguin_explore(
     return _species_overview(tables | outliers, species)
 
 
+def _write_distributions(valid: DataFrame, folder: str) -> None:
+    values = value_table(valid, MEASUREMENTS)
+    write_reports(
+        valid.sparkSession,
+        folder,
+        histograms=lambda: bin_values(values, MEASUREMENTS, HISTOGRAM_BINS),
+        descriptive_statistics=lambda: describe_values(values, MEASUREMENTS),
+    )
+
+
 def _write_outlier_reports(penguins: DataFrame, measured: DataFrame, folder: str) -> dict[str, DataFrame]:
     spark = penguins.sparkSession
     fences, positions = concurrently(

@@ -39,9 +39,12 @@ def vehicle_prepare(
     folder = output_folder(spark, "vehicle_prepare", output_dir)
     checked = ingest.add_status(ingest.parse_lines(spark, data_dir), strict)
     accepted = ingest.accepted_records(checked).withColumns({name: F.col(name).cast("int") for name in CATEGORIES})
-    numbered = add_row_id(_correct_names(accepted, data_dir), ["line_id"])
-    records = add_missing_indicator(train_test_split(numbered, "line_id"), ["horsepower"])
-    records = write_table(records, f"{folder}/records")
+    positions, split = concurrently(
+        spark,
+        lambda: add_row_id(accepted.select("line_id"), ["line_id"]),
+        lambda: train_test_split(_correct_names(accepted, data_dir), "line_id"),
+    )
+    records = write_table(add_missing_indicator(split.join(positions, "line_id"), ["horsepower"]), f"{folder}/records")
 
     train = records.where(IS_TRAIN)
     preprocessor, fences = concurrently(

@@ -59,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and context.master.partition("[")[0] != "local":
                 raise LoupeError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="loupe-"))
     return configured or context.getCheckpointDir()

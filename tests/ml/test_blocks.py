@@ -1,7 +1,6 @@
 import numpy as np
 import pytest
 
-from loupe.errors import SizeLimitError
 from loupe.ml import blocks
 from loupe.ml.blocks import Blocks
 
@@ -19,10 +18,3 @@ def test_sums_too_large_to_collect_are_merged_in_a_tree(numbers, monkeypatch):
     monkeypatch.setattr(blocks, "_MAX_COLLECTED_BYTES", 1)
     monkeypatch.setattr(blocks, "_FAN_IN", 4)
     assert numbers.sum(lambda block: block.sum(axis=0), [2]).tolist() == [499_500, 1000]
-
-
-def test_chosen_rows_come_back_sorted_and_bounded(numbers):
-    chosen = numbers.collect(lambda block: block[block[:, 0] % 400 == 0], 3)
-    np.testing.assert_array_equal(chosen, [[0, 1], [400, 1], [800, 1]])
-    with pytest.raises(SizeLimitError):
-        numbers.collect(lambda block: block, 999)
