@@ -7,4 +7,5 @@ All operators treat their input alike:
 - A NULL text is an empty text, and texts are always read whole. An empty table gives an empty result.
 - Where documents are compared with each other, rows that agree in id and text are one document, and each of them
   gets its result. A NULL id is an id like any other, and sorts first.
+- They may scan their input several times, so give them a table rather than a costly or random plan.
 """

@@ -58,7 +58,8 @@ def schedule_documents(
 
     ``weights`` are whole numbers per source, by default the :func:`tempered_weights` of the corpus. Sizes are in
     characters. A document belongs to the ``block`` in which it starts, at ``offset``, so reading by ``(slot, offset)``
-    gives the mix. The mix ends when a source has no block left for its turn; later documents are not ``selected``.
+    gives the mix, and a document that is longer than a block uses up the next turns of its source. The mix ends when
+    a source has no block left for its turn; later documents are not ``selected``.
 
     A NULL source is a source like any other. One without a positive weight gets no slots, and a weight for a source
     without documents is ignored. NULL and empty texts have size 1. Repeated rows are one document. Tied deadlines go

@@ -1,10 +1,17 @@
 """Intermediate tables in the shared folder."""
 
-from pyspark.sql import DataFrame
+import threading
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from loupe.runtime import output_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_lock = threading.Lock()
+_earlier_settings: dict[SparkSession, list[str]] = defaultdict(list)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -15,10 +22,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = output_folder(spark, name)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         df.write.parquet(folder)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on for a block. When threads overlap, the last to leave restores what the first one found."""
+    with _setting_lock:
+        _earlier_settings[spark].append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _setting_lock:
+            spark.conf.set(_RELEASE_SHUFFLES, _earlier_settings[spark].pop())
