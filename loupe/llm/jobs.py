@@ -14,7 +14,7 @@ from loupe.llm.simhash import simhash_components
 from loupe.llm.substring_dedup import dedup_substrings
 from loupe.llm.warc import PAGE_ID_HEADER, read_warc, resolve_revisits, write_warc
 from loupe.operators.joins import attach_columns, select_by_keys
-from loupe.runtime import output_folder
+from loupe.runtime import output_folder, spread
 from loupe.sources.tables import load_table
 
 _HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
@@ -23,7 +23,7 @@ _GOOD_FROM = 0.7
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the standard spans, all spans, and the redacted text."""
-    found = redact_personal_data(load_table(spark, data_dir, "documents"), seed_model(spark))
+    found = redact_personal_data(spread(load_table(spark, data_dir, "documents")), seed_model(spark))
     standard = F.filter("spans", lambda span: span["standard"])
     return found.select(
         "doc_id",

@@ -5,10 +5,8 @@ All patterns take linear time and constant stack: runs are possessive, and none
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from loupe.llm.texts import bind
+from loupe.functions.sql import literal, quote
+from loupe.llm.pii.formulas import let, record, running
 
 KINDS = ("email", "ip", "card", "phone")
 _CONTEXT = 32
@@ -39,7 +37,7 @@ GENERATORS = (
     Generator("phone", False, "digit", r"[+(0-9](?<![\w+].)[0-9](?:[ ./()-]{0,2}+[0-9]){5,14}+(?!\w)"),
 )
 
-_DIGITS = "regexp_replace(value, '[^0-9]', '')"
+_DIGITS = "regexp_replace(span.value, '[^0-9]', '')"
 # Luhn's check doubles every second digit from the right; the string lists the digit sums of the doubles.
 _LUHN = (
     f"aggregate(transform(split(reverse({_DIGITS}), ''), (digit, place) -> "
@@ -58,72 +56,61 @@ _OTHER_CUES = "order|invoice|isbn|version|build|serial|tracking|ticket|ref|total
 
 
 def _cue(words: str) -> str:
-    return rf"lower(before) RLIKE r'(?<!\p{{L}})(?:{words})(?!\p{{L}})'"
+    return rf"lower(span.before) RLIKE r'(?<!\p{{L}})(?:{words})(?!\p{{L}})'"
 
 
+# Formulas over a ``span``: its kind, its value, and the text before and after it.
 FEATURES = {
-    **{f"is_{kind}": f"kind = '{kind}'" for kind in KINDS},
-    "length": "length(value)",
+    **{f"is_{kind}": f"span.kind = '{kind}'" for kind in KINDS},
+    "length": "length(span.value)",
     "n_digits": f"length({_DIGITS})",
-    "n_groups": "regexp_count(value, '[0-9A-Za-z]+')",
-    "luhn": f"IF(length({_DIGITS}) BETWEEN 13 AND 19, {_LUHN}, false)",
-    "issuer": "value RLIKE '^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)'",
-    "octets": rf"replace(value, '[.]', '.') RLIKE r'^(?>{_OCTET}\.){{3}}{_OCTET}$'",
-    "ipv6": "contains(value, '::') OR regexp_count(value, ':') = 7",
-    "domain": r"value RLIKE r'(?i)(?:\.|dot\W{1,2})\p{L}{2,}$'",
-    "dialling": r"value RLIKE r'^(?:\+|00|\(?0[1-9]|\([0-9]{3}\))|^[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}$'",
-    "date": r"value RLIKE r'^(?:19|20)[0-9]{2}[ ./-]|^[0-9]{2}[./-][0-9]{2}[./-](?:19|20)[0-9]{2}'",
-    "embedded": r"before RLIKE r'(?U)(?:\w|[0-9][ ./-])\z' OR after RLIKE r'(?U)^(?:\w|[ ./-][0-9])'",
-    "own_cue": "CASE kind " + " ".join(f"WHEN '{kind}' THEN {_cue(words)}" for kind, words in _CUES.items()) + " END",
+    "n_groups": "regexp_count(span.value, '[0-9A-Za-z]+')",
+    "luhn": f"IF({_DIGITS} RLIKE '^.{{13,19}}$', {_LUHN}, false)",
+    "issuer": "span.value RLIKE '^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)'",
+    "octets": rf"replace(span.value, '[.]', '.') RLIKE r'^(?>{_OCTET}\.){{3}}{_OCTET}$'",
+    "ipv6": "contains(span.value, '::') OR regexp_count(span.value, ':') = 7",
+    "domain": r"span.value RLIKE r'(?i)(?:\.|dot\W{1,2})\p{L}{2,}$'",
+    "dialling": r"span.value RLIKE r'^(?:\+|00|\(?0[1-9]|\([0-9]{3}\))|^[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}$'",
+    "date": r"span.value RLIKE r'^(?:19|20)[0-9]{2}[ ./-]|^[0-9]{2}[./-][0-9]{2}[./-](?:19|20)[0-9]{2}'",
+    "embedded": r"span.before RLIKE r'(?U)(?:\w|[0-9][ ./-])\z' OR span.after RLIKE r'(?U)^(?:\w|[ ./-][0-9])'",
+    "own_cue": " OR ".join(f"span.kind = '{kind}' AND {_cue(words)}" for kind, words in _CUES.items()),
     "other_cue": _cue(_OTHER_CUES),
 }
-_VALID = "CASE kind WHEN 'ip' THEN octets = 1 WHEN 'card' THEN luhn = 1 WHEN 'phone' THEN n_digits BETWEEN 9 AND 15 END"
+_IS_STANDARD = f"""span.strict AND CASE span.kind
+    WHEN 'ip' THEN {FEATURES["octets"]}
+    WHEN 'card' THEN {FEATURES["luhn"]}
+    WHEN 'phone' THEN {FEATURES["n_digits"]} >= 9 AND {FEATURES["n_digits"]} <= 15
+    ELSE true END"""
 
 
-def propose_spans(texts: DataFrame) -> DataFrame:
-    """The candidates in texts ``(document, text)``: ``kind``, ``start``, ``end``, ``standard`` and all features.
+def candidate_spans(text: str) -> str:
+    """The SQL array of the candidates ``(kind, start, end, standard, features...)`` in the column ``text``.
 
     Offsets are in code points, with the end excluded. A span is standard if a strict pattern found it and it passes
-    the check of its kind. Only matches with a little context are shuffled, not the texts.
+    the check of its kind.
     """
-    tested = texts.withColumns({name: F.col("text").rlike(pattern) for name, pattern in _PRE_TESTS.items()})
-    found = F.array(*(F.when(F.col(generator.needs), _matches(generator)) for generator in GENERATORS))
-    matches = (
-        tested.select("document", F.posexplode_outer(found).alias("generator", "matches"))
-        .select("document", "generator", F.posexplode("matches").alias("number", "match"))
-        .select("document", "generator", "number", "match.*")
-        .distinct()
-    )
-    so_far = Window.partitionBy("document", "generator").orderBy("number")
-    end = F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int")
-    placed = matches.repartition("document").withColumn("end", end)
-    described = placed.selectExpr(
-        "document",
-        "kind",
-        "end - length(value) AS start",
-        "end",
-        "strict",
-        *(f"double({formula}) AS {name}" for name, formula in FEATURES.items()),
+    groups = {name: ", ".join(_matches(one) for one in GENERATORS if one.needs == name) for name in _PRE_TESTS}
+    found = (f"IF(body RLIKE {literal(_PRE_TESTS[name])}, concat({group}), array())" for name, group in groups.items())
+    described = record(
+        {name: f"span.{name}" for name in ("kind", "start", "end")}
+        | {"standard": _IS_STANDARD}
+        | {name: f"double({formula})" for name, formula in FEATURES.items()}
     )
-    return described.withColumn("standard", F.expr(f"strict AND coalesce({_VALID}, true)")).drop("strict")
-
-
-def _matches(generator: Generator) -> Column:
-    """The leftmost non-overlapping matches, each with the length of the gap before it and the text on either side."""
-    gaps = F.split("text", generator.pattern)
-    values = F.regexp_extract_all("text", F.lit(generator.pattern), 0)
-
-    def describe(values: Column, gaps: Column) -> Column:
-        return F.transform(
-            values,
-            lambda value, i: F.struct(
-                F.lit(generator.kind).alias("kind"),
-                F.lit(generator.strict).alias("strict"),
-                value.alias("value"),
-                F.length(gaps[i]).alias("gap"),
-                F.right(F.concat_ws("", F.get(values, i - 1), gaps[i]), F.lit(_CONTEXT)).alias("before"),
-                F.left(F.concat_ws("", gaps[i + 1], F.get(values, i + 1)), F.lit(2)).alias("after"),
-            ),
-        )
-
-    return bind(values, lambda found: F.when(F.size(found) > 0, bind(gaps, lambda split: describe(found, split))))
+    return let("body", f"string({quote(text)})", f"transform(concat({', '.join(found)}), span -> {described})")
+
+
+def _matches(generator: Generator) -> str:
+    """The leftmost non-overlapping matches in ``body``. Their offsets follow from their lengths and the gaps'."""
+    pattern = literal(generator.pattern)
+    span = {
+        "kind": literal(generator.kind),
+        "strict": literal(generator.strict),
+        "value": "found[i]",
+        "start": "stop - length(found[i])",
+        "end": "stop",
+        "before": f"substring(concat_ws('', get(found, i - 1), gaps[i]), -{_CONTEXT})",
+        "after": "substring(concat_ws('', gaps[i + 1], get(found, i + 1)), 1, 2)",
+    }
+    ends = running("try_add", "transform(found, (one, i) -> length(gaps[i]) + length(one))")
+    spans = let("gaps", f"split(body, {pattern})", f"transform({ends}, (stop, i) -> {record(span)})")
+    return let("found", f"regexp_extract_all(body, {pattern}, 0)", f"IF(size(found) > 0, {spans}, array())")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loupe.llm.pii.model import SpanModel, fit_span_model
 from loupe.llm.scratch import stored
 
-# In a format, 9 is a digit, h a hexadecimal digit, w a word and L the Luhn check digit of the digits before it.
+# In a format, 9 is a digit, h a hexadecimal digit, w a word, L Luhn's check digit and X a wrong check digit.
 # Formats that are personal data wherever they stand.
 _PERSONAL = {
     "email": ("w.w@w.com", "wé.99@w9.w.org", "öw@w.de", "w [at] w [dot] com", "w.w(at)w.net", "w @ w.org"),
@@ -22,7 +22,7 @@ _PERSONAL = {
 }
 # Formats that are personal data only after words that announce them.
 _AMBIGUOUS = {
-    "card": ("4999 9999 9999 9999", "5299999999999999"),
+    "card": ("4999 9999 9999 999X", "529999999999999X"),
     "phone": ("9999999999", "999 9999", "999-9999", "099 9999 9999", "99 99 99 99 99"),
 }
 # Formats that only look like personal data.
@@ -38,7 +38,7 @@ _HARMLESS = (
     "9.9999999",
     "9.499.9.799",
     "978-9-99-999999-9",
-    "9999999999999999",
+    "999999999999999X",
     "99999999",
     "w@w",
     "w @ 99",
@@ -92,7 +92,7 @@ def _fill(form: str, draws: random.Random) -> str:
     value = re.sub("[9hw]", lambda slot: _word(draws) if slot[0] == "w" else draws.choice(alphabets[slot[0]]), form)
     digits = [int(digit) for digit in reversed(value) if digit.isdigit()]
     total = sum(sum(divmod(2 * digit, 10)) for digit in digits[::2]) + sum(digits[1::2])
-    return value.replace("L", str(-total % 10))
+    return value.replace("L", str(-total % 10)).replace("X", str((draws.randint(1, 9) - total) % 10))
 
 
 def _word(draws: random.Random) -> str:

@@ -6,15 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loupe.errors import ModelError
-from loupe.functions.sql import as_column, literal
-from loupe.functions.text import map_labels
-from loupe.llm.pii.candidates import FEATURES, propose_spans
+from loupe.functions.sql import literal, quote
+from loupe.llm.pii.candidates import FEATURES, candidate_spans
 from loupe.llm.scratch import stored
-from loupe.llm.texts import document_key, text_of
 
 # One annotated text in this many is held out of the trees, to calibrate the thresholds.
 _CALIBRATION_FOLDS = 4
@@ -24,23 +22,17 @@ _PATTERNS_PER_TASK = 100_000
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The trees as one SQL formula over the candidate features, and the lowest score that is redacted per kind."""
+    """The trees as one SQL formula of a ``span``'s probability, and the lowest that is redacted for each kind.
+
+    A kind that never reached the wanted precision has no threshold.
+    """
 
     formula: str
     thresholds: Mapping[str, float]
 
-    def score(self) -> Column:
-        """The probability that a candidate is personal data."""
-        return F.expr(self.formula)
-
-    def threshold(self) -> Column:
-        """The threshold of a candidate's kind; NULL for a kind that never reached the wanted precision."""
-        return map_labels(F.col("kind"), self.thresholds) if self.thresholds else F.lit(None)
-
 
 def fit_span_model(
     annotated: DataFrame,
-    key: str = "doc_id",
     text: str = "text",
     spans: str = "spans",
     precision: float = 0.98,
@@ -53,14 +45,18 @@ def fit_span_model(
     A candidate is right if it is exactly such a span. Each kind's threshold is the lowest, from one half up, at which
     the held-out candidates have the wanted ``precision``. Raises :class:`ModelError` if there is nothing to learn from.
     """
-    document = document_key(key, text).alias("document")
-    truth = annotated.select(document, F.inline(as_column(spans))).select("document", "kind", "start", "end").distinct()
-    candidates = propose_spans(annotated.select(document, text_of(text).alias("text")))
-    judged = candidates.join(truth.withColumn("label", F.lit(1)), truth.columns, "left").fillna({"label": 0})
-    held_out = F.expr(f"pmod(xxhash64({seed}, document), {_CALIBRATION_FOLDS}) = 0 AS held_out")
-    patterns = stored(judged.groupBy(held_out, "kind", "label", *FEATURES).count(), "span-patterns")
+    candidates = annotated.selectExpr(
+        f"pmod(xxhash64({seed}, {quote(text)}), {_CALIBRATION_FOLDS}) = 0 AS held_out",
+        f"{quote(spans)} AS truth",
+        f"explode_outer({candidate_spans(text)}) AS span",
+    )
+    same = " AND ".join(f"one.{field} = span.{field}" for field in ("kind", "start", "end"))
+    label = f"int(exists(truth, one -> {same}) <=> true) AS label"
+    labelled = candidates.where("span IS NOT NULL").selectExpr("held_out", label, "span.*")
+    patterns = stored(labelled.groupBy("held_out", "kind", "label", *FEATURES).count(), "span-patterns")
     formula = _fit_trees(patterns.where("NOT held_out"), trees, depth, seed)
-    return SpanModel(formula, _calibrate(patterns.where("held_out").withColumn("score", F.expr(formula)), precision))
+    scored = patterns.where("held_out").withColumn("span", F.struct(*FEATURES)).withColumn("score", F.expr(formula))
+    return SpanModel(formula, _calibrate(scored, precision))
 
 
 def _fit_trees(patterns: DataFrame, trees: int, depth: int, seed: int) -> str:
@@ -85,7 +81,7 @@ def _as_formula(lines: Iterator[str]) -> str:
         return literal(float(line.removeprefix("Predict:")))
     feature, bound = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
     below, _, above = _as_formula(lines), next(lines), _as_formula(lines)
-    return f"IF({list(FEATURES)[int(feature)]} <= {literal(float(bound))}, {below}, {above})"
+    return f"IF(span.{list(FEATURES)[int(feature)]} <= {literal(float(bound))}, {below}, {above})"
 
 
 def _calibrate(scored: DataFrame, precision: float) -> dict[str, float]:

@@ -2,45 +2,43 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loupe.llm.pii.candidates import propose_spans
+from loupe.functions.sql import any_of, literal
+from loupe.llm.pii.candidates import candidate_spans
+from loupe.llm.pii.formulas import let, record, running
 from loupe.llm.pii.model import SpanModel
-from loupe.llm.scratch import stored
-from loupe.llm.texts import attach_results, bind, document_key, text_of
+from loupe.llm.texts import bind, text_of
 
 _UTF32_BYTES = 4
 
 
-def redact_personal_data(docs: DataFrame, model: SpanModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def redact_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     """Add the sorted ``spans`` of personal data, as ``(start, end, kind, standard, score)``, and the ``redacted`` text.
 
     Offsets are in code points, with the end excluded. Every standard span is there. Any other is there if its score
     reaches the threshold and no other chosen span contains it; of equal spans the standard one, then the best, then
     the kind that sorts first wins. In ``redacted`` the spans give way to tags such as ``[EMAIL]``.
 
+    This is a plain projection: it shuffles nothing, and works on streams too.
+
     NULL and empty texts have no spans and an empty ``redacted`` text. Repeated rows each get the same result. Input
     columns named like the results are replaced, and an empty table gives an empty one.
     """
-    document = document_key(key, text)
-    scored = propose_spans(docs.select(document.alias("document"), text_of(text).alias("text")))
-    scored = stored(scored, "span-candidates").withColumn("score", model.score())
-    ranked = Window.partitionBy("document").orderBy("start", F.desc("end"), F.desc("standard"), F.desc("score"), "kind")
-    covered_to = F.max("end").over(ranked.rowsBetween(Window.unboundedPreceding, -1))
-    chosen = (
-        scored.where(F.col("standard") | (F.col("score") >= model.threshold()))
-        .withColumn("covered_to", covered_to)
-        .where("standard OR end > coalesce(covered_to, 0)")
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "standard", "score"))).alias("spans"))
-    )
-
-    def results(row: Column) -> dict[str, Column]:
-        masked = F.when(row.isNotNull(), _mask(text_of(text), row["spans"])).otherwise(text_of(text))
-        return {"spans": F.coalesce(row["spans"], F.array()), "redacted": masked}
-
-    return attach_results(docs, document, chosen, results)
+    masked = F.when(F.size("spans") > 0, _mask(text_of(text), F.col("spans"))).otherwise(text_of(text))
+    return docs.withColumn("spans", F.expr(_chosen(candidate_spans(text), model))).withColumn("redacted", masked)
+
+
+def _chosen(candidates: str, model: SpanModel) -> str:
+    """Score and threshold the candidates, and rank them so that a span comes after all that contain it."""
+    result = record({name: f"span.{name}" for name in ("start", "end", "kind", "standard")} | {"score": "score"})
+    order = "struct(span.start, -span.end, NOT span.standard, -score, span.kind)"
+    passes = (f"span.kind = '{kind}' AND score >= {literal(least)}" for kind, least in model.thresholds.items())
+    entry = f"IF({any_of(['span.standard', *passes])}, {record({'rank': order, 'span': result})}, NULL)"
+    ranked = f"sort_array(array_compact(transform({candidates}, span -> {let('score', model.formula, entry)}))).span"
+    uncovered = "filter(ranked, (span, i) -> span.standard OR span.end > coalesce(get(reach, i - 1), 0))"
+    return let("ranked", ranked, let("reach", running("greatest", "ranked.end"), f"sort_array({uncovered})"))
 
 
 def _mask(text: Column, spans: Column) -> Column:

@@ -75,11 +75,16 @@ def test_context_decides_and_odd_rows_have_results(spark, model):
     for filler in (prose(1, 40_000), "a" * 200_000, "1 " * 30_000, "a." * 50_000):
         cases[f"{filler}, from 10.0.0.1"] = f"{filler}, from [IP]"
     rows = [*enumerate(cases), (None, "please call 5550109999 today"), (0, "please call 5550109999 today")]
-    found = redact_personal_data(documents(spark, rows, ["kind", "document", "spans"]), model).collect()
-    assert len(found) == len(rows) and {(row.kind, row.document) for row in found} == {("extra", "extra")}
+    found = redact_personal_data(documents(spark, rows, ["span", "body", "spans"]), model).collect()
+    assert len(found) == len(rows) and {(row.span, row.body) for row in found} == {("extra", "extra")}
     assert [row.redacted[-60:] for row in found if row.redacted != cases[row.text]] == []
 
 
+def test_redaction_needs_neither_a_shuffle_nor_python(spark, model):
+    redacted = redact_personal_data(spark.range(9).selectExpr("string(id) AS text"), model)
+    assert not re.search("Exchange|Python", redacted._jdf.queryExecution().executedPlan().toString())
+
+
 def test_empty_tables(spark, model):
     assert redact_personal_data(documents(spark, []), model).collect() == []
     with pytest.raises(ModelError):
