@@ -11,10 +11,8 @@ from loupe.__main__ import build_parser
 from loupe.llm import jobs, sql
 from loupe.llm.__main__ import JOBS
 from tests.helpers import assert_same_table, run_sql, table, to_pandas
+from tests.llm import brute_force
 from tests.llm.corpus import edited, prose
-from tests.llm.test_pii import standard_spans
-from tests.llm.test_simhash import brute_fingerprint
-from tests.llm.test_substring_dedup import brute_force as brute_force_repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -39,7 +37,7 @@ def test_every_job_has_a_command():
 
 def test_personal_data_digests(run):
     for row in run(jobs.document_personal_data).itertuples():
-        spans = [f"{kind}:{start}:{end}" for kind, start, end in standard_spans(row.text)]
+        spans = [f"{kind}:{start}:{end}" for kind, start, end in brute_force.standard_spans(row.text)]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
         assert set(spans) <= set(row.spans.split(",")) and bool(spans) == bool(row.spans)
@@ -69,12 +67,12 @@ def test_quality_rules_keep_good_documents_and_reject_bad_ones(run):
 
 def test_fingerprints_are_hexadecimal(run):
     found = run(jobs.document_simhash_groups)
-    assert list(found.fingerprint) == [f"{brute_fingerprint(text):016x}" for text in found.text]
+    assert list(found.fingerprint) == [f"{brute_force.fingerprint(text):016x}" for text in found.text]
 
 
 def test_repeated_strings_match_a_count_of_all_windows(run):
     found = run(jobs.document_substring_dedup)
-    expected = brute_force_repeats(zip(found.doc_id, found.text), 400)
+    expected = brute_force.without_repeats(zip(found.doc_id, found.text), 400)
     for row in found.itertuples():
         kept, spans, n_bytes, n_removed = expected[row.doc_id]
         assert (row.n_bytes, row.n_removed, row.n_spans) == (n_bytes, n_removed, len(spans))

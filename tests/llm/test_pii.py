@@ -7,34 +7,10 @@ import pytest
 
 from loupe.errors import ModelError
 from loupe.llm.pii import fit_span_model, redact_personal_data, seed_examples, seed_model
+from tests.llm.brute_force import standard_spans
 from tests.llm.corpus import documents, prose
 
 
-def digits(value: str) -> list[int]:
-    return [int(digit) for digit in re.findall("[0-9]", value)]
-
-
-def passes_luhn(value: str) -> bool:
-    return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1])) % 10 == 0
-
-
-STANDARD = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and passes_luhn(value)),
-    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
-}
-
-
-def standard_spans(text: str | None) -> list[tuple]:
-    return [
-        (kind, *match.span())
-        for kind, (pattern, valid) in STANDARD.items()
-        for match in re.finditer(pattern, text or "")
-        if valid(match[0])
-    ]
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     return seed_model(spark)

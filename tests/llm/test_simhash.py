@@ -2,20 +2,12 @@ import random
 
 import numpy as np
 import pytest
-import xxhash
 
 from loupe.llm.simhash import drop_near_duplicates, hamming_links, simhash_components
 from tests.helpers import table
+from tests.llm import brute_force
 from tests.llm.corpus import components, documents, edited, prose
 
-
-def brute_fingerprint(text: str | None) -> int:
-    words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, 1))] if words else []
-    hashes = [xxhash.xxh64(shingle, seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(one >> bit & 1 for one in hashes) > len(hashes))
-
-
 ROWS = [(100 - n, edited(prose(n % 3, 400), n % 4, n)) for n in range(40)]
 ROWS += [(1, None), (2, ""), (3, " \t"), (4, "One"), (5, "oNE\n"), (6, "É two"), (7, "é two"), (8, "a b c d")]
 ROWS += [(9, prose(9, 70_000)), (10, "no break here"), ROWS[0], ROWS[39]]
@@ -23,7 +15,7 @@ ROWS += [(9, prose(9, 70_000)), (10, "no break here"), ROWS[0], ROWS[39]]
 
 @pytest.fixture(scope="module")
 def expected():
-    prints = {key: brute_fingerprint(text) for key, text in ROWS}
+    prints = {key: brute_force.fingerprint(text) for key, text in ROWS}
     groups = components(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
     assert any(len({prints[key] for key in group}) > 1 for group in groups.values())
     return {key: (prints[key], min(groups[key])) for key in prints}
@@ -42,7 +34,7 @@ def test_exactly_one_row_of_each_group_stays(spark, expected):
 
 
 @pytest.mark.parametrize("radius", [1, 2, 4])
-def test_tiles_of_a_dense_cloud_lose_no_link_and_emit_few(spark, radius):
+def test_tiles_of_a_dense_cloud_lose_no_link(spark, radius):
     draws = random.Random(radius)
     centres = [draws.getrandbits(64) for _ in range(3)]
     flips = (sum(1 << bit for bit in draws.sample(range(0, 64, 3), draws.randint(1, 5))) for _ in range(600))

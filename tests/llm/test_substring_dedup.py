@@ -1,12 +1,11 @@
 import random
-import re
-from collections import Counter
 
 import numpy as np
 import pytest
 
 from loupe.llm.substring_dedup import dedup_substrings
 from loupe.llm.suffix_sort import SuffixSorter
+from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, prose
 
 
@@ -24,20 +23,6 @@ def test_buckets_in_turn_are_the_suffix_array(depth):
     assert list(begins) == [one != other for one, other in zip(windows, [None, *windows])]
 
 
-def brute_force(rows, length: int) -> dict:
-    texts = {key: (text or "").encode() for key, text in rows}
-    times = Counter(data[at : at + length] for data in texts.values() for at in range(len(data) - length + 1))
-    results = {}
-    for key, data in texts.items():
-        covered = bytearray(len(data))
-        for at in range(len(data) - length + 1):
-            if times[data[at : at + length]] > 1:
-                covered[at : at + length] = b"\x01" * length
-        spans = [run.span() for run in re.finditer(b"\x01+", covered)]
-        results[key] = (bytes(byte for byte, gone in zip(data, covered) if not gone), spans, len(data), sum(covered))
-    return results
-
-
 @pytest.mark.parametrize(("length", "bucket_bytes"), [(400, 2 << 20), (70, 1500)])
 def test_matches_a_count_of_all_windows_on_odd_rows(spark, length, bucket_bytes):
     passage, whole = prose(1, 150), prose(2, 200)
@@ -48,7 +33,7 @@ def test_matches_a_count_of_all_windows_on_odd_rows(spark, length, bucket_bytes)
     rows += [(70, prose(7, 100)), (71, prose(7, 100)), (72, f"ä{prose(9, 80)}ö"), (73, f"Ĥ{prose(9, 80)}ü"), rows[3]]
     docs = documents(spark, rows, clashing=["owner", "data", "n_bytes"])
     found = dedup_substrings(docs, length=length, bucket_bytes=bucket_bytes).collect()
-    expected = brute_force(rows, length)
+    expected = brute_force.without_repeats(rows, length)
     assert len(found) == len(rows) and {(row.owner, row.data) for row in found} == {("extra", "extra")}
     for row in found:
         assert (row.kept_bytes, row.removed_spans, row.n_bytes, row.n_removed) == expected[row.doc_id], row.doc_id
