@@ -1,6 +1,6 @@
 """Repeated passes over a numeric table that add up fixed-size statistics.
 
-Iterative fits need, per pass, a sum over all rows: gradients, cluster totals or histograms. The table is
+Iterative fits need, per pass, a sum over all rows: gradients, cross products or cluster totals. The table is
 cached once as dense blocks, each task reduces its blocks to one array, and the arrays are added in a tree.
 Because a pass can serve many models at once, sixty cross-validation fits cost as many scans as one.
 """

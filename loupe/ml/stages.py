@@ -1,7 +1,7 @@
 """Fitted stages and their persistence.
 
 A fitted model is a ``pyspark.ml.PipelineModel`` of :class:`Stage` transformers. It is saved as one
-readable JSON manifest. Stages too large for that, such as forests, keep a table beside it.
+readable JSON manifest. Stages too large for that, such as forests, keep a folder beside it.
 """
 
 import json
