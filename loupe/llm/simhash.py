@@ -45,9 +45,11 @@ def simhash_components(
     """
     prints, groups = _fingerprint_groups(docs, key, text, shingle, radius, tile)
     names = stored(groups.groupBy("root").agg(F.min("id").alias("component_id")), "component-names")
-    named = prints.join(groups.join(names, "root"), "fingerprint").select("document", "fingerprint", "component_id")
+    # Repeated rows go first. Dropping them after the join would keep Spark from splitting a hot fingerprint.
+    named = prints.distinct().join(groups.join(names, "root"), "fingerprint")
+    results = named.select("document", "fingerprint", "component_id")
     return attach_results(
-        docs, document_key(key, text), named.distinct(), lambda row: {name: row[name] for name in named.columns[1:]}
+        docs, document_key(key, text), results, lambda row: {name: row[name] for name in results.columns[1:]}
     )
 
 
