@@ -96,8 +96,13 @@ class LicenseMatcher:
         return list(best.items())
 
     def _matches(self, sentences: list[list[bytes]], templates: list[_Template]) -> Iterable[_Match]:
-        """All passages and templates that reach the threshold."""
-        for first in range(len(sentences)):
+        """All passages and templates that reach the threshold.
+
+        No passage starts at a sentence in which no known bigram begins, since it would score better without it.
+        """
+        for first, (sentence, following) in enumerate(pairwise([*sentences, []])):
+            if self.known.isdisjoint(pairwise(sentence + following[:1])):
+                continue
             words = []
             for last in range(first, len(sentences)):
                 words += sentences[last]
