@@ -1,6 +1,5 @@
 """Handing rows to MLlib's tree learners."""
 
-import math
 from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector
@@ -10,24 +9,24 @@ from pyspark.sql import functions as F
 from loupe.functions.sql import literal
 from loupe.ml.features import FEATURES
 from loupe.ml.training import Inputs, TrainingSet
-from loupe.runtime import map_concurrently, materialize, shuffle_width
+from loupe.runtime import map_concurrently, materialize, partitions_for
 
 COLUMNS = {"featuresCol": "_vector", "labelCol": "_label"}
-# A fit is many short jobs in which every task sends whole histograms, so small tasks cost more than they save.
-_MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
-def training_vectors(training: TrainingSet, wanted: Iterable[Inputs]) -> dict[Inputs, DataFrame]:
-    """The materialized training rows of each distinct input, as the :data:`COLUMNS` of an MLlib estimator."""
+def training_vectors(training: TrainingSet, wanted: Iterable[Inputs], rows_per_task: int) -> dict[Inputs, DataFrame]:
+    """The materialized training rows of each distinct input, as the :data:`COLUMNS` of an MLlib estimator.
+
+    Every task of a fit sends a whole histogram per open node, which outweighs fewer rows than ``rows_per_task``.
+    """
     # Declaring both classes saves a scan, and keeps a fold that lacks one of them a binary problem.
     label = {"ml_attr": {"type": "nominal", "num_vals": 2}} if training.classes else {}
 
     def vectors(inputs: Inputs) -> DataFrame:
-        fewest, most = (math.ceil(inputs.rows / rows) for rows in (_MAX_ROWS_PER_TASK, _MIN_ROWS_PER_TASK))
         # MLlib draws resamples and split candidates by position, so a fixed layout makes the model repeatable.
         rows = training.rows.where(f"NOT (_fold <=> {literal(inputs.held_out)})")
-        rows = rows.repartition(max(fewest, min(most, shuffle_width(training.spark))), "_key")
+        rows = rows.repartition(partitions_for(training.spark, inputs.rows, rows_per_task, _MAX_ROWS_PER_TASK), "_key")
         scaled = inputs.scaler.transform(rows.sortWithinPartitions("_key"))
         table = materialize(scaled.select(array_to_vector(FEATURES).alias("_vector"), "_label"))
         return table.withMetadata("_label", label)

@@ -29,6 +29,13 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is shared by all queries, and is compiled without asking a class server for every name.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # MLlib's tree learners shuffle large arrays and allocate many short-lived objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=256m",
 }
 _MAX_CONCURRENT_JOBS = 8
 _BYTES_PER_TASK = 128 << 20
@@ -98,6 +105,11 @@ def tasks_for(spark: SparkSession, units: int) -> int:
     return min(units, _WAVES_OF_HEAVY_TASKS * shuffle_width(spark))
 
 
+def partitions_for(spark: SparkSession, rows: int, least: int, most: int) -> int:
+    """Partitions for an iterative fit: one per core, as long as each holds about ``least`` to ``most`` rows."""
+    return max(math.ceil(rows / most), min(math.ceil(rows / least), shuffle_width(spark)))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's estimate of a table's size, from its files and plan alone. It ignores filters, and so errs high."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
