@@ -59,7 +59,8 @@ def schedule_documents(
     ``weights`` are whole numbers per source, by default the :func:`tempered_weights` of the corpus. Sizes are in
     characters. A document belongs to the ``block`` in which it starts, at ``offset``, so reading by ``(slot, offset)``
     gives the mix, and a document that is longer than a block uses up the next turns of its source. The mix ends when
-    a source has no block left for its turn; later documents are not ``selected``.
+    a source has no block left for its turn; later documents are not ``selected``. With the default weights, each source
+    gives at least its :func:`tempered_quotas`, even if one with a rounded-up weight has left its turns empty by then.
 
     A NULL source is a source like any other. One without a positive weight gets no slots, and a weight for a source
     without documents is ignored. NULL and empty texts have size 1. Repeated rows are one document. Tied deadlines go
@@ -70,7 +71,7 @@ def schedule_documents(
     sized = stored(sized.distinct(), "document-sizes")
     supply = sized.groupBy("source").agg(F.expr(f"(sum(size) + {block_size - 1}) DIV {block_size}")).orderBy("source")
     blocks = dict(collect_bounded(supply, MAX_SOURCES, "sources"))
-    wanted = tempered_weights(blocks) if weights is None else weights
+    wanted, quotas = (tempered_weights(blocks), tempered_quotas(blocks)) if weights is None else (weights, {})
     names = [name for name in blocks if wanted.get(name, 0) > 0]
     turns = dict(zip(names, pfair_period([wanted[name] for name in names])))
     period = sum(map(len, turns.values()))
@@ -81,7 +82,7 @@ def schedule_documents(
         "document", "source", "size", f"size_before DIV {block_size} AS block", f"size_before % {block_size} AS offset"
     )
     slot = F.expr(f"block DIV weight * {period} + turn_slot")
-    return _with_turns(queued, turns).select(
+    return _with_turns(queued, turns, quotas).select(
         "document",
         "source",
         "size",
@@ -89,19 +90,21 @@ def schedule_documents(
         "block",
         slot.alias("slot"),
         "offset",
-        F.coalesce(slot < end, F.lit(False)).alias("selected"),
+        F.coalesce((slot < end) | F.expr("block < quota"), F.lit(False)).alias("selected"),
     )
 
 
-def tempered_weights(blocks: Mapping[Hashable, int], exponent: float = 0.5) -> dict[Hashable, int]:
-    """Weights that use sources up to the median size in full, and larger ones by a power of their size beyond it.
-
-    They are scaled down to sum to :data:`MAX_PERIOD` at most, so a source with less than one part in that gets none.
-    """
+def tempered_quotas(blocks: Mapping[Hashable, int], exponent: float = 0.5) -> dict[Hashable, int]:
+    """The blocks to take: all from sources up to the median size, and from larger ones a power of their excess."""
     typical = median_high(blocks.values()) if blocks else 1
-    amounts = {name: min(n, math.floor(typical * (n / typical) ** exponent)) for name, n in blocks.items()}
-    periods = math.ceil(sum(amounts.values()) / MAX_PERIOD)
-    return {name: amount // periods for name, amount in amounts.items()}
+    return {name: min(n, math.floor(typical * (n / typical) ** exponent)) for name, n in blocks.items()}
+
+
+def tempered_weights(blocks: Mapping[Hashable, int], exponent: float = 0.5) -> dict[Hashable, int]:
+    """The :func:`tempered_quotas`, scaled to fit :data:`MAX_PERIOD` and rounded up, so that every source has a turn."""
+    quotas = tempered_quotas(blocks, exponent)
+    periods = math.ceil(sum(quotas.values()) / max(MAX_PERIOD - len(quotas), 1))
+    return {name: math.ceil(quota / periods) for name, quota in quotas.items()}
 
 
 def pfair_period(weights: Sequence[int]) -> list[list[int]]:
@@ -127,11 +130,14 @@ def _slot_of(block: int, slots: Sequence[int], period: int) -> int:
     return block // len(slots) * period + slots[block % len(slots)]
 
 
-def _with_turns(queued: DataFrame, turns: Mapping[Hashable, Sequence[int]]) -> DataFrame:
-    """Add the source's ``weight`` and the block's ``turn_slot``, from tables of at most :data:`MAX_PERIOD` rows."""
+def _with_turns(
+    queued: DataFrame, turns: Mapping[Hashable, Sequence[int]], quotas: Mapping[Hashable, int]
+) -> DataFrame:
+    """Add the source's ``weight`` and ``quota`` and the block's ``turn_slot``, from at most :data:`MAX_PERIOD` rows."""
     spark = queued.sparkSession
     schema = StructType().add("name", queued.schema["source"].dataType).add("number", "long").add("weight", "long")
-    sources = local_table(spark, [(name, number, len(turns[name])) for number, name in enumerate(turns)], schema)
+    shares = [(name, number, len(turns[name]), quotas.get(name, 0)) for number, name in enumerate(turns)]
+    sources = local_table(spark, shares, schema.add("quota", "long"))
     rows = [(number, turn, slot) for number, slots in enumerate(turns.values()) for turn, slot in enumerate(slots)]
     period = local_table(spark, rows, "number long, turn long, turn_slot long")
     same_source = F.col("source").eqNullSafe(F.col("name"))

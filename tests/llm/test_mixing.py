@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from loupe.errors import SizeLimitError
+from loupe.llm import mixing
 from loupe.llm.mixing import MAX_PERIOD, mix_sources, pfair_period, tempered_weights
 from tests.helpers import table
 
@@ -53,3 +54,19 @@ def test_tempering_spares_small_sources_and_bounds_the_period():
     assert sum(tempered_weights({"a": 10**10, "b": 10**9}).values()) <= MAX_PERIOD
     with pytest.raises(SizeLimitError):
         pfair_period([MAX_PERIOD, 1])
+
+
+def test_a_tiny_source_keeps_a_turn_in_a_huge_corpus():
+    weights = tempered_weights({"tiny": 3, "usual": 10**9, "hot": 10**10})
+    assert weights["tiny"] == 1 and sum(weights.values()) <= MAX_PERIOD
+
+
+@pytest.mark.parametrize("period", [MAX_PERIOD, 20])
+def test_every_source_gives_its_quota_however_many_periods_the_corpus_fills(spark, monkeypatch, period):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", period)
+    sources = ["tiny"] * 2 + ["usual"] * 100 + ["hot"] * 400
+    found = mix_sources(table(spark, SCHEMA, *((n, "x", source) for n, source in enumerate(sources))), block_size=1)
+    mix = found.where("selected").collect()
+    taken = Counter(row.source for row in mix)
+    assert (taken["tiny"], taken["usual"]) == (2, 100) and 200 <= taken["hot"] <= 202
+    assert len({row.slot for row in mix}) == len(mix)
