@@ -6,23 +6,21 @@ earliest deadline, which keeps each source within less than one block of its sha
 whole-number weights this schedule repeats, so one period is worked out and a document's slot is then arithmetic.
 """
 
-import heapq
 import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Mapping
 from statistics import median_high
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loupe.errors import SizeLimitError
 from loupe.functions.sql import as_column
+from loupe.llm.pfair import pfair_turns
 from loupe.llm.scratch import stored
 from loupe.llm.texts import attach_results, document_key, text_of
 from loupe.operators.ordering import running_totals
 from loupe.runtime import collect_bounded, local_table
 
-MAX_PERIOD = 250_000
 MAX_SOURCES = 100_000
 
 
@@ -56,11 +54,11 @@ def schedule_documents(
 ) -> DataFrame:
     """``(document, source, size, target_share, block, slot, offset, selected)``, without moving any text.
 
-    ``weights`` are whole numbers per source, by default the :func:`tempered_weights` of the corpus. Sizes are in
+    ``weights`` are whole numbers per source, by default the :func:`tempered_quotas` of the corpus. Sizes are in
     characters. A document belongs to the ``block`` in which it starts, at ``offset``, so reading by ``(slot, offset)``
     gives the mix, and a document that is longer than a block uses up the next turns of its source. The mix ends when
     a source has no block left for its turn; later documents are not ``selected``. With the default weights, each source
-    gives at least its :func:`tempered_quotas`, even if one with a rounded-up weight has left its turns empty by then.
+    gives at least its quota.
 
     A NULL source is a source like any other. One without a positive weight gets no slots, and a weight for a source
     without documents is ignored. NULL and empty texts have size 1. Repeated rows are one document. Tied deadlines go
@@ -71,26 +69,33 @@ def schedule_documents(
     sized = stored(sized.distinct(), "document-sizes")
     supply = sized.groupBy("source").agg(F.expr(f"(sum(size) + {block_size - 1}) DIV {block_size}")).orderBy("source")
     blocks = dict(collect_bounded(supply, MAX_SOURCES, "sources"))
-    wanted, quotas = (tempered_weights(blocks), tempered_quotas(blocks)) if weights is None else (weights, {})
+    wanted = tempered_quotas(blocks) if weights is None else weights
     names = [name for name in blocks if wanted.get(name, 0) > 0]
-    turns = dict(zip(names, pfair_period([wanted[name] for name in names])))
-    period = sum(map(len, turns.values()))
-    end = min((_slot_of(blocks[name], slots, period) for name, slots in turns.items()), default=0)
+    unit = math.gcd(*(wanted[name] for name in names))
+    shares = [int(wanted[name]) // unit for name in names]
+    period = sum(shares)
+
+    schema = StructType().add("name", sized.schema["source"].dataType).add("number", "long").add("weight", "long")
+    rows = [(name, number, shares[number], blocks[name]) for number, name in enumerate(names)]
+    sources = local_table(docs.sparkSession, rows, schema.add("supply", "long"))
+    turns = pfair_turns(docs.sparkSession, shares, [blocks[name] + 1 for name in names])
+    first_missing = _with_slots(sources.withColumnRenamed("supply", "block"), turns, period)
+    end = first_missing.agg(F.min("slot")).first()[0] or 0
 
     order = [F.xxhash64(F.lit(seed), "document"), "document"]
     queued = running_totals(sized, order, ["size"], by=["source"]).selectExpr(
         "document", "source", "size", f"size_before DIV {block_size} AS block", f"size_before % {block_size} AS offset"
     )
-    slot = F.expr(f"block DIV weight * {period} + turn_slot")
-    return _with_turns(queued, turns, quotas).select(
+    weighted = queued.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")), "left")
+    return _with_slots(weighted, turns, period).select(
         "document",
         "source",
         "size",
         F.coalesce(F.col("weight") / max(period, 1), F.lit(0.0)).alias("target_share"),
         "block",
-        slot.alias("slot"),
+        "slot",
         "offset",
-        F.coalesce((slot < end) | F.expr("block < quota"), F.lit(False)).alias("selected"),
+        F.coalesce(F.col("slot") < end, F.lit(False)).alias("selected"),
     )
 
 
@@ -100,46 +105,7 @@ def tempered_quotas(blocks: Mapping[Hashable, int], exponent: float = 0.5) -> di
     return {name: min(n, math.floor(typical * (n / typical) ** exponent)) for name, n in blocks.items()}
 
 
-def tempered_weights(blocks: Mapping[Hashable, int], exponent: float = 0.5) -> dict[Hashable, int]:
-    """The :func:`tempered_quotas`, scaled to fit :data:`MAX_PERIOD` and rounded up, so that every source has a turn."""
-    quotas = tempered_quotas(blocks, exponent)
-    periods = math.ceil(sum(quotas.values()) / max(MAX_PERIOD - len(quotas), 1))
-    return {name: math.ceil(quota / periods) for name, quota in quotas.items()}
-
-
-def pfair_period(weights: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in the shortest period of the earliest-deadline-first schedule."""
-    unit = math.gcd(*weights)
-    weights = [weight // unit for weight in weights]
-    period = sum(weights)
-    if period > MAX_PERIOD:
-        raise SizeLimitError(f"The weights must sum to at most {MAX_PERIOD:,} in lowest terms.")
-    slots = [[] for _ in weights]
-    unreleased, released = [(0, source) for source in range(len(weights))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            heapq.heappush(released, (math.ceil((len(slots[source]) + 1) * period / weights[source]), source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // weights[source], source))
-    return slots
-
-
-def _slot_of(block: int, slots: Sequence[int], period: int) -> int:
-    return block // len(slots) * period + slots[block % len(slots)]
-
-
-def _with_turns(
-    queued: DataFrame, turns: Mapping[Hashable, Sequence[int]], quotas: Mapping[Hashable, int]
-) -> DataFrame:
-    """Add the source's ``weight`` and ``quota`` and the block's ``turn_slot``, from at most :data:`MAX_PERIOD` rows."""
-    spark = queued.sparkSession
-    schema = StructType().add("name", queued.schema["source"].dataType).add("number", "long").add("weight", "long")
-    shares = [(name, number, len(turns[name]), quotas.get(name, 0)) for number, name in enumerate(turns)]
-    sources = local_table(spark, shares, schema.add("quota", "long"))
-    rows = [(number, turn, slot) for number, slots in enumerate(turns.values()) for turn, slot in enumerate(slots)]
-    period = local_table(spark, rows, "number long, turn long, turn_slot long")
-    same_source = F.col("source").eqNullSafe(F.col("name"))
-    weighted = queued.join(F.broadcast(sources), same_source, "left").withColumn("turn", F.expr("block % weight"))
-    return weighted.join(F.broadcast(period), ["number", "turn"], "left")
+def _with_slots(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
+    """Add the ``slot`` of each ``block`` of the source with that ``number`` and ``weight``."""
+    placed = blocks.withColumn("turn", F.expr("block % weight")).join(turns, ["number", "turn"], "left")
+    return placed.withColumn("slot", F.expr(f"block DIV weight * {period} + turn_slot"))

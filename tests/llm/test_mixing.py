@@ -5,18 +5,31 @@ import numpy as np
 import pytest
 
 from loupe.errors import SizeLimitError
-from loupe.llm import mixing
-from loupe.llm.mixing import MAX_PERIOD, mix_sources, pfair_period, tempered_weights
+from loupe.llm.mixing import mix_sources, schedule_documents, tempered_quotas
+from loupe.llm.pfair import backlog_lows, pfair_range, pfair_turns
+from loupe.runtime import ROWS_PER_TASK
 from tests.helpers import table
 
 SCHEMA = "doc_id long, text string, source string"
 
 
+def earliest_deadline_first(weights: list[int]) -> list[tuple[int, int, int]]:
+    """``(source, block, slot)`` for one period, from a look at every source in every slot."""
+    period, served, turns = sum(weights), [0] * len(weights), []
+    for slot in range(period):
+        released = (source for source, weight in enumerate(weights) if served[source] * period // weight <= slot)
+        source = min(released, key=lambda one: -(-(served[one] + 1) * period // weights[one]))
+        turns.append((source, served[source], slot))
+        served[source] += 1
+    return turns
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_every_prefix_of_the_schedule_is_within_one_block_of_each_share(seed):
     draws = random.Random(seed)
     weights = [draws.choice((1, 1, 2, 7, 30, 400)) for _ in range(draws.randint(1, 12))]
-    slots = pfair_period(weights)
+    turns = list(pfair_range(weights, range(sum(weights))))
+    slots = [[slot for source, _, slot in turns if source == number] for number in range(len(weights))]
     period = sum(map(len, slots))
     assert sorted(sum(slots, [])) == list(range(period))
     for weight, own in zip(weights, slots):
@@ -49,24 +62,57 @@ def test_odd_rows_each_get_a_place(spark):
     assert mix_sources(docs.limit(0)).collect() == []
 
 
-def test_tempering_spares_small_sources_and_bounds_the_period():
-    assert tempered_weights({"tiny": 1, "usual": 100, "hot": 10_000}) == {"tiny": 1, "usual": 100, "hot": 1000}
-    assert sum(tempered_weights({"a": 10**10, "b": 10**9}).values()) <= MAX_PERIOD
-    with pytest.raises(SizeLimitError):
-        pfair_period([MAX_PERIOD, 1])
+def test_tempering_spares_small_sources():
+    assert tempered_quotas({"tiny": 1, "usual": 100, "hot": 10_000}) == {"tiny": 1, "usual": 100, "hot": 1000}
 
 
-def test_a_tiny_source_keeps_a_turn_in_a_huge_corpus():
-    weights = tempered_weights({"tiny": 3, "usual": 10**9, "hot": 10**10})
-    assert weights["tiny"] == 1 and sum(weights.values()) <= MAX_PERIOD
+def test_a_tiny_source_keeps_its_exact_share_in_a_huge_corpus():
+    assert tempered_quotas({"tiny": 3, "usual": 10**9, "hot": 10**11}) == {"tiny": 3, "usual": 10**9, "hot": 10**10}
 
 
-@pytest.mark.parametrize("period", [MAX_PERIOD, 20])
-def test_every_source_gives_its_quota_however_many_periods_the_corpus_fills(spark, monkeypatch, period):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", period)
+@pytest.mark.parametrize("width", [250_000, 20])
+def test_every_source_gives_its_quota_however_many_ranges_the_corpus_fills(spark, configured, width):
     sources = ["tiny"] * 2 + ["usual"] * 100 + ["hot"] * 400
-    found = mix_sources(table(spark, SCHEMA, *((n, "x", source) for n, source in enumerate(sources))), block_size=1)
-    mix = found.where("selected").collect()
+    docs = table(spark, SCHEMA, *((n, "x", source) for n, source in enumerate(sources)))
+    with configured({ROWS_PER_TASK: str(width)}):
+        mix = mix_sources(docs, block_size=1).where("selected").collect()
     taken = Counter(row.source for row in mix)
     assert (taken["tiny"], taken["usual"]) == (2, 100) and 200 <= taken["hot"] <= 202
     assert len({row.slot for row in mix}) == len(mix)
+
+
+def test_a_mix_of_very_many_blocks_stays_within_one_block_of_the_unrounded_shares(spark):
+    supply = {"a": 3, "b": 14, "c": 100, "d": 70_001, "e": 72_000, "f": 80_000, "g": 90_000}
+    sources = table(spark, "source string, n long", *supply.items())
+    docs = sources.selectExpr("explode(sequence(1L, n)) AS doc_id", "'x' AS text", "source")
+    mix = schedule_documents(docs, block_size=1).where("selected").drop("document").toArrow().sort_by("slot")
+    quotas = tempered_quotas(supply)
+    total = sum(quotas.values())
+    assert len(mix) >= total > 250_000 and mix["slot"].to_pylist() == list(range(len(mix)))
+    for source, quota in quotas.items():
+        own = mix["source"].to_numpy() == source
+        assert set(mix["target_share"].to_numpy()[own]) == {quota / total}
+        assert np.abs(np.cumsum(own) * total - quota * np.arange(1, len(mix) + 1)).max() < total
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_range_may_start_at_any_slot(seed):
+    draws = random.Random(seed)
+    weights = [draws.randint(1, draws.choice((2, 9, 60))) for _ in range(draws.randint(1, 25))]
+    expected = earliest_deadline_first(weights)
+    for slot, turn in enumerate(expected):
+        assert list(pfair_range(weights, range(slot, slot + 1), backlog_lows(weights, range(slot)))) == [turn]
+
+
+@pytest.mark.parametrize("width", [3, 50])
+def test_ranges_filled_side_by_side_equal_a_single_run(spark, configured, width):
+    weights = [1, 1, 2, 3, 3, 5, 7, 14, 30, 100, 101, 400]
+    with configured({ROWS_PER_TASK: str(width)}):
+        turns = pfair_turns(spark, weights, weights).orderBy("turn_slot").collect()
+    assert list(map(tuple, turns)) == earliest_deadline_first(weights)
+
+
+def test_huge_weights_cost_only_the_slots_in_use_and_absurd_ones_are_refused(spark):
+    assert pfair_turns(spark, [10**17 + 1, 10**17], [5, 5]).count() == 11
+    with pytest.raises(SizeLimitError):
+        pfair_turns(spark, [10**17, 1], [5, 5])
