@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loupe.llm.components import find, union_find
-from loupe.llm.scratch import stored
+from loupe.llm.scratch import stored, stored_briefly
 from loupe.llm.texts import attach_results, bind, document_key, has_word, text_of
 
 # Lines are shingled in UTF-16, where a shingle lies at a fixed offset. In UTF-8 each would be a scan of the line.
@@ -39,9 +39,9 @@ class LineSimilarity:
     """
 
     threshold: float = 0.8
-    shingle: int = 10
-    bands: int = 7
-    rows: int = 3
+    shingle: int = 5
+    bands: int = 13
+    rows: int = 5
     seed: int = 42
     tile: int = 2048
 
@@ -116,10 +116,11 @@ def _bucket_members(distinct: DataFrame, similarity: LineSimilarity) -> DataFram
 
     The pivot is among the most copied lines, since those are the likeliest to be what the others were derived from.
     """
-    banded = stored(_band_buckets(distinct, similarity), "line-bands")
-    entries = banded.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot")).where("size > 1")
-    return stored(entries.join(stored(shared, "shared-buckets").hint("shuffle_hash"), "bucket"), "bucket-members")
+    with stored_briefly(_band_buckets(distinct, similarity), "line-bands") as banded:
+        entries = banded.select("node", F.explode("buckets").alias("bucket"))
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
+        shared = stored(sizes.where("size > 1"), "shared-buckets")
+        return stored(entries.join(shared.hint("shuffle_hash"), "bucket"), "bucket-members")
 
 
 def _band_buckets(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:

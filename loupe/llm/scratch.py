@@ -20,8 +20,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Unlike a checkpoint, the table can be read by column and tells the optimizer its true size. Nothing needs the
     shuffles that fed it again, so Spark is asked to release them at once instead of at some later garbage collection.
     """
+    return _stored_in(df, output_folder(df.sparkSession, name))
+
+
+@contextmanager
+def stored_briefly(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """:func:`stored` for the length of a block, after which the new folder that was written here is removed."""
     spark = df.sparkSession
     folder = output_folder(spark, name)
+    table = _stored_in(df, folder)
+    try:
+        yield table
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _stored_in(df: DataFrame, folder: str) -> DataFrame:
+    spark = df.sparkSession
     with _releasing_shuffles(spark):
         df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

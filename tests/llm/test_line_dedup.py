@@ -1,4 +1,5 @@
 from functools import cache
+from pathlib import Path
 
 from loupe.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.llm.corpus import components, documents, edited, prose
@@ -6,7 +7,7 @@ from tests.llm.corpus import components, documents, edited, prose
 
 @cache
 def shingles(line: str) -> set[str]:
-    return {line[at : at + 10] for at in range(len(line) - 9)} or {line}
+    return {line[at : at + 5] for at in range(len(line) - 4)} or {line}
 
 
 def jaccard(a: str, b: str) -> float:
@@ -44,7 +45,7 @@ def test_matches_a_comparison_of_all_pairs_on_odd_rows(spark):
 
 
 def test_the_default_bands_find_pairs_just_above_the_threshold_and_none_below(spark):
-    pairs = [(line := prose(seed, 16 * (1 + seed % 3)), edited(line, 1 + seed % 3, seed)) for seed in range(1500)]
+    pairs = [(line := prose(seed, 8 * (1 + seed % 3)), edited(line, 1 + seed % 3, seed)) for seed in range(1500)]
     docs = documents(spark, enumerate(map("\n".join, pairs)))
     found = dict(dedup_lines(docs).select("doc_id", "n_removed").collect())
     near = [found[n] for n, pair in enumerate(pairs) if 0.8 <= jaccard(*pair) < 0.85]
@@ -53,5 +54,18 @@ def test_the_default_bands_find_pairs_just_above_the_threshold_and_none_below(sp
     assert below and not any(below)
 
 
+def test_a_short_line_with_one_character_changed_in_its_middle_is_removed(spark):
+    lines = [prose(seed, 30)[:length] for seed, length in enumerate(range(60, 99, 2))]
+    docs = documents(spark, enumerate(f"{line}\n{line[:30]}Q{line[31:]}" for line in lines))
+    assert dict(dedup_lines(docs).select("doc_id", "kept_text").collect()) == dict(enumerate(lines))
+
+
+def test_the_bands_are_released_and_other_tables_stay(spark):
+    other = Path(spark.conf.get("spark.checkpoint.dir"), "line-bands-other")
+    other.mkdir()
+    assert dedup_lines(documents(spark, [(1, "one line\none line")])).first().n_removed == 1
+    assert list(other.parent.glob("line-bands-*")) == [other]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
