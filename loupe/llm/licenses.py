@@ -1,18 +1,21 @@
 """Licence scans by the Dice coefficient of word bigrams.
 
-A licence is a small part of most documents, so templates are compared with passages: any run of whole sentences or
-lines, up to the entire text. Two bags reach a Dice coefficient ``t`` only if the smaller has at least ``t / (2 - t)``
-of the size of the larger. That bound drops a template for a document that holds too few of its bigrams, picks the
-templates of fitting size for a passage, and ends a passage that has outgrown them all. It never loses a match.
+A licence is a small part of most documents, so templates are compared with passages: runs of words, which may begin
+and end inside a sentence. A notice gives its name and version last, so a passage that is shorter than the template must
+end as the template does, or where a sentence or line ends. Otherwise the opening words of a notice for an unknown
+licence would pass for a known one.
+
+Two bags reach a Dice coefficient ``t`` only if the smaller has at least ``t / (2 - t)`` of the size of the larger. That
+bound drops a template for a document that holds too few of its bigrams, and ends a passage that has outgrown the
+template. It never loses a match.
 """
 
 import re
 import string
 import unicodedata
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -53,13 +56,14 @@ class _Template(NamedTuple):
     license: str
     bigrams: Counter
     size: int
+    ending: tuple[bytes, bytes]
 
 
 class _Match(NamedTuple):
     dice: float
     size: int
     license: str
-    sentences: range
+    words: range
 
 
 class LicenseMatcher:
@@ -68,8 +72,9 @@ class LicenseMatcher:
     def __init__(self, templates: Iterable[tuple[str, str]], threshold: float):
         if not 0 < threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1.")
-        bags = ((name, Counter(pairwise(_words(normalize(wording.encode()))))) for name, wording in templates)
-        self.templates = sorted((_Template(name, bag, bag.total()) for name, bag in bags if bag), key=_SIZE)
+        runs = ((name, list(pairwise(_words(normalize(wording.encode()))))) for name, wording in templates)
+        bags = (_Template(name, Counter(run), len(run), run[-1]) for name, run in runs if run)
+        self.templates = sorted(bags, key=_SIZE)
         self.known = frozenset().union(*(template.bigrams for template in self.templates))
         self.holders = {bigram: [] for bigram in self.known}
         for number, template in enumerate(self.templates):
@@ -90,30 +95,31 @@ class LicenseMatcher:
         sentences = [words for sentence in _SENTENCE_END.split(text) if (words := _words(sentence))]
         best, taken = {}, set()
         for found in sorted(self._matches(sentences, possible), key=lambda one: (-one.dice, -one.size, one.license)):
-            if taken.isdisjoint(found.sentences):
-                taken.update(found.sentences)
+            if taken.isdisjoint(found.words):
+                taken.update(found.words)
                 best.setdefault(found.license, found.dice)
         return list(best.items())
 
     def _matches(self, sentences: list[list[bytes]], templates: list[_Template]) -> Iterable[_Match]:
         """All passages and templates that reach the threshold.
 
-        No passage starts at a sentence in which no known bigram begins, since it would score better without it.
+        No passage starts at a bigram that the template lacks, since it would score better without it.
         """
-        for first, (sentence, following) in enumerate(pairwise([*sentences, []])):
-            if self.known.isdisjoint(pairwise(sentence + following[:1])):
-                continue
-            words = []
-            for last in range(first, len(sentences)):
-                words += sentences[last]
-                size = len(words) - 1
-                smallest = bisect_left(templates, size * self.size_ratio, key=_SIZE)
-                if smallest == len(templates):
-                    break
-                for template in templates[smallest : bisect_right(templates, size / self.size_ratio, key=_SIZE)]:
-                    dice = 2 * (template.bigrams & Counter(pairwise(words))).total() / (size + template.size)
-                    if dice >= self.threshold:
-                        yield _Match(dice, template.size, template.license, range(first, last + 1))
+        bigrams = list(pairwise(chain.from_iterable(sentences)))
+        sentence_ends = set(accumulate(map(len, sentences)))
+        known = [(at, bigram) for at, bigram in enumerate(bigrams) if bigram in self.known]
+        for template in templates:
+            longest = int(template.size / self.size_ratio)
+            for first in (at for at, bigram in known if bigram in template.bigrams):
+                unmatched, shared = dict(template.bigrams), 0
+                for size, bigram in enumerate(bigrams[first : first + longest], 1):
+                    if unmatched.get(bigram):
+                        unmatched[bigram] -= 1
+                        shared += 1
+                    dice, stop = 2 * shared / (size + template.size), first + size + 1
+                    may_end = size >= template.size or bigram == template.ending or stop in sentence_ends
+                    if may_end and dice >= self.threshold:
+                        yield _Match(dice, template.size, template.license, range(first, stop))
 
 
 def normalize(text: bytes) -> bytes:

@@ -1,7 +1,8 @@
 import random
 import re
 from collections import Counter
-from itertools import pairwise
+from functools import cache
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -10,16 +11,25 @@ from loupe.llm.licenses import LicenseMatcher, scan_licenses
 from tests.llm.corpus import documents, prose
 
 
-def bigrams(text: str) -> Counter:
-    return Counter(pairwise(re.findall("[a-z0-9]+", text.lower())))
+def words_of(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text.lower())
 
 
+@cache
 def best_dice(text: str) -> float:
-    """Every run of sentences against every template, without any pruning."""
-    sentences = re.split(r"\n|(?<=[.!?])\s", text)
-    runs = [bigrams(" ".join(sentences[a:b])) for b in range(len(sentences) + 1) for a in range(b)]
-    templates = [bigrams(wording) for _, wording in TEMPLATES]
-    return max(2 * (run & one).total() / (run.total() + one.total()) for run in runs for one in templates)
+    """Every passage against every template, without any pruning."""
+    sentence_ends = set(accumulate(len(words_of(sentence)) for sentence in re.split(r"\n|(?<=[.!?])\s", text)))
+    words, best = words_of(text), 0.0
+    for _, wording in TEMPLATES:
+        template = list(pairwise(words_of(wording)))
+        for first in range(len(words)):
+            missing = list(template)
+            for size, bigram in enumerate(pairwise(words[first:]), 1):
+                if bigram in missing:
+                    missing.remove(bigram)
+                if size >= len(template) or bigram == template[-1] or first + size + 1 in sentence_ends:
+                    best = max(best, 2 * (len(template) - len(missing)) / (size + len(template)))
+    return best
 
 
 def test_every_template_is_recognised_inside_other_text():
@@ -28,6 +38,27 @@ def test_every_template_is_recognised_inside_other_text():
         assert matcher.match(f"{prose(1, 30)}. {wording}\n{prose(2, 9)}".encode()) == [(name, 1.0)]
 
 
+def test_every_template_is_recognised_inside_a_longer_sentence():
+    matcher = LicenseMatcher(TEMPLATES, 0.8)
+    for name, wording in TEMPLATES:
+        assert matcher.match(f"{prose(1, 30)} {wording.rstrip('.')} {prose(2, 30)}.".encode()) == [(name, 1.0)]
+
+
+# These notices are made up for the test.
+@pytest.mark.parametrize(
+    ("notice", "expected"),
+    [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("Copyright 2020 Acme Inc, all rights reserved.", ["Proprietary"]),
+        ("Code is released under the MIT License, the logo has all rights reserved by us.", ["MIT", "Proprietary"]),
+        ("This work is licensed under the Acme Evaluation License.", []),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 License.", []),
+    ],
+)
+def test_a_sentence_gets_the_licences_that_it_quotes_and_no_others(notice, expected):
+    assert LicenseMatcher(TEMPLATES, 0.8).match(notice.encode()) == [(name, 1.0) for name in expected]
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.8])
 def test_size_bounds_lose_no_match(threshold):
     draws, matcher = random.Random(3), LicenseMatcher(TEMPLATES, threshold)
