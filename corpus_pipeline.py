@@ -15,9 +15,9 @@ from loupe.llm.jobs import trusted_documents
 from loupe.llm.line_dedup import dedup_lines
 from loupe.llm.mixing import mix_sources
 from loupe.llm.quality_rules import apply_quality_rules
-from loupe.llm.scratch import stored
 from loupe.llm.simhash import drop_near_duplicates
 from loupe.llm.texts import has_word
+from loupe.scratch import stored
 from loupe.sources.tables import load_table
 
 
