@@ -128,7 +128,7 @@ def biopsy_forest_model(
 ) -> DataFrame:
     """Diagnose all cases with a random forest of the training cases, and write its feature ranking.
 
-    Fully grown trees grow with the table. Beyond a few million cases, bound them by a ``min_leaf_share``.
+    Fully grown trees grow with the table, and are kept in the shared folder. A ``min_leaf_share`` bounds them.
     """
     model, diagnosed = _fit_and_diagnose(spark, data_dir, replace(CANDIDATES["forest"], min_leaf_share=min_leaf_share))
     write_csv(rank_features(spark, model), f"{output_folder(spark, 'biopsy_forest_model', output_dir)}/feature_ranking")
