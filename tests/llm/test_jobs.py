@@ -79,6 +79,17 @@ def test_repeated_strings_match_a_count_of_all_windows(run):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_substring_dedup_returns_the_remaining_text(spark, tmp_path):
+    # The texts are made up for the test. The two accented letters share their first byte, which is cut.
+    passage, clean = prose(1, 200), prose(2, 200)
+    texts = [f"A{passage}é1", f"B{passage}è2", clean, None]
+    rows = [(key, text, "en", "web", 0) for key, text in enumerate(texts)]
+    table(spark, SCHEMA, *rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = to_pandas(jobs.document_substring_dedup(spark, str(tmp_path)), "doc_id")
+    assert found.kept_text.tolist() == ["A\ufffd1", "B\ufffd2", clean, ""]
+    assert found.kept_sha256[0] == hashlib.sha256(b"A\xa91").hexdigest()
+
+
 def test_licence_lines_are_found(run):
     found = run(jobs.document_licenses)
     stated = found.text.str.contains(r"(?m)^Released under the MIT License\.$")
