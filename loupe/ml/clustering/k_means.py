@@ -54,7 +54,7 @@ def kmeans(points: Points, ks: Sequence[int], restarts: int = 10) -> dict[int, C
     running = [_Restart(centres) for centres in _seed_restarts(points, summary, ks, restarts)]
     best: dict[int, Clusters] = {}
     for _ in range(_MAX_ITERATIONS):
-        assigned = points.assign([restart.centres for restart in running])
+        assigned = points.sum_up([restart.centres for restart in running])
         for clusters in assigned:
             k = len(clusters.centres)
             if clusters.sizes.all() and (k not in best or clusters.inertia < best[k].inertia * (1 - 1e-12)):
@@ -64,6 +64,7 @@ def kmeans(points: Points, ks: Sequence[int], restarts: int = 10) -> dict[int, C
             break
     if set(best) != set(ks):
         raise ModelError("k-means found no partition without an empty cluster.")
+    best = dict(zip(best, points.assign([clusters.centres for clusters in best.values()])))
     return {k: Clusters(*(totals[np.lexsort(best[k].centres.T[::-1])] for totals in best[k])) for k in ks}
 
 

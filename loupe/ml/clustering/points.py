@@ -1,9 +1,11 @@
 """A table as points in standardised space, and the passes that all clustering methods make over them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from loupe.runtime import collect_bounded, concurrently, materialize
 
 # How much a point's distance from the mean raises its chance to be a seed, so that rare remote groups get some.
 _REMOTE_SHARE = 0.25
-_DISTANCES_AT_ONCE = 1 << 18
+_DISTANCES_AT_ONCE = 1 << 16
 
 
 class Clusters(NamedTuple):
@@ -71,13 +73,27 @@ class Points:
         parts = np.split(self.blocks.sum(totals, (ends[-1], len(self.cols) + 3)), ends[:-1])
         return [Clusters(c, part[:, 0], part[:, 3:], part[:, 1], part[:, 2]) for c, part in zip(centre_sets, parts)]
 
+    def sum_up(self, centre_sets: Sequence[np.ndarray]) -> list[Clusters]:
+        """:meth:`assign` for many small sets, which share their matrix products. It leaves ``distances`` NaN."""
+        order = sorted(range(len(centre_sets)), key=lambda index: len(centre_sets[index]))
+        stacks = [np.stack(list(alike), axis=1) for _, alike in groupby((centre_sets[index] for index in order), len)]
+        ends = np.cumsum([len(centre_sets[index]) for index in order])
+        totals = self.blocks.sum(lambda block: _stacked_totals(block, stacks), (ends[-1], len(self.cols) + 2))
+        parts, found = dict(zip(order, np.split(totals, ends[:-1]))), []
+        for index, centres in enumerate(centre_sets):
+            sums, sizes, squares = parts[index][:, :-2], parts[index][:, -2], parts[index][:, -1]
+            squared = squares + (centres * (sizes[:, None] * centres - 2 * sums)).sum(axis=1)
+            found.append(Clusters(centres, sizes, sums, np.full(len(sizes), np.nan), np.maximum(squared, 0)))
+        return found
+
     def summarize(self, size: int, refinements: int = 0) -> Clusters:
         """Reduce all points to at most ``size`` small, non-empty clusters. Fewer distinct points stay apart.
 
         Seeds are drawn by a hash of their values, so copies of a point do not crowd out other points.
         """
         drawn = self.rows.select(seed_priority(*self.cols, seed=self.seed).alias("priority"), FEATURES)
-        seeds = drawn.distinct().orderBy("priority").limit(size)
+        leading = drawn.mapInArrow(lambda batches: _leading(batches, size), drawn.schema)
+        seeds = leading.distinct().orderBy("priority").limit(size)
         centres = np.array([row[FEATURES] for row in collect_bounded(seeds, size, "seed points")])
         for _ in range(refinements + 1):
             (clusters,) = self.assign([centres])
@@ -96,7 +112,8 @@ def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre. A tiny handicap settles exact ties for the lowest."""
     handicap = (centres * centres).sum(axis=1) / 2 + 1e-13 * np.arange(len(centres))
     step = max(1, _DISTANCES_AT_ONCE // len(centres))
-    return np.concatenate([(x[at : at + step] @ centres.T - handicap).argmax(axis=1) for at in range(0, len(x), step)])
+    x, planes = np.column_stack([x, np.ones(len(x))]), np.vstack([centres.T, -handicap])
+    return np.concatenate([(x[at : at + step] @ planes).argmax(axis=1) for at in range(0, len(x), step)])
 
 
 def cluster_totals(x: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
@@ -106,3 +123,32 @@ def cluster_totals(x: np.ndarray, centres: np.ndarray, weights: np.ndarray | flo
     squared = np.einsum("ij,ij->i", offsets, offsets)
     terms = (np.ones(len(x)), np.sqrt(squared), squared, *x.T)
     return np.column_stack([np.bincount(own, term * weights, len(centres)) for term in terms])
+
+
+def _stacked_totals(x: np.ndarray, stacks: Sequence[np.ndarray]) -> np.ndarray:
+    """Per set and centre: the coordinates, count and squared norm of its points. Stacks are centre by set by axis."""
+    terms = np.column_stack([x, np.ones(len(x)), np.einsum("ij,ij->i", x, x)])
+    by_axis, found = np.ascontiguousarray(terms[:, :-1].T), []
+    for stack in stacks:
+        k, sets, _ = stack.shape
+        handicap = (stack * stack).sum(axis=2) / 2 + 1e-13 * np.arange(k)[:, None]
+        planes = np.dstack([stack, -handicap]).reshape(k * sets, -1)
+        totals, step = np.zeros((k * sets, terms.shape[1])), max(1, _DISTANCES_AT_ONCE // (k * sets))
+        for at in range(0, len(x), step):
+            scores = (planes @ by_axis[:, at : at + step]).reshape(k, -1)
+            wins = scores == scores.max(axis=0)
+            if np.count_nonzero(wins) > wins.shape[1]:
+                wins &= wins.cumsum(axis=0) == 1
+            scores[:] = wins
+            totals += scores.reshape(k * sets, -1) @ terms[at : at + step]
+        found.append(totals.reshape(k, sets, -1).swapaxes(0, 1).reshape(k * sets, -1))
+    return np.concatenate(found)
+
+
+def _leading(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Drop the rows of a partition whose ``priority`` is already beaten by ``size`` different ones."""
+    lowest = np.array([np.inf])
+    for batch in batches:
+        priorities = np.asarray(batch["priority"])
+        lowest = np.union1d(lowest, priorities[priorities < lowest[-1]])[:size]
+        yield batch.filter(priorities <= lowest[-1])

@@ -7,6 +7,7 @@ made and used a bounded block of clusters at a time, so there may be any number
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,24 +25,44 @@ from loupe.runtime import collect_bounded, collect_in_blocks, materialize, parti
 
 CELLS = 128
 _CELLS_PER_BLOCK = 1 << 16
-_DISTANCES_AT_ONCE = 1 << 15
+_DISTANCES_AT_ONCE = 1 << 16
 
 
 def partition_silhouettes(points: Points, partitions: Sequence[Clusters]) -> list[float]:
     """The mean silhouette of several nearest-centre partitions, all measured in the same passes."""
     centre_sets = [clusters.centres for clusters in partitions]
+    firsts = np.cumsum([0, *map(len, centre_sets)])
 
-    @F.arrow_udf("array<bigint>")
-    def labels(features: pa.Array) -> pa.Array:
-        x = as_matrix(features)
-        flat = np.column_stack([nearest(x, centres) for centres in centre_sets]).ravel()
-        return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * len(centre_sets), flat)
+    def label(x: np.ndarray) -> list[np.ndarray]:
+        return [first + nearest(x, centres) for first, centres in zip(firsts, centre_sets)]
 
-    priority = seed_priority(points.key, seed=points.seed).alias("priority")
-    labelled = materialize(spread(points.rows).select(FEATURES, priority, labels(FEATURES).alias("labels")))
-    scored = _score_rows(labelled.selectExpr(FEATURES, "priority", "posexplode(labels) AS (partition, label)"))
-    means = dict(collect_bounded(scored.groupBy("partition").avg("silhouette"), len(partitions), "partitions"))
-    return [means[partition] for partition in range(len(partitions))]
+    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lowest = np.full((firsts[-1], CELLS), np.inf)
+        for batch in filter(len, batches):
+            priorities = np.asarray(batch["priority"])
+            for clusters in label(as_matrix(batch[FEATURES])):
+                rows = np.flatnonzero(priorities <= lowest[clusters, -1])
+                for cluster in np.unique(clusters[rows]):
+                    drawn = priorities[rows[clusters[rows] == cluster]]
+                    lowest[cluster] = np.sort(np.append(lowest[cluster], drawn))[:CELLS]
+                rows = rows[priorities[rows] <= lowest[clusters[rows], -1]]
+                yield batch.take(rows).append_column("cluster", pa.array(clusters[rows]))
+
+    drawn = points.rows.select(FEATURES, seed_priority(points.key, seed=points.seed).alias("priority"))
+    candidates = drawn.mapInArrow(leading, f"{FEATURES} array<double>, priority double, cluster bigint")
+    owners, centres = _by_cluster(_seeds(candidates).toArrow())
+
+    def cell_totals(x: np.ndarray) -> np.ndarray:
+        return sum(_cell_totals(owners, centres, clusters, x) for clusters in label(x))
+
+    sums = points.blocks.sum(cell_totals, (len(centres), centres.shape[1] + 2))
+    summaries = [_cells(owners, centres, sums, (first <= owners) & (owners < end)) for first, end in pairwise(firsts)]
+
+    def silhouette_totals(x: np.ndarray) -> np.ndarray:
+        return np.array([_silhouettes(*cells.distances(x, own)).sum() for cells, own in zip(summaries, label(x))])
+
+    means = points.blocks.sum(silhouette_totals, (len(partitions),)) / points.size
+    return [mean if len(cells.clusters) > 1 else None for mean, cells in zip(means.tolist(), summaries)]
 
 
 def silhouette(df: DataFrame, cols: Sequence[str], cluster: str, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -70,23 +91,66 @@ class _Cells(NamedTuple):
 
     def distances(self, x: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's mean distance to the others of its ``own`` cluster, and the least to another; else infinity."""
-        members, is_own = np.add.reduceat(self.sizes, self.firsts), own[:, None] == self.clusters
+        members, variances, width = np.add.reduceat(self.sizes, self.firsts), self.variances, x.shape[1]
         # Slightly low norms make the rounding error of equal points negative, so that they clip to zero.
-        norms = (1 - 1e-14) * ((x * x).sum(axis=1)[:, None] + (self.means * self.means).sum(axis=1))
-        mean_square = np.maximum(norms - 2 * x @ self.means.T, 0) + self.variances
+        row_norms, cell_norms = ((1 - 1e-14) * np.einsum("ij,ij->i", side, side) for side in (x, self.means))
+        x = np.column_stack([x, row_norms, np.ones(len(x))])
+        planes = np.vstack([-2 * self.means.T, np.ones(len(variances)), cell_norms + variances])
         # The mean distance to a cell is the root of the mean square less the variance of the distance, as if the cell
-        # were a round Gaussian cloud.
-        scatter = self.variances / x.shape[1] * (1 - self.variances / (2 * mean_square + 1e-300))
-        sums = np.add.reduceat(np.sqrt(mean_square - scatter) * self.sizes, self.firsts, axis=1)
-        inside = np.where(is_own & (members > 1), sums / np.maximum(members - 1, 1), np.inf)
-        return inside.min(axis=1), np.where(is_own, np.inf, sums / members).min(axis=1)
+        # were a round Gaussian cloud. That variance is ``scatter - correction / mean_square``.
+        least, scatter, correction = variances + 1e-300, variances / width + 1e-300, variances**2 / (2 * width)
+        found, step = np.empty((2, len(x))), 1 + _DISTANCES_AT_ONCE // len(variances)
+        buffers = np.empty((2, step, len(variances)))
+
+        def summed(some: np.ndarray) -> np.ndarray:
+            squares, spare = buffers[:, : len(some)]
+            np.maximum(np.matmul(some, planes, out=squares), least, out=squares)
+            squares += np.divide(correction, squares, out=spare)
+            squares -= scatter
+            np.sqrt(squares, out=squares)
+            squares *= self.sizes
+            return np.add.reduceat(squares, self.firsts, axis=1)
+
+        stride = 1 + _DISTANCES_AT_ONCE // len(members)
+        for rows in (slice(start, start + stride) for start in range(0, len(x), stride)):
+            sums = np.concatenate([summed(x[rows][at : at + step]) for at in range(0, len(x[rows]), step)])
+            sums, is_own = np.ascontiguousarray(sums.T), own[rows] == self.clusters[:, None]
+            inside = np.where(is_own & (members[:, None] > 1), sums / np.maximum(members[:, None] - 1, 1), np.inf)
+            found[:, rows] = inside.min(axis=0), np.where(is_own, np.inf, sums / members[:, None]).min(axis=0)
+        return found[0], found[1]
+
+
+def _silhouettes(inside: np.ndarray, outside: np.ndarray) -> np.ndarray:
+    """Zero for a row that is alone in its cluster, or has no distance to any row."""
+    larger = np.maximum(inside, outside)
+    scored = np.isfinite(larger) & (larger > 0)
+    return np.subtract(outside, inside, out=np.zeros(len(larger)), where=scored) / np.where(scored, larger, 1)
+
+
+def _seeds(rows: DataFrame) -> DataFrame:
+    """The :data:`CELLS` rows of lowest ``priority`` in each ``cluster``, with their ``place``."""
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy("priority"))
+    return rows.withColumn("place", place).where(f"place <= {CELLS}")
+
+
+def _by_cluster(seeds: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The cluster and the features of each seed, in order of cluster and place."""
+    seeds = seeds.sort_by([("cluster", "ascending"), ("place", "ascending")])
+    return seeds["cluster"].to_numpy(), as_matrix(seeds[FEATURES])
+
+
+def _cells(owners: np.ndarray, centres: np.ndarray, sums: np.ndarray, wanted: np.ndarray) -> _Cells:
+    """The non-empty cells of the ``wanted`` seeds, from their :func:`_cell_totals`."""
+    used = wanted & (sums[:, 0] > 0)
+    sizes, shifts = sums[used, 0], sums[used, 2:] / sums[used, :1]
+    variances = np.maximum(sums[used, 1] / sizes - (shifts * shifts).sum(axis=1), 0)
+    return _Cells(*np.unique(owners[used], return_index=True), sizes, centres[used] + shifts, variances)
 
 
 def _score_rows(rows: DataFrame) -> DataFrame:
     """Add the ``silhouette`` of rows with ``features``, a seed ``priority`` and a ``label`` in a ``partition``."""
     rows = rows.withColumn("cluster", F.xxhash64("partition", "label"))
-    place = F.row_number().over(Window.partitionBy("cluster").orderBy("priority"))
-    seeds = rows.withColumn("place", place).where(f"place <= {CELLS}").select("partition", "cluster", "place", FEATURES)
+    seeds = _seeds(rows).select("partition", "cluster", "place", FEATURES)
     measured = rows.withColumns(dict.fromkeys(["inside", "outside"], F.lit(np.inf)))
     for number, block in enumerate(collect_in_blocks(seeds, "cluster", _CELLS_PER_BLOCK)):
         measured = _measure(materialize(measured) if number else measured, _summarize(rows, block))
@@ -101,8 +165,7 @@ def _score_rows(rows: DataFrame) -> DataFrame:
 
 def _summarize(rows: DataFrame, seeds: pa.Table) -> dict[int, _Cells]:
     """One pass that gives each row of the seeds' clusters to the nearest seed of its own cluster."""
-    seeds = seeds.sort_by([("cluster", "ascending"), ("place", "ascending")])
-    owners, centres = seeds["cluster"].to_numpy(), as_matrix(seeds[FEATURES])
+    owners, centres = _by_cluster(seeds)
     shared = rows.sparkSession.sparkContext.broadcast((owners, centres))
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -110,14 +173,8 @@ def _summarize(rows: DataFrame, seeds: pa.Table) -> dict[int, _Cells]:
 
     shape = (len(centres), centres.shape[1] + 2)
     sums = sum_arrays(rows.select("cluster", FEATURES), totals, shape, partition_count(rows))
-    summaries = {}
-    for partition in seeds["partition"].unique().to_pylist():
-        used = (seeds["partition"].to_numpy() == partition) & (sums[:, 0] > 0)
-        sizes, shifts = sums[used, 0], sums[used, 2:] / sums[used, :1]
-        variances = np.maximum(sums[used, 1] / sizes - (shifts * shifts).sum(axis=1), 0)
-        clusters = np.unique(owners[used], return_index=True)
-        summaries[partition] = _Cells(*clusters, sizes, centres[used] + shifts, variances)
-    return summaries
+    partitions = seeds.sort_by("cluster")["partition"].to_numpy()
+    return {number: _cells(owners, centres, sums, partitions == number) for number in np.unique(partitions).tolist()}
 
 
 def _cell_totals(owners: np.ndarray, centres: np.ndarray, clusters: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -125,10 +182,11 @@ def _cell_totals(owners: np.ndarray, centres: np.ndarray, clusters: np.ndarray,
     totals = np.zeros((len(centres), x.shape[1] + 2))
     for cluster in np.intersect1d(clusters, owners):
         first, beyond = np.searchsorted(owners, cluster), np.searchsorted(owners, cluster, "right")
-        members = x[clusters == cluster]
-        cells = first + nearest(members, centres[first:beyond])
-        offsets = members - centres[cells]
-        np.add.at(totals, cells, np.column_stack([np.ones(len(cells)), (offsets * offsets).sum(axis=1), offsets]))
+        members = x.compress(clusters == cluster, axis=0)
+        cells = nearest(members, centres[first:beyond])
+        offsets = members - centres.take(first + cells, axis=0)
+        terms = (None, np.einsum("ij,ij->i", offsets, offsets), *offsets.T)
+        totals[first:beyond] = np.column_stack([np.bincount(cells, term, beyond - first) for term in terms])
     return totals
 
 
@@ -143,9 +201,7 @@ def _measure(rows: DataFrame, summaries: dict[int, _Cells]) -> DataFrame:
         found = np.full((2, len(x)), np.inf)
         for partition, arrays in shared.value.items():
             cells, members = _Cells(*arrays), np.flatnonzero(np.asarray(partitions) == partition)
-            step = 1 + _DISTANCES_AT_ONCE // len(cells.sizes)
-            for some in (members[start : start + step] for start in range(0, len(members), step)):
-                found[:, some] = cells.distances(x[some], own[some])
+            found[:, members] = cells.distances(x[members], own[members])
         return pa.StructArray.from_arrays(list(found), ["inside", "outside"])
 
     nearer = distances("partition", "cluster", FEATURES)

@@ -128,3 +128,22 @@ def test_ward_merges_equal_the_greedy_merging_of_single_rows(spark):
 )
 def test_two_clusters_are_chosen_only_when_clearly_better(scores, chosen):
     assert clustering.choose_k(scores) == chosen
+
+
+def test_restarts_that_share_their_products_get_the_totals_of_separate_ones(spark):
+    rng = np.random.default_rng(3)
+    centre_sets = [*(rng.normal(size=(k, 2)) for k in (3, 2, 3, 1, 2)), np.full((2, 2), 1e3)]
+    with Points(from_pandas(spark, blobs([3000, 1500])), "id", COLS) as points:
+        for shared, alone in zip(points.sum_up(centre_sets), points.assign(centre_sets), strict=True):
+            assert shared.sizes.tolist() == alone.sizes.tolist()
+            np.testing.assert_allclose(shared.sums, alone.sums, atol=1e-8)
+            np.testing.assert_allclose(shared.squared_distances, alone.squared_distances, atol=1e-8)
+
+
+def test_the_silhouettes_of_a_sweep_equal_those_of_its_labelled_rows(spark):
+    with Points(from_pandas(spark, blobs([9000, 4000, 12])).repartition(3), "id", COLS) as points:
+        sweep = clustering.k_sweep(points, [2, 4], restarts=2)
+    for k, clusters in sweep.partitions.items():
+        labelled = NearestCentre(clusters.centres).transform(points.rows)
+        expected = clustering.silhouette(labelled, COLS, "cluster", "id").first().overall_silhouette
+        assert sweep.silhouettes[k] == pytest.approx(expected, abs=1e-9)
