@@ -6,6 +6,7 @@ finish a whole grid search, where a quasi-Newton solver needs about a hundred fo
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 
@@ -15,6 +16,8 @@ from loupe.ml.training import View
 
 _MAX_PASSES = 200
 _NEGLIGIBLE_CURVATURE = 1e-9
+# So many rows of a wide design stay in the processor's cache while all fits that share it read them.
+_ROWS_AT_ONCE = 1024
 
 
 @dataclass
@@ -79,12 +82,15 @@ def _sum_losses(blocks: Blocks, searches: Sequence[_Search]) -> list[np.ndarray]
     ends = np.cumsum([1 + len(s.step) + len(s.step) ** 2 for s in searches])
 
     def losses(block: np.ndarray) -> np.ndarray:
-        totals = {}
-        for design in {trial[0] for trial in trials}:
-            x, y = design(block)
+        totals = np.zeros(ends[-1])
+        parts = np.split(totals, ends[:-1])
+        for design, start in product({trial[0] for trial in trials}, range(0, len(block), _ROWS_AT_ONCE)):
+            x, y = design(block[start : start + _ROWS_AT_ONCE])
             x = np.column_stack([x, np.ones(len(x))])
-            totals |= {index: _loss(x, y, *trial[1:]) for index, trial in enumerate(trials) if trial[0] is design}
-        return np.concatenate([totals[index] for index in range(len(trials))])
+            for part, trial in zip(parts, trials):
+                if trial[0] is design:
+                    part += _loss(x, y, *trial[1:])
+        return totals
 
     return np.split(blocks.sum(losses, [ends[-1]]), ends[:-1])
 
@@ -96,5 +102,6 @@ def _loss(x: np.ndarray, y: np.ndarray, weights: np.ndarray, margin: float, shar
     pull = np.exp(shortfall - softplus)
     curvature = sharpness * pull * (1 - pull)
     curved = curvature > _NEGLIGIBLE_CURVATURE
-    bent = x[curved] * np.sqrt(curvature[curved, None])
+    bent = x.compress(curved, axis=0)
+    bent *= np.sqrt(curvature[curved, None])
     return np.concatenate([[softplus.sum() / sharpness], -(pull * sign) @ x, (bent.T @ bent).ravel()])

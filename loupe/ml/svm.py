@@ -128,4 +128,8 @@ def _mapped(view: View, mapping: Callable[[np.ndarray], np.ndarray]) -> View:
 
 
 def _rbf(landmarks: np.ndarray, gamma: float, x: np.ndarray) -> np.ndarray:
-    return np.exp(gamma * (2 * x @ landmarks.T - (x * x).sum(axis=1)[:, None] - (landmarks * landmarks).sum(axis=1)))
+    kernel = 2 * x @ landmarks.T
+    kernel -= (x * x).sum(axis=1)[:, None]
+    kernel -= (landmarks * landmarks).sum(axis=1)
+    kernel *= gamma
+    return np.exp(kernel, out=kernel)
