@@ -6,6 +6,7 @@ Because a pass can serve many models at once, sixty cross-validation fits cost a
 """
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
@@ -38,7 +39,8 @@ class Blocks:
         if self._partitions < 2 * cores:
             self._partitions = min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK))
             numbers = numbers.repartition(self._partitions)
-        self._blocks = numbers.mapInArrow(_pack, "data binary").persist()
+        self._blocks = numbers.mapInArrow(_pack, "data binary")
+        self._cached, self._lock = None, threading.Lock()
 
     def sum(self, statistic: Callable[[np.ndarray], np.ndarray], shape: Sequence[int]) -> np.ndarray:
         """One pass: the sum over all blocks of ``statistic(block)``, an array of the given shape."""
@@ -47,9 +49,11 @@ class Blocks:
         def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             return (statistic(block.reshape(-1, width)) for block in _arrays(batches))
 
+        with self._lock:
+            cached = self._cached = self._cached or cache_batches(as_batches(self._blocks))
         # Every task gives one partial sum, so a table of very many partitions is read by fewer, longer tasks.
         tasks = min(self._partitions, _WAVES_PER_PASS * shuffle_width(self._blocks.sparkSession))
-        blocks = self._blocks.coalesce(tasks) if tasks < self._partitions else self._blocks
+        blocks = cached.coalesce(tasks) if tasks < self._partitions else cached
         return sum_arrays(blocks, per_block, shape, tasks)
 
     def map(self, rows_of: Callable[[np.ndarray], Iterable[dict[str, np.ndarray]]], schema: str) -> DataFrame:
@@ -63,7 +67,8 @@ class Blocks:
 
     def release(self) -> None:
         """Free the cache."""
-        self._blocks.unpersist()
+        if self._cached:
+            self._cached.unpersist()
 
 
 def as_batches(blocks: DataFrame) -> RDD[pa.RecordBatch]:

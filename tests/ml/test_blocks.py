@@ -17,3 +17,11 @@ def test_sums_too_large_to_collect_are_merged_in_a_tree(numbers, monkeypatch):
     monkeypatch.setattr(blocks, "_MAX_COLLECTED_BYTES", 1)
     monkeypatch.setattr(blocks, "_FAN_IN", 4)
     assert numbers.sum(lambda block: block.sum(axis=0), [2]).tolist() == [499_500, 1000]
+
+
+def test_later_passes_read_the_cache_without_converting_a_table(numbers, monkeypatch):
+    first = numbers.sum(lambda block: block.sum(axis=0), [2]).tolist()
+    monkeypatch.setattr(type(numbers._blocks), "mapInArrow", None)
+    assert numbers.sum(lambda block: block.sum(axis=0), [2]).tolist() == first == [499_500, 1000]
+    numbers.release()
+    assert not numbers._cached.is_cached
