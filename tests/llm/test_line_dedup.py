@@ -1,6 +1,7 @@
 from functools import cache
 from pathlib import Path
 
+from loupe.llm import line_dedup
 from loupe.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.llm.corpus import components, documents, edited, prose
 
@@ -60,6 +61,30 @@ def test_a_short_line_with_one_character_changed_in_its_middle_is_removed(spark)
     assert dict(dedup_lines(docs).select("doc_id", "kept_text").collect()) == dict(enumerate(lines))
 
 
+def test_only_close_pairs_are_compared_shingle_by_shingle(spark, monkeypatch):
+    compared, verified = [], line_dedup._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    lines = [f"{prose(0, 30)} {prose(seed, 12)}" for seed in range(1, 60)]
+    # 40 shingles of 50 are exactly the threshold, and 39 are not enough.
+    letters = "".join(map(chr, range(0x400, 0x480)))
+    lines += [letters[:54], letters[:44], letters[-54:], letters[-43:]]
+    found = dedup_lines(documents(spark, enumerate(lines))).collect()
+    assert {row.doc_id: (row.kept_text, row.n_lines, row.n_removed) for row in found} == brute_force(enumerate(lines))
+    assert sum(row.n_removed for row in found) == 1 and sum(compared) <= 3
+
+
+def test_signatures_are_not_shuffled(spark):
+    lines = documents(spark, enumerate(prose(seed, 9) for seed in range(20))).toDF("node", "line")
+    plan = line_dedup._band_buckets(lines, LineSimilarity())._jdf.queryExecution().executedPlan().toString()
+    after_shuffle, _, before_shuffle = plan.partition("Exchange")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+
+
 def test_the_bands_are_released_and_other_tables_stay(spark):
     other = Path(spark.conf.get("spark.checkpoint.dir"), "line-bands-other")
     other.mkdir()
