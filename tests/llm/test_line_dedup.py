@@ -1,6 +1,8 @@
 from functools import cache
 from pathlib import Path
 
+import pytest
+
 from loupe.llm import line_dedup
 from loupe.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.llm.corpus import components, documents, edited, prose
@@ -78,6 +80,48 @@ def test_only_close_pairs_are_compared_shingle_by_shingle(spark, monkeypatch):
     assert sum(row.n_removed for row in found) == 1 and sum(compared) <= 3
 
 
+def one_bucket_forest(spark, lines: list[str], similarity: LineSimilarity) -> dict:
+    """The roots of lines that all share a bucket whose pivot is the first."""
+    texts = documents(spark, enumerate(lines)).toDF("node", "line")
+    members = texts.selectExpr("0L AS bucket", "node", f"{len(lines)}L AS size", "0L AS pivot")
+    return dict(line_dedup._line_forest(members, texts, similarity).select("node", "root").collect())
+
+
+def test_near_copies_that_miss_the_pivot_are_not_expanded_into_pairs(spark, monkeypatch):
+    sizes, stored = [], line_dedup.stored
+
+    def counted(df, name):
+        result = stored(df, name)
+        sizes.append(result.count())
+        return result
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    lines = [prose(0, 40), *(f"{prose(1, 40)} {n}" for n in range(150))]
+    assert one_bucket_forest(spark, lines, LineSimilarity()) == dict.fromkeys(range(2, len(lines)), 1)
+    assert max(sizes) <= len(lines)
+
+
+@pytest.mark.parametrize("tile", [5, 2048])
+def test_tiles_lose_no_link_and_shingle_no_distant_line(spark, monkeypatch, tile):
+    shingled, spanning_links = set(), line_dedup._spanning_links
+
+    def recorded(members, similarity):
+        shingled.update(row.node for row in members.select("node").collect())
+        return spanning_links(members, similarity)
+
+    monkeypatch.setattr(line_dedup, "_spanning_links", recorded)
+    distant = [f"{prose(0, 30)} {prose(seed, 20)}" for seed in range(1, 11)]
+    chain = [prose(20, 200)[start : start + 200] for start in range(0, 450, 15)]
+    variants = [edited(prose(21 + seed % 2, 120), 6 + seed % 13, seed) for seed in range(40)]
+    # 40 shingles of 50 are exactly the threshold, and 39 are not enough.
+    letters = "".join(map(chr, range(0x400, 0x480)))
+    lines = [*distant, *chain[::2], *variants, *chain[1::2], letters[:54], letters[:44], letters[-54:], letters[-43:]]
+    groups = components(range(len(lines)), lambda a, b: jaccard(lines[a], lines[b]) >= 0.8)
+    expected = {node: min(group) for node, group in groups.items() if node != min(group)}
+    assert one_bucket_forest(spark, lines, LineSimilarity(tile=tile)) == expected
+    assert min(shingled) == len(distant)
+
+
 def test_signatures_are_not_shuffled(spark):
     lines = documents(spark, enumerate(prose(seed, 9) for seed in range(20))).toDF("node", "line")
     plan = line_dedup._band_buckets(lines, LineSimilarity())._jdf.queryExecution().executedPlan().toString()
